@@ -1,4 +1,7 @@
-"""Intermediate results kept in the shared folder, where they outlive any executor."""
+"""Intermediate results that outlive any executor: stored in the shared folder, or recomputable."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold the rows for several uses within a block. Spark computes lost parts again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Scratch:
     """Working tables for loops.
 

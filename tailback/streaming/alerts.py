@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tailback.functions.times import MINUTE_MS
 from tailback.operators import alerts
 from tailback.operators.warning_messages import segment_warning_events
+from tailback.scaling.lineage import cached
 from tailback.sources.stores import AppendTable, VersionedTable
 from tailback.streaming.runner import Delivery, Run, start_job
 
@@ -31,10 +32,7 @@ class Alerts:
 
     def _update(self, delivery: Delivery) -> None:
         scanned = alerts.scan_warnings(delivery.rows, self._memory.read(), self._cooldown_ms)
-        scanned.persist()
-        try:
+        with cached(scanned):
             # The memory goes last: a delivery cut short in between is scanned from the old one.
             self._alerts.append(alerts.alerts_of(scanned), delivery.name)
             self._memory.replace(alerts.memory_of(scanned), delivery.name)
-        finally:
-            scanned.unpersist()

@@ -46,6 +46,8 @@ class Trend:
     def update(self, delivery: Delivery) -> None:
         """Only the days that the delivery touches are read and written again."""
         days = self.minutes.periods_of(delivery.rows.select(dashboard.minute_of_receipt()))
+        if not days:
+            return
         new = dashboard.minute_counts(delivery.rows)
         added = dashboard.add_minute_counts(self.minutes.read(days), new)
         self.minutes.replace(added, delivery.name, days)

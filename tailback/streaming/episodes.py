@@ -1,6 +1,6 @@
 """A table of congestion episodes kept from the warning stream, however late a warning comes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,44 +10,40 @@ from tailback.functions.times import HOUR_MS, period_number
 from tailback.operators.episodes import EPISODE_GAP_MS, WINDOW_COUNTS, merge_spans
 from tailback.operators.warning_messages import segment_warning_events
 from tailback.scaling.blocks import block_of
-from tailback.sources.stores import AppendTable, VersionedTable
+from tailback.scaling.lineage import cached
+from tailback.sources.stores import VersionedTable
 from tailback.streaming.runner import Delivery, Run, start_job
 
-_COUNTS = "warned_windows bigint, severe_windows bigint"
-_PERIOD_MS = 6 * HOUR_MS
-# Episodes are filed under the period in which they start; those longer than a period, here.
+_WINDOW_SCHEMA = "segment_id bigint, window_start bigint, is_severe boolean"
+_EPISODE_SCHEMA = (
+    "segment_id bigint, first_window bigint, last_window bigint, warned_windows bigint,"
+    " severe_windows bigint"
+)
+# An episode is filed under the period in which it starts, or here if it lasts about a whole period.
 _LONG_EPISODES = -1
 
 
 class Episodes:
-    """``episodes`` holds the result. ``windows`` logs what each delivery added to the counts.
+    """``episodes`` holds the result, and ``windows`` the warned windows that it has counted.
 
-    The log tells new windows from copies, and a rise to severe from a repeat of it. A delivery
-    reads and rewrites only the periods around its own windows, never the whole table.
+    The latter tell a new window from a copy, and a rise to severe from a repeat of it. A delivery
+    reads and rewrites only the periods around its own windows, never the whole tables.
+    ``period_ms`` must stay the same for the life of a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period_ms: int = 6 * HOUR_MS):
         first, last = F.col("first_window"), F.col("last_window")
-        period = F.when(last - first > _PERIOD_MS - EPISODE_GAP_MS, _LONG_EPISODES)
+        is_long = last - first > period_ms - EPISODE_GAP_MS
+        filed_under = F.when(is_long, _LONG_EPISODES).otherwise(period_number(first, period_ms))
+        period = period_number(F.col("window_start"), period_ms)
         self._spark = spark
-        self._windows = AppendTable(
-            spark,
-            f"{folder}/windows",
-            f"segment_id bigint, window_start bigint, {_COUNTS}, period bigint",
-            partition_by=["period"],
-        )
-        self._episodes = VersionedTable(
-            spark,
-            f"{folder}/episodes",
-            f"segment_id bigint, first_window bigint, last_window bigint, {_COUNTS}",
-            period=period.otherwise(period_number(first, _PERIOD_MS)),
-        )
+        self._windows = VersionedTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, period)
+        self._episodes = VersionedTable(spark, f"{folder}/episodes", _EPISODE_SCHEMA, filed_under)
 
     def start(self, run: Run) -> StreamingQuery:
         warnings = segment_warning_events(run.messages(self._spark))
-        period = period_number(F.col("window_start"), _PERIOD_MS).alias("period")
-        needed = warnings.select("segment_id", "window_start", "level", period)
-        return start_job(needed, run, self._update)
+        is_severe = (F.col("level") == SEVERE).alias("is_severe")
+        return start_job(warnings.select("segment_id", "window_start", is_severe), run, self._update)
 
     def read(self) -> DataFrame:
         return self._episodes.read().select(
@@ -58,32 +54,33 @@ class Episodes:
         )
 
     def _update(self, delivery: Delivery) -> None:
-        periods = {row.period for row in delivery.rows.select("period").distinct().collect()}
-        self._windows.append(self._additions(delivery.rows, periods), delivery.name)
-
-        # Read back from the log, so that a repeated delivery adds what it added the first time.
-        start = F.col("window_start")
-        added = self._windows.read(delivery.name).withColumns(
-            {"first_window": start, "last_window": start, "block": block_of(start)}
-        )
-        pieces = merge_spans(added, ["segment_id", "block"], EPISODE_GAP_MS, WINDOW_COUNTS)
+        periods = self._windows.periods_of(delivery.rows)
         in_reach = {period + step for period in periods for step in (-1, 0, 1)} | {_LONG_EPISODES}
-        spans = self._episodes.read(in_reach).unionByName(pieces.drop("block"))
-        merged = merge_spans(spans, ["segment_id"], EPISODE_GAP_MS, WINDOW_COUNTS)
-        self._episodes.replace(merged, delivery.name, in_reach)
-
-    def _additions(self, warnings: DataFrame, periods: set[int]) -> DataFrame:
-        """Per window, what these warnings add to the counts that are logged already."""
-        logged = self._windows.read().where(F.col("period").isin(*periods))
-        windows = warnings.unionByName(logged, allowMissingColumns=True)
+        counted = self._windows.read(periods).withColumn("was_severe", F.col("is_severe"))
+        windows = (
+            counted.unionByName(delivery.rows, allowMissingColumns=True)
+            .groupBy("segment_id", "window_start")
+            .agg(*(F.bool_or(name).alias(name) for name in ("is_severe", "was_severe")))
+        )
+        with cached(windows):
+            spans = self._episodes.read(in_reach).unionByName(_additions(windows))
+            merged = merge_spans(spans, ["segment_id"], EPISODE_GAP_MS, WINDOW_COUNTS)
+            # The windows go last: until then, a delivery that is cut short finds the same additions.
+            self._episodes.replace(merged, delivery.name, in_reach)
+            self._windows.replace(windows, delivery.name, periods)
 
-        def addition(name: str, is_reported: Column) -> Column:
-            is_new = F.bool_or(is_reported) & (F.coalesce(F.sum(name), F.lit(0)) == 0)
-            return F.coalesce(is_new.cast("long"), F.lit(0)).alias(name)
 
-        additions = windows.groupBy("period", "segment_id", "window_start").agg(
-            addition("warned_windows", F.isnotnull("level")),
-            addition("severe_windows", F.col("level") == SEVERE),
-        )
-        adds_something = F.col("warned_windows") + F.col("severe_windows") > 0
-        return additions.where(adds_something).hint("rebalance", "period")
+def _additions(windows: DataFrame) -> DataFrame:
+    """Spans of what is new about these windows; ``was_severe`` is null for a new window."""
+    start, is_new = F.col("window_start"), F.isnull("was_severe")
+    became_severe = F.col("is_severe") & ~F.col("was_severe").eqNullSafe(True)
+    spans = windows.where(is_new | became_severe).withColumns(
+        {
+            "block": block_of(start),
+            "first_window": start,
+            "last_window": start,
+            "warned_windows": is_new.cast("long"),
+            "severe_windows": became_severe.cast("long"),
+        }
+    )
+    return merge_spans(spans, ["segment_id", "block"], EPISODE_GAP_MS, WINDOW_COUNTS).drop("block")

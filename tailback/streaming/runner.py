@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tailback.scaling.lineage import cached
 from tailback.sources.channels import Source, Start
 from tailback.sources.folders import Location
 
@@ -58,14 +59,11 @@ def start_job(
     def deliver(rows: DataFrame, batch_id: int) -> None:
         # The query id comes from the checkpoint, so jobs that share an output never share a name.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
-        try:
+        with cached(rows):
             # Counting runs all of the batch, which state needs even if every handler skips it.
             if rows.count():
                 for handle in handlers:
                     handle(Delivery(rows, f"{query_id}-{batch_id:010d}"))
-        finally:
-            rows.unpersist()
 
     return _start(stream, stream.writeStream.foreachBatch(deliver), run, options)
 
