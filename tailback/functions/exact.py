@@ -65,9 +65,10 @@ class Ratio:
 
     def rounded(self) -> Column:
         """The value as a double with two decimals, halves upward."""
-        step = self.denominator * 2
-        raised = self.numerator * 200 + self.denominator
-        return ((raised - F.pmod(raised, step)) / step).cast("double") / 100
+        # Doubles find the two hundredths around the value, and an exact comparison picks one.
+        lower = F.floor(self.unrounded() * 100)
+        halfway = Ratio.of(lower.cast(WHOLE_NUMBER) * 2 + 1, 200)
+        return (lower.cast("double") + (~(self < halfway)).cast("int")) / 100
 
 
 def _as_fraction(value: Ratio | Fraction | float) -> Ratio | Fraction:

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 
 from tailback.functions import strict_json
 
-_OPTIONS = {
-    # Consumers need every key to be present, even where its value is null.
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+# Consumers need every key to be present, even where its value is null.
+_KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 class Field(NamedTuple):
@@ -33,8 +29,8 @@ class MessageFormat:
         return cls(tuple(Field(*field) for field in fields))
 
     @property
-    def keys(self) -> list[str]:
-        return [field.key for field in self.fields]
+    def shape(self) -> strict_json.Shape:
+        return {field.key: field.sql_type for field in self.fields}
 
     @property
     def columns(self) -> list[str]:
@@ -49,38 +45,40 @@ class MessageFormat:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Each row as a ``payload`` of one line of JSON. NaN and infinities become null."""
         values = [_finite(field).alias(field.key) for field in self.fields]
-        return rows.select(F.to_json(F.struct(*values), _OPTIONS).alias("payload"))
+        return rows.select(F.to_json(F.struct(*values), _KEEP_NULLS).alias("payload"))
 
-    def decode(self, payloads: DataFrame) -> DataFrame:
-        """The reverse of ``encode``, skipping other kinds. Not for messages of unknown origin."""
-        schema = ", ".join(f"`{field.key}` {field.sql_type}" for field in self.fields)
-        own = payloads.where(F.col("payload").startswith(f'{{"{self.keys[0]}":'))
-        messages = own.select(F.from_json("payload", schema, _OPTIONS).alias("message"))
-        return messages.select("message.*").toDF(*self.columns)
+    def read_back(self, payloads: DataFrame) -> DataFrame:
+        """The reverse of ``encode``, keeping other columns. Not for messages of unknown origin."""
+        schema = ", ".join(f"`{key}` {sql_type}" for key, sql_type in self.shape.items())
+        parsed = payloads.withColumn("payload", F.from_json("payload", schema))
+        return parsed.select(*self.named(F.col("payload")), *payloads.drop("payload").columns)
 
-    def values(self, parsed: Column) -> list[Column]:
-        """The columns of a strictly parsed payload, each null if absent or mistyped."""
-        return [
-            strict_json.typed(parsed[field.key], field.sql_type).alias(field.column)
-            for field in self.fields
-        ]
+    def read_complete(self, messages: DataFrame) -> DataFrame:
+        """The messages that are JSON objects with every key. A mistyped value is null."""
+        members = F.col("members")
+        read = strict_json.read(F.col("payload"), self.shape)
+        parsed = strict_json.with_column_once(self.candidates(messages), "members", read)
+        return parsed.where(members["is_complete"]).select("seq", "received_at", *self.named(members))
 
-    def first_missing_key(self, parsed: Column) -> Column:
-        """Null if a strictly parsed payload has every key, whatever the values."""
-        return F.coalesce(*(F.when(parsed[key].isNull(), key) for key in self.keys))
+    def candidates(self, messages: DataFrame) -> DataFrame:
+        """The messages without those that are plainly of another kind."""
+        return messages.where(strict_json.may_have_key(F.col("payload"), self.fields[0].key))
 
+    def named(self, members: Column) -> list[Column]:
+        """A struct of values by key, as this format's columns."""
+        return [members[field.key].alias(field.column) for field in self.fields]
 
-def decode_both(
+
+def read_back_both(
     payloads: DataFrame, segment: MessageFormat, intersection: MessageFormat
 ) -> DataFrame:
-    """Encoded messages of both kinds in one table, each with its ``kind`` and ``source_id``."""
-
-    def of_kind(kind: str, message: MessageFormat) -> DataFrame:
-        rows = message.decode(payloads).withColumnRenamed(message.columns[0], "source_id")
-        return rows.select(F.lit(kind).alias("kind"), "*")
-
-    segments, intersections = of_kind("segment", segment), of_kind("intersection", intersection)
-    return segments.unionByName(intersections, allowMissingColumns=True)
+    """Payloads made by ``encode`` of either format, each with its ``kind`` and ``source_id``."""
+    either = MessageFormat(tuple(dict.fromkeys(segment.fields + intersection.fields)))
+    is_segment = F.col("payload").startswith(f'{{"{segment.fields[0].key}"')
+    kind = F.when(is_segment, "segment").otherwise("intersection")
+    ids = (segment.columns[0], intersection.columns[0])
+    rows = either.read_back(payloads.withColumn("kind", kind))
+    return rows.withColumn("source_id", F.coalesce(*ids)).drop(*ids)
 
 
 def _finite(field: Field) -> Column:
@@ -113,7 +111,7 @@ SEGMENT_WARNING = MessageFormat.of(
     ("windowStart", "window_start", "bigint"),
     ("windowEnd", "window_end", "bigint"),
     ("level", "level", "string"),
-    ("timestamp", "emitted_at", "timestamp"),
+    ("timestamp", "emitted_at", "string"),
 )
 INTERSECTION_WARNING = MessageFormat.of(
     ("intersectionId", "intersection_id", "bigint"),
@@ -122,5 +120,5 @@ INTERSECTION_WARNING = MessageFormat.of(
     ("windowStart", "window_start", "bigint"),
     ("windowEnd", "window_end", "bigint"),
     ("warning", "warning", "string"),
-    ("timestamp", "emitted_at", "timestamp"),
+    ("timestamp", "emitted_at", "string"),
 )

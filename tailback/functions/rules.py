@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,24 +48,50 @@ class Measures:
         return Measures(self.speed * speeds, self.vehicles * vehicles, self.previous_speed * speeds)
 
 
-def segment_level(measures: Measures, limits: SegmentThresholds) -> Column:
-    """``severe``, ``risky`` or ``normal``."""
-    outcomes = [F.when(matches, level) for _, level, matches in _rules(measures, limits)]
-    return F.coalesce(_first_match(outcomes, measures, limits), F.lit(NORMAL))
+class Signs(NamedTuple):
+    """How a window stands against each threshold. The rules need to know nothing else."""
 
+    is_busy: Column
+    is_heavy: Column
+    is_crawling: Column
+    is_slow: Column
+    has_slowed_down: Column
 
-def segment_rule_name(measures: Measures, limits: SegmentThresholds) -> Column:
-    """The rule that sets the level; null for a normal window."""
-    outcomes = [F.when(matches, name) for name, _, matches in _rules(measures, limits)]
-    return _first_match(outcomes, measures, limits)
+    @classmethod
+    def of(cls, measures: Measures, limits: SegmentThresholds) -> "Signs":
+        speed, previous = measures.speed, measures.previous_speed
+        return cls(
+            is_busy=measures.vehicles > limits.min_vehicles,
+            is_heavy=measures.vehicles > limits.heavy_vehicles,
+            is_crawling=speed < limits.severe_speed,
+            is_slow=speed < limits.slow_speed,
+            has_slowed_down=(speed < previous * limits.drop_ratio)
+            & (previous > limits.drop_from_speed)
+            & (speed > limits.drop_to_speed),
+        )
+
+    def level(self) -> Column:
+        """``severe``, ``risky`` or ``normal``."""
+        levels = [F.when(matches, level) for _, level, matches in self._rules()]
+        return F.coalesce(F.when(self.is_busy, F.coalesce(*levels)), F.lit(NORMAL))
+
+    def rule_name(self) -> Column:
+        """The rule that sets the level; null for a normal window."""
+        names = [F.when(matches, name) for name, _, matches in self._rules()]
+        return F.when(self.is_busy, F.coalesce(*names))
+
+    def _rules(self) -> list[tuple[str, str, Column]]:
+        """Name, level and condition of each rule for a busy road. The first match decides."""
+        return [
+            ("low_speed", SEVERE, self.is_crawling),
+            ("high_volume", SEVERE, self.is_slow & self.is_heavy),
+            ("slow", RISKY, self.is_slow),
+            ("speed_drop", RISKY, self.has_slowed_down),
+        ]
 
 
-def is_sudden_slowdown(measures: Measures, limits: SegmentThresholds) -> Column:
-    return (
-        (measures.speed < measures.previous_speed * limits.drop_ratio)
-        & (measures.previous_speed > limits.drop_from_speed)
-        & (measures.speed > limits.drop_to_speed)
-    )
+def segment_level(measures: Measures, limits: SegmentThresholds) -> Column:
+    return Signs.of(measures, limits).level()
 
 
 def intersection_is_congested(limits: IntersectionThresholds) -> Column:
@@ -80,19 +107,3 @@ def is_warned(level: str = "level") -> Column:
 def level_counts(level: str = "level") -> list[Column]:
     """The aggregates ``severe`` and ``risky``: how many rows have exactly that level."""
     return [F.count_if(F.col(level) == name).alias(name) for name in (SEVERE, RISKY)]
-
-
-def _rules(measures: Measures, limits: SegmentThresholds) -> list[tuple[str, str, Column]]:
-    """Name, level and condition of each rule, in the order in which they are tried."""
-    is_slow = measures.speed < limits.slow_speed
-    return [
-        ("low_speed", SEVERE, measures.speed < limits.severe_speed),
-        ("high_volume", SEVERE, is_slow & (measures.vehicles > limits.heavy_vehicles)),
-        ("slow", RISKY, is_slow),
-        ("speed_drop", RISKY, is_sudden_slowdown(measures, limits)),
-    ]
-
-
-def _first_match(outcomes: list[Column], measures: Measures, limits: SegmentThresholds) -> Column:
-    """No rule applies to a nearly empty road."""
-    return F.when(measures.vehicles > limits.min_vehicles, F.coalesce(*outcomes))

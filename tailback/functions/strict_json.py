@@ -1,69 +1,115 @@
 """Strict JSON reading from built-in functions.
 
 Left to itself ``from_json`` is lenient: it takes single quotes and text after the object, turns
-numbers into strings and cannot tell a missing key from a null. Here the wanted keys are read as
-variants, which keep their JSON type, and are converted only if that type is right.
+numbers into strings and cannot tell a missing key from a null. ``tokens`` is exact on all of that.
+``read`` gives the same answers faster, by trusting ``from_json`` where none of it can matter.
 """
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Callable, Collection, Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The keys that one kind of message needs, each with the SQL type of its value.
+Shape = Mapping[str, str]
+
 _UNREADABLE = "_unreadable"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
+# How the text of a number, array, object or boolean begins once it is taken for a string.
+_MAY_BE_NO_STRING = r'\A(?:[-\d\[{"]|true|false)'
 
 
-def evaluated_once(expression: Column) -> Column:
-    """Wrap a costly expression for a ``select``, so that later filters do not repeat it.
+def read(payload: Column, *shapes: Shape) -> Column:
+    """A struct of ``typed`` values by key; null unless the payload is one standard JSON object.
 
-    Spark copies a projected expression into every filter on it, but never a generator.
+    Its ``is_complete`` tells whether the object has all keys of some shape, whatever their values.
     """
-    return F.explode(F.array(expression))
+    types = reduce(operator.or_, map(dict, shapes))
 
+    def fills_a_shape(members: Column) -> Column:
+        filled = (_all(members[key].isNotNull() for key in shape) for shape in shapes)
+        return reduce(operator.or_, filled)
 
-def parse(payload: Column, keys: Iterable[str]) -> Column:
-    """A struct with one variant per top-level key, null where the key is absent."""
-    fields = "".join(f"`{key}` variant, " for key in keys)
-    return F.from_json(payload, f"{fields}{_UNREADABLE} string", _STRICT)
+    def if_beyond_doubt(quick: Column) -> Column:
+        texts = [quick[key] for key, sql_type in types.items() if sql_type == "string"]
+        are_strings = (text.isNull() | ~text.rlike(_MAY_BE_NO_STRING) for text in texts)
+        is_sure = _all([_is_object(payload, quick), fills_a_shape(quick), *are_strings])
+        values = [quick[key].alias(key) for key in types]
+        return F.when(is_sure, F.struct(*values, F.lit(True).alias("is_complete")))
 
+    def from_tokens(found: Column) -> Column:
+        values = [typed(found[key], sql_type).alias(key) for key, sql_type in types.items()]
+        return F.when(found.isNotNull(), F.struct(*values, fills_a_shape(found).alias("is_complete")))
 
-def defect(payload: Column, parsed: Column) -> Column:
-    """``blank`` or ``not_object``; null if the payload is exactly one standard JSON object."""
-    is_object = parsed.isNotNull() & parsed[_UNREADABLE].isNull() & _nothing_follows(payload)
-    has_text = payload.rlike(r"[^ \t\r\n]")
-    return F.when(is_object, None).when(has_text, "not_object").otherwise("blank")
+    quickly = _given(_from_json(payload, types), if_beyond_doubt)
+    return F.coalesce(quickly, _given(tokens(payload, types), from_tokens))
 
 
-def may_have_key(payload: Column, key: str) -> Column:
-    """A cheap test that spares parsing most messages of another kind. Keys may be escaped."""
-    return payload.contains(key) | payload.contains("\\u")
+def tokens(payload: Column, keys: Collection[str]) -> Column:
+    """A struct with a token per top-level key; null unless this is one standard JSON object.
+
+    A token is a text that still shows its value's JSON type: a string stands between double quotes,
+    and a number that is no integer has a fraction or exponent. An absent key has a null token.
+    """
+
+    def listed(variants: Column) -> Column:
+        values = F.array(*(variants[key] for key in keys))
+        kinds = F.transform(values, F.schema_of_variant)
+        return F.when(_is_object(payload, variants), F.zip_with(values, kinds, _token))
+
+    def named(found: Column) -> Column:
+        fields = [found[place].alias(key) for place, key in enumerate(keys)]
+        return F.when(found.isNotNull(), F.struct(*fields))
+
+    return _given(_given(_from_json(payload, dict.fromkeys(keys, "variant")), listed), named)
 
 
-def typed(value: Column, sql_type: str) -> Column:
-    """A variant as string, int, bigint, double or decimal; null if it is of another JSON type.
+def typed(token: Column, sql_type: str) -> Column:
+    """A token as string, int, bigint, double or decimal; null if it is of another JSON type.
 
     Integers have no fraction or exponent. Decimals are rounded as written, halves away from zero.
     A number too large for its type gives null, or infinity for a double.
     """
-    kind = F.schema_of_variant(value)
     if sql_type == "string":
-        return F.when(kind == "STRING", value.cast("string"))
-    # Only the JSON text of a number can be cast, and that is faster than casting the variant.
-    number = F.to_json(value).try_cast(sql_type)
-    if sql_type in ("int", "bigint"):
-        return F.when(kind == "BIGINT", number)
-    if sql_type == "double":
-        return F.coalesce(number, F.when(kind == "DOUBLE", value.cast("double")))
-    return number
-
-
-def _nothing_follows(payload: Column) -> Column:
-    """Whether only white space follows the object that the payload starts with."""
+        return F.when(token.startswith('"'), F.substring(token, 2, F.length(token) - 2))
+    return token.try_cast(sql_type)
+
+
+def is_json_null(token: Column) -> Column:
+    return token == "null"
+
+
+def defect(payload: Column) -> Column:
+    """What is wrong with a payload that is no JSON object: ``blank`` or ``not_object``."""
+    return F.when(payload.rlike(r"[^ \t\r\n]"), "not_object").otherwise("blank")
+
+
+def may_have_key(payload: Column, key: str) -> Column:
+    """A cheap test that spares reading most messages of another kind. Keys may be escaped."""
+    return payload.contains(key) | payload.contains("\\u00")
+
+
+def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a costly column in such a way that later filters do not compute it again.
+
+    Spark copies a projected expression into every filter on it, but stops at a generator.
+    """
+    return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
+
+
+def _from_json(payload: Column, types: Shape) -> Column:
+    fields = "".join(f"`{key}` {sql_type}, " for key, sql_type in types.items())
+    return F.from_json(payload, f"{fields}{_UNREADABLE} string", _STRICT)
+
+
+def _is_object(payload: Column, parsed: Column) -> Column:
+    """Whether ``_from_json`` met no error, and only white space follows the object."""
     before_brace = F.substring_index(payload, "}", 1)
     ends_at_first_brace = F.octet_length(before_brace) + 1 == F.octet_length(payload)
 
@@ -71,4 +117,25 @@ def _nothing_follows(payload: Column) -> Column:
         return F.json_array_length(F.concat(F.lit("["), payload, F.lit(closing)))
 
     # A lone value is one array element. Adding a second exposes text that closes the array early.
-    return ends_at_first_brace | ((elements("]") == 1) & (elements(",0]") == 2))
+    is_alone = ends_at_first_brace | ((elements("]") == 1) & (elements(",0]") == 2))
+    return parsed.isNotNull() & parsed[_UNREADABLE].isNull() & is_alone
+
+
+def _token(variant: Column, kind: Column) -> Column:
+    """A variant forgets the zeros of ``7.0``, so an exponent marks it as no integer."""
+    text, quote = variant.cast("string"), F.lit('"')
+    return (
+        F.when(kind == "STRING", F.concat(quote, text, quote))
+        .when(kind == "DOUBLE", text)
+        .when(kind.startswith("DECIMAL"), F.concat(F.to_json(variant), F.lit("e0")))
+        .otherwise(F.to_json(variant))
+    )
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)

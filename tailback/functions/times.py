@@ -58,5 +58,11 @@ def clock_time(ms: Column) -> Column:
     return F.format_string("%02d:%02d:%02d", utc_hour(ms), minute, second)
 
 
+def iso_text(instant: Column) -> Column:
+    """A timestamp as ISO 8601 text in UTC, with microseconds and without a zone."""
+    ms, fraction = F.unix_millis(instant), F.pmod(F.unix_micros(instant), F.lit(1_000_000))
+    return F.format_string("%sT%s.%06d", utc_date(ms).cast("string"), clock_time(ms), fraction)
+
+
 def _clock_part(ms: Column, unit_ms: int, units: int) -> Column:
     return F.pmod(period_number(ms, unit_ms), F.lit(units)).cast("int")

@@ -19,7 +19,7 @@ def publish_archives(
         segments = over_all_cores(segments)
     published = LinesChannel(output)
     published.replace(reading_messages.encode_readings(segments, intersections))
-    both = formats.decode_both(
+    both = formats.read_back_both(
         published.payloads(spark), formats.SEGMENT_READING, formats.INTERSECTION_READING
     )
     leading = ["kind", "source_id", "event_ms"]
@@ -35,7 +35,7 @@ def publish_modelled_readings(
     )
     published = LinesChannel(output)
     published.replace(formats.SEGMENT_READING.encode(readings))
-    return formats.SEGMENT_READING.decode(published.payloads(spark))
+    return formats.SEGMENT_READING.read_back(published.payloads(spark))
 
 
 def write_quarantine(spark: SparkSession, log: Source, output: str) -> DataFrame:

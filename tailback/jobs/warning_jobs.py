@@ -46,7 +46,7 @@ def replay(
             encode_warnings(intersections, formats.INTERSECTION_WARNING)
         )
     )
-    both = formats.decode_both(
+    both = formats.read_back_both(
         published.payloads(spark), formats.SEGMENT_WARNING, formats.INTERSECTION_WARNING
     )
     vehicles = F.coalesce("total_vehicles", "vehicle_count").alias("vehicles")

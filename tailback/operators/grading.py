@@ -45,7 +45,7 @@ def classify_windows(readings: DataFrame, settings: Settings = STANDARD) -> Data
         "total_vehicles",
         "prev_speed",
         "level",
-        rules.segment_rule_name(Measures.of_window(), settings.segment).alias("rule_name"),
+        rules.Signs.of(Measures.of_window(), settings.segment).rule_name().alias("rule_name"),
     )
 
 

@@ -5,10 +5,14 @@ as the lead-up, so a lead-up is the end of one slice plus the start of the next.
 both directions of a slice then answer any number of warnings in one pass over it.
 """
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.functions.times import MINUTE_MS, period_number
+from tailback.config import STANDARD
+from tailback.functions.times import MINUTE_MS, period_number, period_start
 from tailback.functions.validity import TIME_LIMIT_MS, plausible_speed, valid_time
 
 _WINDOW = ["segment_id", "window_start"]
@@ -23,9 +27,9 @@ def lead_up(history: DataFrame, readings: DataFrame, length_ms: int = MINUTE_MS)
     can_have_readings = F.col("window_start").between(1, TIME_LIMIT_MS + length_ms)
     warnings = history.where(can_have_readings).select("warning_id", *_WINDOW)
     bounds = _bounds(warnings, length_ms)
-    instants = _instants(readings, bounds.select(*_SLICE).distinct(), length_ms)
+    cells = _cells(readings, bounds, length_ms)
 
-    # A bound sorts before the readings of its own millisecond: the lower includes them.
+    # A bound sorts before the cell that starts with it: the lower bound includes that cell.
     in_slice = Window.partitionBy(*_SLICE).rowsBetween(Window.unboundedPreceding, 0)
     forward = in_slice.orderBy("event_ms", F.asc_nulls_first("readings"))
     backward = in_slice.orderBy(F.desc("event_ms"), F.desc_nulls_last("readings"))
@@ -34,7 +38,7 @@ def lead_up(history: DataFrame, readings: DataFrame, length_ms: int = MINUTE_MS)
         for name, total in _totals().items()
     }
     lead_ups = (
-        instants.unionByName(bounds, allowMissingColumns=True)
+        cells.unionByName(bounds, allowMissingColumns=True)
         .withColumns(halves)
         .where(F.isnotnull("window_start") & F.isnotnull("readings"))
         .groupBy(*_WINDOW)
@@ -67,14 +71,24 @@ def _bounds(warnings: DataFrame, length_ms: int) -> DataFrame:
     return both.withColumns({"event_ms": at, "slice": period_number(at, length_ms)})
 
 
-def _instants(readings: DataFrame, slices: DataFrame, length_ms: int) -> DataFrame:
-    """The wanted slices as one summary per millisecond, which bounds the rows of a slice."""
+def _cells(readings: DataFrame, bounds: DataFrame, length_ms: int) -> DataFrame:
+    """The readings of the wanted slices, summed up in cells that no bound cuts through.
+
+    A cell is a window, or a millisecond in the rare slice that has a bound inside a window. Either
+    way the rows of a slice are limited by its length, not by its readings.
+    """
+    at, window_ms = F.col("event_ms"), math.gcd(STANDARD.window.length_ms, length_ms)
+    cell_ms = F.min(F.when(at % window_ms == 0, window_ms).otherwise(1)).alias("cell_ms")
     usable = readings.where(valid_time() & plausible_speed())
-    sliced = usable.withColumn("slice", period_number(F.col("event_ms"), length_ms))
-    instants = sliced.join(slices, _SLICE, "left_semi").groupBy(*_SLICE, "event_ms")
-    return instants.agg(
+    sliced = usable.withColumn("slice", period_number(at, length_ms))
+    wanted = sliced.join(bounds.groupBy(*_SLICE).agg(cell_ms), _SLICE)
+
+    # Time and seq as one number, which unlike a struct can be aggregated without sorting.
+    place = at.cast("decimal(13,0)") * F.lit(Decimal(2**64)) + F.col("seq")
+    placed = wanted.withColumns({"place": place, "event_ms": period_start(at, F.col("cell_ms"))})
+    return placed.groupBy(*_SLICE, "event_ms").agg(
         F.count("*").alias("readings"),
         F.sum("v").alias("speed_sum"),
-        F.struct("event_ms", F.min_by("v", "seq").alias("v")).alias("first"),
-        F.struct("event_ms", F.max_by("v", "seq").alias("v")).alias("last"),
+        F.struct("event_ms", F.min_by("v", "place").alias("v")).alias("first"),
+        F.struct("event_ms", F.max_by("v", "place").alias("v")).alias("last"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tailback.functions import times, validity
 from tailback.functions.exact import MICRO, micros
 from tailback.scaling.lineage import pin
-from tailback.scaling.percentiles import doubled_medians
+from tailback.scaling.percentiles import with_median_and_spread
 
 
 def detector_quality(readings: DataFrame, register: DataFrame, delay_ms: int = 5_000) -> DataFrame:
@@ -53,32 +53,18 @@ def detector_quality(readings: DataFrame, register: DataFrame, delay_ms: int = 5
 def density_anomalies(samples: DataFrame, factor: int = 5, min_samples: int = 5) -> DataFrame:
     """Samples more than ``factor`` median deviations from the median of their segment and hour.
 
-    Medians of whole millionths are kept doubled, and deviations doubled again, so that every
-    comparison is between whole numbers.
+    Densities are compared as whole millionths, whose halves and quarters a double holds exactly.
     """
-    keys = ["segment_id", "hour"]
     usable = samples.where(validity.usable_density_sample()).select("segment_id", "event_ms", "k")
-    distinct = pin(
-        usable.distinct().withColumns(
-            {"hour": times.utc_hour(F.col("event_ms")), "k_micros": micros(F.col("k"))}
-        )
+    distinct = usable.distinct().withColumns(
+        {"hour": times.utc_hour(F.col("event_ms")), "k_micros": micros(F.col("k"))}
     )
-    usual = doubled_medians(distinct, keys, "k_micros", "usual_x2")
-    usual = usual.where(F.col("size") >= min_samples).drop("size")
-    deviation_x2 = 2 * F.col("k_micros") - F.col("usual_x2")
-    compared = pin(distinct.join(usual, keys).withColumn("distance_x2", F.abs(deviation_x2)))
-
-    spreads = doubled_medians(compared, keys, "distance_x2", "spread_x4")
-    spread_x4 = F.col("spread_x4")
-    # A product too large for 64 bits is null, and no distance could exceed it.
-    is_far = 2 * F.col("distance_x2") > F.try_multiply(spread_x4, F.lit(factor))
-    return (
-        compared.join(spreads.where(spread_x4 > 0), keys)
-        .where(is_far)
-        .select(
-            *usable.columns,
-            (F.col("usual_x2") / (2 * MICRO)).alias("usual_k"),
-            (spread_x4 / (4 * MICRO)).alias("spread"),
-            (2 * deviation_x2 / spread_x4).alias("score"),
-        )
+    described = with_median_and_spread(pin(distinct), ["segment_id", "hour"], "k_micros")
+    deviation, spread = F.col("k_micros") - F.col("median"), F.col("spread")
+    is_judged = (F.col("size") >= min_samples) & (spread > 0)
+    return described.where(is_judged & (F.abs(deviation) > factor * spread)).select(
+        *usable.columns,
+        (F.col("median") / MICRO).alias("usual_k"),
+        (spread / MICRO).alias("spread"),
+        (deviation / spread).alias("score"),
     )

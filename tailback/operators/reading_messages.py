@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tailback.functions import formats, strict_json, validity
 from tailback.functions.formats import MessageFormat
 from tailback.functions.rules import SECONDS_PER_HOUR
-from tailback.functions.strict_json import evaluated_once
 
 
 @dataclass(frozen=True)
@@ -39,17 +38,13 @@ def decode(messages: DataFrame, *kinds: ReadingKind) -> DataFrame:
     ``outline`` is null if the payload is an object with all keys of some kind, else the reason.
     Pass the result to ``readings_of`` and ``rejected``.
     """
-    payload, parsed = F.col("payload"), F.col("parsed")
-    keys = dict.fromkeys(key for kind in kinds for key in kind.needed.keys)
-    lacks_keys = F.lit(True)
-    for kind in kinds:
-        lacks_keys &= kind.needed.first_missing_key(parsed).isNotNull()
-    outline = F.coalesce(strict_json.defect(payload, parsed), F.when(lacks_keys, "missing_key"))
-    values = [F.struct(*kind.needed.values(parsed)).alias(kind.name) for kind in kinds]
-    return (
-        messages.withColumn("parsed", evaluated_once(strict_json.parse(payload, keys)))
-        .withColumn("decoded", evaluated_once(F.struct(outline.alias("outline"), *values)))
-        .select(*messages.columns, "decoded.*")
+    payload, members = F.col("payload"), F.col("members")
+    read = strict_json.read(payload, *(kind.needed.shape for kind in kinds))
+    outline = F.when(members.isNull(), strict_json.defect(payload))
+    return strict_json.with_column_once(messages, "members", read).select(
+        *messages.columns,
+        outline.when(~members["is_complete"], "missing_key").alias("outline"),
+        *(F.struct(*kind.needed.named(members)).alias(kind.name) for kind in kinds),
     )
 
 
@@ -96,8 +91,7 @@ def encode_readings(segments: DataFrame, intersections: DataFrame) -> DataFrame:
 
 
 def _parse(messages: DataFrame, kind: ReadingKind) -> DataFrame:
-    candidates = messages.where(strict_json.may_have_key(F.col("payload"), kind.needed.keys[0]))
-    return readings_of(decode(candidates, kind), kind).drop("received_at")
+    return readings_of(decode(kind.needed.candidates(messages), kind), kind).drop("received_at")
 
 
 def _is_valid(kind: ReadingKind) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tailback.config import STANDARD, Settings
 from tailback.functions.exact import Ratio
 from tailback.functions.flow_model import ARTERIAL
-from tailback.functions.rules import NORMAL, Measures, is_warned, level_counts, segment_level
+from tailback.functions.rules import Measures, Signs, is_warned, level_counts, segment_level
 from tailback.functions.times import SECOND_MS, period_start
 from tailback.functions.validity import positive, valid_segment_reading
 from tailback.operators import windows
@@ -27,22 +27,30 @@ def threshold_sweep(
     settings: Settings = STANDARD,
 ) -> DataFrame:
     """The warnings and warned segments under every combination of three thresholds."""
-    names = ("slow_speed", "min_vehicles", "drop_percent")
-    variants = _variants(names, list(product(slow_speeds, min_vehicles, drop_percents)))
+    measures, standard = Measures.of_window(), settings.segment
 
-    def level(slow: Column | int, vehicles: Column | int, percent: Column | int) -> Column:
-        limits = replace(
-            settings.segment,
-            slow_speed=Ratio.of(slow),
-            min_vehicles=Ratio.of(vehicles),
-            drop_ratio=Ratio.of(percent, 100),
-        )
-        return segment_level(Measures.of_window(), limits)
+    def signs(**changes: float) -> Signs:
+        return Signs.of(measures, replace(standard, **changes))
+
+    def outcomes(sign: str, by_value: dict[int, Signs]) -> Column:
+        pairs = ((F.lit(value), getattr(each, sign).alias(sign)) for value, each in by_value.items())
+        return F.array(*(F.struct(*pair) for pair in pairs)).alias(f"{sign}_by_value")
 
-    # A window that is normal under the most sensitive combination is normal under all of them.
-    may_warn = level(max(slow_speeds), min(min_vehicles), max(drop_percents)) != NORMAL
-    candidates = windows.segment_windows(readings, settings.window).where(may_warn)
-    graded = candidates.select("*", variants).withColumn("level", level(*map(F.col, names)))
+    # Each threshold decides one sign, so it is compared once a window and not once a combination.
+    fixed = signs()
+    rows = windows.segment_windows(readings, settings.window).select(
+        "segment_id",
+        fixed.is_heavy.alias("is_heavy"),
+        fixed.is_crawling.alias("is_crawling"),
+        outcomes("is_slow", {each: signs(slow_speed=each) for each in slow_speeds}),
+        outcomes("is_busy", {each: signs(min_vehicles=each) for each in min_vehicles}),
+        outcomes("has_slowed_down", {each: signs(drop_ratio=each / 100) for each in drop_percents}),
+    )
+    names = ("slow_speed", "min_vehicles", "drop_percent")
+    for name, sign in zip(names, ("is_slow", "is_busy", "has_slowed_down")):
+        rows = rows.select("*", F.inline(f"{sign}_by_value").alias(name, sign))
+    graded = rows.withColumn("level", Signs(*map(F.col, Signs._fields)).level()).where(is_warned())
+    variants = _variants(names, list(product(slow_speeds, min_vehicles, drop_percents)))
     return _counts_per_variant(graded, variants, names).drop("windows")
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions import formats, strict_json
-from tailback.functions.formats import Field, MessageFormat
+from tailback.functions.formats import MessageFormat
 from tailback.functions.rules import is_warned
+from tailback.functions.strict_json import with_column_once
+from tailback.functions.times import iso_text
 from tailback.functions.validity import valid_time
 
 REQUIRED = formats.SEGMENT_WARNING.without("timestamp")
@@ -23,7 +25,7 @@ MEASURE_TYPE = "decimal(10,2)"
 
 def encode_warnings(warnings: DataFrame, message: MessageFormat) -> DataFrame:
     """Each warning as a ``payload``, stamped with the time at which it is emitted."""
-    return message.encode(warnings.withColumn("emitted_at", F.current_timestamp()))
+    return message.encode(warnings.withColumn("emitted_at", iso_text(F.current_timestamp())))
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
@@ -32,25 +34,32 @@ def check_messages(messages: DataFrame) -> DataFrame:
     A value of the wrong JSON type is null. ``stored_speed`` and ``stored_vehicles`` are the
     measures as the history table keeps them, rounded from their digits as written.
     """
-    parsed = F.col("parsed")
-    defect = strict_json.defect(F.col("payload"), parsed)
-    faults = _faults(parsed)
-    outcomes = [F.when(is_found, outcome) for outcome, _, is_found in faults]
-    bad_keys = [F.when(is_found, key) for _, key, is_found in faults]
-    return _with_parsed(messages, REQUIRED).select(
+    payload, tokens = F.col("payload"), F.col("tokens")
+    verdict = F.when(tokens.isNull(), F.array(strict_json.defect(payload)))
+    for outcome, key, is_found in _faults(tokens):
+        verdict = verdict.when(is_found, F.lit([outcome, key]))
+    values = [
+        strict_json.typed(tokens[key], sql_type).alias(column)
+        for key, column, sql_type in (
+            *REQUIRED.fields,
+            ("avgSpeed", "stored_speed", MEASURE_TYPE),
+            ("totalVehicles", "stored_vehicles", MEASURE_TYPE),
+        )
+    ]
+    read = with_column_once(messages, "tokens", strict_json.tokens(payload, REQUIRED.shape))
+    judged = with_column_once(read, "verdict", verdict.otherwise(F.lit([STORED])))
+    return judged.select(
         *messages.columns,
-        *REQUIRED.values(parsed),
-        strict_json.typed(parsed["avgSpeed"], MEASURE_TYPE).alias("stored_speed"),
-        strict_json.typed(parsed["totalVehicles"], MEASURE_TYPE).alias("stored_vehicles"),
-        F.coalesce(defect, *outcomes, F.lit(STORED)).alias("outcome"),
-        F.when(defect.isNull(), F.coalesce(*bad_keys)).alias("bad_field"),
-        _is_complete(REQUIRED).alias("accepted"),
+        *values,
+        F.get("verdict", 0).alias("outcome"),
+        F.get("verdict", 1).alias("bad_field"),
+        (~F.get("verdict", 0).isin("blank", "not_object", "missing_key")).alias("accepted"),
     )
 
 
 def accepted_warnings(messages: DataFrame) -> DataFrame:
     """The accepted messages with their values, without the history table's checks."""
-    return _complete_messages(messages, REQUIRED)
+    return REQUIRED.read_complete(messages)
 
 
 def segment_warning_events(messages: DataFrame) -> DataFrame:
@@ -64,41 +73,26 @@ def intersection_warning_events(messages: DataFrame) -> DataFrame:
     """JSON objects that name an intersection and a valid window."""
     needed = formats.INTERSECTION_WARNING.only("intersectionId", "windowStart")
     is_usable = F.col("intersection_id").isNotNull() & valid_time("window_start")
-    return _complete_messages(messages, needed).where(is_usable)
-
-
-def _with_parsed(messages: DataFrame, message: MessageFormat) -> DataFrame:
-    parsed = strict_json.parse(F.col("payload"), message.keys)
-    return messages.withColumn("parsed", strict_json.evaluated_once(parsed))
-
-
-def _is_complete(message: MessageFormat) -> Column:
-    defect = strict_json.defect(F.col("payload"), F.col("parsed"))
-    return defect.isNull() & message.first_missing_key(F.col("parsed")).isNull()
-
-
-def _complete_messages(messages: DataFrame, message: MessageFormat) -> DataFrame:
-    candidates = messages.where(strict_json.may_have_key(F.col("payload"), message.keys[0]))
-    complete = _with_parsed(candidates, message).where(_is_complete(message))
-    return complete.select("seq", "received_at", *message.values(F.col("parsed")))
+    return needed.read_complete(messages).where(is_usable)
 
 
-def _faults(parsed: Column) -> list[tuple[str, str, Column]]:
+def _faults(tokens: Column) -> list[tuple[str, str, Column]]:
     """Outcome, key and condition of all that keeps an object out of the history, gravest first."""
 
-    def is_unfit(field: Field, sql_type: str) -> Column:
-        value = parsed[field.key]
-        return ~F.is_variant_null(value) & strict_json.typed(value, sql_type).isNull()
+    def is_unfit(key: str, sql_type: str) -> Column:
+        token = tokens[key]
+        return ~strict_json.is_json_null(token) & strict_json.typed(token, sql_type).isNull()
 
-    def is_too_long(field: Field) -> Column:
-        return F.length(strict_json.typed(parsed[field.key], "string")) > MAX_TEXT_LENGTH
+    def is_too_long(key: str) -> Column:
+        return F.length(strict_json.typed(tokens[key], "string")) > MAX_TEXT_LENGTH
 
-    texts = [field for field in REQUIRED.fields if field.sql_type == "string"]
-    measures = [field for field in REQUIRED.fields if field.sql_type == "double"]
+    types = REQUIRED.shape
+    texts = [key for key in types if types[key] == "string"]
+    measures = [key for key in types if types[key] == "double"]
     return [
-        *(("missing_key", key, parsed[key].isNull()) for key in REQUIRED.keys),
-        *(("null_value", key, F.is_variant_null(parsed[key])) for key in NOT_NULL_KEYS),
-        *(("wrong_type", field.key, is_unfit(field, field.sql_type)) for field in REQUIRED.fields),
-        *(("too_long", field.key, is_too_long(field)) for field in texts),
-        *(("overflow", field.key, is_unfit(field, MEASURE_TYPE)) for field in measures),
+        *(("missing_key", key, tokens[key].isNull()) for key in types),
+        *(("null_value", key, strict_json.is_json_null(tokens[key])) for key in NOT_NULL_KEYS),
+        *(("wrong_type", key, is_unfit(key, types[key])) for key in types),
+        *(("too_long", key, is_too_long(key)) for key in texts),
+        *(("overflow", key, is_unfit(key, MEASURE_TYPE)) for key in measures),
     ]

@@ -1,7 +1,8 @@
 """Exact percentiles of groups of any size.
 
-Equal values are counted first. The counts are then added up in narrow bands of value, which shows
-the band that holds each wanted rank, and only those bands are sorted.
+A group that fits a task is simply sorted there. In a larger one, equal values are counted first.
+The counts are then added up in narrow bands of value, which shows the band that holds each wanted
+rank, and only those bands are sorted.
 """
 
 import operator
@@ -11,6 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailback.scaling.hot_keys import split_by_size
+from tailback.scaling.lineage import pin
+from tailback.scaling.lookup import look_up
+
+# The most values of one group that are gathered in a task.
+TASK_VALUES = 200_000
 # Bands are about 3% wide, so a group has under 3,000 of them across all 64-bit values.
 _BANDS_PER_LOG_UNIT = 32
 
@@ -23,12 +30,48 @@ def percentile_rank(percent: int) -> Rank:
 
 
 def values_at_ranks(
-    rows: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Rank]
+    rows: DataFrame,
+    keys: list[str],
+    value: str,
+    ranks: Mapping[str, Rank],
+    task_values: int = TASK_VALUES,
 ) -> DataFrame:
     """Per group: its ``size`` and, under each name, the value at a rank computed from that size.
 
     Ranks start at 1 for the least value. Keys and values must not be null.
     """
+    ordinary, hot = split_by_size(rows.select(*keys, value), keys, task_values)
+    gathered = ordinary.groupBy(*keys).agg(
+        F.count("*").alias("size"), F.sort_array(F.collect_list(value)).alias("values")
+    )
+    picks = {name: F.get("values", rank(F.col("size")).cast("int") - 1) for name, rank in ranks.items()}
+    found = gathered.withColumns(picks).drop("values")
+    return found if hot is None else found.unionByName(_by_bands(hot, keys, value, ranks))
+
+
+def with_median_and_spread(
+    rows: DataFrame, keys: list[str], value: str, task_values: int = TASK_VALUES
+) -> DataFrame:
+    """Add each group's ``size``, ``median``, and ``spread``: the median distance from its median."""
+    ordinary, hot = split_by_size(rows, keys, task_values)
+    group, distance = Window.partitionBy(*keys), F.abs(F.col(value) - F.col("median"))
+    described = ordinary.withColumns(
+        {"size": F.count("*").over(group), "median": F.median(value).over(group)}
+    ).withColumn("spread", F.median(distance).over(group))
+    if hot is None:
+        return described
+    centred = look_up(hot, _medians_by_bands(hot, keys, F.col(value), "median"), keys)
+    spreads = _medians_by_bands(centred, keys, distance, "spread").drop("size")
+    return described.unionByName(look_up(centred, spreads, keys))
+
+
+def _medians_by_bands(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+    middle = {"lower": percentile_rank(50), "upper": lambda size: F.shiftright(size, 1) + 1}
+    found = _by_bands(rows.select(*keys, value.alias("value")), keys, "value", middle)
+    return pin(found.select(*keys, "size", ((F.col("lower") + F.col("upper")) / 2).alias(name)))
+
+
+def _by_bands(rows: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Rank]) -> DataFrame:
     number = F.col(value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
     counts = rows.groupBy(*keys, value).count().withColumn("band", band)
@@ -55,10 +98,3 @@ def values_at_ranks(
             for name, rank in rank_in_band.items()
         ),
     )
-
-
-def doubled_medians(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Per group: its ``size`` and twice its median, which is whole if the values are."""
-    middle = {"lower": percentile_rank(50), "upper": lambda size: F.shiftright(size, 1) + 1}
-    found = values_at_ranks(rows, keys, value, middle)
-    return found.select(*keys, "size", (F.col("lower") + F.col("upper")).alias(name))
