@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import fields, replace
+from urllib.parse import parse_qsl
 
 from pyspark.sql import SparkSession
 
@@ -34,18 +35,18 @@ def add_command(
 
 def two_way_channel(address: str) -> LinesChannel | KafkaChannel:
     """A channel that can be both written and read."""
-    kind, _, place = address.partition(":")
+    kind, place, options = _parts(address)
     servers, _, topic = place.removeprefix("//").partition("/")
     if kind == "lines" and place:
-        return LinesChannel(place)
+        return LinesChannel(place, options)
     if kind == "kafka" and servers and topic:
-        return KafkaChannel(servers, topic)
+        return KafkaChannel(servers, topic, options)
     raise ArgumentTypeError(f"not the address of a suitable channel: {address}")
 
 
 def source(address: str) -> Source:
-    kind, _, place = address.partition(":")
-    return TableChannel(place) if kind == "table" and place else two_way_channel(address)
+    kind, place, options = _parts(address)
+    return TableChannel(place, options) if kind == "table" and place else two_way_channel(address)
 
 
 def sink(address: str) -> Sink:
@@ -76,3 +77,10 @@ def settings_of(options: Namespace) -> Settings:
         given = {name: getattr(options, dest) for name, dest in names.items() if dest in options}
         sections[section.name] = replace(standard, **given)
     return Settings(**sections)
+
+
+def _parts(address: str) -> tuple[str, str, dict[str, str]]:
+    """``KIND:PLACE``, with the channel's options after it as ``?KEY=VALUE&KEY=VALUE``."""
+    kind, _, rest = address.partition(":")
+    place, _, options = rest.partition("?")
+    return kind, place, dict(parse_qsl(options))

@@ -15,7 +15,7 @@ def publish_archives(
     """Write every archived reading as a raw JSON message, and return the messages read back."""
     segments = tables.SEGMENT_READINGS.read(spark, segment_archive)
     intersections = tables.INTERSECTION_READINGS.read(spark, intersection_archive)
-    if leaves_cores_idle(segments):
+    if leaves_cores_idle(spark, segment_archive):
         segments = over_all_cores(segments)
     published = LinesChannel(output)
     published.replace(reading_messages.encode_readings(segments, intersections))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tailback.functions.times import is_working_day, utc_date, utc_hour
 from tailback.functions.validity import usable_density_sample
 from tailback.scaling.lineage import pin
-from tailback.sources.stores import no_rows
 
 HOURS = range(24)
 _STATION_HOUR = ["segment_id", "hour_of_day"]
@@ -63,12 +62,14 @@ def cluster_profiles(samples: DataFrame, clusters: int = 4, seed: int = 1) -> Da
     ``distance`` is from a station's profile to the mean profile of its group.
     """
     profiles = pin(_profiles(samples))
-    if profiles.isEmpty():
-        schema = "segment_id bigint, mean_k double, cluster_id int, distance double"
-        return no_rows(samples.sparkSession, schema)
-    vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors)
-    assigned = model.transform(vectors)
+    # Without the noise of summation, profiles that should be equal are equal.
+    shape = F.transform("profile", lambda share: share.cast("float"))
+    if profiles.select(shape).distinct().limit(2).count() < 2:
+        assigned = profiles.withColumn("cluster_id", F.lit(0))
+    else:
+        vectors = profiles.withColumn("features", array_to_vector(shape))
+        model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors)
+        assigned = model.transform(vectors)
 
     centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("centre")
     # One row per cluster.

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.plans.common_sql import ACCEPTED, VALID_TIME, json_value
-from tailback.plans.messages import VERDICTS, WARNING_FEED_SQL, WARNING_TREND_SQL, warning_log
+from tailback.plans.messages import (
+    RECENT_WARNINGS_SQL,
+    VERDICTS,
+    WARNING_FEED_SQL,
+    WARNING_TREND_SQL,
+    warning_log,
+)
 from tailback.sources.folders import work_folder
 from tailback.sources.history_store import HistoryTable
 from tailback.sources.stores import AppendTable
@@ -12,7 +18,7 @@ from tailback.sources.tables import ROAD_LINKS, WARNING_HISTORY
 from tailback.streaming.alerts import Alerts
 from tailback.streaming.approaches import APPROACH_OPTIONS, congested_approaches
 from tailback.streaming.consumer import SKIPPED_SCHEMA, Consumer
-from tailback.streaming.dashboard import Feed, Trend, start_dashboard_job
+from tailback.streaming.dashboard import Feed, Recent, Trend, start_dashboard_job
 from tailback.streaming.episodes import Episodes
 from tailback.streaming.runner import Run, start_appending
 
@@ -47,6 +53,17 @@ def stream_dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DASHBOARD_FEED_SQL = WARNING_FEED_SQL
 
 
+def stream_recent_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored list of the last twenty accepted warnings, oldest first."""
+    folder, run = _new_run(spark, data_dir, "dashboard")
+    recent = Recent(spark, f"{folder}/recent")
+    start_dashboard_job(spark, run, recent).awaitTermination()
+    return recent.read()
+
+
+STREAM_RECENT_WARNINGS_SQL = RECENT_WARNINGS_SQL
+
+
 def stream_dashboard_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trend: warnings per minute of receipt, and the ten points on the chart."""
     folder, run = _new_run(spark, data_dir, "dashboard")

@@ -4,7 +4,7 @@ import sys
 from collections.abc import Callable
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tailback.sources.folders import Location
 
@@ -20,14 +20,11 @@ def runs_in_tasks(function: Callable) -> Callable:
     return function
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a file scan is too small to give every core a row group of its own."""
-    spark = scan.sparkSession
+def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is too small to give every core a row group of its own."""
     cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if not 0 < len(files) < cores:
-        return False
-    return sum(Location(spark, file).size() for file in files) < cores * _ROW_GROUP_BYTES
+    files, size = Location(spark, path).files_and_bytes()
+    return 0 < files < cores and size < cores * _ROW_GROUP_BYTES
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Channels that carry JSON messages: a Parquet log, a folder of JSON lines, or a Kafka topic.
 
 Every channel is read as ``seq``, ``received_at`` and ``payload``, as a table or as a stream, and
-is written from a single ``payload`` column.
+is written from a single ``payload`` column. Its ``options`` go to Spark's streaming source, for
+example ``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger`` to limit the size of a delivery.
 """
 
 from collections.abc import Mapping
@@ -9,8 +10,9 @@ from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tailback.scaling.lookup import look_up
 from tailback.scaling.ordering import ROW_BITS, row_in_partition, with_row_numbers
@@ -21,6 +23,8 @@ from tailback.sources.tables import MESSAGE_SCHEMA, replace_output
 
 MAX_KAFKA_PARTITIONS = 2**16
 
+Reader = DataFrameReader | DataStreamReader
+
 
 class Start(StrEnum):
     """Where a job without saved progress begins."""
@@ -47,21 +51,24 @@ class TableChannel:
     """A Parquet file, or a folder of them, that holds messages in their envelope."""
 
     path: str
-    max_files_per_delivery: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        messages = self._load(spark.read)
-        return over_all_cores(messages) if leaves_cores_idle(messages) else messages
+        return self._spread(self._load(spark.read))
 
     def stream(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
-        kept = self._load(spark.read)
-        messages = self._load(_file_stream(spark, self.max_files_per_delivery))
+        messages = self._load(spark.readStream.options(**self.options))
         if start is Start.NEWEST:
-            messages = _after_first_start(messages, kept, progress)
-        return over_all_cores(messages) if leaves_cores_idle(kept) else messages
+            messages = _after_first_start(messages, self._load(spark.read), progress)
+        return self._spread(messages)
+
+    def _load(self, reader: Reader) -> DataFrame:
+        declared = reader.schema(MESSAGE_SCHEMA)
+        return declared.parquet(self.path, recursiveFileLookup=True)
 
-    def _load(self, reader) -> DataFrame:
-        return reader.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        is_small = leaves_cores_idle(messages.sparkSession, self.path)
+        return over_all_cores(messages) if is_small else messages
 
 
 @dataclass(frozen=True)
@@ -73,7 +80,7 @@ class LinesChannel:
     """
 
     path: str
-    max_files_per_delivery: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         split = ["file_modification_time", "file_path", "file_block_start"]
@@ -92,7 +99,7 @@ class LinesChannel:
 
     def stream(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
         self.create(spark)
-        messages = self._by_file_time(_file_stream(spark, self.max_files_per_delivery))
+        messages = self._by_file_time(spark.readStream.options(**self.options))
         if start is Start.NEWEST:
             return _after_first_start(messages, self._by_file_time(spark.read), progress)
         return messages
@@ -111,10 +118,10 @@ class LinesChannel:
         """Put these messages in the place of an earlier batch run's."""
         replace_output(payloads.sparkSession, payloads.write.format("text"), self.path)
 
-    def _lines(self, reader) -> DataFrame:
+    def _lines(self, reader: Reader) -> DataFrame:
         return reader.schema("payload string").text(self.path, recursiveFileLookup=True)
 
-    def _by_file_time(self, reader) -> DataFrame:
+    def _by_file_time(self, reader: Reader) -> DataFrame:
         written = F.col("_metadata.file_modification_time")
         envelope = (F.unix_micros(written).alias("seq"), written.alias("received_at"), "payload")
         return self._lines(reader).select(*envelope)
@@ -122,7 +129,7 @@ class LinesChannel:
 
 @dataclass(frozen=True)
 class KafkaChannel:
-    """A Kafka topic. It needs Spark's Kafka connector, to which ``options`` are passed on.
+    """A Kafka topic. It needs Spark's Kafka connector on the class path.
 
     ``seq`` interleaves the offsets of the partitions. Spark writes to Kafka at least once, so a
     delivery that is repeated after a crash is sent again.
@@ -140,15 +147,14 @@ class KafkaChannel:
         return self._load(spark.readStream.option("startingOffsets", offsets))
 
     def publish(self, payloads: DataFrame, delivery: str) -> None:
-        writer = self._connect(payloads.select(F.col("payload").alias("value")).write)
-        writer.option("topic", self.topic).mode("append").save()
+        records = payloads.select(F.col("payload").alias("value"))
+        records.write.save(format="kafka", mode="append", topic=self.topic, **self._connection())
 
-    def _connect(self, reader_or_writer):
-        connected = reader_or_writer.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return connected.options(**self.options)
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _load(self, reader) -> DataFrame:
-        records = self._connect(reader).option("subscribe", self.topic).load()
+    def _load(self, reader: Reader) -> DataFrame:
+        records = reader.load(format="kafka", subscribe=self.topic, **self._connection())
         return records.select(
             (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
             F.col("timestamp").alias("received_at"),
@@ -163,11 +169,6 @@ class ConsoleChannel:
         payloads.foreach(lambda message: print(message.payload, flush=True))
 
 
-def _file_stream(spark: SparkSession, max_files: int | None):
-    reader = spark.readStream
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
-
-
 def _after_first_start(messages: DataFrame, kept: DataFrame, progress: str) -> DataFrame:
     """Skip what the channel held when the job first started, which is noted for its restarts."""
     note = Location(messages.sparkSession, progress) / "started_after_seq"

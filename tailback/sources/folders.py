@@ -24,9 +24,12 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How much lies in this file, or anywhere below this folder."""
+        if not self.exists():
+            return 0, 0
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def names(self) -> list[str]:
         """The names of a folder's entries, sorted; none if it does not exist."""

@@ -103,7 +103,7 @@ class HistoryDatabase:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The database's rows, under the names and types of the history."""
-        stored = self._connect(spark.read).load()
+        stored = spark.read.load(format="jdbc", **self._connection())
         renamed = stored.withColumnsRenamed({theirs: ours for ours, theirs in self._NAMES})
         return WARNING_HISTORY.conform(renamed)
 
@@ -114,11 +114,11 @@ class HistoryDatabase:
             return
         present = self.read(rows.sparkSession).where(F.col("warning_id").between(lowest, highest))
         missing = WARNING_HISTORY.conform(rows).join(present, "warning_id", "left_anti")
-        self._connect(missing.withColumnsRenamed(dict(self._NAMES)).write).mode("append").save()
+        renamed = missing.withColumnsRenamed(dict(self._NAMES))
+        renamed.write.save(format="jdbc", mode="append", **self._connection())
 
-    def _connect(self, reader_or_writer):
-        connected = reader_or_writer.format("jdbc").options(url=self.url, dbtable=self.table)
-        return connected.options(**self.options)
+    def _connection(self) -> dict[str, str]:
+        return {"url": self.url, "dbtable": self.table, **self.options}
 
 
 def last_id(history: DataFrame) -> int:

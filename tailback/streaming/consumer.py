@@ -13,7 +13,7 @@ from tailback.operators.warning_messages import STORED, check_messages
 from tailback.sources.history_store import HistoryDatabase, HistoryTable
 from tailback.sources.stores import AppendTable
 from tailback.sources.tables import MESSAGE_SCHEMA
-from tailback.streaming.dashboard import Feed, Trend
+from tailback.streaming.dashboard import DashboardTable, Feed, Recent, Trend
 from tailback.streaming.runner import Delivery, Run, start_job
 
 logger = logging.getLogger(__name__)
@@ -31,16 +31,17 @@ class Consumer:
 
     history: HistoryTable
     skipped: AppendTable | None = None
-    dashboard: Sequence[Feed | Trend] = ()
+    dashboard: Sequence[DashboardTable] = ()
     database: HistoryDatabase | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Consumer":
-        """A consumer with the tables ``history``, ``skipped``, ``feed`` and ``trend``."""
+        """A consumer with the tables history, skipped, feed, recent and trend in one folder."""
+        dashboard = {"feed": Feed, "recent": Recent, "trend": Trend}
         return cls(
             HistoryTable(spark, f"{folder}/history"),
             AppendTable(spark, f"{folder}/skipped", SKIPPED_SCHEMA),
-            [Feed(spark, f"{folder}/feed"), Trend(spark, f"{folder}/trend")],
+            [table(spark, f"{folder}/{name}") for name, table in dashboard.items()],
         )
 
     def start(self, spark: SparkSession, run: Run) -> StreamingQuery:

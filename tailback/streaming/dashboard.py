@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tailback.functions.times import DAY_MS, period_number
 from tailback.operators import dashboard
-from tailback.operators.warning_messages import accepted_warnings
+from tailback.operators.warning_messages import REQUIRED, accepted_warnings
 from tailback.sources.stores import VersionedTable
 from tailback.streaming.runner import Delivery, Run, start_job
 
@@ -34,6 +34,23 @@ class Feed:
         return self._table.read().select(*dashboard.FEED_COLUMNS)
 
 
+class Recent:
+    """The last accepted warnings as they were sent, for a dashboard that has just been opened."""
+
+    def __init__(self, spark: SparkSession, path: str, length: int = dashboard.LIST_LENGTH):
+        values = ", ".join(f"{field.column} {field.sql_type}" for field in REQUIRED.fields)
+        self._table = VersionedTable(spark, path, f"list_position int, seq bigint, {values}")
+        self._length = length
+
+    def update(self, delivery: Delivery) -> None:
+        kept = self._table.read().drop("list_position")
+        candidates = kept.union(delivery.rows.select(*kept.columns))
+        self._table.replace(dashboard.recent_warnings(candidates, self._length), delivery.name)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
 class Trend:
     """Warnings per minute of receipt under ``minutes``, and the latest points under ``chart``."""
 
@@ -61,7 +78,10 @@ class Trend:
         return dashboard.with_chart_positions(self.minutes.read(), self.chart.read())
 
 
-def start_dashboard_job(spark: SparkSession, run: Run, *tables: Feed | Trend) -> StreamingQuery:
+DashboardTable = Feed | Recent | Trend
+
+
+def start_dashboard_job(spark: SparkSession, run: Run, *tables: DashboardTable) -> StreamingQuery:
     """Keep dashboard tables current from the warning stream, without storing a history."""
     accepted = accepted_warnings(run.messages(spark))
     return start_job(accepted, run, *(table.update for table in tables))

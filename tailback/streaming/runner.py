@@ -11,9 +11,20 @@ from tailback.scaling.lineage import cached
 from tailback.sources.channels import Source, Start
 from tailback.sources.folders import Location
 
-_RENAME_IN_PLACE = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+# Executors keep state on their disks rather than in the heap, and upload only its changes.
+_ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# The usual manager starts several processes for every file that it renames on a local disk.
+_ON_A_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -91,18 +102,17 @@ def _start(
 ) -> StreamingQuery:
     spark = stream.sparkSession
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    with _settings(spark, {**_local_defaults(spark, run), **(options or {})}):
+    with _settings(spark, {**_defaults(spark, run), **(options or {})}):
         return writer.trigger(**trigger).start(checkpointLocation=f"{run.progress}/checkpoint")
 
 
-def _local_defaults(spark: SparkSession, run: Run) -> dict[str, str]:
-    """Cheaper state on a single machine, where the session leaves the choice open."""
-    defaults = {}
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+def _defaults(spark: SparkSession, run: Run) -> dict[str, str]:
+    """How to keep state, where the session leaves the choice open."""
+    context = spark.sparkContext
+    on_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    defaults = on_one_machine if context.master.startswith("local") else _ON_A_CLUSTER
     if Location(spark, run.progress).is_on_local_file_system():
-        # The usual manager starts several processes for every file that it renames there.
-        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _RENAME_IN_PLACE
+        defaults = defaults | _ON_A_LOCAL_DISK
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
