@@ -53,7 +53,8 @@ def add_commands(commands) -> None:
     command.add_argument("--output", required=True, type=two_way_channel, help=TWO_WAY_HELP)
 
     add("compact-history", _compact, history=_HISTORY, output=_VERSIONED)
-    command = add("backfill-history", _backfill, history=_HISTORY, input=_ARCHIVE, output=_VERSIONED)
+    paths = {"history": _HISTORY, "input": _ARCHIVE, "output": _VERSIONED}
+    command = add("backfill-history", _backfill, **paths)
     add_settings(command, "segment", "window")
 
     add("index-history", _index, history=_HISTORY, output=_TABLE)
@@ -154,7 +155,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _add_result_output(command) -> None:
-    command.add_argument("--output", metavar="PATH", help=f"{_TABLE}; else the first rows are shown")
+    command.add_argument("--output", metavar="PATH", help=f"{_TABLE}; else some rows are shown")
 
 
 def _hand_over(result: DataFrame, options: Namespace) -> None:

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback.cli import arguments
-from tailback.cli.arguments import add_settings, settings_of
+from tailback.cli.arguments import SINK_HELP, SOURCE_HELP, TWO_WAY_HELP, add_settings, settings_of
 from tailback.models.linear import LinearModel
 from tailback.models.next_window import forecast_speeds
 from tailback.operators.grading import classify_windows
@@ -33,7 +33,7 @@ _TABLE = "Parquet table to append to"
 def add_commands(jobs) -> None:
     def add(name: str, run: Callable, **paths: str) -> ArgumentParser:
         job = arguments.add_command(jobs, name, run, progress="folder for saved progress", **paths)
-        job.add_argument("--source", required=True, type=arguments.source, help=arguments.SOURCE_HELP)
+        job.add_argument("--source", required=True, type=arguments.source, help=SOURCE_HELP)
         job.add_argument(
             "--start",
             type=Start,
@@ -46,15 +46,15 @@ def add_commands(jobs) -> None:
 
     for kind, run in (("segment", _segments), ("intersection", _intersections)):
         job = add(f"{kind}s", run)
-        meaning = f"{arguments.SINK_HELP}; repeat it for copies"
-        job.add_argument("--output", required=True, action="append", type=arguments.sink, help=meaning)
+        meaning = f"{SINK_HELP}; repeat it for copies"
+        job.add_argument(
+            "--output", required=True, action="append", type=arguments.sink, help=meaning
+        )
         add_settings(job, kind, "window")
 
     _add_consumer_options(add("consumer", _consume, output=_FOLDER))
     job = add("all", _all, output=_FOLDER)
-    job.add_argument(
-        "--warnings", required=True, type=arguments.two_way_channel, help=arguments.TWO_WAY_HELP
-    )
+    job.add_argument("--warnings", required=True, type=arguments.two_way_channel, help=TWO_WAY_HELP)
     _add_consumer_options(job)
     add_settings(job, "segment", "intersection", "window")
 

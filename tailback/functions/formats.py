@@ -58,7 +58,8 @@ class MessageFormat:
         members = F.col("members")
         read = strict_json.read(F.col("payload"), self.shape)
         parsed = strict_json.with_column_once(self.candidates(messages), "members", read)
-        return parsed.where(members["is_complete"]).select("seq", "received_at", *self.named(members))
+        complete = parsed.where(members["is_complete"])
+        return complete.select("seq", "received_at", *self.named(members))
 
     def candidates(self, messages: DataFrame) -> DataFrame:
         """The messages without those that are plainly of another kind."""

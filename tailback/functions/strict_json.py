@@ -45,7 +45,8 @@ def read(payload: Column, *shapes: Shape) -> Column:
 
     def from_tokens(found: Column) -> Column:
         values = [typed(found[key], sql_type).alias(key) for key, sql_type in types.items()]
-        return F.when(found.isNotNull(), F.struct(*values, fills_a_shape(found).alias("is_complete")))
+        is_complete = fills_a_shape(found).alias("is_complete")
+        return F.when(found.isNotNull(), F.struct(*values, is_complete))
 
     quickly = _given(_from_json(payload, types), if_beyond_doubt)
     return F.coalesce(quickly, _given(tokens(payload, types), from_tokens))

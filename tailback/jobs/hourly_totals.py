@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tailback.functions.times import DAY_MS, period_number, utc_date
 from tailback.functions.validity import valid_segment_reading
 from tailback.operators import hourly
+from tailback.scaling.lineage import cached
 from tailback.sources.folders import Location, work_folder
 from tailback.sources.stores import VersionedTable
 from tailback.sources.tables import SEGMENT_READINGS, write_table
@@ -27,10 +28,10 @@ class HourlyTotals:
         """Add all the readings received on one date. A date that was loaded before is skipped."""
         if self.has(received_on):
             return
-        new = hourly.totals_of_load(readings)
-        days = self._table.periods_of(new)
-        merged = hourly.add_totals(self._table.read(days), new)
-        self._table.replace(merged, received_on.isoformat(), days)
+        with cached(hourly.totals_of_load(readings)) as new:
+            days = self._table.periods_of(new)
+            merged = hourly.add_totals(self._table.read(days), new)
+            self._table.replace(merged, received_on.isoformat(), days)
 
     def read(self) -> DataFrame:
         return hourly.report(self._table.read())

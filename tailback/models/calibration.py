@@ -19,9 +19,9 @@ def fit_speed_density(readings: DataFrame, min_readings: int = MIN_READINGS) ->
 
     The fit is a handful of sums, which every task adds up before the shuffle.
     """
-    is_counted = F.isnotnull("segment_id") & validity.plausible_speed() & validity.plausible_density()
+    is_plausible = validity.plausible_speed() & validity.plausible_density()
     moments = (
-        readings.where(is_counted)
+        readings.where(F.isnotnull("segment_id") & is_plausible)
         .groupBy("segment_id")
         .agg(
             F.count("*").alias("readings"),
@@ -34,7 +34,8 @@ def fit_speed_density(readings: DataFrame, min_readings: int = MIN_READINGS) ->
     v_free, slope = F.col("fitted_v_free"), F.col("slope")
     k_jam = F.when(slope < -_MIN_DESCENT, -v_free / slope)
     fitted = moments.where((F.col("readings") >= min_readings) & F.col("varies")).drop("varies")
-    return fitted.withColumns({"fitted_k_jam": k_jam, "capacity": flow_model.capacity(v_free, k_jam)})
+    capacity = flow_model.capacity(v_free, k_jam)
+    return fitted.withColumns({"fitted_k_jam": k_jam, "capacity": capacity})
 
 
 def infer_grades(

@@ -40,7 +40,8 @@ def fit_regression(examples: DataFrame, features: Sequence[str], target: Column)
     """Least squares, by normal equations summed over the cluster."""
     regression = LinearRegression(regParam=_RIDGE, solver="normal")
     fitted = regression.fit(_vectors(examples, features, target))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))
 
 
 def fit_classifier(

@@ -20,7 +20,7 @@ from tailback.scaling.lineage import pin
 
 HOLD_OUT_MS = 48 * HOUR_MS
 SPEED_FEATURES = ("speed", "closing_trend", "change", "spread", "density")
-ONSET_FEATURES = ("speed_margin", "volume_shortfall", "is_busy", "closing_trend", "change", "spread")
+ONSET_FEATURES = ("speed_margin", "shortfall", "is_busy", "closing_trend", "change", "spread")
 
 # A reading this much older than another weighs 1/e as much in the closing speed.
 _CLOSING_MS = 2_000
@@ -38,20 +38,19 @@ def window_features(readings: DataFrame) -> DataFrame:
     ]
     speed, previous = F.col("speed"), F.col("prev_speed")
     change = F.when(previous.between(0, SPEED_FAULT), speed - previous)
-    return with_levels(segment_windows(readings, extra=aggregates)).withColumns(
-        {
-            "closing_trend": F.coalesce(F.col("closing_speed") - speed, F.lit(0.0)),
-            "change": F.coalesce(change, F.lit(0.0)),
-        }
+    return with_levels(segment_windows(readings, extra=aggregates)).select(
+        *("segment_id", "window_start", "avg_speed", "total_vehicles", "level"),
+        *("speed", "spread", "density"),
+        F.coalesce(F.col("closing_speed") - speed, F.lit(0.0)).alias("closing_trend"),
+        F.coalesce(change, F.lit(0.0)).alias("change"),
     )
 
 
 def with_outcomes(features: DataFrame) -> DataFrame:
     """Add ``next_speed``, ``next_avg_speed`` and ``next_level`` of the very next window, if any."""
     length_ms = STANDARD.window.length_ms
-    outcomes = {
-        f"next_{name}": blocks.following(name, length_ms) for name in ("speed", "avg_speed", "level")
-    }
+    names = ("speed", "avg_speed", "level")
+    outcomes = {f"next_{name}": blocks.following(name, length_ms) for name in names}
     padded = blocks.with_margins(features, back_ms=0, ahead_ms=length_ms)
     return blocks.without_margins(padded.withColumns(outcomes))
 
@@ -73,7 +72,7 @@ def predicted_speed(model: LinearModel) -> Column:
     """The forecast for a row of ``window_features``; no change if there is nothing to go on."""
     speed, unchanged = F.col("speed"), F.col("avg_speed")
     forecast = F.when(speed.isNotNull(), clamp(speed + model.score(), 0, SPEED_FAULT))
-    return (F.coalesce(forecast, unchanged) if model.weights else unchanged).alias("predicted_speed")
+    return (forecast.otherwise(unchanged) if model.weights else unchanged).alias("predicted_speed")
 
 
 def forecast_speeds(readings: DataFrame, model: LinearModel) -> DataFrame:
@@ -104,11 +103,11 @@ def backtest_onsets(readings: DataFrame, hold_out_ms: int = HOLD_OUT_MS) -> Data
 def _normal_windows(examples: DataFrame) -> DataFrame:
     """With features for how far each is from being slow and busy enough to warn."""
     limits, vehicles = STANDARD.segment, F.col("total_vehicles")
-    margin = F.coalesce("closing_speed", "avg_speed") - limits.slow_speed
+    margin = F.coalesce("speed", "avg_speed") + F.col("closing_trend") - limits.slow_speed
     return examples.where(F.col("level") == NORMAL).withColumns(
         {
             "speed_margin": F.log1p(clamp(margin, 0, SPEED_FAULT)),
-            "volume_shortfall": clamp(limits.min_vehicles - vehicles, 0, limits.min_vehicles),
+            "shortfall": clamp(limits.min_vehicles - vehicles, 0, limits.min_vehicles),
             "is_busy": (vehicles > limits.min_vehicles).cast("double"),
             "warned_next": is_warned("next_level"),
         }
@@ -119,4 +118,5 @@ def _split(readings: DataFrame, hold_out_ms: int) -> tuple[DataFrame, DataFrame]
     """Training rows whose successors also start before the cut, and the rows from the cut on."""
     examples = pin(with_outcomes(window_features(readings)))
     cut = (examples.agg(F.max("window_start")).first()[0] or 0) - hold_out_ms
-    return examples.where(F.col("window_end") < cut), examples.where(F.col("window_start") >= cut)
+    start = F.col("window_start")
+    return examples.where(start + STANDARD.window.length_ms < cut), examples.where(start >= cut)

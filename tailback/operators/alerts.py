@@ -29,7 +29,9 @@ _SCANNED_SCHEMA = f"{MEMORY_SCHEMA}, seq bigint, reason string"
 _SLICE_BITS = 24
 
 
-def scan_warnings(warnings: DataFrame, memory: DataFrame, cooldown_ms: int = MINUTE_MS) -> DataFrame:
+def scan_warnings(
+    warnings: DataFrame, memory: DataFrame, cooldown_ms: int = MINUTE_MS
+) -> DataFrame:
     """Take warnings in ``seq`` order after ``memory``; see ``alerts_of`` and ``memory_of``."""
     if cooldown_ms <= 0:
         raise ValueError("the cooldown must be positive")

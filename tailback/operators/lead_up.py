@@ -86,7 +86,9 @@ def _cells(readings: DataFrame, bounds: DataFrame, length_ms: int) -> DataFrame:
     # Time and seq as one number, which unlike a struct can be aggregated without sorting.
     place = at.cast("decimal(13,0)") * F.lit(Decimal(2**64)) + F.col("seq")
     placed = wanted.withColumns({"place": place, "event_ms": period_start(at, F.col("cell_ms"))})
-    return placed.groupBy(*_SLICE, "event_ms").agg(
+    # Grouping without the slice leaves Spark free to split a hot key of the join.
+    return placed.groupBy("segment_id", "event_ms").agg(
+        period_number(at, length_ms).alias("slice"),
         F.count("*").alias("readings"),
         F.sum("v").alias("speed_sum"),
         F.struct("event_ms", F.min_by("v", "place").alias("v")).alias("first"),

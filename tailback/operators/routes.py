@@ -61,7 +61,8 @@ def travel_times(
         return no_rows(spark, _TIME_SCHEMA)
 
     # Ranges of ids tend to be neighbourhoods, and even one huge junction is cut into several.
-    ranges = timed_links.repartitionByRange(max(1, math.ceil(size / task_edges)), "source", "target")
+    region_count = max(1, math.ceil(size / task_edges))
+    ranges = timed_links.repartitionByRange(region_count, "source", "target")
     regions = pin(ranges.withColumn("region", F.spark_partition_id()))
     entrances = regions.select(F.col("source").alias("intersection_id"), "region").distinct()
 

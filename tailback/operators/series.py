@@ -59,7 +59,8 @@ def smooth(readings: DataFrame, weight: float = 0.3) -> DataFrame:
     carried = F.when(F.col("chain_start").isNull(), F.col("carried"))
     inherited = F.coalesce(carried["smoothed"] * F.pow(F.lit(decay), "step"), F.lit(0.0))
     # Rounding noise must not push the result beyond the speeds that it averages.
-    lowest, highest = F.least("lowest", carried["lowest"]), F.greatest("highest", carried["highest"])
+    lowest = F.least("lowest", carried["lowest"])
+    highest = F.greatest("highest", carried["highest"])
     return joined.select(
         "segment_id",
         "window_start",
@@ -112,6 +113,5 @@ def _carried_into_blocks(pieces: DataFrame, decay: float) -> DataFrame:
         F.min("lowest").over(chain).alias("lowest"),
         F.max("highest").over(chain).alias("highest"),
     )
-    return ends.withColumn("recent", recent).select(
-        "segment_id", (F.col("block") + 1).alias("next_block"), carried.alias("carried")
-    ).withColumnRenamed("next_block", "block")
+    states = ends.withColumn("recent", recent).withColumn("carried", carried)
+    return states.select("segment_id", (F.col("block") + 1).alias("block"), "carried")

@@ -33,8 +33,11 @@ def threshold_sweep(
         return Signs.of(measures, replace(standard, **changes))
 
     def outcomes(sign: str, by_value: dict[int, Signs]) -> Column:
-        pairs = ((F.lit(value), getattr(each, sign).alias(sign)) for value, each in by_value.items())
-        return F.array(*(F.struct(*pair) for pair in pairs)).alias(f"{sign}_by_value")
+        pairs = [
+            F.struct(F.lit(value), getattr(found, sign).alias(sign))
+            for value, found in by_value.items()
+        ]
+        return F.array(*pairs).alias(f"{sign}_by_value")
 
     # Each threshold decides one sign, so it is compared once a window and not once a combination.
     fixed = signs()

@@ -51,7 +51,8 @@ def json_value(key: str, sql_type: str) -> str:
     """A member of ``objects`` as the given type, or null if it is of another JSON type."""
     kinds = {"VARCHAR": "'VARCHAR'", "BIGINT": "'BIGINT', 'UBIGINT'", "INT": "'BIGINT', 'UBIGINT'"}
     allowed = kinds.get(sql_type, "'BIGINT', 'UBIGINT', 'DOUBLE'")
-    return f"CASE WHEN j['{key}'].kind IN ({allowed}) THEN try_cast(j['{key}'].text AS {sql_type}) END"
+    member = f"j['{key}']"
+    return f"if({member}.kind IN ({allowed}), try_cast({member}.text AS {sql_type}), NULL)"
 
 
 def has_keys(*keys: str) -> str:

@@ -109,7 +109,8 @@ pairs AS (
         CASE WHEN start_s - lag(start_s + window_s) OVER w <= 10 THEN lag(sv) OVER w END AS prev_sv
     FROM sums WINDOW w AS (PARTITION BY window_s, segment_id ORDER BY start_s)),
 levels AS (
-    SELECT *, {level("sv < {} * 1000000 * n", "10 * sq > {} * 3600000000 * window_s", SPEED_DROPPED)}
+    SELECT *,
+        {level("sv < {} * 1000000 * n", "10 * sq > {} * 3600000000 * window_s", SPEED_DROPPED)}
         AS level
     FROM pairs)
 SELECT window_s, count(level) AS windows, count(*) FILTER (level = 'severe') AS severe,

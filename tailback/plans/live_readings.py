@@ -130,7 +130,8 @@ marked AS (
     SELECT *, event_ms - lag(event_ms) OVER (PARTITION BY segment_id ORDER BY event_ms) AS gap
     FROM readings),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 30000) OVER (PARTITION BY segment_id ORDER BY event_ms) AS spell
+    SELECT *,
+        count(*) FILTER (gap > 30000) OVER (PARTITION BY segment_id ORDER BY event_ms) AS spell
     FROM marked)
 SELECT segment_id, max(event_ms) AS last_ms, min(event_ms) AS first_ms, count(*) AS readings
 FROM numbered GROUP BY segment_id, spell HAVING last_ms + 30000 <= {WATERMARK}"""

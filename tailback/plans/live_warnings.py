@@ -90,7 +90,8 @@ marked AS (
     FROM events GROUP BY segment_id, window_start),
 numbered AS (
     SELECT *,
-        count(*) FILTER (gap > 20000) OVER (PARTITION BY segment_id ORDER BY window_start) AS episode
+        count(*) FILTER (gap > 20000) OVER (PARTITION BY segment_id ORDER BY window_start)
+            AS episode
     FROM marked)
 SELECT segment_id, min(window_start) AS episode_start, max(window_start) + 10000 AS episode_end,
     count(*) AS warned_windows, count(*) FILTER (is_severe) AS severe_windows

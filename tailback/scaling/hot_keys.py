@@ -9,8 +9,10 @@ from tailback.scaling.lineage import pin
 _BROADCAST_KEYS = 1_000_000
 
 
-def split_by_size(rows: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups with at most ``limit`` rows, and those of larger ones if there are any.
+def split_by_size(
+    rows: DataFrame, keys: list[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``limit`` rows, and those of any larger ones.
 
     Keys must be numbers or dates, and not null.
     """

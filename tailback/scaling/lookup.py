@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
@@ -17,16 +17,24 @@ def look_up(
 ) -> DataFrame:
     """Inner-join batch or streaming rows to a static dimension of plain columns.
 
-    The dimension is measured, and broadcast if it fits. Otherwise it is copied under a number of
-    salts and every key's rows are dealt over those, since streams get no adaptive skew handling.
+    The dimension is measured, and broadcast if it fits. Beyond that, Spark's adaptive execution
+    splits a hot key of a batch. Streams have no such help, so there the dimension is copied under a
+    number of salts, and each task sends its rows to one of them.
     """
     if _size_in_memory(dimension) <= broadcast_bytes:
         return rows.join(F.broadcast(dimension), list(keys))
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    if not rows.isStreaming:
+        return rows.join(dimension.hint("merge"), list(keys))
+    salted = rows.withColumn("salt", salt())
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")
 
 
+def salt() -> Column:
+    """One of ``SALTS`` numbers, by task. Unlike a hash it also parts rows that are fully equal."""
+    return F.spark_partition_id() % SALTS
+
+
 def _size_in_memory(rows: DataFrame) -> int:
     """Eight bytes a column and a row header, plus the bytes of all text."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1))

@@ -27,7 +27,8 @@ def _with_earlier_max(
     if len(digits) == 1:
         return rows.withColumn(name, F.max(value).over(before))
     group = f"group_{len(digits)}"
-    grouped = rows.withColumn(group, F.shiftright(position, digits[0]))
+    # A key that cannot be null needs no join filter, so both uses of the summaries share one scan.
+    grouped = rows.withColumn(group, F.shiftright(F.coalesce(position, F.lit(0)), digits[0]))
     summaries = grouped.groupBy(group).agg(F.max(value).alias(value))
     carried = _with_earlier_max(summaries, group, value, name, digits[1:]).select(group, name)
     within = grouped.withColumn("within", F.max(value).over(before.partitionBy(group)))

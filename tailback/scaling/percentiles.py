@@ -44,7 +44,8 @@ def values_at_ranks(
     gathered = ordinary.groupBy(*keys).agg(
         F.count("*").alias("size"), F.sort_array(F.collect_list(value)).alias("values")
     )
-    picks = {name: F.get("values", rank(F.col("size")).cast("int") - 1) for name, rank in ranks.items()}
+    places = {name: rank(F.col("size")).cast("int") - 1 for name, rank in ranks.items()}
+    picks = {name: F.get("values", place) for name, place in places.items()}
     found = gathered.withColumns(picks).drop("values")
     return found if hot is None else found.unionByName(_by_bands(hot, keys, value, ranks))
 
@@ -52,7 +53,7 @@ def values_at_ranks(
 def with_median_and_spread(
     rows: DataFrame, keys: list[str], value: str, task_values: int = TASK_VALUES
 ) -> DataFrame:
-    """Add each group's ``size``, ``median``, and ``spread``: the median distance from its median."""
+    """Add each group's ``size``, ``median`` and ``spread``, the median distance from the median."""
     ordinary, hot = split_by_size(rows, keys, task_values)
     group, distance = Window.partitionBy(*keys), F.abs(F.col(value) - F.col("median"))
     described = ordinary.withColumns(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tailback.config import STANDARD
 from tailback.functions.times import HOUR_MS, interval, period_number
 from tailback.operators.warning_messages import intersection_warning_events, segment_warning_events
-from tailback.scaling.lookup import look_up
+from tailback.scaling.lookup import look_up, salt
 
 # A match is written as soon as both warnings are there, so batches without data have no work.
 APPROACH_OPTIONS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -47,9 +47,11 @@ def congested_approaches(
     )
 
 
-def _distinct_windows(warnings: DataFrame, kind: str, ids: list[str], lateness_ms: int) -> DataFrame:
-    """Timed by the window's end, since a new stream already counts the epoch itself as late."""
+def _distinct_windows(warnings: DataFrame, kind: str, ids: list[str], delay_ms: int) -> DataFrame:
+    """Copies are dropped per salt first, so that a flood of them does not meet in one task."""
     start = F.col("window_start")
-    end = F.timestamp_millis(start + STANDARD.window.length_ms)
-    windows = warnings.select(*ids, start.alias(f"{kind}_start"), end.alias(f"{kind}_time"))
-    return windows.withWatermark(f"{kind}_time", interval(lateness_ms)).dropDuplicates()
+    # Timed by the window's end, since a new stream already counts the epoch itself as late.
+    end = F.timestamp_millis(start + STANDARD.window.length_ms).alias(f"{kind}_time")
+    windows = warnings.select(*ids, start.alias(f"{kind}_start"), end, salt().alias("salt"))
+    timed = windows.withWatermark(f"{kind}_time", interval(delay_ms))
+    return timed.dropDuplicates().drop("salt").dropDuplicates()

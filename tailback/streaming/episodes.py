@@ -43,7 +43,8 @@ class Episodes:
     def start(self, run: Run) -> StreamingQuery:
         warnings = segment_warning_events(run.messages(self._spark))
         is_severe = (F.col("level") == SEVERE).alias("is_severe")
-        return start_job(warnings.select("segment_id", "window_start", is_severe), run, self._update)
+        needed = warnings.select("segment_id", "window_start", is_severe)
+        return start_job(needed, run, self._update)
 
     def read(self) -> DataFrame:
         return self._episodes.read().select(
@@ -65,7 +66,7 @@ class Episodes:
         with cached(windows):
             spans = self._episodes.read(in_reach).unionByName(_additions(windows))
             merged = merge_spans(spans, ["segment_id"], EPISODE_GAP_MS, WINDOW_COUNTS)
-            # The windows go last: until then, a delivery that is cut short finds the same additions.
+            # The windows go last: until then, a repeated delivery finds the same additions.
             self._episodes.replace(merged, delivery.name, in_reach)
             self._windows.replace(windows, delivery.name, periods)
 

@@ -18,12 +18,13 @@ SILENCE_OPTIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.pa
 def deduplicated_windows(readings: DataFrame, windowing: Windowing = STANDARD.window) -> DataFrame:
     """Window statistics in which a reading that was sent again counts once.
 
-    The window is part of the key, so readings are remembered exactly as long as it is open.
+    Copies are grouped rather than dropped, so every task reduces its own before the shuffle. The
+    window is part of the key, so readings are remembered exactly as long as it is open.
     """
-    # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
-    measures = [(F.col(name) + 0.0).alias(name) for name in ("q", "v", "k")]
-    identities = readings.select("segment_id", "event_ms", "grade", *measures)
-    return segment_totals(in_windows(identities, windowing).dropDuplicates()).select(
+    identities = readings.select("segment_id", "event_ms", "grade", "q", "v", "k")
+    windowed = in_windows(identities, windowing)
+    distinct = windowed.groupBy(*windowed.columns).count()
+    return segment_totals(distinct).select(
         "segment_id",
         "window_start",
         "readings",

@@ -40,8 +40,9 @@ class SegmentStatus:
         windowing = self._settings.window
         closed = segment_totals(in_windows(segment_readings(self._spark, run), windowing))
         steps = latest_closed_windows(closed, windowing, keep_ms=self._expiry_ms)
-        changes = with_levels(steps, self._settings.segment).select("segment_id", *_VALUES, "age_ms")
-        return start_job(changes.where(F.col("age_ms").isin(0, self._expiry_ms)), run, self._apply)
+        graded = with_levels(steps, self._settings.segment)
+        changes = graded.where(F.col("age_ms").isin(0, self._expiry_ms))
+        return start_job(changes.select("segment_id", *_VALUES, "age_ms"), run, self._apply)
 
     def read(self) -> DataFrame:
         return self._table.read()

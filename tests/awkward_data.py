@@ -38,8 +38,14 @@ HOUR, DAY = 3_600_000, 86_400_000
 MIDNIGHT = 19_730 * DAY
 SEGMENTS = [-(2**63), -5, 0, *range(1, 20), 2**53, 2**53 + 1, 2**63 - 1]
 INTERSECTIONS = [-3, 0, *range(1, 9), 2**62, 2**62 + 1]
-GRADES = ["gradeOne", "gradeTwo", "gradeThree"] * 4 + ["", " gradeTwo", "匝道\n\"}\\", "𝄞" * 20, "x" * 21]
+GRADES = ["gradeOne", "gradeTwo", "gradeThree"] * 4
+GRADES += ["", " gradeTwo", '匝道\n"}\\', "𝄞" * 20, "x" * 21]
 LEVELS = ["severe", "risky"] * 8 + [None, "", "SEVERE", "info", "risky ", "y" * 21]
+SPEEDS = [0, 10.125, 19.999999, 20, 25, 29.995, 30, 35, 50, 50, 80, -2.345]
+STORED_MEASURES = [Decimal("5.01"), Decimal("19.99"), Decimal("99999999.99"), None]
+V_FREES = [80, 60, 45, 40, 0, None]
+K_JAMS = [150] * 4 + [7, 0, None]
+LENGTHS = [90, 400, 1234] * 3 + [0, -1, None]
 BAD_MEASURES = [None, math.nan, math.inf, -math.inf, 1e12, -1.0, 255.0, 999.0]
 BAD_TIMES = [None, -1, 10**13, 2**63 - 1]
 BAD_JSON_VALUES = ["null", '"7"', "true", "7.0", "1e2", "1e999", "NaN", "[1]", "{}", str(2**63)]
@@ -69,11 +75,11 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "warning_messages": _warning_messages(dice),
         "density_samples": _density_samples(dice),
         "road_segments": [
-            (each, dice.choice(GRADES), dice.choice([80, 60, 45, 40, 0, None]), dice.choice([150] * 4 + [7, 0, None]))
+            (each, *map(dice.choice, (GRADES, V_FREES, K_JAMS)))
             for each in [*SEGMENTS[:3], *SEGMENTS[5:], 777]
         ],
         "road_links": [
-            (each, *dice.choices([*INTERSECTIONS, None], k=2), dice.choice([90, 400, 1234] * 3 + [0, -1, None]))
+            (each, *dice.choices([*INTERSECTIONS, None], k=2), dice.choice(LENGTHS))
             for each in [*SEGMENTS[:7], *SEGMENTS[8:], 777, 778]
         ],
     }
@@ -103,7 +109,7 @@ def _segment_readings(dice: Random) -> list[tuple]:
                 continue
             if held is None or dice.random() < 0.7:
                 flow = dice.choice([3, 5, 5.005, 6, 6, 8, 10, 11]) * 3600 / per_window
-                speed = dice.choice([0, 10.125, 19.999999, 20, 25, 29.995, 30, 35, 50, 50, 80, -2.345])
+                speed = dice.choice(SPEEDS)
                 held = (flow, float(speed), round(dice.uniform(0, 160), 2))
             noise = dice.choice([0, 0, 3])
             for step in range(per_window):
@@ -156,9 +162,10 @@ def _warning_history(dice: Random) -> list[tuple]:
         stored_s = start // 1000 + dice.choice([5, 15, 16, 25, 26, 7_200])
         start = _spoiled(dice, start, [start + 1, start + 3_000, 0, 20_000, *BAD_TIMES], 0.15)
         end = _spoiled(dice, start and min(start + 10_000, 2**63 - 1), BAD_TIMES, 0.05)
-        measures = dice.choices([Decimal("5.01"), Decimal("19.99"), Decimal("99999999.99"), None], k=2)
+        measures = dice.choices(STORED_MEASURES, k=2)
         road = (dice.choice(SEGMENTS[:2] * 6 + SEGMENTS), dice.choice(GRADES)[:20])
-        rows.append((warning_id, *road, *measures, start, end, dice.choice(LEVELS), stored_s * 10**6))
+        verdict = (dice.choice(LEVELS), stored_s * 10**6)
+        rows.append((warning_id, *road, *measures, start, end, *verdict))
     return rows
 
 

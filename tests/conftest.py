@@ -40,7 +40,8 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return awkward_data.write_tables(tmp_path_factory.mktemp("awkward"), awkward_data.tables(seed=7))
+    tables = awkward_data.tables(seed=7)
+    return awkward_data.write_tables(tmp_path_factory.mktemp("awkward"), tables)
 
 
 @pytest.fixture(scope="session")

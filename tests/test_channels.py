@@ -1,8 +1,12 @@
-"""Folders of JSON lines as channels, and the console."""
+"""Folders of JSON lines, Kafka topics and the console as channels."""
 
 import os
+from unittest.mock import Mock
 
-from tailback.sources.channels import ConsoleChannel, LinesChannel
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tailback.sources.channels import ConsoleChannel, KafkaChannel, LinesChannel, Start
 from tests.builders import column, messages
 
 
@@ -29,5 +33,36 @@ def test_replacing_lines_drops_the_earlier_ones(spark, tmp_path):
     assert column(channel.payloads(spark), "payload") == ["later"]
 
 
-def test_the_console_takes_messages(spark):
-    ConsoleChannel().publish(messages(spark, ["{}"]).select("payload"), "delivery")
+def test_the_console_prints_each_message(spark, capsys):
+    rows = messages(spark, ["{}", "[]"]).collect()
+    # Real tasks print to their executor's output, which a test cannot see.
+    ConsoleChannel().publish(Mock(foreach=lambda act: list(map(act, rows))), "delivery")
+    assert capsys.readouterr().out == "{}\n[]\n"
+
+
+@pytest.mark.parametrize("start, offsets", [(Start.OLDEST, "earliest"), (Start.NEWEST, "latest")])
+def test_kafka_records_become_messages(spark, start, offsets):
+    # No broker takes part: a stand-in hands out records in the connector's columns.
+    session = Mock()
+    load = session.readStream.option.return_value.load
+    load.return_value = spark.sql("""
+        SELECT *, timestamp_seconds(offset) AS timestamp
+        FROM VALUES (1, 5L, binary('b')), (0, 6L, binary('匝')), (0, 5L, binary('a')), (2, 6L, NULL)
+            AS records (partition, offset, value)""")
+    stream = KafkaChannel("broker:9092", "raw").stream(session, start, "progress")
+    assert stream.dtypes == messages(spark, [""]).dtypes
+    assert column(stream, "payload", "seq") == ["a", "b", "匝", None]
+    session.readStream.option.assert_called_once_with("startingOffsets", offsets)
+    servers = {"kafka.bootstrap.servers": "broker:9092"}
+    load.assert_called_once_with(format="kafka", subscribe="raw", **servers)
+
+
+def test_kafka_gets_unkeyed_values(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda writer, **options: saved.append((writer._df, options))
+    )
+    KafkaChannel("broker:9092", "warnings").publish(messages(spark, ["{}"]), "delivery")
+    [(records, options)] = saved
+    assert records.first().asDict() == {"value": "{}"}
+    assert (options["format"], options["topic"]) == ("kafka", "warnings")

@@ -3,6 +3,7 @@
 import json
 import time
 from dataclasses import replace
+from itertools import product
 from random import Random
 
 import pytest
@@ -69,7 +70,7 @@ def test_a_window_takes_readings_until_any_segment_closes_it(spark, inbox, outpu
 
 def test_a_stream_in_mild_disorder_gives_the_warnings_of_a_batch(spark, inbox, output):
     dice = Random(4)
-    speeds = {(segment, window): dice.choice([15, 28, 40, 70, None]) for segment in range(6) for window in range(12)}
+    speeds = {cell: dice.choice([15, 28, 40, 70, None]) for cell in product(range(6), range(12))}
     sent = [
         (at + dice.randrange(5_000), reading_json(at, speed + dice.random(), segment, q=4_500))
         for (segment, window), speed in speeds.items()

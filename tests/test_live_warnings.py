@@ -130,7 +130,8 @@ def test_a_database_gets_each_stored_row_once(spark, inbox, tmp_path):
     columns.write.jdbc(database.url, database.table)
 
     consumer = replace(Consumer.in_folder(spark, str(tmp_path)), dashboard=(), database=database)
-    inbox.deliver(warning_json(), warning_json(grade=None), warning_json(level=None, grade="匝道"))
+    refused, odd = warning_json(grade=None), warning_json(level=None, grade="匝道")
+    inbox.deliver(warning_json(), refused, odd)
     consumer.start(spark, inbox.run).awaitTermination()
     stored = WARNING_HISTORY.conform(consumer.history.read())
     database.copy(stored)

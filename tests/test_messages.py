@@ -122,7 +122,7 @@ def test_strict_reading_agrees_with_pythons_parser_on_damaged_text(spark):
         if not isinstance(members, dict):
             return None
         kinds = {"a": (int,), "b": (int, float), "c": (str,)}
-        values = [members.get(key) if type(members.get(key)) in kinds[key] else None for key in shape]
+        values = [members[key] if type(members.get(key)) in kinds[key] else None for key in shape]
         return (*values, members.keys() >= shape.keys())
 
     payloads = [damaged(dice.choice(seeds)) for _ in range(4_000)]

@@ -41,8 +41,9 @@ def test_speed_forecasts_beat_predicting_no_change(spark, data_dir):
 
 def test_live_speed_forecasts_beat_predicting_no_change(spark, data_dir):
     result = stream_speed_forecast(spark, data_dir)
-    closed = f"SELECT segment_id, window_start, avg_speed FROM windows WHERE window_end <= {WATERMARK}"
-    assert_matches_sql(result.drop("predicted_speed"), data_dir, f"WITH {PARSED_WINDOWS} {closed}")
+    closed = f"""WITH {PARSED_WINDOWS}
+        SELECT segment_id, window_start, avg_speed FROM windows WHERE window_end <= {WATERMARK}"""
+    assert_matches_sql(result.drop("predicted_speed"), data_dir, closed)
     rows = result.toPandas()
     later = rows.assign(window_start=rows.window_start - 10_000)
     pairs = rows.merge(later, on=["segment_id", "window_start"], suffixes=("", "_next"))
@@ -66,14 +67,16 @@ def test_onset_probabilities_rank_coming_warnings_higher(spark, data_dir):
     assert_matches_sql(result.drop("probability"), data_dir, f"{stated} AND w.level = 'normal'")
     rows = result.toPandas()
     assert rows.probability.between(0, 1).all()
-    warned, calm = (rows.probability[rows.warned_next.eq(each)].to_numpy() for each in (True, False))
+    warned = rows.probability[rows.warned_next.eq(True)].to_numpy()
+    calm = rows.probability[rows.warned_next.eq(False)].to_numpy()
     assert (warned[:, None] > calm).mean() > 0.7
 
 
 def test_with_nothing_to_learn_from_the_models_predict_no_change(spark):
-    rows = readings(spark, [reading(0, 50), reading(1, 255), reading(10_000, 200), reading(0, -1, 2)])
+    faults = [reading(1, 255), reading(0, -1, segment=2)]
+    rows = readings(spark, [reading(0, 50), reading(10_000, 200), *faults])
     forecasts = next_window.backtest_speeds(rows)
-    assert column(forecasts, "predicted_speed") == column(forecasts, "avg_speed") == [-1, 152.5, 200]
+    assert tuples(forecasts, "avg_speed", "predicted_speed") == [(v, v) for v in (-1, 152.5, 200)]
     assert column(next_window.backtest_onsets(rows), "probability") == [0, 0]
 
 
@@ -110,7 +113,8 @@ def test_daily_density_forecasts_halve_the_error_of_a_flat_mean(spark, data_dir)
         SELECT * FROM (SELECT *, unnest(range(24))::INT AS hour_of_day FROM earlier)
         LEFT JOIN target USING (segment_id, hour_of_day)"""
     result = learning.forecast_daily_density(spark, data_dir)
-    assert_matches_sql(result.drop("predicted_k"), data_dir, f"SELECT * EXCLUDE flat FROM ({stated})")
+    measured = f"SELECT * EXCLUDE flat FROM ({stated})"
+    assert_matches_sql(result.drop("predicted_k"), data_dir, measured)
     rows, flat = result.toPandas(), run_sql(data_dir, stated).to_pandas()
     assert (rows.predicted_k >= 0).all()
     error = (rows.predicted_k - rows.actual_k).abs().mean()
@@ -171,7 +175,7 @@ def test_a_segments_own_entry_does_not_sway_its_predicted_grade(spark):
     rows = readings(spark, [reading(at, speeds[each], each) for each in speeds for at in range(30)])
 
     def predicted(**segment_by_grade):
-        register = [{"segment_id": each, "grade": grade} for grade, each in segment_by_grade.items()]
+        register = [{"segment_id": each, "grade": name} for name, each in segment_by_grade.items()]
         found = calibration.infer_grades(rows, frame(spark, "road_segments", register))
         return column(found, "predicted_grade", "segment_id")
 
@@ -192,7 +196,8 @@ def test_causes_are_learned_for_the_cases_that_no_rule_labels(spark):
     ]
     dice, roads = Random(9), dict(enumerate(kinds * 5))
     rows = [
-        reading(window * 10_000 + step * 1_000, -1 if step < faults else dice.gauss(speed, 0.5), each, q=2_200.0)
+        reading(window * 10_000 + step * 1_000, dice.gauss(speed, 0.5), each, q=2_200.0)
+        | ({"v": -1.0} if step < faults else {})
         for each, (_, speeds, _, faults) in roads.items()
         for window, speed in enumerate(speeds)
         for step in range(10)

@@ -76,7 +76,9 @@ def test_heads_are_the_nearest_and_then_the_lowest(network, ends, warned_sets, t
         return None, None
 
     expected = sorted(
-        (window, each, *trace(each, found)) for window, found in warned_sets.items() for each in found
+        (window, each, *trace(each, segments))
+        for window, segments in warned_sets.items()
+        for each in segments
     )
     found = jams.jam_heads(*network, task_edges)
     assert tuples(found, "window_start", "segment_id", "head_segment_id", "hops") == expected

@@ -3,7 +3,7 @@
 import math
 import statistics
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 from random import Random
 
 import pytest
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tailback.scaling import ordering, percentiles
 from tailback.scaling.lookup import look_up
+from tailback.sources.tables import write_table
 from tests.builders import column, tuples
+from tests.comparing import assert_same_frames
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,8 @@ def test_medians_and_spreads_are_exact_on_either_path(spark, grouped_values, tas
 
 def test_earlier_max_spans_the_whole_range_of_positions(spark):
     dice = Random(2)
-    edges = [sign * 2**bits + step for sign in (-1, 1) for bits in (0, 20, 42, 62) for step in (-1, 0, 1)]
+    corners = product((-1, 1), (0, 20, 42, 62), (-1, 0, 1))
+    edges = [sign * 2**bits + step for sign, bits, step in corners]
     positions = sorted({-(2**63), 2**63 - 1, *edges, *(dice.getrandbits(44) for _ in range(200))})
     values = [place + dice.randrange(20) for place in range(len(positions))]
     rows = spark.createDataFrame(list(zip(positions, values)), "position bigint, value bigint")
@@ -73,10 +76,18 @@ def test_row_numbers_and_ids_follow_the_order_across_partitions(spark, uncoalesc
     assert ids == sorted(set(ids)) and ids[0] == 42 and ids[-1] > 541
 
 
-def test_a_dimension_too_large_to_broadcast_is_joined_with_salt(spark):
+def test_a_dimension_too_large_to_broadcast_is_joined_another_way(spark, tmp_path):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).alias("key")
-    rows = spark.range(3_000).select("id", key)
+    rows = write_table(spark.range(3_000).select("id", key), f"{tmp_path}/rows")
     dimension = spark.range(40).select(F.col("id").alias("key"), F.hex("id").alias("name"))
-    salted = look_up(rows, dimension, ["key"], broadcast_bytes=100)
-    assert tuples(salted, "id", "key", "name") == tuples(rows.join(dimension, "key"), "id", "key", "name")
-    assert "Broadcast" not in salted._jdf.queryExecution().executedPlan().toString()
+    expected = rows.join(dimension, "key")
+
+    batch = look_up(rows, dimension, ["key"], broadcast_bytes=100)
+    assert_same_frames(batch, expected)
+    assert "Broadcast" not in batch._jdf.queryExecution().executedPlan().toString()
+
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/rows")
+    writer = look_up(stream, dimension, ["key"], broadcast_bytes=100).writeStream
+    writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/joined").awaitTermination()
+    assert_same_frames(spark.read.parquet(f"{tmp_path}/joined"), expected)

@@ -31,13 +31,14 @@ def test_speed_quantiles_are_within_a_percent_of_their_rank(spark, folder):
     for grade, day, speed in rows_of(folder, sql):
         speeds[grade, day].append(speed)
         speeds[grade, "all"].append(speed)
-    found = {(row.grade, row.period): row for row in approx_speed_quantiles(spark, folder).collect()}
+    found = {row[:2]: row for row in approx_speed_quantiles(spark, folder).collect()}
     assert found.keys() == speeds.keys()
     for group, values in speeds.items():
         size = len(values)
         assert found[group].readings == size
         for percent in sketches.SPEED_PERCENTS:
-            low, high = math.floor((percent - 1) * size / 100), math.ceil((percent + 1) * size / 100)
+            low = math.floor((percent - 1) * size / 100)
+            high = math.ceil((percent + 1) * size / 100)
             assert values[max(low, 1) - 1] <= found[group][f"p{percent}_speed"] <= values[high - 1]
 
 
@@ -67,8 +68,9 @@ def test_weekly_counts_merge_large_overlapping_days(spark):
 
 
 def test_heavy_senders_of_few_segments_are_exact(spark, folder):
-    sql = """SELECT segment_id, count(*) AS n, (sum(n) OVER ())::BIGINT AS total FROM segment_readings
-        WHERE segment_id IS NOT NULL GROUP BY segment_id QUALIFY 200 * n >= total ORDER BY 1"""
+    sql = """SELECT segment_id, count(*) AS n, (sum(n) OVER ())::BIGINT AS total
+        FROM segment_readings WHERE segment_id IS NOT NULL
+        GROUP BY segment_id QUALIFY 200 * n >= total ORDER BY segment_id"""
     assert sorted(approx_heavy_senders(spark, folder).collect()) == rows_of(folder, sql)
 
 
