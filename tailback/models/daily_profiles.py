@@ -56,9 +56,10 @@ def forecast_last_day(samples: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(samples: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
+def cluster_profiles(samples: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
     """Group stations by k-means on their 24 hourly means, each divided by the station's own mean.
 
+    The tightest of several attempts is kept, since k-means can settle on a poor grouping.
     ``distance`` is from a station's profile to the mean profile of its group.
     """
     profiles = pin(_profiles(samples))
@@ -68,8 +69,9 @@ def cluster_profiles(samples: DataFrame, clusters: int = 4, seed: int = 1) -> Da
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(shape))
-        model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors)
-        assigned = model.transform(vectors)
+        k_means = KMeans(k=clusters, predictionCol="cluster_id")
+        fits = [k_means.setSeed(seed).fit(vectors) for seed in range(attempts)]
+        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors)
 
     centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("centre")
     # One row per cluster.

@@ -8,11 +8,11 @@ too, a probability for each cause.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.config import STANDARD
 from tailback.functions import times
 from tailback.functions.rules import is_warned
 from tailback.functions.validity import plausible_measures
 from tailback.models.linear import clamp, fit_classifier
+from tailback.operators.episodes import EPISODE_GAP_MS
 from tailback.operators.grading import with_levels
 from tailback.operators.history_reports import warned_hours
 from tailback.operators.jams import with_head_flag, with_links
@@ -26,8 +26,12 @@ DETECTOR_FAULT = "detector_fault"
 CAUSES = (RECURRING, INCIDENT, DETECTOR_FAULT)
 
 FEATURES = ("sharpest_drop", "recurrence", "is_head", "fault_share", "is_frozen", "unrest")
-_LOOK_BACK_MS = 10 * times.MINUTE_MS
+_LOOK_BACK_MS = times.HOUR_MS
 _FROZEN_MS = 5_000
+# What makes a case clear: days warned at the same hour, and shares of speed lost in one window.
+_HABIT_DAYS = 3
+_GENTLE_DROP = 0.2
+_SUDDEN_DROP = 0.4
 
 
 def explain_warnings(readings: DataFrame, history: DataFrame, links: DataFrame) -> DataFrame:
@@ -57,11 +61,11 @@ def explain_warnings(readings: DataFrame, history: DataFrame, links: DataFrame)
 def _clear_cause() -> Column:
     """Frozen or faulty values; a habit of that hour, or a slow build-up; a collapse out of turn."""
     drop, days = F.col("sharpest_drop"), F.col("other_warned_days")
-    sudden = 1 - STANDARD.segment.drop_ratio
     return (
         F.when((F.col("is_frozen") == 1) | (F.col("fault_share") >= 0.5), DETECTOR_FAULT)
-        .when((days >= 3) | ((days >= 1) & (drop < sudden / 2)), RECURRING)
-        .when((days == 0) & (drop >= sudden), INCIDENT)
+        .when(F.col("fault_share") > 0, None)
+        .when((days >= _HABIT_DAYS) | (drop < _GENTLE_DROP), RECURRING)
+        .when((days == 0) & (drop > _SUDDEN_DROP), INCIDENT)
     )
 
 
@@ -85,7 +89,7 @@ def _evidence(readings: DataFrame, history: DataFrame, links: DataFrame) -> Data
 
 
 def _warned_with_symptoms(readings: DataFrame) -> DataFrame:
-    """``sharpest_drop`` is the greatest share of speed lost in one step of the last minutes."""
+    """``sharpest_drop`` is the most speed lost in one step in the last hour of the episode."""
     is_steady = (F.min("v") == F.max("v")) & (F.min("q") == F.max("q"))
     lasts = F.max("event_ms") - F.min("event_ms") >= _FROZEN_MS
     spread = F.coalesce(F.stddev_pop(F.when(plausible_measures(), F.col("v"))), F.lit(0.0))
@@ -97,10 +101,15 @@ def _warned_with_symptoms(readings: DataFrame) -> DataFrame:
     extra = [symptom.alias(name) for name, symptom in symptoms.items()]
     kept_share = F.try_divide("avg_speed", "prev_speed")
     drop = clamp(F.coalesce(1 - kept_share, F.lit(0.0)), 0, 1)
-    windows = with_levels(segment_windows(readings, extra=extra))
-    windows = windows.select("segment_id", "window_start", "level", *symptoms, drop.alias("drop"))
+    warned = with_levels(segment_windows(readings, extra=extra)).where(is_warned())
+    warned = warned.select("segment_id", "window_start", "level", *symptoms, drop.alias("drop"))
 
-    recently = blocks.in_block().rangeBetween(-_LOOK_BACK_MS, 0)
-    padded = blocks.with_margins(windows, _LOOK_BACK_MS)
-    looked_back = padded.withColumn("sharpest_drop", F.max("drop").over(recently))
-    return blocks.without_margins(looked_back).where(is_warned()).drop("block", "drop")
+    opens = blocks.previous("window_start", EPISODE_GAP_MS).isNull()
+    in_episode = blocks.in_block("onset").rangeBetween(-_LOOK_BACK_MS, 0)
+    looked_back = (
+        blocks.with_margins(warned, _LOOK_BACK_MS)
+        .withColumn("onset", F.when(opens, F.col("window_start")))
+        .withColumn("onset", F.max("onset").over(blocks.in_block()))
+        .withColumn("sharpest_drop", F.max("drop").over(in_episode))
+    )
+    return blocks.without_margins(looked_back).drop("block", "drop", "onset")

@@ -3,7 +3,7 @@
 All take accepted warnings, so a warning that the history table refuses is still shown.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions import times
@@ -26,12 +26,14 @@ FEED_COLUMNS = (
     "window_clock",
     "display_line",
 )
+# Lines that a stream takes from one file share their seq; window and segment then decide.
+_ARRIVAL = ["seq", "window_start", "segment_id"]
 
 
 def recent_warnings(accepted: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """The last warnings, oldest first, as replayed to a dashboard that has just been opened."""
-    newest = _newest(accepted.select("seq", *REQUIRED.columns), length)
-    return newest.select(_position(*_arrival()).alias("list_position"), "*")
+    warnings = accepted.select("seq", *REQUIRED.columns)
+    return _last(warnings, _ARRIVAL, length, "list_position", oldest_first=True)
 
 
 def feed(accepted: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -39,11 +41,11 @@ def feed(accepted: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
 
     The ``FEED_INPUT`` columns are kept, so a feed and newer warnings together give the next feed.
     """
-    newest = _newest(_shown(accepted).select(*FEED_INPUT), length)
+    warnings = _shown(accepted).select(*FEED_INPUT)
+    newest = _last(warnings, _ARRIVAL, length, "list_position", oldest_first=False)
     clock = F.when(valid_time("window_start"), times.clock_time(F.col("window_start")))
     labelled = newest.withColumns(
         {
-            "list_position": _position(*(column.desc() for column in _arrival())),
             "level_label": F.upper("level"),
             "display_class": F.when(F.col("level") == SEVERE, SEVERE).otherwise(RISKY),
             "window_clock": clock,
@@ -74,8 +76,7 @@ def add_minute_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def chart(minutes: DataFrame, points: int = CHART_POINTS) -> DataFrame:
     """The latest minutes that had warnings, however far apart, numbered from the oldest."""
-    latest = minutes.orderBy(F.desc("minute_start")).limit(points)
-    return latest.withColumn("chart_position", _position(F.col("minute_start")))
+    return _last(minutes, ["minute_start"], points, "chart_position", oldest_first=True)
 
 
 def with_chart_positions(minutes: DataFrame, charted: DataFrame) -> DataFrame:
@@ -87,18 +88,16 @@ def _shown(accepted: DataFrame) -> DataFrame:
     return accepted.where(F.col("level").isNotNull())
 
 
-def _arrival() -> list[Column]:
-    """Lines that a stream takes from one file share their ``seq``; window and segment decide."""
-    return [F.col("seq"), F.col("window_start"), F.col("segment_id")]
-
-
-def _newest(warnings: DataFrame, length: int) -> DataFrame:
-    return warnings.orderBy(*(column.desc() for column in _arrival())).limit(length)
-
-
-def _position(*order: Column) -> Column:
-    """Only for rows that a ``limit`` has already brought into one task."""
-    return F.row_number().over(Window.orderBy(*order))
+def _last(
+    rows: DataFrame, order: list[str], count: int, position: str, oldest_first: bool
+) -> DataFrame:
+    """The last rows in an order, each with its position from 1. Every task keeps only its own."""
+    last = rows.orderBy(*map(F.desc, order)).limit(count)
+    entries = F.collect_list(F.struct(*order, *rows.drop(*order).columns))
+    listed = last.agg(F.sort_array(entries, asc=oldest_first).alias("entries"))
+    return listed.select(F.posexplode("entries").alias("place", "entry")).select(
+        (F.col("place") + 1).alias(position), *(f"entry.{name}" for name in rows.columns)
+    )
 
 
 def _with_label(minutes: DataFrame) -> DataFrame:
