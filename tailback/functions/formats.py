@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.functions import strict_json
@@ -47,11 +47,10 @@ class MessageFormat:
         values = [_finite(field).alias(field.key) for field in self.fields]
         return rows.select(F.to_json(F.struct(*values), _KEEP_NULLS).alias("payload"))
 
-    def read_back(self, payloads: DataFrame) -> DataFrame:
-        """The reverse of ``encode``, keeping other columns. Not for messages of unknown origin."""
+    def read_back(self, spark: SparkSession, path: str) -> DataFrame:
+        """A folder of lines made by ``encode``, as rows. Too lenient for foreign messages."""
         schema = ", ".join(f"`{key}` {sql_type}" for key, sql_type in self.shape.items())
-        parsed = payloads.withColumn("payload", F.from_json("payload", schema))
-        return parsed.select(*self.named(F.col("payload")), *payloads.drop("payload").columns)
+        return spark.read.json(path, schema, recursiveFileLookup=True).toDF(*self.columns)
 
     def read_complete(self, messages: DataFrame) -> DataFrame:
         """The messages that are JSON objects with every key. A mistyped value is null."""
@@ -71,15 +70,17 @@ class MessageFormat:
 
 
 def read_back_both(
-    payloads: DataFrame, segment: MessageFormat, intersection: MessageFormat
+    spark: SparkSession, path: str, segment: MessageFormat, intersection: MessageFormat
 ) -> DataFrame:
-    """Payloads made by ``encode`` of either format, each with its ``kind`` and ``source_id``."""
-    either = MessageFormat(tuple(dict.fromkeys(segment.fields + intersection.fields)))
-    is_segment = F.col("payload").startswith(f'{{"{segment.fields[0].key}"')
-    kind = F.when(is_segment, "segment").otherwise("intersection")
-    ids = (segment.columns[0], intersection.columns[0])
-    rows = either.read_back(payloads.withColumn("kind", kind))
-    return rows.withColumn("source_id", F.coalesce(*ids)).drop(*ids)
+    """A folder of lines in either format, each row with its ``kind`` and ``source_id``."""
+    # As a variant, the intersection's id is present even where its value is null.
+    marker = intersection.fields[0]._replace(sql_type="variant")
+    fields = dict.fromkeys([*segment.fields, marker, *intersection.fields[1:]])
+    rows = MessageFormat(tuple(fields)).read_back(spark, path)
+    kind = F.when(F.isnull("intersection_id"), "segment").otherwise("intersection")
+    source_id = F.coalesce("segment_id", F.col("intersection_id").cast("bigint"))
+    values = rows.drop("segment_id", "intersection_id").columns
+    return rows.select(kind.alias("kind"), source_id.alias("source_id"), *values)
 
 
 def _finite(field: Field) -> Column:

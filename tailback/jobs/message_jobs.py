@@ -17,10 +17,9 @@ def publish_archives(
     intersections = tables.INTERSECTION_READINGS.read(spark, intersection_archive)
     if leaves_cores_idle(spark, segment_archive):
         segments = over_all_cores(segments)
-    published = LinesChannel(output)
-    published.replace(reading_messages.encode_readings(segments, intersections))
+    LinesChannel(output).replace(reading_messages.encode_readings(segments, intersections))
     both = formats.read_back_both(
-        published.payloads(spark), formats.SEGMENT_READING, formats.INTERSECTION_READING
+        spark, output, formats.SEGMENT_READING, formats.INTERSECTION_READING
     )
     leading = ["kind", "source_id", "event_ms"]
     return both.select(*leading, *both.drop(*leading).columns)
@@ -33,9 +32,8 @@ def publish_modelled_readings(
     readings = roads.readings_from_densities(
         tables.DENSITY_SAMPLES.read(spark, samples), tables.ROAD_SEGMENTS.read(spark, register)
     )
-    published = LinesChannel(output)
-    published.replace(formats.SEGMENT_READING.encode(readings))
-    return formats.SEGMENT_READING.read_back(published.payloads(spark))
+    LinesChannel(output).replace(formats.SEGMENT_READING.encode(readings))
+    return formats.SEGMENT_READING.read_back(spark, output)
 
 
 def write_quarantine(spark: SparkSession, log: Source, output: str) -> DataFrame:

@@ -40,14 +40,13 @@ def replay(
     intersections = grading.intersection_warnings(
         reading_messages.parse_intersection_readings(messages), settings
     )
-    published = LinesChannel(output)
-    published.replace(
+    LinesChannel(output).replace(
         encode_warnings(segments, formats.SEGMENT_WARNING).union(
             encode_warnings(intersections, formats.INTERSECTION_WARNING)
         )
     )
     both = formats.read_back_both(
-        published.payloads(spark), formats.SEGMENT_WARNING, formats.INTERSECTION_WARNING
+        spark, output, formats.SEGMENT_WARNING, formats.INTERSECTION_WARNING
     )
     vehicles = F.coalesce("total_vehicles", "vehicle_count").alias("vehicles")
     return both.select(

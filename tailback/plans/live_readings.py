@@ -168,7 +168,7 @@ def _published(
     folder = work_folder(spark, "live-warnings")
     warnings, log = LinesChannel(f"{folder}/warnings").create(spark), LinesChannel(f"{folder}/log")
     start(spark, Run(raw_log(data_dir), f"{folder}/progress"), [warnings, log]).awaitTermination()
-    return message.read_back(warnings.payloads(spark)).drop("emitted_at")
+    return message.read_back(spark, warnings.path).drop("emitted_at")
 
 
 def _appended(

@@ -58,7 +58,7 @@ class TableChannel:
 
     def stream(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
         messages = self._load(spark.readStream.options(**self.options))
-        if start is Start.NEWEST:
+        if start == Start.NEWEST:
             messages = _after_first_start(messages, self._load(spark.read), progress)
         return self._spread(messages)
 
@@ -93,14 +93,10 @@ class LinesChannel:
             "payload",
         )
 
-    def payloads(self, spark: SparkSession) -> DataFrame:
-        """Just the ``payload`` of every line, which is cheaper than ``read``."""
-        return self._lines(spark.read).select("payload")
-
     def stream(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
         self.create(spark)
         messages = self._by_file_time(spark.readStream.options(**self.options))
-        if start is Start.NEWEST:
+        if start == Start.NEWEST:
             return _after_first_start(messages, self._by_file_time(spark.read), progress)
         return messages
 
@@ -116,7 +112,7 @@ class LinesChannel:
 
     def replace(self, payloads: DataFrame) -> None:
         """Put these messages in the place of an earlier batch run's."""
-        replace_output(payloads.sparkSession, payloads.write.format("text"), self.path)
+        replace_output(payloads, self.path, "text")
 
     def _lines(self, reader: Reader) -> DataFrame:
         return reader.schema("payload string").text(self.path, recursiveFileLookup=True)
@@ -143,7 +139,7 @@ class KafkaChannel:
         return self._load(spark.read)
 
     def stream(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
-        offsets = "latest" if start is Start.NEWEST else "earliest"
+        offsets = "latest" if start == Start.NEWEST else "earliest"
         return self._load(spark.readStream.option("startingOffsets", offsets))
 
     def publish(self, payloads: DataFrame, delivery: str) -> None:

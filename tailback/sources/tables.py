@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,16 +63,17 @@ ROAD_LINKS = Table(
 )
 
 
-def replace_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+def replace_output(rows: DataFrame, path: str, file_format: str, *partition_by: str) -> None:
     """Save over the output of an earlier run, but never over a folder that holds anything else."""
-    for name in Location(spark, path).names():
-        if not (name.startswith(("part-", "_", ".spark-staging")) or "=" in name):
-            raise FileExistsError(f"{path} holds {name}, which is not the output of a job")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+    own = ("part-", "_SUCCESS", "_temporary", *(f"{column}=" for column in partition_by))
+    for name in Location(rows.sparkSession, path).names():
+        if not name.startswith(own):
+            raise FileExistsError(f"{path} holds {name}, which is not this job's output")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).save(path, file_format)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as read back."""
-    spark = rows.sparkSession
-    replace_output(spark, rows.write.format("parquet").partitionBy(*partition_by), path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    replace_output(rows, path, "parquet", *partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -63,6 +63,12 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*names).orderBy(*names).collect()]
 
 
+def lines_in(folder: str) -> list[str]:
+    """All lines that Spark wrote below a folder, sorted."""
+    files = Path(folder).rglob("part-*")
+    return sorted(line for file in files for line in file.read_text().splitlines())
+
+
 class Inbox:
     """A log of messages that grows by one delivery at a time, and the run that reads it."""
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tailback.sources.channels import ConsoleChannel, KafkaChannel, LinesChannel, Start
-from tests.builders import column, messages
+from tests.builders import column, lines_in, messages
 
 
 def test_lines_are_numbered_by_file_age_and_then_by_line(spark, tmp_path):
@@ -30,7 +30,7 @@ def test_replacing_lines_drops_the_earlier_ones(spark, tmp_path):
     channel = LinesChannel(str(tmp_path))
     for payload in ("earlier", "later"):
         channel.replace(messages(spark, [payload]).select("payload"))
-    assert column(channel.payloads(spark), "payload") == ["later"]
+    assert lines_in(channel.path) == ["later"]
 
 
 def test_the_console_prints_each_message(spark, capsys):

@@ -24,7 +24,7 @@ from tailback.streaming.warning_jobs import (
     start_intersection_job,
     start_segment_job,
 )
-from tests.builders import T0, Inbox, column, crossing_json, frame, reading_json, tuples
+from tests.builders import T0, Inbox, column, crossing_json, frame, lines_in, reading_json, tuples
 from tests.comparing import assert_same_frames
 
 
@@ -44,7 +44,7 @@ def tick(at: int) -> str:
 
 
 def published(spark, channel) -> list[tuple]:
-    warnings = [json.loads(row.payload) for row in channel.payloads(spark).collect()]
+    warnings = [json.loads(line) for line in lines_in(channel.path)]
     return sorted((each["windowStart"] - T0, each["avgSpeed"]) for each in warnings)
 
 
@@ -82,7 +82,7 @@ def test_a_stream_in_mild_disorder_gives_the_warnings_of_a_batch(spark, inbox, o
         inbox.deliver(*payloads[first : first + 110])
         query = start_segment_job(spark, inbox.run, [output])
         query.awaitTermination()
-    live = formats.SEGMENT_WARNING.read_back(output.payloads(spark)).drop("emitted_at")
+    live = formats.SEGMENT_WARNING.read_back(spark, output.path).drop("emitted_at")
     assert_same_frames(live, segment_warnings(parse_segment_readings(inbox.run.source.read(spark))))
     assert live.where("avg_speed > 30").count() > 0
     # Only the open window of the last reading is still remembered.

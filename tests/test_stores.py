@@ -66,13 +66,14 @@ def test_a_writer_removes_only_versions_that_it_wrote(spark, tmp_path):
     assert kept == ["c", "d", "earlier-run"]
 
 
-def test_output_replaces_earlier_output_but_nothing_else(spark, tmp_path):
+@pytest.mark.parametrize("foreign", ["notes.txt", "delivery=live", "_spark_metadata"])
+def test_output_replaces_earlier_output_but_nothing_else(spark, tmp_path, foreign):
     write_table(spark.range(3), str(tmp_path))
     assert column(write_table(spark.range(1), str(tmp_path)), "id") == [0]
-    (tmp_path / "notes.txt").write_text("not ours")
+    (tmp_path / foreign).write_text("not ours")
     with pytest.raises(FileExistsError):
         write_table(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / foreign).exists()
 
 
 def test_hourly_totals_take_late_readings_and_skip_a_repeated_load(spark, tmp_path):

@@ -10,7 +10,7 @@ from tailback.sources.channels import LinesChannel
 from tailback.streaming.consumer import Consumer
 from tailback.streaming.runner import Run
 from tailback.streaming.system import run_system
-from tests.builders import Inbox, column, crossing_json, reading_json
+from tests.builders import Inbox, column, crossing_json, lines_in, reading_json
 from tests.comparing import assert_matches_sql
 
 
@@ -43,7 +43,7 @@ def test_each_job_resumes_and_the_dashboard_shows_refused_warnings(spark, tmp_pa
         consumer = Consumer.in_folder(spark, str(tmp_path))
         run_system(spark, inbox.run, warnings, consumer)
 
-    kinds = [next(iter(json.loads(line))) for line in column(warnings.payloads(spark), "payload")]
+    kinds = [next(iter(json.loads(line))) for line in lines_in(warnings.path)]
     assert kinds == ["intersectionId", "segmentId", "segmentId", "segmentId"]
     assert column(consumer.history.read(), "warning_level", "warning_id") == ["severe", "risky"]
     assert column(consumer.skipped.read(), "outcome") == ["missing_key", "too_long"]
