@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tailback import build_session
 from tests import awkward_data
+from tests.builders import Inbox
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +20,6 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
-            # The tests are too short to repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
         },
     )
@@ -36,6 +35,15 @@ def uncoalesced(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def inbox(spark: SparkSession, tmp_path: Path) -> Iterator[Inbox]:
+    """A growing log of messages. The jobs that read it keep their state in just two partitions."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield Inbox(tmp_path)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01").resolve())

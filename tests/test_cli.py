@@ -7,7 +7,7 @@ import pytest
 from tailback.cli import arguments, build_parser, main
 from tailback.sources.channels import KafkaChannel, TableChannel
 from tailback.sources.tables import SEGMENT_READINGS
-from tests.builders import Inbox, column, crossing_json, frame, reading, reading_json, readings
+from tests.builders import column, crossing_json, frame, reading, reading_json, readings
 
 
 def run(line: str) -> None:
@@ -31,8 +31,8 @@ def test_archives_can_be_graded_published_and_replayed_with_other_thresholds(spa
     assert spark.read.text(f"{tmp_path}/warnings").count() == 0
 
 
-def test_a_live_job_publishes_to_every_output(spark, tmp_path):
-    Inbox(tmp_path).deliver(crossing_json(0, vehicles=3), crossing_json(10_000))
+def test_a_live_job_publishes_to_every_output(spark, inbox, tmp_path):
+    inbox.deliver(crossing_json(0, vehicles=3), crossing_json(10_000))
     run(
         f"stream intersections --source table:{tmp_path}/inbox --progress {tmp_path}/progress"
         f" --output lines:{tmp_path}/a --output lines:{tmp_path}/b"
@@ -42,8 +42,8 @@ def test_a_live_job_publishes_to_every_output(spark, tmp_path):
     assert first == second and [json.loads(line)["vehicleCount"] for line in first] == [3]
 
 
-def test_the_history_of_the_whole_system_can_be_looked_up(spark, tmp_path):
-    Inbox(tmp_path).deliver(reading_json(0, 10, segment=7), reading_json(15_000))
+def test_the_history_of_the_whole_system_can_be_looked_up(spark, inbox, tmp_path):
+    inbox.deliver(reading_json(0, 10, segment=7), reading_json(15_000))
     run(
         f"stream all --source table:{tmp_path}/inbox --progress {tmp_path}/progress"
         f" --warnings lines:{tmp_path}/warnings --output {tmp_path}/out"
@@ -56,8 +56,8 @@ def test_the_history_of_the_whole_system_can_be_looked_up(spark, tmp_path):
         assert column(spark.read.parquet(f"{tmp_path}/{name}"), "segment_id") == [7]
 
 
-def test_the_live_archive_is_an_input_of_the_batch_jobs(spark, tmp_path):
-    Inbox(tmp_path).deliver(reading_json(0, 10))
+def test_the_live_archive_is_an_input_of_the_batch_jobs(spark, inbox, tmp_path):
+    inbox.deliver(reading_json(0, 10))
     source = f"--source table:{tmp_path}/inbox --progress {tmp_path}/progress"
     run(f"stream archive {source} --output {tmp_path}/archive")
     assert column(SEGMENT_READINGS.read(spark, f"{tmp_path}/archive/segment"), "v") == [10]

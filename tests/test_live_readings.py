@@ -24,15 +24,10 @@ from tailback.streaming.warning_jobs import (
     start_intersection_job,
     start_segment_job,
 )
-from tests.builders import T0, Inbox, column, crossing_json, frame, lines_in, reading_json, tuples
+from tests.builders import T0, column, crossing_json, frame, lines_in, reading_json, tuples
 from tests.comparing import assert_same_frames
 
 
-@pytest.fixture
-def inbox(tmp_path):
-    return Inbox(tmp_path)
-
-
 @pytest.fixture
 def output(spark, tmp_path):
     return LinesChannel(str(tmp_path / "warnings")).create(spark)

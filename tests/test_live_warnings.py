@@ -16,15 +16,10 @@ from tailback.streaming.consumer import Consumer
 from tailback.streaming.episodes import Episodes
 from tailback.streaming.runner import start_appending
 from tests import awkward_data
-from tests.builders import T0, Inbox, column, tuples, warning_json
+from tests.builders import T0, column, tuples, warning_json
 from tests.comparing import assert_matches_sql, assert_same_frames, run_sql
 
 
-@pytest.fixture
-def inbox(tmp_path):
-    return Inbox(tmp_path)
-
-
 @pytest.fixture
 def in_three_deliveries(inbox, awkward_dir, monkeypatch):
     """Feed a job the awkward warnings in three runs. In the second, one of its writes fails."""

@@ -1,34 +1,42 @@
 """Every ready-made query against its plain SQL: on real-sized, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tailback.plans.catalog import all_queries, plain_sql
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
-WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
-
-
-def assert_as_stated(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, plain_sql(QUERIES[name]))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql(spark, data_dir, name):
-    assert_as_stated(spark, data_dir, name)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, uncoalesced, name):
-    assert_as_stated(spark, awkward_dir, name)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_empty_tables(spark, empty_dir, name):
-    assert_as_stated(spark, empty_dir, name)
-
-
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_gives_no_rows_on_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+CASES = [
+    (name, tables)
+    for tables in ("real", "awkward", "empty")
+    for name, query in QUERIES.items()
+    if plain_sql(query) or tables == "empty"
+]
+
+
+def check(spark, folder, name, tables):
+    session, query = spark.newSession(), QUERIES[name]
+    # Small shuffles stay in many partitions, so that the logic between partitions is exercised.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", tables != "awkward")
+    if plain_sql(query):
+        assert_matches_sql(query(session, folder), folder, plain_sql(query))
+    else:
+        assert query(session, folder).collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir, awkward_dir, empty_dir):
+    """The selected cases run side by side, since one small query leaves most cores idle."""
+    folders = {"real": data_dir, "awkward": awkward_dir, "empty": empty_dir}
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(check, spark, folders[case[1]], *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, tables", CASES)
+def test_query_returns_what_is_stated(checks, name, tables):
+    checks[name, tables].result()

@@ -10,7 +10,7 @@ from tailback.sources.channels import LinesChannel
 from tailback.streaming.consumer import Consumer
 from tailback.streaming.runner import Run
 from tailback.streaming.system import run_system
-from tests.builders import Inbox, column, crossing_json, lines_in, reading_json
+from tests.builders import column, crossing_json, lines_in, reading_json
 from tests.comparing import assert_matches_sql
 
 
@@ -32,8 +32,8 @@ def test_without_a_stall_the_wall_clock_changes_nothing(spark, data_dir):
     assert_matches_sql(warnings, data_dir, live_readings.STREAM_SEGMENT_WARNINGS_SQL)
 
 
-def test_each_job_resumes_and_the_dashboard_shows_refused_warnings(spark, tmp_path):
-    inbox, warnings = Inbox(tmp_path), LinesChannel(str(tmp_path / "warnings"))
+def test_each_job_resumes_and_the_dashboard_shows_refused_warnings(spark, inbox, tmp_path):
+    warnings = LinesChannel(str(tmp_path / "warnings"))
     refused = reading_json(0, 10, segment=2, grade="x" * 21)
     for payloads in (
         [reading_json(0, 10), refused, reading_json(15_000, 25), crossing_json(0)],
@@ -52,12 +52,12 @@ def test_each_job_resumes_and_the_dashboard_shows_refused_warnings(spark, tmp_pa
     assert sum(column(trend.read(), "severe")) == 2
 
 
-def test_when_left_running_all_jobs_run_at_once_and_fail_together(spark, tmp_path):
+def test_when_left_running_all_jobs_run_at_once_and_fail_together(spark, inbox, tmp_path):
     class Broken:
         def update(self, delivery):
             raise OSError("made-up outage")
 
-    inbox, warnings = Inbox(tmp_path), LinesChannel(str(tmp_path / "warnings"))
+    warnings = LinesChannel(str(tmp_path / "warnings"))
     inbox.deliver(reading_json(0, 10), reading_json(15_000))
     consumer = Consumer(Consumer.in_folder(spark, str(tmp_path)).history, dashboard=[Broken()])
     run = Run(inbox.run.source, inbox.run.progress, interval="200 milliseconds")
