@@ -15,6 +15,7 @@ from tailback.scaling.lineage import Scratch, pin
 from tailback.scaling.tasks import runs_in_tasks
 
 _HEAD_SCHEMA = "window_start bigint, segment_id bigint, head_segment_id bigint, hops int"
+_ARRIVAL = ["window_start", "target"]
 
 
 def with_links(warned: DataFrame, links: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def with_head_flag(located: DataFrame) -> DataFrame:
         .withColumnRenamed("source", "target")
     )
     is_continued = (F.col("least") != F.col("source")) | (F.col("greatest") != F.col("source"))
-    joined = located.join(ways_out, ["window_start", "target"], "left")
+    joined = located.join(ways_out, _ARRIVAL, "left")
     return joined.select(*located.columns, F.coalesce(~is_continued, F.lit(True)).alias("is_head"))
 
 
@@ -107,23 +108,21 @@ def _as_heads(segments: DataFrame) -> DataFrame:
 
 
 def _trace_hop_by_hop(edges: DataFrame) -> DataFrame:
-    """Breadth-first search upstream from all heads at once, one join per hop."""
+    """Breadth-first search upstream from all heads at once, joining only what is still untraced."""
     scratch = Scratch(edges.sparkSession, "jam-heads")
-    flagged = with_head_flag(edges)
-    head, hops = F.when(F.col("is_head"), F.col("segment_id")), F.when(F.col("is_head"), 0)
-    traced = flagged.withColumns({"head_segment_id": head, "hops": hops}).drop("is_head")
-    traced, reached = scratch.save(traced, role="traced"), 0
-    while not (frontier := traced.where(F.col("hops") == reached)).isEmpty():
-        reached += 1
+    head = F.col("head_segment_id")
+    own_head = F.when(F.col("is_head"), F.col("segment_id")).alias("head_segment_id")
+    waiting = scratch.save(with_head_flag(edges).select(*edges.columns, own_head))
+    layers = []
+    while not (frontier := waiting.where(head.isNotNull())).isEmpty():
+        layers.append(frontier.withColumn("hops", F.lit(len(layers))))
         best, second = F.col("best"), F.col("second")
         offer = F.when(best["via"] != F.col("source"), best["head"]).otherwise(second["head"])
-        joined = traced.join(_offers(frontier), ["window_start", "target"], "left")
-        extended = joined.select(
-            *edges.columns,
-            F.coalesce("head_segment_id", offer).alias("head_segment_id"),
-            F.coalesce("hops", F.when(offer.isNotNull(), reached)).alias("hops"),
-        )
-        traced = scratch.save(extended, role="traced")
+        joined = waiting.where(head.isNull()).join(_offers(frontier), _ARRIVAL, "left")
+        waiting = scratch.save(joined.select(*edges.columns, offer.alias("head_segment_id")))
+    traced = waiting.withColumn("hops", F.lit(None).cast("int"))
+    for layer in layers:
+        traced = traced.union(layer)
     return traced
 
 
