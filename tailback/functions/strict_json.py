@@ -3,6 +3,7 @@
 Left to itself ``from_json`` is lenient: it takes single quotes and text after the object, turns
 numbers into strings and cannot tell a missing key from a null. ``tokens`` is exact on all of that.
 ``read`` gives the same answers faster, by trusting ``from_json`` where none of it can matter.
+Text beyond the parser's limits, such as a thousand levels of nesting, counts as no object.
 """
 
 import operator
@@ -19,6 +20,7 @@ _UNREADABLE = "_unreadable"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": "100000",
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
 # How the text of a number, array, object or boolean begins once it is taken for a string.
@@ -61,8 +63,8 @@ def tokens(payload: Column, keys: Collection[str]) -> Column:
 
     def listed(variants: Column) -> Column:
         values = F.array(*(variants[key] for key in keys))
-        kinds = F.transform(values, F.schema_of_variant)
-        return F.when(_is_object(payload, variants), F.zip_with(values, kinds, _token))
+        texts = F.transform(values, lambda value: F.to_json(value))
+        return F.when(_is_object(payload, variants), F.zip_with(values, texts, _token))
 
     def named(found: Column) -> Column:
         fields = [found[place].alias(key) for place, key in enumerate(keys)]
@@ -122,14 +124,17 @@ def _is_object(payload: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_UNREADABLE].isNull() & is_alone
 
 
-def _token(variant: Column, kind: Column) -> Column:
-    """A variant forgets the zeros of ``7.0``, so an exponent marks it as no integer."""
-    text, quote = variant.cast("string"), F.lit('"')
+def _token(variant: Column, json_text: Column) -> Column:
+    kind, plain, quote = F.schema_of_variant(variant), variant.cast("string"), F.lit('"')
+    # Infinity is written between quotes too.
+    quoted = F.when(kind == "STRING", F.concat(quote, plain, quote)).otherwise(plain)
     return (
-        F.when(kind == "STRING", F.concat(quote, text, quote))
-        .when(kind == "DOUBLE", text)
-        .when(kind.startswith("DECIMAL"), F.concat(F.to_json(variant), F.lit("e0")))
-        .otherwise(F.to_json(variant))
+        # Describing the kind of a deeply nested value would overflow the stack.
+        F.when(json_text.startswith("{") | json_text.startswith("["), json_text)
+        .when(json_text.startswith('"'), quoted)
+        # A variant forgets the zeros of 7.0, so an exponent marks it as no integer.
+        .when(kind.startswith("DECIMAL"), F.concat(json_text, F.lit("e0")))
+        .otherwise(json_text)
     )
 
 

@@ -16,6 +16,7 @@ from tailback.functions.validity import valid_time
 
 REQUIRED = formats.SEGMENT_WARNING.without("timestamp")
 STORED = "stored"
+NOT_ACCEPTED = ("blank", "not_object", "missing_key")
 
 # What the history table can hold.
 NOT_NULL_KEYS = ("segmentId", "grade")
@@ -53,7 +54,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
         *values,
         F.get("verdict", 0).alias("outcome"),
         F.get("verdict", 1).alias("bad_field"),
-        (~F.get("verdict", 0).isin("blank", "not_object", "missing_key")).alias("accepted"),
+        (~F.get("verdict", 0).isin(*NOT_ACCEPTED)).alias("accepted"),
     )
 
 

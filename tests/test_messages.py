@@ -37,6 +37,7 @@ READING_CASES = {
     with_member(GOOD, '"q": 7'): None,
     with_member(GOOD, '"grade": "7"'): None,
     with_member(GOOD, '"note": {"v": "}", "v": [1e999]}'): None,
+    with_member(GOOD, '"note": ' + "9" * 2_000): None,
     '{"v": "n/a", ' + GOOD[1:]: None,
     GOOD.replace("segmentId", "\\u0073egmentId"): None,
     crossing_json(0): None,
@@ -57,6 +58,7 @@ READING_CASES = {
     with_member(GOOD, '"v": 1e999'): "bad_value",
     with_member(GOOD, '"grade": 7'): "bad_value",
     with_member(GOOD, '"grade": {"a": 1, "a": 2}'): "bad_value",
+    with_member(GOOD, '"v": ' + '{"a":' * 990 + "1" + "}" * 990): "bad_value",
     with_member(GOOD, '"segmentId": 7.0'): "bad_value",
     with_member(GOOD, f'"segmentId": {2**63}'): "bad_value",
     with_member(GOOD, '"timestamp": -1'): "bad_value",
@@ -73,6 +75,7 @@ WARNING_CASES = {
     WARNING.replace("level", "LEVEL"): ("missing_key", "level", False),
     warning_json(grade=None, segmentId="7"): ("null_value", "grade", True),
     warning_json(windowEnd=1.0, grade="x" * 21): ("wrong_type", "windowEnd", True),
+    warning_json(avgSpeed="Infinity"): ("wrong_type", "avgSpeed", True),
     warning_json(level=True): ("wrong_type", "level", True),
     warning_json(level="x" * 21, avgSpeed=1e9): ("too_long", "level", True),
     warning_json(totalVehicles=99_999_999.995): ("overflow", "totalVehicles", True),
