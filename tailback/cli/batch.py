@@ -1,7 +1,7 @@
 """Commands that run once over stored data."""
 
 import uuid
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -20,6 +20,7 @@ from tailback.jobs import history_jobs, hourly_totals, message_jobs, warning_job
 from tailback.models import next_window
 from tailback.plans.catalog import all_queries
 from tailback.sources.history_store import HistoryBySegment, HistoryTable
+from tailback.sources.stores import VersionedTable
 from tailback.sources.tables import SEGMENT_READINGS, WARNING_HISTORY, write_table
 
 _ARCHIVE = "Parquet table of segment readings"
@@ -57,7 +58,9 @@ def add_commands(commands) -> None:
     command = add("backfill-history", _backfill, **paths)
     add_settings(command, "segment", "window")
 
-    add("index-history", _index, history=_HISTORY, output=_TABLE)
+    command = add("index-history", _index, history=_HISTORY, output=_TABLE)
+    command.add_argument("--buckets", type=int, default=256, help="default: %(default)s")
+
     command = add("segment-history", _segment_history, index="table written by index-history")
     command.add_argument("--segment", required=True, type=int)
     _add_result_output(command)
@@ -70,6 +73,8 @@ def add_commands(commands) -> None:
     add("hourly-totals", _hourly_totals, input=_ARCHIVE, output=_VERSIONED)
     add("train-speed-model", _train, input=_ARCHIVE, model="new JSON file for the model")
 
+    _add_result_output(add("export", _export, table="versioned table to read"))
+
     command = add("query", _query, data="folder that holds the tables as NAME.parquet")
     names = sorted(all_queries())
     command.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
@@ -125,7 +130,8 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 def _index(spark: SparkSession, options: Namespace) -> None:
     """Store a copy of the history in which one segment can be looked up."""
-    HistoryBySegment(spark, options.output).rebuild(WARNING_HISTORY.read(spark, options.history))
+    history = WARNING_HISTORY.read(spark, options.history)
+    HistoryBySegment(spark, options.output).rebuild(history, options.buckets)
 
 
 def _segment_history(spark: SparkSession, options: Namespace) -> None:
@@ -149,12 +155,17 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     model.save(spark, options.model)
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Show or copy the current rows of a versioned table, such as the feed."""
+    _hand_over(VersionedTable.open(spark, options.table).read(), options)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries over a data folder."""
     _hand_over(all_queries()[options.name](spark, options.data), options)
 
 
-def _add_result_output(command) -> None:
+def _add_result_output(command: ArgumentParser) -> None:
     command.add_argument("--output", metavar="PATH", help=f"{_TABLE}; else some rows are shown")
 
 

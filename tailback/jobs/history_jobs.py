@@ -28,6 +28,6 @@ def backfill_history(
 
 
 def _new_version(rows: DataFrame, path: str) -> DataFrame:
-    table = VersionedTable(rows.sparkSession, path, rows.schema.toDDL())
+    table = VersionedTable(rows.sparkSession, path, rows.schema.toNullable().toDDL())
     table.replace(rows, delivery=uuid.uuid4().hex)
     return table.read()

@@ -38,8 +38,9 @@ def scan_warnings(
     # The remembered alert has no seq, so it sorts before its segment's new warnings.
     rows = _candidates(warnings).unionByName(memory, allowMissingColumns=True)
     order = ("segment_id", "seq", "window_start")
-    in_order = rows.repartition("segment_id").sortWithinPartitions(*order).drop("window_start")
-    return in_order.mapInArrow(partial(_scan, cooldown_ms * 1000), _SCANNED_SCHEMA)
+    in_order = rows.repartition("segment_id").sortWithinPartitions(*order)
+    filled = in_order.select(*memory.columns, "seq", F.isnotnull("seq").alias("is_new")).fillna(0)
+    return filled.mapInArrow(partial(_scan, cooldown_ms * 1000), _SCANNED_SCHEMA)
 
 
 def alerts_of(scanned: DataFrame) -> DataFrame:
@@ -93,7 +94,10 @@ def _candidates(warnings: DataFrame) -> DataFrame:
 
 @runs_in_tasks
 def _scan(cooldown_us: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    rows = chain.from_iterable(
+        zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+        for batch in batches
+    )
     segments = groupby(rows, itemgetter(0))
     scanned = chain.from_iterable(_scan_segment(cooldown_us, *segment) for segment in segments)
     names = ["segment_id", "received_us", "is_severe", "suppressed", "seq", "reason"]
@@ -105,7 +109,7 @@ def _scan(cooldown_us: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def _scan_segment(cooldown_us: int, segment_id: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Yield a segment's alerts and, last, what to remember of it."""
     last_us, last_severe, suppressed = None, False, 0
-    for _, received_us, is_severe, followers, seq in rows:
+    for _, received_us, is_severe, followers, seq, is_new in rows:
         if last_us is None:
             reason = "first"
         elif received_us - last_us >= cooldown_us:
@@ -115,7 +119,7 @@ def _scan_segment(cooldown_us: int, segment_id: int, rows: Iterator[tuple]) -> I
         else:
             suppressed += 1 + followers
             continue
-        if seq is not None:
+        if is_new:
             yield segment_id, received_us, is_severe, suppressed, seq, reason
         last_us, last_severe, suppressed = received_us, is_severe, followers
     yield segment_id, last_us, last_severe, suppressed, None, None

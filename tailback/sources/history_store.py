@@ -1,5 +1,6 @@
 """Where the warning history is kept: by date, by segment, and copied into a database."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -12,6 +13,8 @@ from tailback.scaling.ordering import with_rising_ids, with_row_numbers
 from tailback.sources.stores import AppendTable
 from tailback.sources.tables import WARNING_HISTORY, write_table
 
+_TAKEN_OVER = "taken-over"
+
 
 class HistoryTable:
     """The append-only history, partitioned by UTC date. One consumer at a time appends to it.
@@ -26,14 +29,15 @@ class HistoryTable:
 
     def take_over(self, history: DataFrame) -> None:
         """Start from the rows of an earlier history, with their ids. A second call does nothing."""
+        if self._table.has(_TAKEN_OVER):
+            return
+        if not self.read().isEmpty():
+            raise ValueError("this history has rows of its own, whose ids could clash")
         rows = history.select(F.lit(None).cast("long").alias("seq"), "*", warning_date())
-        self._table.append(_clustered(rows, "warning_date"), "taken-over")
-        self._last_id = None
+        self._table.append(_clustered(rows, "warning_date"), _TAKEN_OVER)
 
     def append(self, rows: DataFrame, delivery: str, most_rows: int) -> None:
-        """Add at most ``most_rows`` rows under new ids that rise with ``seq``."""
-        if self._table.has(delivery):
-            return
+        """Add at most ``most_rows`` rows under new ids that rise with ``seq``, once a delivery."""
         if self._last_id is None:
             self._last_id = last_id(self.read())
         order = ["seq", "window_start", "segment_id"]
@@ -55,36 +59,32 @@ class HistoryTable:
 class HistoryBySegment:
     """A copy of the history in hash buckets of segments, sorted by segment within each.
 
-    A lookup lists one bucket, and Parquet statistics skip the other segments in it.
+    A lookup opens one bucket, and Parquet statistics skip the other segments in it.
     """
 
     spark: SparkSession
     path: str
-    buckets: int = 16
 
-    def rebuild(self, history: DataFrame) -> None:
-        rows = history.withColumn(self._folder, self._bucket_of(F.col("segment_id")))
-        write_table(_clustered(rows, self._folder), self.path, self._folder)
+    def rebuild(self, history: DataFrame, buckets: int = 16) -> None:
+        """The folders are named after the number of buckets, which lookups need to know."""
+        folder = f"bucket_of_{buckets}"
+        rows = history.withColumn(folder, _bucket_of(F.col("segment_id"), buckets))
+        write_table(_clustered(rows, folder), self.path, folder)
 
     def rows_of(self, segment_id: int) -> DataFrame:
-        schema = f"{WARNING_HISTORY.schema}, {self._folder} int"
-        stored = self.spark.read.schema(schema).parquet(self.path)
         wanted = F.lit(segment_id).cast("long")
-        in_bucket = stored.where(F.col(self._folder) == self._bucket_of(wanted))
-        return in_bucket.where(F.col("segment_id") == wanted).drop(self._folder)
+        rows = self.spark.read.schema(WARNING_HISTORY.schema).parquet(self.path)
+        # An empty history has no buckets.
+        if found := re.fullmatch(r"bucket_of_(\d+)", rows.columns[-1]):
+            folder, buckets = found[0], int(found[1])
+            rows = rows.where(F.col(folder) == _bucket_of(wanted, buckets)).drop(folder)
+        return rows.where(F.col("segment_id") == wanted)
 
     def list_of(self, segment_id: int) -> DataFrame:
         """A segment's rows with their ``list_position``, oldest first."""
         order = ["warning_time", "warning_id"]
         return with_row_numbers(self.rows_of(segment_id), order, "list_position")
 
-    @property
-    def _folder(self) -> str:
-        return f"bucket_of_{self.buckets}"
-
-    def _bucket_of(self, segment_id: Column) -> Column:
-        return F.pmod(F.hash(segment_id), F.lit(self.buckets))
-
 
 @dataclass(frozen=True)
 class HistoryDatabase:
@@ -126,6 +126,10 @@ def last_id(history: DataFrame) -> int:
     return max(history.agg(F.max("warning_id")).first()[0] or 0, 0)
 
 
+def _bucket_of(segment_id: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(segment_id), F.lit(buckets))
+
+
 def _clustered(rows: DataFrame, folder: str) -> DataFrame:
     """Sorted ranges give few files per folder, and cut a hot date or segment into even parts."""
     order = [folder, "segment_id", "warning_time", "warning_id"]

@@ -11,9 +11,12 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tailback.sources.folders import Location
 
+_SCHEMA_FILE = "_schema"
+
 
 def commit(
     writer: DataFrameWriter, parent: Location, name: str, subfolders: Iterable[str] = ()
@@ -46,7 +49,7 @@ class AppendTable:
     ):
         self._spark = spark
         self._root = Location(spark, path)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self._format = file_format
 
@@ -56,19 +59,16 @@ class AppendTable:
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add the rows, unless this delivery is already there."""
         if not self.has(delivery):
-            writer = rows.select(*self._no_rows().columns).write.format(self._format)
+            writer = rows.select(*self._schema.names).write.format(self._format)
             commit(writer.partitionBy(*self._partition_by), self._root, f"delivery={delivery}")
 
     def read(self, delivery: str | None = None) -> DataFrame:
         """All rows, or those of one delivery."""
         folder = self._root if delivery is None else self._root / f"delivery={delivery}"
         if not folder.exists():
-            return self._no_rows()
+            return no_rows(self._spark, self._schema)
         rows = self._spark.read.schema(self._schema).format(self._format).load(folder.path)
-        return rows.select(*self._no_rows().columns)
-
-    def _no_rows(self) -> DataFrame:
-        return no_rows(self._spark, self._schema)
+        return rows.select(*self._schema.names)
 
 
 class VersionedTable:
@@ -90,11 +90,16 @@ class VersionedTable:
     ):
         self._spark = spark
         self._root = Location(spark, path)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self.period = period
         self._keep_all = keep_all
         self._own_versions: dict[str, list[str]] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """A table that has been written to, for a reader that does not know its schema."""
+        return cls(spark, path, (Location(spark, path) / _SCHEMA_FILE).read_text())
+
     def has(self, delivery: str) -> bool:
         return any(version.partition("_")[2] == delivery for version in self._versions())
 
@@ -117,9 +122,11 @@ class VersionedTable:
         """Put ``rows`` in the place of ``read(periods)``, unless this delivery already did."""
         if self.has(delivery):
             return
+        if not (self._root / _SCHEMA_FILE).exists():
+            (self._root / _SCHEMA_FILE).create_text(self._schema.toDDL())
         last = max((int(version.partition("_")[0]) for version in self._versions()), default=0)
         version = f"{last + 1:010d}_{delivery}"
-        rows = rows.select(*no_rows(self._spark, self._schema).columns)
+        rows = rows.select(*self._schema.names)
         if self.period is None:
             rows = rows.withColumn("period", F.lit(0))
         else:
@@ -158,6 +165,6 @@ class VersionedTable:
                     (self._root / outdated).remove()
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

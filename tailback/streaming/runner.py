@@ -1,5 +1,6 @@
 """Starting a live job, and handing its micro-batches on as named deliveries."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
@@ -25,6 +26,8 @@ _ON_A_LOCAL_DISK = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
+# Jobs start one at a time, so that none takes on another's settings.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -102,7 +105,7 @@ def _start(
 ) -> StreamingQuery:
     spark = stream.sparkSession
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    with _settings(spark, {**_defaults(spark, run), **(options or {})}):
+    with _STARTING, _settings(spark, {**_defaults(spark, run), **(options or {})}):
         return writer.trigger(**trigger).start(checkpointLocation=f"{run.progress}/checkpoint")
 
 

@@ -1,7 +1,10 @@
 """The command line passes paths and settings on to the jobs."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tailback.cli import arguments, build_parser, main
@@ -63,6 +66,40 @@ def test_the_live_archive_is_an_input_of_the_batch_jobs(spark, inbox, tmp_path):
     assert column(SEGMENT_READINGS.read(spark, f"{tmp_path}/archive/segment"), "v") == [10]
 
 
+def test_every_other_command_writes_rows(spark, awkward_dir, tmp_path):
+    table = {path.stem: path for path in Path(awkward_dir).iterdir()}
+    raw, warnings = f"table:{table['reading_messages']}", f"table:{table['warning_messages']}"
+    archive, history = table["segment_readings"], table["warning_history"]
+    run(f"train-speed-model --input {archive} --model {tmp_path}/model.json")
+    commands = [
+        f"intersection-warnings --input {table['intersection_readings']}",
+        f"quarantine --input {raw}",
+        f"model-readings --input {table['density_samples']} --register {table['road_segments']}",
+        f"compact-history --history {history}",
+        f"backfill-history --history {history} --input {archive}",
+        f"hourly-totals --input {archive}",
+        f"stream consumer --source {warnings} --take-over {history}",
+        *(f"stream {job} --source {raw}" for job in ("status", "windows", "deduplicated")),
+        f"stream silences --source {raw}",
+        f"stream grade-speeds --source {raw} --register {table['road_segments']}",
+        f"stream forecast --source {raw} --model {tmp_path}/model.json",
+        *(f"stream {job} --source {warnings}" for job in ("episodes", "alerts")),
+        f"stream approaches --source {warnings} --links {table['road_links']}",
+    ]
+
+    def writes_rows(number: int, command: str) -> bool:
+        if command.startswith("stream"):
+            command += f" --progress {tmp_path}/progress-{number}"
+        run(f"{command} --output {tmp_path}/{number}")
+        files = (tmp_path / str(number)).rglob("part-*")
+        return any(file.suffix == ".txt" or pq.read_metadata(file).num_rows for file in files)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        assert all(pool.map(writes_rows, range(len(commands)), commands))
+    run(f"export --table {tmp_path}/6/feed --output {tmp_path}/feed")
+    assert column(spark.read.parquet(f"{tmp_path}/feed"), "list_position") == list(range(1, 21))
+
+
 def test_a_query_shows_its_first_rows(spark, data_dir, capsys):
     run(f"query segment_dimension --data {data_dir}")
     assert "arterial" in capsys.readouterr().out

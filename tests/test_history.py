@@ -2,14 +2,16 @@
 
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tailback.jobs import history_jobs
-from tailback.operators.history import compact, merge_backfill
+from tailback.operators.history import compact, merge_backfill, rows_to_store
+from tailback.operators.warning_messages import check_messages
 from tailback.sources.history_store import HistoryBySegment, HistoryTable
 from tailback.sources.tables import SEGMENT_READINGS, WARNING_HISTORY
 from tests.awkward_data import MIDNIGHT
-from tests.builders import column
+from tests.builders import column, messages, warning_json
 from tests.comparing import assert_same_frames
 
 
@@ -42,6 +44,13 @@ def test_a_lookup_by_segment_opens_only_its_bucket(spark, awkward_dir, tmp_path)
     assert column(stored.list_of(-5), "warning_id", "list_position") == expected
 
 
+def test_an_earlier_history_cannot_be_taken_over_once_ids_were_given(spark, awkward_dir, tmp_path):
+    stored = HistoryTable(spark, str(tmp_path))
+    stored.append(rows_to_store(check_messages(messages(spark, [warning_json()]))), "first", 1)
+    with pytest.raises(ValueError, match="clash"):
+        stored.take_over(WARNING_HISTORY.load(spark, awkward_dir))
+
+
 def test_compaction_can_be_repeated_and_leaves_nothing_to_compact(spark, awkward_dir, tmp_path):
     source = WARNING_HISTORY.path_in(awkward_dir)
     first = history_jobs.compact_history(spark, source, str(tmp_path))

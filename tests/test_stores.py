@@ -44,6 +44,7 @@ def test_only_the_given_periods_are_replaced(spark, tmp_path):
     table.replace(spark.range(99), "second")
     assert column(table.read(), "id") == [5, 21, 22]
     assert column(table.read({2, 7}), "id") == [21, 22]
+    assert column(VersionedTable.open(spark, str(tmp_path)).read(), "id") == [5, 21, 22]
 
 
 def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
@@ -62,7 +63,7 @@ def test_a_writer_removes_only_versions_that_it_wrote(spark, tmp_path):
     for delivery in "abcd":
         table.replace(table.read().select((F.col("id") + 1).alias("id")), delivery)
     assert column(table.read(), "id") == [4]
-    kept = sorted(version.name.partition("_")[2] for version in tmp_path.iterdir())
+    kept = sorted(version.name.partition("_")[2] for version in tmp_path.glob("0*"))
     assert kept == ["c", "d", "earlier-run"]
 
 
