@@ -47,17 +47,17 @@ class Ratio:
     def of(cls, numerator: Column | int, denominator: Column | int = 1) -> "Ratio":
         return cls(F.lit(numerator).cast(WHOLE_NUMBER), F.lit(denominator).cast(WHOLE_NUMBER))
 
-    def __mul__(self, other: "Ratio | Fraction | float") -> "Ratio":
-        factor = _as_fraction(other)
-        return Ratio(self.numerator * factor.numerator, self.denominator * factor.denominator)
+    def __mul__(self, other: "Ratio | float") -> "Ratio":
+        top, bottom = _terms(other)
+        return Ratio(_times(self.numerator, top), _times(self.denominator, bottom))
 
-    def __lt__(self, other: "Ratio | Fraction | float") -> Column:
-        limit = _as_fraction(other)
-        return self.numerator * limit.denominator < self.denominator * limit.numerator
+    def __lt__(self, other: "Ratio | float") -> Column:
+        top, bottom = _terms(other)
+        return _times(self.numerator, bottom) < _times(self.denominator, top)
 
-    def __gt__(self, other: "Ratio | Fraction | float") -> Column:
-        limit = _as_fraction(other)
-        return self.numerator * limit.denominator > self.denominator * limit.numerator
+    def __gt__(self, other: "Ratio | float") -> Column:
+        top, bottom = _terms(other)
+        return _times(self.numerator, bottom) > _times(self.denominator, top)
 
     def unrounded(self) -> Column:
         """The value as a double."""
@@ -71,6 +71,12 @@ class Ratio:
         return (lower.cast("double") + (~(self < halfway)).cast("int")) / 100
 
 
-def _as_fraction(value: Ratio | Fraction | float) -> Ratio | Fraction:
-    """Take a number as it is written, so that 0.7 is seven tenths."""
-    return value if isinstance(value, Ratio) else Fraction(str(value))
+def _terms(value: Ratio | float) -> tuple[Column, Column] | tuple[int, int]:
+    """Numerator and denominator. A number is taken as written, so that 0.7 is seven tenths."""
+    fraction = value if isinstance(value, Ratio) else Fraction(str(value))
+    return fraction.numerator, fraction.denominator
+
+
+def _times(value: Column, factor: Column | int) -> Column:
+    """Spark would really multiply a decimal by one."""
+    return value if isinstance(factor, int) and factor == 1 else value * factor

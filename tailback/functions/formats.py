@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.functions import strict_json
+from tailback.functions.once import with_column_once
 
 # Consumers need every key to be present, even where its value is null.
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -56,7 +57,7 @@ class MessageFormat:
         """The messages that are JSON objects with every key. A mistyped value is null."""
         members = F.col("members")
         read = strict_json.read(F.col("payload"), self.shape)
-        parsed = strict_json.with_column_once(self.candidates(messages), "members", read)
+        parsed = with_column_once(self.candidates(messages), "members", read)
         complete = parsed.where(members["is_complete"])
         return complete.select("seq", "received_at", *self.named(members))
 

@@ -1,7 +1,6 @@
 """The congestion rules. All comparisons are strict and see exact, unrounded values."""
 
 from dataclasses import dataclass
-from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -43,7 +42,7 @@ class Measures:
         """The measures of a row of ``segment_windows``. ``prefix`` leads every column name."""
         return cls(mean_speed(prefix), total_vehicles(prefix), mean_speed(f"{prefix}prev_"))
 
-    def scaled(self, speeds: Ratio | Fraction | int, vehicles: Ratio | Fraction) -> "Measures":
+    def scaled(self, speeds: Ratio | int, vehicles: Ratio) -> "Measures":
         """Rescaled measures, to hold other roads or window lengths to the same thresholds."""
         return Measures(self.speed * speeds, self.vehicles * vehicles, self.previous_speed * speeds)
 

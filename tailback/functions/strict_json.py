@@ -7,12 +7,14 @@ Text beyond the parser's limits, such as a thousand levels of nesting, counts as
 """
 
 import operator
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tailback.functions.once import given
+
 # The keys that one kind of message needs, each with the SQL type of its value.
 Shape = Mapping[str, str]
 
@@ -50,8 +52,8 @@ def read(payload: Column, *shapes: Shape) -> Column:
         is_complete = fills_a_shape(found).alias("is_complete")
         return F.when(found.isNotNull(), F.struct(*values, is_complete))
 
-    quickly = _given(_from_json(payload, types), if_beyond_doubt)
-    return F.coalesce(quickly, _given(tokens(payload, types), from_tokens))
+    quickly = given(_from_json(payload, types), if_beyond_doubt)
+    return F.coalesce(quickly, given(tokens(payload, types), from_tokens))
 
 
 def tokens(payload: Column, keys: Collection[str]) -> Column:
@@ -70,7 +72,7 @@ def tokens(payload: Column, keys: Collection[str]) -> Column:
         fields = [found[place].alias(key) for place, key in enumerate(keys)]
         return F.when(found.isNotNull(), F.struct(*fields))
 
-    return _given(_given(_from_json(payload, dict.fromkeys(keys, "variant")), listed), named)
+    return given(given(_from_json(payload, dict.fromkeys(keys, "variant")), listed), named)
 
 
 def typed(token: Column, sql_type: str) -> Column:
@@ -98,14 +100,6 @@ def may_have_key(payload: Column, key: str) -> Column:
     return payload.contains(key) | payload.contains("\\u00")
 
 
-def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a costly column in such a way that later filters do not compute it again.
-
-    Spark copies a projected expression into every filter on it, but stops at a generator.
-    """
-    return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
-
-
 def _from_json(payload: Column, types: Shape) -> Column:
     fields = "".join(f"`{key}` {sql_type}, " for key, sql_type in types.items())
     return F.from_json(payload, f"{fields}{_UNREADABLE} string", _STRICT)
@@ -138,10 +132,5 @@ def _token(variant: Column, json_text: Column) -> Column:
     )
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _all(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)

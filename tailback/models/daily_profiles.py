@@ -63,13 +63,14 @@ def cluster_profiles(samples: DataFrame, clusters: int = 4, attempts: int = 3) -
     ``distance`` is from a station's profile to the mean profile of its group.
     """
     profiles = pin(_profiles(samples))
-    # Without the noise of summation, profiles that should be equal are equal.
-    shape = F.transform("profile", lambda share: share.cast("float"))
-    if profiles.select(shape).distinct().limit(2).count() < 2:
+    if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
+        # Without the noise of summation, profiles that should be equal are equal.
+        shape = F.col("profile").cast("array<float>")
         vectors = profiles.withColumn("features", array_to_vector(shape))
-        k_means = KMeans(k=clusters, predictionCol="cluster_id")
+        # Only the row solver copes with fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, predictionCol="cluster_id", solver="row")
         fits = [k_means.setSeed(seed).fit(vectors) for seed in range(attempts)]
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors)
 

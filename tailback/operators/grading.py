@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tailback.config import STANDARD, SegmentThresholds, Settings
 from tailback.functions import rules
+from tailback.functions.once import with_column_once
 from tailback.functions.rules import Measures
 from tailback.operators.windows import intersection_windows, segment_windows
 
@@ -58,15 +59,16 @@ def segment_warnings(readings: DataFrame, settings: Settings = STANDARD) -> Data
 def warnings_of_windows(windows: DataFrame, limits: SegmentThresholds) -> DataFrame:
     """Grade windows that have a road grade. Measures are rounded only after the rules saw them."""
     measures = Measures.of_window()
-    return windows.select(
+    graded = with_column_once(windows, "level", rules.segment_level(measures, limits))
+    return graded.where(rules.is_warned()).select(
         "segment_id",
         "grade",
         measures.speed.rounded().alias("avg_speed"),
         measures.vehicles.rounded().alias("total_vehicles"),
         "window_start",
         "window_end",
-        rules.segment_level(measures, limits).alias("level"),
-    ).where(rules.is_warned())
+        "level",
+    )
 
 
 def intersection_window_stats(readings: DataFrame, settings: Settings = STANDARD) -> DataFrame:

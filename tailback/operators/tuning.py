@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tailback.config import STANDARD, Settings
 from tailback.functions.exact import Ratio
 from tailback.functions.flow_model import ARTERIAL
+from tailback.functions.once import with_column_once
 from tailback.functions.rules import Measures, Signs, is_warned, level_counts, segment_level
 from tailback.functions.times import SECOND_MS, period_start
 from tailback.functions.validity import positive, valid_segment_reading
@@ -95,17 +96,19 @@ def relative_warnings(
     """
     v_free = F.coalesce(positive("v_free"), F.lit(ARTERIAL.v_free))
     to_arterial = Ratio.of(ARTERIAL.v_free, v_free)
-    measures = Measures.of_window().scaled(to_arterial, to_arterial)
+    standard = Measures.of_window()
+    relative = standard.scaled(to_arterial, to_arterial)
+    levels = F.struct(
+        segment_level(relative, settings.segment).alias("relative_level"),
+        segment_level(standard, settings.segment).alias("standard_level"),
+    )
     speeds = register.select("segment_id", "v_free")
     joined = graded_windows(readings, settings).join(speeds, "segment_id", "left")
-    return joined.select(
-        "segment_id",
-        "window_start",
-        "avg_speed",
-        "total_vehicles",
-        segment_level(measures, settings.segment).alias("relative_level"),
-        F.col("level").alias("standard_level"),
-    ).where(is_warned("relative_level") | is_warned("standard_level"))
+    return (
+        with_column_once(joined, "levels", levels)
+        .select("segment_id", "window_start", "avg_speed", "total_vehicles", "levels.*")
+        .where(is_warned("relative_level") | is_warned("standard_level"))
+    )
 
 
 def _variants(names: Sequence[str], values: Sequence[tuple[int, ...]]) -> Column:

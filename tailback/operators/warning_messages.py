@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tailback.functions import formats, strict_json
 from tailback.functions.formats import MessageFormat
+from tailback.functions.once import with_column_once
 from tailback.functions.rules import is_warned
-from tailback.functions.strict_json import with_column_once
 from tailback.functions.times import iso_text
 from tailback.functions.validity import valid_time
 

@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, and that none of them sees what it must not."""
 
 import math
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -151,10 +152,16 @@ def test_profile_clusters_explain_most_of_the_variation(spark, data_dir):
     assert (rows.distance**2).sum() < 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_equal_profiles_share_a_cluster_even_when_there_are_too_few(spark):
-    rows = [(each, float(each * hour), hour * HOUR) for each in (0, 1, 2) for hour in range(24)]
-    found = daily_profiles.cluster_profiles(spark.createDataFrame(rows, DENSITY_SAMPLES.schema))
-    assert tuples(found, "segment_id", "cluster_id", "distance") == [(1, 0, 0), (2, 0, 0)]
+@pytest.mark.parametrize("shapes", [1, 2, 3])
+def test_equal_profiles_share_a_cluster_even_when_there_are_too_few(spark, shapes):
+    rows = [
+        (10 * shape + scale, scale * 0.1 * abs(hour - 7 * shape), hour * HOUR)
+        for shape, scale, hour in product(range(shapes), (0, 1, 3), range(24))
+    ]
+    samples = spark.createDataFrame(rows, DENSITY_SAMPLES.schema)
+    found = daily_profiles.cluster_profiles(samples).toPandas()
+    assert len(found) == 2 * shapes and found.cluster_id.nunique() == shapes
+    assert np.allclose(found.distance, 0)
 
 
 def test_most_registered_grades_are_recognised(spark, data_dir):
