@@ -61,8 +61,8 @@ def density_anomalies(samples: DataFrame, factor: int = 5, min_samples: int = 5)
     )
     described = with_median_and_spread(pin(distinct), ["segment_id", "hour"], "k_micros")
     deviation, spread = F.col("k_micros") - F.col("median"), F.col("spread")
-    is_judged = (F.col("size") >= min_samples) & (spread > 0)
-    return described.where(is_judged & (F.abs(deviation) > factor * spread)).select(
+    has_baseline = (F.col("size") >= min_samples) & (spread > 0)
+    return described.where(has_baseline & (F.abs(deviation) > factor * spread)).select(
         *usable.columns,
         (F.col("median") / MICRO).alias("usual_k"),
         (spread / MICRO).alias("spread"),

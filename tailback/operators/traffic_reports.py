@@ -7,7 +7,7 @@ from tailback.config import STANDARD, Settings, Windowing
 from tailback.functions import flow_model, times, validity
 from tailback.functions.rules import SEVERE, is_warned
 from tailback.operators import roads, windows
-from tailback.operators.grading import graded_windows, with_levels
+from tailback.operators.grading import graded_windows, warned_windows, with_levels
 from tailback.scaling import blocks
 from tailback.scaling.lookup import look_up
 from tailback.scaling.percentiles import percentile_rank, values_at_ranks
@@ -55,6 +55,37 @@ def congestion_index(
     )
 
 
+def congestion_delay(
+    readings: DataFrame,
+    register: DataFrame,
+    links: DataFrame,
+    crawl_speed: float = 5,
+    settings: Settings = STANDARD,
+) -> DataFrame:
+    """Per segment and day, the vehicle-hours lost in warned windows against free flow.
+
+    A count of warnings rates a side street like a motorway; this weighs them by traffic and length.
+    Speeds count as at least ``crawl_speed``, so a standstill or a fault code costs a finite time.
+    Segments without a known length or free-flow speed are left out.
+    """
+    lengths = links.where(F.col("length_m") > 0).select("segment_id", "length_m")
+    free_flow = roads.with_free_flow_speed(roads.segment_dimension(register))
+    speed = F.greatest("avg_speed", F.lit(float(crawl_speed)))
+    hours_per_km = F.greatest(1 / speed - 1 / F.col("v_free"), F.lit(0.0))
+    vehicle_km = F.col("total_vehicles") * F.col("length_m") / 1000
+    day = times.utc_date(F.col("window_start")).alias("window_date")
+    return (
+        warned_windows(readings, settings)
+        .join(free_flow.join(lengths, "segment_id"), "segment_id")
+        .groupBy("segment_id", day)
+        .agg(
+            F.count("*").alias("warned_windows"),
+            F.sum(vehicle_km).alias("vehicle_km"),
+            F.sum(vehicle_km * hours_per_km).alias("lost_vehicle_hours"),
+        )
+    )
+
+
 def speed_reliability(readings: DataFrame, register: DataFrame) -> DataFrame:
     """Exact speed percentiles per segment, and how much longer a bad trip takes than free flow."""
     speeds = readings.where(F.isnotnull("segment_id") & validity.plausible_speed())

@@ -48,8 +48,8 @@ def check_messages(messages: DataFrame) -> DataFrame:
         )
     ]
     read = with_column_once(messages, "tokens", strict_json.tokens(payload, REQUIRED.shape))
-    judged = with_column_once(read, "verdict", verdict.otherwise(F.lit([STORED])))
-    return judged.select(
+    checked = with_column_once(read, "verdict", verdict.otherwise(F.lit([STORED])))
+    return checked.select(
         *messages.columns,
         *values,
         F.get("verdict", 0).alias("outcome"),

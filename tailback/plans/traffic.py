@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback.jobs import hourly_totals
 from tailback.operators import series, sketches, traffic_reports
 from tailback.plans.common_sql import ARCHIVED, ARCHIVED_WINDOWS, VALID_TIME, micros
+from tailback.plans.roads import SEGMENT_DIMENSION_SQL
 from tailback.sources.folders import work_folder
 from tailback.sources.tables import (
     INTERSECTION_READINGS,
+    ROAD_LINKS,
     ROAD_SEGMENTS,
     SEGMENT_READINGS,
     write_table,
@@ -94,6 +96,21 @@ SELECT window_start // 60000 * 60000 AS minute_start, s.grade, count(*) AS windo
 FROM windows JOIN road_segments s USING (segment_id) WHERE v_free > 0 GROUP BY ALL"""
 
 
+def congestion_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What congestion cost on each segment and day, in vehicle-hours lost against free flow."""
+    readings, register = SEGMENT_READINGS.load(spark, data_dir), ROAD_SEGMENTS.load(spark, data_dir)
+    return traffic_reports.congestion_delay(readings, register, ROAD_LINKS.load(spark, data_dir))
+
+
+CONGESTION_DELAY_SQL = f"""WITH {ARCHIVED_WINDOWS}
+SELECT segment_id, epoch_ms(window_start)::DATE AS window_date, count(*) AS warned_windows,
+    sum(total_vehicles * length_m) / 1000 AS vehicle_km,
+    sum(total_vehicles * length_m * greatest(1 / greatest(avg_speed, 5) - 1 / v_free, 0)) / 1000
+        AS lost_vehicle_hours
+FROM warned JOIN ({SEGMENT_DIMENSION_SQL}) USING (segment_id) JOIN road_links USING (segment_id)
+WHERE v_free > 0 AND length_m > 0 GROUP BY ALL"""
+
+
 def speed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's exact speed percentiles, and how much longer a bad trip takes."""
     readings, register = SEGMENT_READINGS.load(spark, data_dir), ROAD_SEGMENTS.load(spark, data_dir)

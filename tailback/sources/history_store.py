@@ -90,7 +90,7 @@ class HistoryBySegment:
 class HistoryDatabase:
     """A copy of the history in an existing table of a JDBC database.
 
-    Its columns are ``id``, ``segment_id``, ``grade``, ``avg_speed``, ``total_vehicles``,
+    Its columns are a 64-bit ``id``, ``segment_id``, ``grade``, ``avg_speed``, ``total_vehicles``,
     ``window_start``, ``window_end``, ``level`` and ``warning_time``. ``options`` go to Spark's JDBC
     source, credentials among them.
     """
