@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tailback.functions.times import DAY_MS, period_number, utc_date
 from tailback.functions.validity import valid_segment_reading
 from tailback.operators import hourly
-from tailback.scaling.lineage import cached
+from tailback.scaling.lineage import pin
 from tailback.sources.folders import Location, work_folder
 from tailback.sources.stores import VersionedTable
 from tailback.sources.tables import SEGMENT_READINGS, write_table
@@ -21,17 +21,17 @@ class HourlyTotals:
         day = period_number(F.col("hour_start"), DAY_MS)
         self._table = VersionedTable(spark, path, hourly.SCHEMA, period=day, keep_all=True)
 
-    def has(self, received_on: date) -> bool:
-        return self._table.has(received_on.isoformat())
+    def loaded_dates(self) -> set[date]:
+        return set(map(date.fromisoformat, self._table.deliveries()))
 
     def load(self, readings: DataFrame, received_on: date) -> None:
         """Add all the readings received on one date. A date that was loaded before is skipped."""
-        if self.has(received_on):
+        if received_on in self.loaded_dates():
             return
-        with cached(hourly.totals_of_load(readings)) as new:
-            days = self._table.periods_of(new)
-            merged = hourly.add_totals(self._table.read(days), new)
-            self._table.replace(merged, received_on.isoformat(), days)
+        new = pin(hourly.totals_of_load(readings))
+        days = self._table.periods_of(new)
+        merged = hourly.add_totals(self._table.read(days), new)
+        self._table.replace(merged, received_on.isoformat(), days)
 
     def read(self) -> DataFrame:
         return hourly.report(self._table.read())
@@ -40,12 +40,13 @@ class HourlyTotals:
 def load_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
     """Load an archive of complete days one UTC date of receipt at a time, and return the totals.
 
-    The archive is first split by that date, so that no load reads another's readings.
+    The dates that are not loaded yet are first split apart, so that no load reads another's readings.
     """
     received_on = utc_date(F.unix_millis("received_at")).alias("received_on")
     valid = SEGMENT_READINGS.read(spark, archive).where(valid_segment_reading())
-    needed = valid.select("segment_id", "grade", "q", "v", "k", "event_ms", received_on)
     totals = HourlyTotals(spark, output)
+    dated = valid.select("segment_id", "grade", "q", "v", "k", "event_ms", received_on)
+    needed = dated.where(~F.col("received_on").isin(list(totals.loaded_dates())))
     staging = Location(spark, work_folder(spark, "daily-loads"))
     try:
         by_date = write_table(needed, staging.path, "received_on")

@@ -100,8 +100,9 @@ class VersionedTable:
         """A table that has been written to, for a reader that does not know its schema."""
         return cls(spark, path, (Location(spark, path) / _SCHEMA_FILE).read_text())
 
-    def has(self, delivery: str) -> bool:
-        return any(version.partition("_")[2] == delivery for version in self._versions())
+    def deliveries(self) -> set[str]:
+        """Those on record: always the latest, and all of them with ``keep_all``."""
+        return {version.partition("_")[2] for version in self._versions()}
 
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The periods that these rows fall into. They are spans of time, so there are few."""
@@ -120,7 +121,7 @@ class VersionedTable:
         self, rows: DataFrame, delivery: str, periods: Collection[int] | None = None
     ) -> None:
         """Put ``rows`` in the place of ``read(periods)``, unless this delivery already did."""
-        if self.has(delivery):
+        if delivery in self.deliveries():
             return
         if not (self._root / _SCHEMA_FILE).exists():
             (self._root / _SCHEMA_FILE).create_text(self._schema.toDDL())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tailback.jobs.hourly_totals import HourlyTotals
+from tailback.jobs.hourly_totals import HourlyTotals, load_archive
 from tailback.sources.stores import AppendTable, VersionedTable
 from tailback.sources.tables import write_table
 from tests.builders import T0, column, reading, readings, tuples
@@ -92,3 +92,11 @@ def test_hourly_totals_take_late_readings_and_skip_a_repeated_load(spark, tmp_pa
         (T0, 2, 35, 20, 2),
         (T0 + DAY, 1, 60, 60, 1),
     ]
+
+
+def test_loading_a_grown_archive_adds_only_its_new_dates(spark, tmp_path):
+    archive, output = f"{tmp_path}/archive", f"{tmp_path}/totals"
+    for day in (0, 1):
+        arrived = readings(spark, [reading(0, 50, received_at=(T0 + day * DAY) * 1000)])
+        arrived.write.mode("append").parquet(archive)
+        assert tuples(load_archive(spark, archive, output), "readings", "loads") == [(day + 1,) * 2]
