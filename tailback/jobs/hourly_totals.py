@@ -40,7 +40,7 @@ class HourlyTotals:
 def load_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
     """Load an archive of complete days one UTC date of receipt at a time, and return the totals.
 
-    The dates that are not loaded yet are first split apart, so that no load reads another's readings.
+    The dates not loaded yet are first split apart, so that no load reads another's readings.
     """
     received_on = utc_date(F.unix_millis("received_at")).alias("received_on")
     valid = SEGMENT_READINGS.read(spark, archive).where(valid_segment_reading())
