@@ -17,7 +17,7 @@ def session(master: str, folder: str | None) -> Mock:
 
 def test_the_named_folder_is_used():
     spark = session("yarn", "hdfs:///shared")
-    shared_folder(spark)
+    assert shared_folder(spark) == "hdfs:///shared"
     spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
