@@ -5,6 +5,7 @@ is written from a single ``payload`` column. Its ``options`` go to Spark's strea
 example ``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger`` to limit the size of a delivery.
 """
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
@@ -18,7 +19,7 @@ from tailback.scaling.lookup import look_up
 from tailback.scaling.ordering import ROW_BITS, row_in_partition, with_row_numbers
 from tailback.scaling.tasks import leaves_cores_idle, over_all_cores
 from tailback.sources.folders import Location
-from tailback.sources.stores import AppendTable
+from tailback.sources.stores import drafting
 from tailback.sources.tables import MESSAGE_SCHEMA, replace_output
 
 MAX_KAFKA_PARTITIONS = 2**16
@@ -106,9 +107,15 @@ class LinesChannel:
         return self
 
     def publish(self, payloads: DataFrame, delivery: str) -> None:
-        """Add a delivery exactly once."""
-        folder = AppendTable(payloads.sparkSession, self.path, "payload string", file_format="text")
-        folder.append(payloads, delivery)
+        """Add a delivery exactly once. Its files all get one time, whichever task ended first."""
+        folder, name = Location(payloads.sparkSession, self.path), f"delivery={delivery}"
+        if (folder / name).exists():
+            return
+        with drafting(folder, name) as draft:
+            payloads.write.text(draft.path)
+            now_ms = time.time_ns() // 1_000_000
+            for file in draft.names():
+                (draft / file).set_time(now_ms)
 
     def replace(self, payloads: DataFrame) -> None:
         """Put these messages in the place of an earlier batch run's."""

@@ -40,6 +40,10 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def set_time(self, epoch_ms: int) -> None:
+        """Set the time of the last change."""
+        self._files.setTimes(self._path, epoch_ms, -1)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet."""
         if target.exists() or not self._files.rename(self._path, target._path):

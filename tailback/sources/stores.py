@@ -7,9 +7,10 @@ with atomic renames.
 """
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,15 +19,12 @@ from tailback.sources.folders import Location
 _SCHEMA_FILE = "_schema"
 
 
-def commit(
-    writer: DataFrameWriter, parent: Location, name: str, subfolders: Iterable[str] = ()
-) -> None:
-    """Write the new folder ``parent/name`` in one step, with at least the given subfolders."""
+@contextmanager
+def drafting(parent: Location, name: str) -> Iterator[Location]:
+    """A hidden folder to write to, which becomes ``parent/name`` if the block ends well."""
     draft = parent / f"_draft-{uuid.uuid4().hex}"
     try:
-        writer.save(draft.path)
-        for subfolder in subfolders:
-            (draft / subfolder).make_folder()
+        yield draft
         draft.move_to(parent / name)
     except Exception:
         draft.remove()
@@ -40,18 +38,12 @@ class AppendTable:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: Collection[str] = (),
-        file_format: str = "parquet",
+        self, spark: SparkSession, path: str, schema: str, partition_by: Collection[str] = ()
     ):
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-        self._format = file_format
 
     def has(self, delivery: str) -> bool:
         return (self._root / f"delivery={delivery}").exists()
@@ -59,15 +51,16 @@ class AppendTable:
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add the rows, unless this delivery is already there."""
         if not self.has(delivery):
-            writer = rows.select(*self._schema.names).write.format(self._format)
-            commit(writer.partitionBy(*self._partition_by), self._root, f"delivery={delivery}")
+            with drafting(self._root, f"delivery={delivery}") as draft:
+                writer = rows.select(*self._schema.names).write
+                writer.partitionBy(*self._partition_by).parquet(draft.path)
 
     def read(self, delivery: str | None = None) -> DataFrame:
         """All rows, or those of one delivery."""
         folder = self._root if delivery is None else self._root / f"delivery={delivery}"
         if not folder.exists():
             return no_rows(self._spark, self._schema)
-        rows = self._spark.read.schema(self._schema).format(self._format).load(folder.path)
+        rows = self._spark.read.schema(self._schema).parquet(folder.path)
         return rows.select(*self._schema.names)
 
 
@@ -132,9 +125,11 @@ class VersionedTable:
             rows = rows.withColumn("period", F.lit(0))
         else:
             rows = rows.withColumn("period", self.period).hint("rebalance", "period")
-        # A period left without rows gets an empty folder, which hides its older rows.
-        writer = rows.write.format("parquet").partitionBy("period")
-        commit(writer, self._root, version, subfolders=self._current(periods))
+        with drafting(self._root, version) as draft:
+            rows.write.partitionBy("period").parquet(draft.path)
+            # A period left without rows gets an empty folder, which hides its older rows.
+            for folder in self._current(periods):
+                (draft / folder).make_folder()
         if not self._keep_all:
             self._remove_outdated(version)
 

@@ -26,6 +26,14 @@ def test_lines_are_numbered_by_file_age_and_then_by_line(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_the_lines_of_one_delivery_arrive_together_and_once(spark, tmp_path):
+    channel = LinesChannel(str(tmp_path))
+    payloads = spark.range(16, numPartitions=16).selectExpr("string(id) AS payload")
+    for delivery in ("first", "first", "second"):
+        channel.publish(payloads, delivery)
+    assert column(channel.read(spark).groupBy("received_at").count(), "count") == [16, 16]
+
+
 def test_replacing_lines_drops_the_earlier_ones(spark, tmp_path):
     channel = LinesChannel(str(tmp_path))
     for payload in ("earlier", "later"):

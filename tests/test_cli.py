@@ -13,6 +13,14 @@ from tailback.sources.tables import SEGMENT_READINGS
 from tests.builders import column, crossing_json, frame, reading, reading_json, readings
 
 
+@pytest.fixture(autouse=True)
+def keep_time_zone(spark):
+    """Commands set the shared session to UTC, which would blunt the tests that come after."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def run(line: str) -> None:
     main(line.split())
 

@@ -1,5 +1,6 @@
 """The live jobs on warnings give the same tables however the stream is cut, and after crashes."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 from itertools import count
 
@@ -27,18 +28,20 @@ def in_three_deliveries(inbox, awkward_dir, monkeypatch):
     rows = [tuple(row.values()) for row in run_sql(awkward_dir, sql).to_pylist()]
 
     def feed(start, failing_write: int | None = None):
-        commit, writes = stores.commit, count(1)
+        drafting, writes = stores.drafting, count(1)
 
-        def unreliable(*arguments, **options):
-            if next(writes) == failing_write:
-                raise OSError("made-up outage")
-            commit(*arguments, **options)
+        @contextmanager
+        def unreliable(*arguments):
+            with drafting(*arguments) as draft:
+                yield draft
+                if next(writes) == failing_write:
+                    raise OSError("made-up outage")
 
         for number, part in enumerate([rows[:500], rows[500:900], rows[900:]]):
             inbox.deliver_rows(part)
             if number == 1 and failing_write:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    patch.setattr(stores, "commit", unreliable)
+                    patch.setattr(stores, "drafting", unreliable)
                     start().awaitTermination()
             start().awaitTermination()
 
