@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.functions import strict_json
-from tailback.functions.once import with_column_once
 
 # Consumers need every key to be present, even where its value is null.
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -56,8 +55,7 @@ class MessageFormat:
     def read_complete(self, messages: DataFrame) -> DataFrame:
         """The messages that are JSON objects with every key. A mistyped value is null."""
         members = F.col("members")
-        read = strict_json.read(F.col("payload"), self.shape)
-        parsed = with_column_once(self.candidates(messages), "members", read)
+        parsed = strict_json.with_members(self.candidates(messages), self.shape)
         complete = parsed.where(members["is_complete"])
         return complete.select("seq", "received_at", *self.named(members))
 
@@ -79,7 +77,7 @@ def read_back_both(
     fields = dict.fromkeys([*segment.fields, marker, *intersection.fields[1:]])
     rows = MessageFormat(tuple(fields)).read_back(spark, path)
     kind = F.when(F.isnull("intersection_id"), "segment").otherwise("intersection")
-    source_id = F.coalesce("segment_id", F.col("intersection_id").cast("bigint"))
+    source_id = F.coalesce("segment_id", F.col("intersection_id").try_cast("bigint"))
     values = rows.drop("segment_id", "intersection_id").columns
     return rows.select(kind.alias("kind"), source_id.alias("source_id"), *values)
 

@@ -2,7 +2,7 @@
 
 Left to itself ``from_json`` is lenient: it takes single quotes and text after the object, turns
 numbers into strings and cannot tell a missing key from a null. ``tokens`` is exact on all of that.
-``read`` gives the same answers faster, by trusting ``from_json`` where none of it can matter.
+``with_members`` is as exact but faster: it trusts ``from_json`` where none of that can matter.
 Text beyond the parser's limits, such as a thousand levels of nesting, counts as no object.
 """
 
@@ -10,10 +10,10 @@ import operator
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.once import given
+from tailback.functions.once import given, with_column_once
 
 # The keys that one kind of message needs, each with the SQL type of its value.
 Shape = Mapping[str, str]
@@ -29,31 +29,30 @@ _STRICT = {
 _MAY_BE_NO_STRING = r'\A(?:[-\d\[{"]|true|false)'
 
 
-def read(payload: Column, *shapes: Shape) -> Column:
-    """A struct of ``typed`` values by key; null unless the payload is one standard JSON object.
+def with_members(messages: DataFrame, *shapes: Shape) -> DataFrame:
+    """Add ``members``: ``typed`` values by key, or null if ``payload`` is no standard JSON object.
 
     Its ``is_complete`` tells whether the object has all keys of some shape, whatever their values.
     """
     types = reduce(operator.or_, map(dict, shapes))
+    payload, quick = F.col("payload"), F.col("members")
 
     def fills_a_shape(members: Column) -> Column:
         filled = (_all(members[key].isNotNull() for key in shape) for shape in shapes)
         return reduce(operator.or_, filled)
 
-    def if_beyond_doubt(quick: Column) -> Column:
-        texts = [quick[key] for key, sql_type in types.items() if sql_type == "string"]
-        are_strings = (text.isNull() | ~text.rlike(_MAY_BE_NO_STRING) for text in texts)
-        is_sure = _all([_is_object(payload, quick), fills_a_shape(quick), *are_strings])
-        values = [quick[key].alias(key) for key in types]
-        return F.when(is_sure, F.struct(*values, F.lit(True).alias("is_complete")))
-
     def from_tokens(found: Column) -> Column:
         values = [typed(found[key], sql_type).alias(key) for key, sql_type in types.items()]
         is_complete = fills_a_shape(found).alias("is_complete")
         return F.when(found.isNotNull(), F.struct(*values, is_complete))
 
-    quickly = given(_from_json(payload, types), if_beyond_doubt)
-    return F.coalesce(quickly, given(tokens(payload, types), from_tokens))
+    texts = [quick[key] for key, sql_type in types.items() if sql_type == "string"]
+    are_strings = (text.isNull() | ~text.rlike(_MAY_BE_NO_STRING) for text in texts)
+    is_beyond_doubt = _all([_is_object(payload, quick), fills_a_shape(quick), *are_strings])
+    as_read = F.struct(*(quick[key].alias(key) for key in types), F.lit(True).alias("is_complete"))
+    members = F.when(is_beyond_doubt, as_read).otherwise(given(tokens(payload, types), from_tokens))
+    read = messages.withColumn("members", _from_json(payload, types))
+    return with_column_once(read, "members", members)
 
 
 def tokens(payload: Column, keys: Collection[str]) -> Column:

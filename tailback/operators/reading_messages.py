@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tailback.functions import formats, strict_json, validity
 from tailback.functions.formats import MessageFormat
-from tailback.functions.once import with_column_once
 from tailback.functions.rules import SECONDS_PER_HOUR
 
 
@@ -40,9 +39,9 @@ def decode(messages: DataFrame, *kinds: ReadingKind) -> DataFrame:
     Pass the result to ``readings_of`` and ``rejected``.
     """
     payload, members = F.col("payload"), F.col("members")
-    read = strict_json.read(payload, *(kind.needed.shape for kind in kinds))
+    read = strict_json.with_members(messages, *(kind.needed.shape for kind in kinds))
     outline = F.when(members.isNull(), strict_json.defect(payload))
-    return with_column_once(messages, "members", read).select(
+    return read.select(
         *messages.columns,
         outline.when(~members["is_complete"], "missing_key").alias("outline"),
         *(F.struct(*kind.needed.named(members)).alias(kind.name) for kind in kinds),

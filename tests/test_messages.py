@@ -5,8 +5,6 @@ from datetime import UTC, datetime
 from decimal import Decimal
 from random import Random
 
-from pyspark.sql import functions as F
-
 from tailback.functions import formats, strict_json
 from tailback.operators import reading_messages, warning_messages
 from tailback.operators.grading import intersection_warnings, segment_warnings
@@ -130,7 +128,7 @@ def test_strict_reading_agrees_with_pythons_parser_on_damaged_text(spark):
 
     payloads = [damaged(dice.choice(seeds)) for _ in range(4_000)]
     payloads += [damaged(payload) for payload in payloads]
-    rows = messages(spark, payloads).select("payload", strict_json.read(F.col("payload"), shape))
+    rows = strict_json.with_members(messages(spark, payloads), shape).select("payload", "members")
     expected = {payload: by_python(payload) for payload in payloads}
     assert dict(rows.collect()) == expected
     assert sum(values is not None for values in expected.values()) > 300

@@ -49,4 +49,6 @@ def test_readings_are_filtered_in_the_scan_and_hashed_before_the_shuffle(spark,
 def test_filters_do_not_parse_a_message_again(spark, data_dir, capsys):
     parsed = reading_messages.parse_segment_readings(READING_MESSAGES.load(spark, data_dir))
     steps = plan_of(grading.segment_warnings(parsed), capsys).splitlines()
-    assert sum("from_json" in step for step in steps) == 1
+    # One parse of every message, and a closer one of those that leave doubt.
+    assert [step.count("from_json") for step in steps if "from_json" in step] == [1, 1]
+    assert not any("from_json" in step for step in steps if "Filter" in step)
