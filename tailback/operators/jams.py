@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.rules import SEVERE
-from tailback.scaling.graphs import TASK_EDGES, connected_components, group_sizes, solve_in_tasks
+from tailback.scaling.graphs import TASK_EDGES, connected_components, solve_in_tasks
+from tailback.scaling.hot_keys import group_sizes
 from tailback.scaling.lineage import Scratch, pin
 from tailback.scaling.tasks import runs_in_tasks
 

@@ -1,8 +1,8 @@
 """Building blocks of the plain SQL that stands beside the queries.
 
 That SQL says what a query returns in the simplest way, with no regard for scale. It is in DuckDB's
-dialect, over views named like the tables, and the tests hold each query against it. Each constant
-here is a list of common table expressions.
+dialect, over views named like the tables, and the tests hold each query against it. The longer
+constants here are lists of common table expressions.
 """
 
 VALID_TIME = "BETWEEN 0 AND 9999999999999"
@@ -13,6 +13,7 @@ IS_VALID_CROSSING = f"""intersection_id IS NOT NULL AND vehicle_count IS NOT NUL
 HISTORY_COLUMNS = """warning_id, segment_id, grade, avg_speed, total_vehicles, window_start,
     window_end, warning_level, make_timestamp(epoch_us(warning_time)) AS warning_time"""
 WARNING_DATE = "make_timestamp(epoch_us(warning_time))::DATE"
+SPEED_DROPPED = "10 * sv * prev_n < 7 * prev_sv * n"
 
 
 def micros(value: str) -> str:
@@ -88,8 +89,6 @@ def graded(name: str, readings: str) -> str:
     FROM {name}_pairs)"""
 
 
-SPEED_DROPPED = "10 * sv * prev_n < 7 * prev_sv * n"
-
 # ``readings`` and ``crossings`` are the valid segment and intersection readings, taken either from
 # the archives or from the raw messages.
 ARCHIVED = f"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback.jobs import message_jobs, warning_jobs
 from tailback.operators import dashboard, reading_messages, warning_messages
 from tailback.plans import common_sql as sql
+from tailback.scaling.lineage import pin
 from tailback.sources import tables
 from tailback.sources.channels import TableChannel
 from tailback.sources.folders import work_folder
@@ -153,7 +154,7 @@ FROM newest"""
 
 def warning_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's per-minute trend and chart, rebuilt in batch from the log of warnings."""
-    minutes = dashboard.minute_counts(_accepted(spark, data_dir))
+    minutes = pin(dashboard.minute_counts(_accepted(spark, data_dir)))
     return dashboard.with_chart_positions(minutes, dashboard.chart(minutes))
 
 

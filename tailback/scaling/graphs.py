@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailback.scaling.hot_keys import group_sizes
 from tailback.scaling.lineage import Scratch
 from tailback.scaling.tasks import runs_in_tasks
 
@@ -15,12 +16,6 @@ from tailback.scaling.tasks import runs_in_tasks
 TASK_EDGES = 200_000
 
 
-def group_sizes(rows: DataFrame, keys: list[str]) -> tuple[int, int]:
-    """The number of rows in the largest group, and in all groups."""
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return largest or 0, total or 0
-
-
 def solve_in_tasks(
     rows: DataFrame,
     keys: list[str],

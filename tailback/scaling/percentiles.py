@@ -2,7 +2,7 @@
 
 A group that fits a task is simply sorted there. In a larger one, equal values are counted first.
 The counts are then added up in narrow bands of value, which shows the band that holds each wanted
-rank, and only those bands are sorted.
+rank. Only those bands are kept, cut finer until each fits a task, and sorted.
 """
 
 import operator
@@ -12,14 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.scaling.hot_keys import split_by_size
+from tailback.scaling.hot_keys import group_sizes, split_by_size
 from tailback.scaling.lineage import pin
 from tailback.scaling.lookup import look_up
 
 # The most values of one group that are gathered in a task.
 TASK_VALUES = 200_000
-# Bands are about 3% wide, so a group has under 3,000 of them across all 64-bit values.
-_BANDS_PER_LOG_UNIT = 32
+# Bands per unit of logarithm. The first are 3% wide, so a group has under 3,000 of them, and each
+# later step cuts a band into 16,384, down to the precision of a double.
+_RESOLUTIONS = (2**5, 2**19, 2**33, 2**47)
 
 Rank = Callable[[Column], Column]
 
@@ -47,7 +48,9 @@ def values_at_ranks(
     places = {name: rank(F.col("size")).cast("int") - 1 for name, rank in ranks.items()}
     picks = {name: F.get("values", place) for name, place in places.items()}
     found = gathered.withColumns(picks).drop("values")
-    return found if hot is None else found.unionByName(_by_bands(hot, keys, value, ranks))
+    if hot is None:
+        return found
+    return found.unionByName(_by_bands(hot, keys, F.col(value), ranks, task_values))
 
 
 def with_median_and_spread(
@@ -61,41 +64,55 @@ def with_median_and_spread(
     ).withColumn("spread", F.median(distance).over(group))
     if hot is None:
         return described
-    centred = look_up(hot, _medians_by_bands(hot, keys, F.col(value), "median"), keys)
-    spreads = _medians_by_bands(centred, keys, distance, "spread").drop("size")
-    return described.unionByName(look_up(centred, spreads, keys))
 
+    def with_median(members: DataFrame, of: Column, name: str) -> DataFrame:
+        middle = {"lower": percentile_rank(50), "upper": lambda size: F.shiftright(size, 1) + 1}
+        found = _by_bands(members, keys, of, middle, task_values)
+        medians = found.select(*keys, "size", ((F.col("lower") + F.col("upper")) / 2).alias(name))
+        return look_up(members.drop("size"), pin(medians), keys)
+
+    centred = with_median(hot, F.col(value), "median")
+    return described.unionByName(with_median(centred, distance, "spread"))
 
-def _medians_by_bands(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
-    middle = {"lower": percentile_rank(50), "upper": lambda size: F.shiftright(size, 1) + 1}
-    found = _by_bands(rows.select(*keys, value.alias("value")), keys, "value", middle)
-    return pin(found.select(*keys, "size", ((F.col("lower") + F.col("upper")) / 2).alias(name)))
 
+def _by_bands(
+    rows: DataFrame, keys: list[str], value: Column, ranks: Mapping[str, Rank], task_values: int
+) -> DataFrame:
+    """``below`` counts the values of a group that lie under a band, and so also names the band."""
+    counts = pin(rows.groupBy(*keys, value.alias("value")).count())
+    counts = counts.withColumns({"size": F.lit(0), "below": F.lit(0)})
+    for resolution in _RESOLUTIONS:
+        counts = pin(_in_wanted_bands(counts, keys, ranks, resolution))
+        if group_sizes(counts, [*keys, "below"])[0] <= task_values:
+            break
+
+    in_band = Window.partitionBy(*keys, "below").orderBy("value")
+    ranked = counts.withColumn("last", F.col("below") + F.sum("count").over(in_band))
+    first, last = F.col("last") - F.col("count") + 1, F.col("last")
+    picks = [
+        F.max(F.when(rank(F.col("size")).between(first, last), F.col("value"))).alias(name)
+        for name, rank in ranks.items()
+    ]
+    return ranked.groupBy(*keys, "size").agg(*picks)
 
-def _by_bands(rows: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Rank]) -> DataFrame:
-    number = F.col(value).cast("double")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    counts = rows.groupBy(*keys, value).count().withColumn("band", band)
 
-    group = Window.partitionBy(*keys)
-    bands = counts.groupBy(*keys, "band").agg(F.sum("count").alias("in_band"))
+def _in_wanted_bands(
+    counts: DataFrame, keys: list[str], ranks: Mapping[str, Rank], resolution: int
+) -> DataFrame:
+    """Cut each band into finer ones, and keep the counts in those that hold a wanted rank."""
+    number = F.col("value").cast("double")
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * resolution)
+    banded, place = counts.withColumn("band", band), [*keys, "below", "band"]
+
+    # The first band is the whole group, so its total is the size that later steps keep.
+    wider, held = Window.partitionBy(*keys, "below"), F.col("held")
+    bands = banded.groupBy(*place, "size").agg(F.sum("count").alias("held"))
     bands = bands.withColumns(
         {
-            "size": F.sum("in_band").over(group),
-            "below": F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"),
+            "size": F.greatest("size", F.sum(held).over(wider)),
+            "start": F.col("below") + F.sum(held).over(wider.orderBy("band")) - held,
         }
     )
-    rank_in_band = {name: rank(F.col("size")) - F.col("below") for name, rank in ranks.items()}
-    holds = [rank.between(1, F.col("in_band")) for rank in rank_in_band.values()]
-    wanted = counts.join(bands.where(reduce(operator.or_, holds)), [*keys, "band"])
-
-    by_value = Window.partitionBy(*keys, "band").orderBy(value)
-    ranked = wanted.withColumn("last", F.sum("count").over(by_value))
-    first, last = F.col("last") - F.col("count") + 1, F.col("last")
-    return ranked.groupBy(*keys).agg(
-        F.max("size").alias("size"),
-        *(
-            F.max(F.when(rank.between(first, last), F.col(value))).alias(name)
-            for name, rank in rank_in_band.items()
-        ),
-    )
+    holds = [(rank(F.col("size")) - F.col("start")).between(1, held) for rank in ranks.values()]
+    wanted = banded.drop("size").join(bands.where(reduce(operator.or_, holds)), place)
+    return wanted.select(*keys, "value", "count", "size", F.col("start").alias("below"))

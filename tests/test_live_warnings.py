@@ -1,5 +1,6 @@
 """The live jobs on warnings give the same tables however the stream is cut, and after crashes."""
 
+import json
 from contextlib import contextmanager
 from dataclasses import replace
 from itertools import count
@@ -17,7 +18,7 @@ from tailback.streaming.consumer import Consumer
 from tailback.streaming.episodes import Episodes
 from tailback.streaming.runner import start_appending
 from tests import awkward_data
-from tests.builders import T0, column, tuples, warning_json
+from tests.builders import T0, column, frame, tuples, warning_json
 from tests.comparing import assert_matches_sql, assert_same_frames, run_sql
 
 
@@ -119,6 +120,19 @@ def test_approaches(spark, awkward_dir, inbox, tmp_path, in_three_deliveries):
     assert_matches_sql(spark.read.parquet(table), awkward_dir, stated)
 
 
+def test_approaches_forget_warnings_that_can_no_longer_match(spark, inbox, tmp_path):
+    links = frame(spark, "road_links", [{"segment_id": 1, "to_intersection_id": 5}])
+    table, remembered = str(tmp_path / "matches"), []
+    for at in range(0, 4 * awkward_data.DAY, awkward_data.DAY):
+        inbox.deliver(warning_json(at), json.dumps({"intersectionId": 5, "windowStart": T0 + at}))
+        matches = congested_approaches(inbox.run.messages(spark), links)
+        query = start_appending(matches, inbox.run, table, APPROACH_OPTIONS)
+        query.awaitTermination()
+        remembered.append([state.numRowsTotal for state in query.lastProgress.stateOperators])
+    assert remembered[1] == remembered[2] == remembered[3]
+    assert spark.read.parquet(table).count() == 4
+
+
 def test_a_database_gets_each_stored_row_once(spark, inbox, tmp_path):
     # Derby ships with Spark and runs inside its JVM, without a server or a port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))

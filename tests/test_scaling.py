@@ -20,7 +20,7 @@ from tests.comparing import assert_same_frames
 def grouped_values():
     dice = Random(1)
     sizes = {0: 900, 1: 61, 2: 60, 3: 1, 4: 2}
-    choices = [0, 0, 7, -3, 10**15, *range(-500, 500, 7)]
+    choices = [0, 0, 7, -3, 10**15, *range(-500, 500, 7), *range(10**9, 10**9 + 300)]
     return [(key, dice.choice(choices)) for key, size in sizes.items() for _ in range(size)]
 
 
