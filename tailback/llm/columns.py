@@ -5,14 +5,22 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def words_of(text: Column) -> Column:
+    """The runs of anything but ASCII white space. Plain replacing is faster than a pattern."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def characters_of(text: Column) -> Column:
+    return F.array_remove(F.split(text, ""), "")
+
+
 def row_key() -> Column:
     """A join key that tells documents apart even where their ids are null or repeated."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("content"))

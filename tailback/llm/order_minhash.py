@@ -8,14 +8,13 @@ The random orders are rotations of one ring of hashes. Each is uniform by itself
 serves them all. Everything is built-in array functions on one row, with no shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.llm.columns import WORD, count_below, fields_once, packed_row, whole_text
-
-CHARACTER = "(?s)."
+from tailback.llm.columns import count_below, fields_once, packed_row, whole_text, words_of
 
 # A k-mer is one long, its hash above its place in the text, so that arrays sort as plain numbers.
 _PLACE_BITS = 31
@@ -25,12 +24,12 @@ _TUPLE_DIGITS = 8
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """``tuples`` hashes, each of ``tuple_size`` runs of ``k`` matches of the pattern ``symbol``."""
+    """``tuples`` hashes, each of ``tuple_size`` runs of ``k`` symbols: words, or characters."""
 
     k: int = 3
     tuple_size: int = 2
     tuples: int = 64
-    symbol: str = WORD
+    symbols_of: Callable[[Column], Column] = words_of
 
     def __post_init__(self) -> None:
         if min(self.k, self.tuple_size, self.tuples) < 1:
@@ -48,7 +47,7 @@ def with_fingerprint(
     Equal texts have equal fingerprints. The first k-mers of a text are shorter than ``k``, so one
     symbol is enough; null, empty and blank texts all have the fingerprint of no k-mers.
     """
-    symbols = F.regexp_extract_all(whole_text(text), F.lit(sketch.symbol), 0)
+    symbols = sketch.symbols_of(whole_text(text))
     fingerprint = _tuple_hashes(F.col("ring"), sketch).alias(name)
     return (
         docs.select(packed_row(docs, [name]), symbols.alias("symbols"))

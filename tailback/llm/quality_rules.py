@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.once import given
-from tailback.llm.columns import WORD, fields_once, packed_row, whole_text
+from tailback.llm.columns import fields_once, packed_row, whole_text, words_of
 
 SYMBOL = "[#*$%&|<>]"
 _PLACE_MASK = 2**31 - 1
@@ -131,8 +131,8 @@ def _evaluated(docs: DataFrame) -> DataFrame:
     text, words, lines = whole_text(), F.col("words"), F.col("lines")
     split = docs.select(
         packed_row(docs),
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        words_of(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
         F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"),
     )
     measurements = {
