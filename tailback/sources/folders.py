@@ -18,6 +18,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, for readers that do not know the default file system."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def is_on_local_file_system(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
@@ -53,19 +58,25 @@ class Location:
         """Delete with all contents. Only for what the caller made itself in this run."""
         self._files.delete(self._path, True)
 
-    def read_text(self) -> str:
+    def read(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read().decode()
+
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Write a small new file, which appears whole or not at all."""
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
