@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.llm import quality_rules, sharding
+from tailback.llm import packing, quality_rules, sharding, token_files
 from tailback.llm.columns import whole_text
+from tailback.llm.tokenizing import tokenizer_file
 from tailback.sources.folders import work_folder
 
 SHARDS = 8
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +41,22 @@ def uniform_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum, as read back from newly written token files."""
+    folder, tokenizer = work_folder(spark, "token-files"), tokenizer_file(BYTE_TOKENIZER)
+    token_files.write_token_files(_texts(spark, data_dir), folder, tokenizer, end_id=2)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 1,024 tokens."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER)
+    return piece_manifest(packing.pack_documents(_texts(spark, data_dir), tokenizer, end_id=0))
+
+
+def piece_manifest(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids."""
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
