@@ -57,6 +57,24 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     return _renamed(edges.withColumn("component", F.col("a")), "component", leaders)
 
 
+def component_leaders(links: DataFrame) -> DataFrame:
+    """For every ``node`` of the links from ``a`` to ``b``, the ``leader`` of its component.
+
+    First every ``b`` merges into its lowest ``a``, which finishes stars of any size. The rest is
+    contracted at random until no link is left. ``links`` should be stored.
+    """
+    scratch = Scratch(links.sparkSession, "components")
+    links = links.select(F.lit(0).alias("graph"), "a", "b")
+    ends = links.select("graph", F.explode(F.array("a", "b")).alias("node"), "a")
+    merges = [scratch.save(ends.groupBy("graph", "node").agg(F.min("a").alias("leader")))]
+    while not (links := scratch.save(_contracted(links, merges[-1]), role="links")).isEmpty():
+        merges.append(scratch.save(_lowest_neighbours(links, seed=len(merges))))
+    leaders = merges.pop()
+    for merge in reversed(merges):
+        leaders = _renamed(merge, "leader", leaders)
+    return (scratch.save(leaders) if merges else leaders).drop("graph")
+
+
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """For each node, its ``leader``: itself or a neighbour."""
     a_is_lower = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,19 @@ def build_session(
     """Create or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session within a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
