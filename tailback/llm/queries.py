@@ -1,15 +1,64 @@
 """Ready-made queries over the ``documents`` of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.llm import packing, quality_rules, sharding, token_files
+from tailback.llm import (
+    licenses,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_spans,
+    sentence_pieces,
+    sharding,
+    token_files,
+)
 from tailback.llm.columns import whole_text
+from tailback.llm.pu_learning import PuModel
 from tailback.llm.tokenizing import tokenizer_file
 from tailback.sources.folders import work_folder
 
 SHARDS = 8
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+RULE_LEDGER_SQL = r"""
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, doc_id,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+        len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+        [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+placed AS (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+triples AS (
+    SELECT row, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS triple
+    FROM placed WINDOW w AS (PARTITION BY row ORDER BY place)),
+repeated AS (
+    SELECT row, place FROM triples WHERE triple IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY row, triple) > 1),
+covered AS (
+    SELECT row, count(DISTINCT place) AS n
+    FROM (SELECT row, unnest([place, place + 1, place + 2]) AS place FROM repeated) GROUP BY row),
+measured AS (
+    SELECT doc_id, len(words) AS n_words,
+        coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+        len(lines) AS n_lines
+    FROM split LEFT JOIN covered USING (row)),
+ledger AS (
+    SELECT *, (n_words < 50)::BIGINT + 2 * (100 * n_repeat_words > 50 * n_words)::BIGINT
+        + 4 * (4 * n_symbols > n_words)::BIGINT + 8 * (word_chars < 2 * n_words)::BIGINT
+        + 16 * (word_chars > 15 * n_words)::BIGINT + 32 * (5 * n_dup_lines > 4 * n_lines)::BIGINT
+        + 64 * (10 * n_symbols > n_words)::BIGINT + 128 * (10 * n_dup_lines > 3 * n_lines)::BIGINT
+        AS failure_bits
+    FROM measured)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    failure_bits % 4 > 0 AS base_failed, failure_bits % 64 = 0 AS kept, n_lines, failure_bits,
+    'v2' AS policy_version
+FROM ledger
+"""
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +103,58 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 1,024 tokens."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    return piece_manifest(packing.pack_documents(_texts(spark, data_dir), tokenizer, end_id=0))
+    pieces = packing.pack_documents(_texts(spark, data_dir), tokenizer, end_id=0)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels are kept for testing."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> PuModel:
+    """A model that trusts the documents labelled good, and takes the raw crawl as unlabelled."""
+    docs, labels = _texts(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    good = labels.where((F.col("quality") == 1) & ~is_held_out()).select("doc_id").distinct()
+    # Drawing the training sample among the ids bounds what is broadcast.
+    drawn = good.orderBy(F.xxhash64("doc_id")).limit(quality_classifier.SAMPLE_DOCS)
+    return quality_classifier.fit_quality_model(docs.join(F.broadcast(drawn), "doc_id"), docs)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and whether its label was held out of the training."""
+    model = quality_model(spark, data_dir)
+    scored = quality_classifier.with_quality(_texts(spark, data_dir), model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies."""
+    return near_duplicates.near_duplicate_classes(_texts(spark, data_dir))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    spans = F.col("repeats")
+    removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
+    return repeated_spans.with_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        removed.cast("long").alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(repeated_spans.bytes_outside(whole_text(), spans), 256).alias("kept_sha256"),
+    )
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = sentence_pieces.with_checked_ids(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL))
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "round_trip")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, with the evidence."""
+    docs = _texts(spark, data_dir)
+    scanned = licenses.with_licenses(docs, licenses.fit_license_model(docs))
+    return scanned.select("doc_id", "license", "licenses", "findings")

@@ -15,13 +15,24 @@ from pyspark.sql.types import StructType
 
 from tailback.llm.batches import BATCH_BYTES, small_spans
 from tailback.llm.columns import columns_but, fields_once
+from tailback.scaling.lineage import Scratch
+from tailback.session import configured
 from tailback.sources.folders import Location, work_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
+class Steps(Scratch):
+    """The stored steps of a long job. Nothing reads a step's shuffles again, so Spark frees them."""
+
+    def save(self, rows: DataFrame, role: str | None = None) -> DataFrame:
+        with configured(rows.sparkSession, {_FREE_SHUFFLES: "true"}):
+            return super().save(rows, role)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn the Arrow batches of each task into any number of others."""
     _supply_library(rows.sparkSession)
