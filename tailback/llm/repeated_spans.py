@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tailback.functions.once import given
 from tailback.llm.batches import Texts, owners, small_batches
 from tailback.llm.collection_bwt import build_index
-from tailback.llm.columns import fields_once, packed_row, row_key, whole_text
+from tailback.llm.columns import packed_row, row_key, whole_text
 from tailback.llm.tasks import Batches, Steps, map_batches
 from tailback.llm.window_pieces import WindowShape, hashes_of
 from tailback.sources.folders import Location, work_folder
@@ -93,7 +93,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         return _joined_gaps(content, spans)
 
     cleaned = F.when(F.col("text").isNotNull(), given(F.col("text").cast("binary"), remainder))
-    return found.select(fields_once(F.col("row").withField("text", cleaned)))
+    return found.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
 
 
 def bytes_outside(text: Column, spans: Column) -> Column:
