@@ -85,8 +85,8 @@ class PieceCodec:
         if vocabulary.adds_space:
             visible = np.append(np.flatnonzero(counts), len(ids))
             opening = np.unique(visible[np.searchsorted(visible, offsets)])[:-1]
-            is_byte = ids[opening] == vocabulary.byte_ids.get(0x20, NO_PIECE)
-            opening = opening[(surfaces.data[firsts[opening]] == 0x20) & ~is_byte]
+            is_text = np.isfinite(vocabulary.scores[ids[opening]])
+            opening = opening[is_text & (surfaces.data[firsts[opening]] == ord(" "))]
             firsts[opening] += 1
             counts[opening] -= 1
         spelled = Texts(surfaces.data.take(ranges(firsts, counts)), offsets_of(counts)[offsets])
