@@ -86,7 +86,7 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
 
 
 class _Processes(NamedTuple):
-    """Poisson processes over ``width`` units each, of which their element has the first ``held``."""
+    """Poisson processes over ``width`` units each, of which the element has the first ``held``."""
 
     bag: np.ndarray
     held: np.ndarray

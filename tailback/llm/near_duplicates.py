@@ -157,7 +157,8 @@ def _spans_classes() -> Column:
 
 def _confirmed(pairs: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs whose bags overlap enough. ``a`` may be hot, so it is joined when rows are wide."""
-    both = pairs.distinct().join(bags.toDF("b", "units_b"), "b").join(bags.toDF("a", "units_a"), "a")
+    wide = pairs.distinct().join(bags.toDF("b", "units_b"), "b")
+    both = wide.join(bags.toDF("a", "units_a"), "a")
     overlap = F.size(F.array_intersect("units_a", "units_b"))
     alike = given(overlap, lambda n: likeness.is_reached(n, F.size("units_a"), F.size("units_b")))
     return both.where(alike).select("a", "b")
@@ -167,7 +168,7 @@ def _possible_links(bags: DataFrame, likeness: Likeness, steps: Steps) -> DataFr
     """Pairs from different classes, ``a`` no heavier than ``b``, that include all alike ones.
 
     Only units that occur in several classes can be shared. With these ordered from rare to common,
-    two bags overlap in no more than the units from their first shared one on: that unit's ``reach``.
+    two bags overlap in at most the units from their first shared one on: that unit's ``reach``.
     """
     units = bags.select(
         "node", "leader", F.size("units").alias("weight"), F.explode("units").alias("unit")

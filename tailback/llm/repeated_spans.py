@@ -14,7 +14,7 @@ Anchors and pieces are identified by 64-bit hashes; a false match needs two of t
 once, or one to collide while the bytes around it are equal.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -65,7 +65,7 @@ def with_repeats(
     distinct = steps.save(_distinct_with_flanks(suspects, texts, shape), role="distinct")
 
     folder = Location(spark, work_dir or work_folder(spark, "transforms")).uri
-    dealt = distinct.where(~F.col("is_crowded")).repartition("anchor").sortWithinPartitions("anchor")
+    dealt = distinct.where("NOT is_crowded").repartition("anchor").sortWithinPartitions("anchor")
     judge = partial(_judge_collections, shape, collection_pieces, folder)
     counted = _judge_single_windows(distinct.where("is_crowded"), shape)
     verdicts = steps.save(map_batches(dealt, judge, _VERDICTS).union(counted), role="distinct")
@@ -80,8 +80,10 @@ def with_repeats(
     return rows.join(merged, "key", "left").select("row.*", repeats)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """The rows with the spans of ``with_repeats`` cut out of ``text``.
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, only_if: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """The rows with the spans of ``with_repeats``, or those whose text meets ``only_if``, cut out.
 
     A character that a span covers only in part stays whole, so texts remain valid UTF-8. A text
     without spans, also a null one, is unchanged; one that is all repeats becomes empty.
@@ -89,8 +91,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     found = with_repeats(docs.select("doc_id", "text", packed_row(docs)), min_bytes)
 
     def remainder(content: Column) -> Column:
+        def qualifies(span: Column) -> Column:
+            return only_if(content.substr(span.start + 1, span.end - span.start).cast("string"))
+
         spans = F.transform("repeats", lambda span: _whole_characters(content, span))
-        return _joined_gaps(content, spans)
+        return _joined_gaps(content, F.filter(spans, qualifies) if only_if else spans)
 
     cleaned = F.when(F.col("text").isNotNull(), given(F.col("text").cast("binary"), remainder))
     return found.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")

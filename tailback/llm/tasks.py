@@ -26,7 +26,7 @@ _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 class Steps(Scratch):
-    """The stored steps of a long job. Nothing reads a step's shuffles again, so Spark frees them."""
+    """The stored steps of a long job. Once a step is stored, Spark frees its shuffle files."""
 
     def save(self, rows: DataFrame, role: str | None = None) -> DataFrame:
         with configured(rows.sparkSession, {_FREE_SHUFFLES: "true"}):

@@ -20,7 +20,7 @@ from tests.llm.corpus import ODD_ROWS, prose, sorted_rows, table
 
 def brute_force(texts: list[str | None], size: int) -> list[list[tuple[int, int]]]:
     contents = [(text or "").encode() for text in texts]
-    windows = [[hash(each[at : at + size]) for at in range(len(each) - size + 1)] for each in contents]
+    windows = [[hash(raw[at : at + size]) for at in range(len(raw) - size + 1)] for raw in contents]
     counts = Counter(window for of_text in windows for window in of_text)
     spans = []
     for content, of_text in zip(contents, windows):
@@ -46,7 +46,8 @@ def test_the_columnwise_index_is_that_of_sorted_suffixes(tmp_path_factory, docum
     assert index.suffix_array(offsets).tolist() == [suffix[2] for suffix in suffixes]
     assert index.bwt.tolist() == [suffix[3] for suffix in suffixes]
     texts = [suffix[0] for suffix in suffixes]
-    assert index.lcp.tolist() == [len(os.path.commonprefix(two)) for two in zip([[], *texts], texts)]
+    neighbours = zip([[], *texts], texts)
+    assert index.lcp.tolist() == [len(os.path.commonprefix(two)) for two in neighbours]
     assert not list(folder.iterdir())
 
 
