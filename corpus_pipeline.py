@@ -1,18 +1,25 @@
 """From a crawl of documents to packed token sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns of
-``docs``, whatever they are called. Null and empty texts leave at the first stage, copies of a row at
-the third, and an empty table passes through all of them.
+``docs``, whatever they are called. Null and empty texts leave at the first stage, copies of a row
+at the third, and an empty table passes through all of them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.llm import near_duplicates, packing, quality_classifier, quality_rules, repeated_spans
+from tailback.llm.columns import words_of
 from tailback.llm.queries import BYTE_TOKENIZER, load_documents, quality_model
 from tailback.llm.tasks import Steps
 from tailback.llm.tokenizing import tokenizer_file
 
+# A repeat is a passage from this many words or bytes on. Fifty short words can be well under 400
+# bytes, so the search looks for shorter matches and leaves those that are neither.
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 400
+MATCH_BYTES = 200
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the standard policy."""
@@ -33,8 +40,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long repeated passages and recount ``n_chars``. A document with nothing left goes."""
-    cleaned = repeated_spans.remove_repeats(docs).where(F.col("text").rlike(r"\S"))
+    """Cut out repeated passages and recount ``n_chars``. A document with nothing left goes."""
+
+    def is_passage(text: Column) -> Column:
+        return (F.size(words_of(text)) >= PASSAGE_WORDS) | (F.octet_length(text) >= PASSAGE_BYTES)
+
+    cleaned = repeated_spans.remove_repeats(docs, MATCH_BYTES, only_if=is_passage)
+    cleaned = cleaned.where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
