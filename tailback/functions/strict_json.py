@@ -1,9 +1,10 @@
-"""Strict JSON reading from built-in functions.
+"""Strict JSON reading from built-in functions, whatever the session's settings.
 
 Left to itself ``from_json`` is lenient: it takes single quotes and text after the object, turns
 numbers into strings and cannot tell a missing key from a null. ``tokens`` is exact on all of that.
 ``with_members`` is as exact but faster: it trusts ``from_json`` where none of that can matter.
-Text beyond the parser's limits, such as a thousand levels of nesting, counts as no object.
+An ignored key may hold anything. Under a needed key, over a thousand levels of nesting are more
+than Spark can hand back, and the text counts as no object.
 """
 
 import operator
@@ -19,15 +20,22 @@ from tailback.functions.once import given, with_column_once
 Shape = Mapping[str, str]
 
 _UNREADABLE = "_unreadable"
+_GUARD = "_guard"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": "100000",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
 # How the text of a number, array, object or boolean begins once it is taken for a string.
 _MAY_BE_NO_STRING = r'\A(?:[-\d\[{"]|true|false)'
 
+# From the last match: punctuation and keys, then the content of a string, or a literal.
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?|true|false|null"
+_NEXT_VALUE = rf'\G((?:[\s{{}}\[\],]++|"{_CONTENT}"\s*+:)*+)(?:"({_CONTENT})"|({_LITERAL})(?!\s*:))'
+
 
 def with_members(messages: DataFrame, *shapes: Shape) -> DataFrame:
     """Add ``members``: ``typed`` values by key, or null if ``payload`` is no standard JSON object.
@@ -46,9 +54,12 @@ def with_members(messages: DataFrame, *shapes: Shape) -> DataFrame:
         is_complete = fills_a_shape(found).alias("is_complete")
         return F.when(found.isNotNull(), F.struct(*values, is_complete))
 
+    before_brace = F.substring_index(payload, "}", 1)
+    ends_at_first_brace = F.octet_length(before_brace) + 1 == F.octet_length(payload)
     texts = [quick[key] for key, sql_type in types.items() if sql_type == "string"]
     are_strings = (text.isNull() | ~text.rlike(_MAY_BE_NO_STRING) for text in texts)
-    is_beyond_doubt = _all([_is_object(payload, quick), fills_a_shape(quick), *are_strings])
+    is_plain = quick[_UNREADABLE].isNull() & ends_at_first_brace
+    is_beyond_doubt = _all([is_plain, fills_a_shape(quick), *are_strings])
     as_read = F.struct(*(quick[key].alias(key) for key in types), F.lit(True).alias("is_complete"))
     members = F.when(is_beyond_doubt, as_read).otherwise(given(tokens(payload, types), from_tokens))
     read = messages.withColumn("members", _from_json(payload, types))
@@ -58,20 +69,23 @@ def with_members(messages: DataFrame, *shapes: Shape) -> DataFrame:
 def tokens(payload: Column, keys: Collection[str]) -> Column:
     """A struct with a token per top-level key; null unless this is one standard JSON object.
 
-    A token is a text that still shows its value's JSON type: a string stands between double quotes,
-    and a number that is no integer has a fraction or exponent. An absent key has a null token.
-    """
+    A token is a text that still shows its value's JSON type: a colon and a string's content, a
+    literal as it was written and a colon, or an array or object. An absent key has a null token.
 
-    def listed(variants: Column) -> Column:
-        values = F.array(*(variants[key] for key in keys))
-        texts = F.transform(values, lambda value: F.to_json(value))
-        return F.when(_is_object(payload, variants), F.zip_with(values, texts, _token))
+    Values are rewritten as tokens before parsing. The payload is then read between two other
+    array elements; as those hold no token, text around the object cannot pass itself off as them.
+    """
+    marked = F.regexp_replace(payload, _NEXT_VALUE, '$1"$3:$2"')
+    guard = f'{{"{_GUARD}":"guard"}}'
+    wrapped = F.concat(F.lit(f'{{"three":[{guard},'), marked, F.lit(f",{guard}]}}"))
+    fields = ", ".join(f"`{key}`: string" for key in (*keys, _GUARD))
 
-    def named(found: Column) -> Column:
-        fields = [found[place].alias(key) for place, key in enumerate(keys)]
-        return F.when(found.isNotNull(), F.struct(*fields))
+    def middle(parsed: Column) -> Column:
+        before, members, after = (F.get(parsed["three"], place) for place in range(3))
+        is_alone = (before[_GUARD] == "guard") & (after[_GUARD] == "guard")
+        return F.when(parsed[_UNREADABLE].isNull() & is_alone, members)
 
-    return given(given(_from_json(payload, dict.fromkeys(keys, "variant")), listed), named)
+    return given(_from_json(wrapped, {"three": f"array<struct<{fields}>>"}), middle)
 
 
 def typed(token: Column, sql_type: str) -> Column:
@@ -81,12 +95,16 @@ def typed(token: Column, sql_type: str) -> Column:
     A number too large for its type gives null, or infinity for a double.
     """
     if sql_type == "string":
-        return F.when(token.startswith('"'), F.substring(token, 2, F.length(token) - 2))
-    return token.try_cast(sql_type)
+        return F.when(token.startswith(":"), F.substr(token, F.lit(2)))
+    literal = F.substring_index(token, ":", 1)
+    if sql_type.startswith("decimal"):
+        # Rounding a number with a vast negative exponent would write out all its zeros.
+        literal = F.when(literal.try_cast("double") == 0, "0").otherwise(literal)
+    return literal.try_cast(sql_type)
 
 
 def is_json_null(token: Column) -> Column:
-    return token == "null"
+    return token == "null:"
 
 
 def defect(payload: Column) -> Column:
@@ -104,32 +122,5 @@ def _from_json(payload: Column, types: Shape) -> Column:
     return F.from_json(payload, f"{fields}{_UNREADABLE} string", _STRICT)
 
 
-def _is_object(payload: Column, parsed: Column) -> Column:
-    """Whether ``_from_json`` met no error, and only white space follows the object."""
-    before_brace = F.substring_index(payload, "}", 1)
-    ends_at_first_brace = F.octet_length(before_brace) + 1 == F.octet_length(payload)
-
-    def elements(closing: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), payload, F.lit(closing)))
-
-    # A lone value is one array element. Adding a second exposes text that closes the array early.
-    is_alone = ends_at_first_brace | ((elements("]") == 1) & (elements(",0]") == 2))
-    return parsed.isNotNull() & parsed[_UNREADABLE].isNull() & is_alone
-
-
-def _token(variant: Column, json_text: Column) -> Column:
-    kind, plain, quote = F.schema_of_variant(variant), variant.cast("string"), F.lit('"')
-    # Infinity is written between quotes too.
-    quoted = F.when(kind == "STRING", F.concat(quote, plain, quote)).otherwise(plain)
-    return (
-        # Describing the kind of a deeply nested value would overflow the stack.
-        F.when(json_text.startswith("{") | json_text.startswith("["), json_text)
-        .when(json_text.startswith('"'), quoted)
-        # A variant forgets the zeros of 7.0, so an exponent marks it as no integer.
-        .when(kind.startswith("DECIMAL"), F.concat(json_text, F.lit("e0")))
-        .otherwise(json_text)
-    )
-
-
 def _all(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)

@@ -35,7 +35,9 @@ READING_CASES = {
     with_member(GOOD, '"q": 7'): None,
     with_member(GOOD, '"grade": "7"'): None,
     with_member(GOOD, '"note": {"v": "}", "v": [1e999]}'): None,
-    with_member(GOOD, '"note": ' + "9" * 2_000): None,
+    with_member(GOOD, '"note": ' + "9" * 200_000): None,
+    with_member(GOOD, '"note": ' + '{"a":[' * 5_000 + "1" + "]}" * 5_000): None,
+    with_member(GOOD, '"note": "' + "\\n:" * 50_000 + '"'): None,
     '{"v": "n/a", ' + GOOD[1:]: None,
     GOOD.replace("segmentId", "\\u0073egmentId"): None,
     crossing_json(0): None,
@@ -47,6 +49,10 @@ READING_CASES = {
     GOOD + " #retry": "not_object",
     GOOD + GOOD: "not_object",
     GOOD + "] {}": "not_object",
+    GOOD + ',{"_guard":"guard"}]}': "not_object",
+    GOOD + '],"three":[{},' + GOOD: "not_object",
+    with_member(GOOD, '"v": 01'): "not_object",
+    with_member(GOOD, "7: 7"): "not_object",
     GOOD.replace('"', "'"): "not_object",
     with_member(GOOD, '"other": NaN'): "not_object",
     "{}": "missing_key",
@@ -74,6 +80,9 @@ WARNING_CASES = {
     warning_json(grade=None, segmentId="7"): ("null_value", "grade", True),
     warning_json(windowEnd=1.0, grade="x" * 21): ("wrong_type", "windowEnd", True),
     warning_json(avgSpeed="Infinity"): ("wrong_type", "avgSpeed", True),
+    with_member(WARNING, '"avgSpeed": {"a": 1, "a": 2}'): ("wrong_type", "avgSpeed", True),
+    '{"avgSpeed": {"a": 1, "a": 2}, ' + WARNING[1:]: ("stored", None, True),
+    with_member(WARNING, '"avgSpeed": 1e-999999999'): ("stored", None, True),
     warning_json(level=True): ("wrong_type", "level", True),
     warning_json(level="x" * 21, avgSpeed=1e9): ("too_long", "level", True),
     warning_json(totalVehicles=99_999_999.995): ("overflow", "totalVehicles", True),
@@ -97,7 +106,7 @@ def test_each_warning_message_gets_the_first_outcome_that_applies(spark):
 
 
 def test_stored_measures_are_rounded_from_their_digits_as_written(spark):
-    written = ["2.675", "-2.675", "2.6749999999999998", "2675e-3", "7"]
+    written = ["2.675", "-2.675", "2.674" + "9" * 40, "2675e-3", "7"]
     log = messages(spark, [with_member(WARNING, f'"avgSpeed": {text}') for text in written])
     stored = column(rows_to_store(warning_messages.check_messages(log)), "avg_speed", "seq")
     assert stored == [Decimal(text) for text in ("2.68", "-2.68", "2.67", "2.68", "7.00")]
