@@ -3,20 +3,17 @@
 The segments warned in one window are the edges of a graph whose nodes are intersections.
 """
 
-from collections import defaultdict, deque
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.rules import SEVERE
-from tailback.scaling.graphs import TASK_EDGES, connected_components, solve_in_tasks
-from tailback.scaling.hot_keys import group_sizes
+from tailback.scaling.graphs import TASK_EDGES, connected_components
 from tailback.scaling.lineage import Scratch, pin
-from tailback.scaling.tasks import runs_in_tasks
 
-_HEAD_SCHEMA = "window_start bigint, segment_id bigint, head_segment_id bigint, hops int"
 _ARRIVAL = ["window_start", "target"]
+# Parallel segments form one way, since the same segments continue them.
+_WAY = ["window_start", "source", "target"]
+_MOST_HOPS = 2**31
 
 
 def with_links(warned: DataFrame, links: DataFrame) -> DataFrame:
@@ -49,34 +46,44 @@ def jam_clusters(warned: DataFrame, links: DataFrame, task_edges: int = TASK_EDG
     return members.select(*jam, "segment_id").join(jams, jam).drop("is_alone", "component")
 
 
-def jam_heads(warned: DataFrame, links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def jam_heads(warned: DataFrame, links: DataFrame) -> DataFrame:
     """Each warned window with the nearest head of its queue downstream, and the hops to it.
 
     A warned segment continues another if it starts where that ends and is not its way back. A head
     is one that none continues. Ties go to the lowest head; a ring has no head and gets nulls.
-    Jams that fit a task are traced there; larger ones are traced by the cluster, hop by hop.
+
+    In each round a way takes the best of what its continuations know, which makes the result exact
+    once nothing changes. It also looks along a pointer whose reach doubles, so a queue takes a
+    number of rounds that grows with the logarithm of its length between branches.
     """
-    segments = warned.select("window_start", "segment_id")
-    located = pin(with_links(segments, links).drop("length_m"))
-    has_ends = F.isnotnull("source") & F.isnotnull("target")
-    unplaced, edges = _as_heads(located.where(~has_ends)), located.where(has_ends)
-
-    largest, total = group_sizes(edges, ["window_start"])
-    if largest <= task_edges:
-        traced = solve_in_tasks(edges, ["window_start"], total, _trace_in_memory, _HEAD_SCHEMA)
-    else:
-        jam = ["window_start", "component"]
-        members = pin(_with_components(edges, task_edges))
-        sized = members.join(members.groupBy(*jam).count(), jam)
-        fits = F.col("count") <= task_edges
-        small = solve_in_tasks(sized.where(fits), jam, total, _trace_in_memory, _HEAD_SCHEMA)
-        large = _trace_hop_by_hop(pin(sized.where(~fits).select(*edges.columns)))
-        traced = small.union(large.select(*small.columns))
-    return traced.union(unplaced.select(*traced.columns))
+    scratch = Scratch(warned.sparkSession, "jam-heads")
+    located = scratch.save(with_links(warned.select("window_start", "segment_id"), links))
+    ways = located.dropna(subset=_WAY).groupBy(*_WAY).agg(F.min("segment_id").alias("lowest"))
+    is_head = F.isnull("onward")
+    pointer = F.struct(F.col("target").alias("source"), F.col("onward").alias("target"))
+    traced = _with_onward(ways).select(
+        *_WAY,
+        F.when(is_head, _trace(F.lit(0), F.col("lowest"))).alias("best"),
+        F.when(~is_head, pointer.withField("hops", F.lit(1).cast("long"))).alias("pointer"),
+        is_head.alias("changed"),
+    )
+    while not (traced := scratch.save(traced, role="ways")).where("changed").isEmpty():
+        traced = _traced_further(traced)
+
+    hops = F.when(F.isnull("source") | F.isnull("target"), 0).otherwise(F.col("best.hops"))
+    head = F.when(hops == 0, F.col("segment_id")).otherwise(F.col("best.head"))
+    return located.join(traced, _WAY, "left").select(
+        "window_start", "segment_id", head.alias("head_segment_id"), hops.cast("int").alias("hops")
+    )
 
 
 def with_head_flag(located: DataFrame) -> DataFrame:
-    """Add ``is_head`` to the result of ``with_links``, without pairing segments.
+    """Add ``is_head`` to the result of ``with_links``."""
+    return _with_onward(located).select(*located.columns, F.isnull("onward").alias("is_head"))
+
+
+def _with_onward(located: DataFrame) -> DataFrame:
+    """Add ``onward``, where some continuation ends, without pairing segments.
 
     The least and greatest target of the ways out of an intersection show whether any of them leads
     somewhere other than back.
@@ -87,9 +94,9 @@ def with_head_flag(located: DataFrame) -> DataFrame:
         .agg(F.min("target").alias("least"), F.max("target").alias("greatest"))
         .withColumnRenamed("source", "target")
     )
-    is_continued = (F.col("least") != F.col("source")) | (F.col("greatest") != F.col("source"))
+    ahead = (F.when(F.col(end) != F.col("source"), F.col(end)) for end in ("least", "greatest"))
     joined = located.join(ways_out, _ARRIVAL, "left")
-    return joined.select(*located.columns, F.coalesce(~is_continued, F.lit(True)).alias("is_head"))
+    return joined.select(*located.columns, F.coalesce(*ahead).alias("onward"))
 
 
 def _with_components(located: DataFrame, task_edges: int) -> DataFrame:
@@ -104,69 +111,52 @@ def _with_components(located: DataFrame, task_edges: int) -> DataFrame:
     return connected_components(edges, task_edges).drop("graph", "a", "b")
 
 
-def _as_heads(segments: DataFrame) -> DataFrame:
-    return segments.withColumns({"head_segment_id": F.col("segment_id"), "hops": F.lit(0)})
+def _trace(hops: Column, head: Column) -> Column:
+    """A way to a head. The least of several is the nearest, and then the lowest."""
+    return F.when(head.isNotNull(), F.struct(hops.cast("long").alias("hops"), head.alias("head")))
 
 
-def _trace_hop_by_hop(edges: DataFrame) -> DataFrame:
-    """Breadth-first search upstream from all heads at once, joining only what is still untraced."""
-    scratch = Scratch(edges.sparkSession, "jam-heads")
-    head = F.col("head_segment_id")
-    own_head = F.when(F.col("is_head"), F.col("segment_id")).alias("head_segment_id")
-    waiting = scratch.save(with_head_flag(edges).select(*edges.columns, own_head))
-    layers = []
-    while not (frontier := waiting.where(head.isNotNull())).isEmpty():
-        layers.append(frontier.withColumn("hops", F.lit(len(layers))))
-        best, second = F.col("best"), F.col("second")
-        offer = F.when(best["via"] != F.col("source"), best["head"]).otherwise(second["head"])
-        joined = waiting.where(head.isNull()).join(_offers(frontier), _ARRIVAL, "left")
-        waiting = scratch.save(joined.select(*edges.columns, offer.alias("head_segment_id")))
-    traced = waiting.withColumn("hops", F.lit(None).cast("int"))
-    for layer in layers:
-        traced = traced.union(layer)
-    return traced
+def _traced_further(ways: DataFrame) -> DataFrame:
+    best, pointer, far_pointer = F.col("best"), F.col("pointer"), F.col("far.pointer")
+    first, second = F.col("first"), F.col("second")
+    near = F.when(first.via != F.col("source"), first.best).otherwise(second.best)
+    improved = F.least(
+        best,
+        _trace(near.hops + 1, near["head"]),
+        _trace(F.col("far.best.hops") + pointer.hops, F.col("far.best.head")),
+    )
+    reach = pointer.hops + far_pointer.hops
+    pointed_at = ways.select(*_WAY, F.struct(best, pointer))
+    return (
+        ways.withColumns({"far_source": pointer.source, "far_target": pointer.target})
+        .join(
+            pointed_at.toDF("window_start", "far_source", "far_target", "far"),
+            ["window_start", "far_source", "far_target"],
+            "left",
+        )
+        .join(_offers(ways), _ARRIVAL, "left")
+        .select(
+            *_WAY,
+            improved.alias("best"),
+            # Only a pointer that goes round a ring gets this far.
+            F.when(reach < _MOST_HOPS, far_pointer.withField("hops", reach)).alias("pointer"),
+            (~improved.eqNullSafe(best)).alias("changed"),
+        )
+    )
 
 
-def _offers(frontier: DataFrame) -> DataFrame:
-    """Per intersection, the two lowest heads that lie beyond different next intersections.
+def _offers(ways: DataFrame) -> DataFrame:
+    """Per intersection, the two best of its ways out.
 
     A segment that arrives can be barred from only one of them, so two always suffice.
     """
-    ways_out = frontier.groupBy("window_start", "source", F.col("target").alias("via"))
-    lowest_first = Window.partitionBy("window_start", "source").orderBy("head", "via")
-    offer, place = F.struct("head", "via"), F.col("place")
+    best_first = Window.partitionBy("window_start", "source").orderBy("best", "target")
+    offer, place = F.struct("best", F.col("target").alias("via")), F.col("place")
     return (
-        ways_out.agg(F.min("head_segment_id").alias("head"))
-        .withColumn("place", F.row_number().over(lowest_first))
+        ways.where(F.isnotnull("best"))
+        .withColumn("place", F.row_number().over(best_first))
         .where(place <= 2)
-        .groupBy("window_start", F.col("source").alias("target"))
-        .agg(F.min(offer).alias("best"), F.min(F.when(place == 2, offer)).alias("second"))
-    )
-
-
-@runs_in_tasks
-def _trace_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search upstream. Heads start in order of id, so the lowest wins every tie."""
-    edges = edges.sort_values("segment_id", ignore_index=True)
-    ends = list(zip(edges.window_start.tolist(), edges.source.tolist(), edges.target.tolist()))
-    ways_out, arriving = defaultdict(set), defaultdict(lambda: defaultdict(list))
-    for row, (window, source, target) in enumerate(ends):
-        ways_out[window, source].add(target)
-        arriving[window, target][source].append(row)
-
-    heads, hops, queue = [None] * len(ends), [None] * len(ends), deque()
-    for row, (segment, (window, source, target)) in enumerate(zip(edges.segment_id, ends)):
-        if ways_out[window, target] <= {source}:
-            heads[row], hops[row] = segment, 0
-            queue.append(row)
-    while queue:
-        ahead = queue.popleft()
-        window, source, target = ends[ahead]
-        waiting = arriving[window, source]
-        for origin in [origin for origin in waiting if origin != target]:
-            for row in waiting.pop(origin):
-                heads[row], hops[row] = heads[ahead], hops[ahead] + 1
-                queue.append(row)
-    return edges[["window_start", "segment_id"]].assign(
-        head_segment_id=pd.array(heads, "Int64"), hops=pd.array(hops, "Int32")
+        .groupBy("window_start", "source")
+        .agg(F.min(offer).alias("first"), F.min(F.when(place == 2, offer)).alias("second"))
+        .withColumnRenamed("source", "target")
     )

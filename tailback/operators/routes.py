@@ -1,26 +1,28 @@
 """Fastest travel times over the road network at measured speeds.
 
-The links are cut into regions of bounded size. In each pass, every region that was reached sooner
-than before runs Dijkstra's algorithm from where it was entered, and hands the times on to the
-regions beyond. A pass thus crosses a whole region where a plain join would advance one link.
+Links are first joined into shortcuts, for as long as intersections stay sparse. Each round then
+extends only the times that the round before improved, by one link or shortcut, and stores only what
+that improves. The plain links always remain, so shortcuts save rounds and never change a time.
 """
 
-import heapq
-import math
-from collections import defaultdict
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.validity import plausible_speed, positive
-from tailback.scaling.graphs import TASK_EDGES
-from tailback.scaling.lineage import Scratch, pin
-from tailback.scaling.tasks import runs_in_tasks
-from tailback.sources.stores import no_rows
+from tailback.scaling.lineage import Scratch, cached
+from tailback.sources.folders import work_folder
+from tailback.sources.stores import AppendTable
 
 _TIME_SCHEMA = "intersection_id bigint, travel_seconds double"
 _KMH_PER_METRE_A_SECOND = 3.6
+# Shortcuts start at and lead through only intersections with at most this many ways out, so each
+# gains at most the square of it. They reach 32 links along a chain and about four across a grid.
+_SPARSE_WAYS = 16
+_DOUBLINGS = 5
+# The same route, summed in another order, is no improvement.
+_ROUNDING = 1e-12
 
 
 def link_times(links: DataFrame, register: DataFrame, readings: DataFrame) -> DataFrame:
@@ -46,67 +48,52 @@ def link_times(links: DataFrame, register: DataFrame, readings: DataFrame) -> Da
     )
 
 
-def travel_times(
-    timed_links: DataFrame, origin: int | None = None, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def travel_times(timed_links: DataFrame, origin: int | None = None) -> DataFrame:
     """The least time from ``origin`` to every intersection that can be reached from it.
 
     Without an origin, the lowest intersection that a link starts from is taken.
     """
     spark = timed_links.sparkSession
-    timed_links = pin(timed_links)
-    size, lowest = timed_links.agg(F.count("*"), F.min("source")).first()
-    origin = lowest if origin is None else origin
+    scratch = Scratch(spark, "shortcuts")
+    found = AppendTable(spark, work_folder(spark, "travel-times"), _TIME_SCHEMA)
+    links = scratch.save(timed_links, role="links")
+    origin = links.agg(F.min("source")).first()[0] if origin is None else origin
     if origin is None:
-        return no_rows(spark, _TIME_SCHEMA)
-
-    # Ranges of ids tend to be neighbourhoods, and even one huge junction is cut into several.
-    region_count = max(1, math.ceil(size / task_edges))
-    ranges = timed_links.repartitionByRange(region_count, "source", "target")
-    regions = pin(ranges.withColumn("region", F.spark_partition_id()))
-    entrances = regions.select(F.col("source").alias("intersection_id"), "region").distinct()
-
-    scratch = Scratch(spark, "travel-times")
-    best = spark.range(1).select(
-        F.lit(origin).cast("long").alias("intersection_id"),
-        F.lit(0.0).alias("travel_seconds"),
-        F.lit(-1).alias("found_by"),
+        return found.read()
+    for _ in range(_DOUBLINGS):
+        links = scratch.save(_with_shortcuts(links), role="links")
+
+    improved = spark.range(1).select(
+        F.lit(origin).cast("long").alias("intersection_id"), F.lit(0.0).alias("travel_seconds")
     )
-    while not (entries := pin(_entries(best, entrances))).isEmpty():
-        best = scratch.save(_improved(best, entries, regions), role="best")
-    return best.drop("found_by")
-
-
-def _entries(best: DataFrame, entrances: DataFrame) -> DataFrame:
-    """Times found in the last pass, for each other region with links that start there."""
-    news = best.where(F.isnotnull("found_by")).join(entrances, "intersection_id")
-    return news.where(F.col("region") != F.col("found_by")).drop("found_by")
-
-
-def _improved(best: DataFrame, entries: DataFrame, regions: DataFrame) -> DataFrame:
-    """One pass. ``found_by`` is the region that improved a time, and null if none did."""
-    entered = entries.withColumnRenamed("region", "entered")
-    active = regions.join(entries.select("region").distinct(), "region", "left_semi")
-    both = active.groupBy("region").cogroup(entered.groupBy("entered"))
-    found = both.applyInPandas(_cross_region, f"{_TIME_SCHEMA}, found_by int")
-    # Null sorts first, so a time that is merely found again does not count as an improvement.
-    fastest = F.min(F.struct("travel_seconds", "found_by")).alias("fastest")
-    known = found.unionByName(best.drop("found_by"), allowMissingColumns=True)
-    return known.groupBy("intersection_id").agg(fastest).select("intersection_id", "fastest.*")
-
-
-@runs_in_tasks
-def _cross_region(key: tuple[int], links: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-    ways_out = defaultdict(list)
-    for source, target, seconds in zip(links.source, links.target, links.seconds):
-        ways_out[source].append((seconds, target))
-    arrivals = sorted(zip(entries.travel_seconds, entries.intersection_id))
-    settled = {}
-    while arrivals:
-        elapsed, place = heapq.heappop(arrivals)
-        if place not in settled:
-            settled[place] = elapsed
-            for seconds, target in ways_out.get(place, ()):
-                heapq.heappush(arrivals, (elapsed + seconds, target))
-    times = {"intersection_id": list(settled), "travel_seconds": list(settled.values())}
-    return pd.DataFrame(times).assign(found_by=key[0])
+    with cached(links.repartition("source")) as by_source:
+        for step in map(str, count()):
+            found.append(improved, step)
+            if (frontier := found.read(step)).isEmpty():
+                return _least_times(found.read())
+            improved = _improvements(frontier, by_source, found.read())
+
+
+def _with_shortcuts(links: DataFrame) -> DataFrame:
+    """Add the fastest way over any two links in a row that both leave sparse intersections."""
+    is_sparse = links.groupBy("source").count().where(F.col("count") <= _SPARSE_WAYS)
+    sparse = links.join(is_sparse, "source", "left_semi").select("source", "target", "seconds")
+    first, second = sparse.toDF("source", "via", "to_via"), sparse.toDF("via", "target", "from_via")
+    seconds = (F.col("to_via") + F.col("from_via")).alias("seconds")
+    shortcuts = first.join(second, "via").select("source", "target", seconds)
+    ways = links.unionByName(shortcuts).where(F.col("source") != F.col("target"))
+    return ways.groupBy("source", "target").agg(F.min("seconds").alias("seconds"))
+
+
+def _improvements(frontier: DataFrame, links: DataFrame, known: DataFrame) -> DataFrame:
+    onward = links.join(frontier.withColumnRenamed("intersection_id", "source"), "source")
+    arrival = (F.col("travel_seconds") + F.col("seconds")).alias("offered")
+    offers = onward.select(F.col("target").alias("intersection_id"), arrival)
+    best, offered = F.min("travel_seconds"), F.min("offered")
+    improved = F.when(best.isNull() | (offered < best * (1 - _ROUNDING)), offered)
+    both = known.unionByName(offers, allowMissingColumns=True)
+    return both.groupBy("intersection_id").agg(improved.alias("travel_seconds")).dropna()
+
+
+def _least_times(times: DataFrame) -> DataFrame:
+    return times.groupBy("intersection_id").agg(F.min("travel_seconds").alias("travel_seconds"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailback.operators import jams, routes
 from tailback.operators.grading import warned_windows
+from tailback.operators.spillback import spillback
 from tailback.plans.common_sql import ARCHIVED_WINDOWS
 from tailback.sources.tables import ROAD_LINKS, ROAD_SEGMENTS, SEGMENT_READINGS
 
@@ -60,6 +61,30 @@ SELECT window_start, segment_id, head_segment_id, hops
 FROM located LEFT JOIN traced USING (window_start, segment_id)"""
 
 
+def congestion_spillback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast a new jam spreads to each segment that feeds it."""
+    return spillback(SEGMENT_READINGS.load(spark, data_dir), ROAD_LINKS.load(spark, data_dir))
+
+
+CONGESTION_SPILLBACK_SQL = f"""WITH {ARCHIVED_WINDOWS},
+placed AS MATERIALIZED (
+    SELECT segment_id, window_start, level, from_intersection_id AS a, to_intersection_id AS b
+    FROM windows JOIN road_links USING (segment_id)),
+onsets AS MATERIALIZED (
+    SELECT w.* FROM placed w JOIN placed p USING (segment_id)
+    WHERE p.window_start = w.window_start - 10000 AND w.level <> 'normal' AND p.level = 'normal'),
+exposed AS (
+    SELECT up.segment_id AS upstream_id, down.segment_id AS downstream_id, (
+        SELECT min(o.window_start - up.window_start) FROM onsets o
+        WHERE o.segment_id = up.segment_id
+            AND o.window_start - up.window_start BETWEEN 10000 AND 60000) AS lag_ms
+    FROM onsets down JOIN placed up USING (window_start)
+    WHERE up.level = 'normal' AND down.a = up.b AND down.b <> up.a)
+SELECT upstream_id, downstream_id, count(*) AS exposures, count(lag_ms) AS spreads,
+    spreads / exposures AS spread_share, avg(lag_ms) AS mean_lag_ms
+FROM exposed GROUP BY upstream_id, downstream_id"""
+
+
 def travel_times(spark: SparkSession, data_dir: str, origin: int | None = None) -> DataFrame:
     """The fastest time from one intersection, by default the lowest, to all that it can reach."""
     timed_links = routes.link_times(

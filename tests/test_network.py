@@ -1,4 +1,4 @@
-"""Jams and routes against brute force, both within a task and spread over the cluster."""
+"""Jams and routes against brute force."""
 
 import math
 from random import Random
@@ -58,8 +58,7 @@ def test_jams_are_the_connected_segments(network, ends, warned_sets, task_edges)
     assert tuples(found, *names) == sorted(expected)
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 3])
-def test_heads_are_the_nearest_and_then_the_lowest(network, ends, warned_sets, task_edges):
+def test_heads_are_the_nearest_and_then_the_lowest(network, ends, warned_sets):
     def ahead(segment, segments):
         placed = [each for each in segments if None not in ends.get(each, [None])]
         if segment not in placed:
@@ -80,13 +79,12 @@ def test_heads_are_the_nearest_and_then_the_lowest(network, ends, warned_sets, t
         for window, segments in warned_sets.items()
         for each in segments
     )
-    found = jams.jam_heads(*network, task_edges)
+    found = jams.jam_heads(*network)
     assert tuples(found, "window_start", "segment_id", "head_segment_id", "hops") == expected
     assert {None, 0, 4} <= {row[3] for row in expected}
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 30])
-def test_travel_times_are_the_least_over_all_routes(spark, task_edges):
+def test_travel_times_are_the_least_over_all_routes(spark):
     dice = Random(8)
     links = {(BIG + step, BIG + step + 1): dice.choice([0.0, 1.5, 4.0]) for step in range(60)}
     links |= {(BIG + dice.randrange(70), BIG + dice.randrange(70)): 25.0 for _ in range(40)}
@@ -97,4 +95,17 @@ def test_travel_times_are_the_least_over_all_routes(spark, task_edges):
                 best[target] = min(best.get(target, math.inf), best[source] + seconds)
     rows = [(*pair, seconds) for pair, seconds in links.items()]
     timed = spark.createDataFrame(rows, "source long, target long, seconds double")
-    assert_same_rows(routes.travel_times(timed, BIG + 3, task_edges).collect(), list(best.items()))
+    assert_same_rows(routes.travel_times(timed, BIG + 3).collect(), list(best.items()))
+
+
+def test_a_chain_of_hundreds_of_segments_is_followed_to_its_end(spark):
+    places = Random(1).sample(range(10**6), 401)
+    chain = [(step, places[step], places[step + 1], 10) for step in range(400)]
+    links = spark.createDataFrame(chain, ROAD_LINKS.schema)
+    heads = jams.jam_heads(links.selectExpr("segment_id", "0L AS window_start"), links)
+    assert tuples(heads, "segment_id", "head_segment_id", "hops") == [
+        (step, 399, 399 - step) for step in range(400)
+    ]
+    timed = links.drop("segment_id").toDF("source", "target", "seconds")
+    times = routes.travel_times(timed.withColumn("seconds", timed.seconds / 4), places[0])
+    assert dict(times.collect()) == {place: 2.5 * step for step, place in enumerate(places)}
