@@ -1,11 +1,11 @@
 """Why a window was warned: a sudden incident, recurring congestion or a faulty detector.
 
-Nobody has labelled the causes, so the clear cases are labelled by rule and a logistic regression
-learns from them how to weigh the evidence. It then gives every warned window, the unclear ones
-too, a probability for each cause.
+A logistic regression learns from the operators' reports how to weigh the evidence in the readings,
+the history and the network. It then gives every warned window a probability for each cause. The
+reports on a quarter of the segments are held out, to show how well it does on roads it never saw.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions import times
@@ -14,6 +14,7 @@ from tailback.functions.validity import plausible_measures
 from tailback.models.linear import clamp, fit_classifier
 from tailback.operators.episodes import EPISODE_GAP_MS
 from tailback.operators.grading import with_levels
+from tailback.operators.history import WINDOW_KEY
 from tailback.operators.history_reports import warned_hours
 from tailback.operators.jams import with_head_flag, with_links
 from tailback.operators.windows import segment_windows
@@ -25,52 +26,58 @@ INCIDENT = "incident"
 DETECTOR_FAULT = "detector_fault"
 CAUSES = (RECURRING, INCIDENT, DETECTOR_FAULT)
 
-FEATURES = ("sharpest_drop", "recurrence", "is_head", "fault_share", "is_frozen", "unrest")
-_LOOK_BACK_MS = times.HOUR_MS
+FEATURES = (
+    "sharpest_drop",
+    "recurrence",
+    "is_head",
+    "fault_share",
+    "is_frozen",
+    "unrest",
+    "pace",
+    "crowding",
+)
 _FROZEN_MS = 5_000
-# What makes a case clear: days warned at the same hour, and shares of speed lost in one window.
-_HABIT_DAYS = 3
-_GENTLE_DROP = 0.2
-_SUDDEN_DROP = 0.4
 
 
-def explain_warnings(readings: DataFrame, history: DataFrame, links: DataFrame) -> DataFrame:
+def explain_warnings(
+    readings: DataFrame, history: DataFrame, links: DataFrame, reports: DataFrame
+) -> DataFrame:
     """Every warned window with its likeliest ``cause``, each cause's probability and the evidence.
 
-    ``clear_cause`` is the label given by rule, and null where the model alone decides.
+    ``reported_cause`` is the operators' latest verdict, if any. The model has not seen it where
+    ``held_out`` is true.
     """
-    evidence = pin(_evidence(readings, history, links).withColumn("clear_cause", _clear_cause()))
-    chances = fit_classifier(evidence, FEATURES, F.col("clear_cause"), CAUSES)
+    evidence = _evidence(readings, history, links).join(_verdicts(reports), WINDOW_KEY, "left")
+    evidence = pin(evidence.withColumn("held_out", F.pmod(F.xxhash64("segment_id"), F.lit(4)) == 0))
+    label = F.when(~F.col("held_out"), F.col("reported_cause"))
+    chances = fit_classifier(evidence, FEATURES, label, CAUSES)
     names = {cause: f"{cause}_probability" for cause in CAUSES}
     ranked = [
         F.struct(F.col(name).alias("chance"), F.lit(cause).alias("cause"))
         for cause, name in names.items()
     ]
     return evidence.withColumns({names[cause]: chances[cause] for cause in CAUSES}).select(
-        "segment_id",
-        "window_start",
+        *WINDOW_KEY,
         "level",
         F.greatest(*ranked)["cause"].alias("cause"),
         *names.values(),
-        "clear_cause",
+        "reported_cause",
+        "held_out",
         "sharpest_drop",
         "other_warned_days",
     )
 
 
-def _clear_cause() -> Column:
-    """Frozen or faulty values; a habit of that hour, or a slow build-up; a collapse out of turn."""
-    drop, days = F.col("sharpest_drop"), F.col("other_warned_days")
-    return (
-        F.when((F.col("is_frozen") == 1) | (F.col("fault_share") >= 0.5), DETECTOR_FAULT)
-        .when(F.col("fault_share") > 0, None)
-        .when((days >= _HABIT_DAYS) | (drop < _GENTLE_DROP), RECURRING)
-        .when((days == 0) & (drop > _SUDDEN_DROP), INCIDENT)
-    )
+def _verdicts(reports: DataFrame) -> DataFrame:
+    """A later report corrects an earlier one. Reports without a known cause are ignored."""
+    cause = F.lower(F.trim("cause"))
+    latest = F.max_by(cause, F.struct("reported_at", "report_id")).alias("reported_cause")
+    return reports.where(cause.isin(*CAUSES)).groupBy(*WINDOW_KEY).agg(latest)
 
 
 def _evidence(readings: DataFrame, history: DataFrame, links: DataFrame) -> DataFrame:
-    located = with_head_flag(pin(with_links(_warned_with_symptoms(readings), links)))
+    warned = _with_sharpest_drop(_warned_with_symptoms(readings))
+    located = with_head_flag(pin(with_links(warned, links)))
     start = F.col("window_start")
     timed = located.withColumns(
         {"hour_of_day": times.utc_hour(start), "window_date": times.utc_date(start)}
@@ -84,32 +91,57 @@ def _evidence(readings: DataFrame, history: DataFrame, links: DataFrame) -> Data
         timed.join(habits, ["segment_id", "hour_of_day"], "left")
         .withColumns({"other_warned_days": other_days, "recurrence": F.log1p(other_days)})
         .withColumn("is_head", F.col("is_head").cast("double"))
-        .select("segment_id", "window_start", "level", "other_warned_days", *FEATURES)
+        .select(*WINDOW_KEY, "level", "other_warned_days", *FEATURES)
     )
 
 
 def _warned_with_symptoms(readings: DataFrame) -> DataFrame:
-    """``sharpest_drop`` is the most speed lost in one step in the last hour of the episode."""
+    """``drop`` is the share of its speed that a window lost against the one before."""
+
+    def plausible(name: str) -> Column:
+        return F.when(plausible_measures(), F.col(name))
+
     is_steady = (F.min("v") == F.max("v")) & (F.min("q") == F.max("q"))
     lasts = F.max("event_ms") - F.min("event_ms") >= _FROZEN_MS
-    spread = F.coalesce(F.stddev_pop(F.when(plausible_measures(), F.col("v"))), F.lit(0.0))
     symptoms = {
         "fault_share": F.avg((~plausible_measures()).cast("int")),
         "is_frozen": (is_steady & lasts).cast("double"),
-        "unrest": F.log1p(spread),
+        "unrest": F.log1p(F.stddev_pop(plausible("v"))),
+        "pace": F.log1p(F.avg(plausible("v"))),
+        "crowding": F.log1p(F.avg(plausible("k"))),
     }
-    extra = [symptom.alias(name) for name, symptom in symptoms.items()]
+    extra = [F.coalesce(symptom, F.lit(0.0)).alias(name) for name, symptom in symptoms.items()]
     kept_share = F.try_divide("avg_speed", "prev_speed")
     drop = clamp(F.coalesce(1 - kept_share, F.lit(0.0)), 0, 1)
     warned = with_levels(segment_windows(readings, extra=extra)).where(is_warned())
-    warned = warned.select("segment_id", "window_start", "level", *symptoms, drop.alias("drop"))
+    return warned.select(*WINDOW_KEY, "block", "level", *symptoms, drop.alias("drop"))
+
 
+def _with_sharpest_drop(warned: DataFrame) -> DataFrame:
+    """Add the greatest ``drop`` since the onset of the window's episode, however long ago that is.
+
+    Episodes are followed within each hour. Only their pieces at the edges of an hour, two an hour
+    at most, meet in one group per segment to carry the drop across.
+    """
+    start, piece = F.col("window_start"), F.col("piece")
     opens = blocks.previous("window_start", EPISODE_GAP_MS).isNull()
-    in_episode = blocks.in_block("onset").rangeBetween(-_LOOK_BACK_MS, 0)
-    looked_back = (
-        blocks.with_margins(warned, _LOOK_BACK_MS)
-        .withColumn("onset", F.when(opens, F.col("window_start")))
-        .withColumn("onset", F.max("onset").over(blocks.in_block()))
-        .withColumn("sharpest_drop", F.max("drop").over(in_episode))
+    in_pieces = pin(
+        warned.withColumn("piece", F.when(opens, start))
+        .withColumn("piece", F.max(piece).over(blocks.in_block()))
+        .withColumn("drop", F.max("drop").over(blocks.in_block("piece")))
+    )
+    pieces = in_pieces.groupBy("segment_id", "piece").agg(
+        F.max(start).alias("last"), F.max("drop").alias("drop")
+    )
+    lower, upper = piece - EPISODE_GAP_MS, F.col("last") + EPISODE_GAP_MS
+    in_order = Window.partitionBy("segment_id").orderBy(piece)
+    continues = piece - F.lag("last").over(in_order) <= EPISODE_GAP_MS
+    before = in_order.partitionBy("segment_id", "onset").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        pieces.where(blocks.block_of(lower) != blocks.block_of(upper))
+        .withColumn("onset", F.when(continues, None).otherwise(piece))
+        .withColumn("onset", F.max("onset").over(in_order))
+        .select("segment_id", "piece", F.max("drop").over(before).alias("carried"))
     )
-    return blocks.without_margins(looked_back).drop("block", "drop", "onset")
+    joined = in_pieces.join(carried, ["segment_id", "piece"], "left")
+    return joined.withColumn("sharpest_drop", F.greatest("drop", "carried"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailback.models import calibration, daily_profiles, incidents, next_window
 from tailback.sources.tables import (
+    CAUSE_REPORTS,
     DENSITY_SAMPLES,
     ROAD_LINKS,
     ROAD_SEGMENTS,
@@ -59,4 +60,5 @@ def detect_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
         SEGMENT_READINGS.load(spark, data_dir),
         WARNING_HISTORY.load(spark, data_dir),
         ROAD_LINKS.load(spark, data_dir),
+        CAUSE_REPORTS.load(spark, data_dir),
     )

@@ -61,6 +61,10 @@ ROAD_LINKS = Table(
     "road_links",
     "segment_id bigint, from_intersection_id bigint, to_intersection_id bigint, length_m int",
 )
+CAUSE_REPORTS = Table(
+    "cause_reports",
+    "report_id bigint, segment_id bigint, window_start bigint, cause string, reported_at timestamp",
+)
 
 
 def replace_output(rows: DataFrame, path: str, file_format: str, *partition_by: str) -> None:

@@ -32,6 +32,8 @@ SCHEMAS = {
     "road_segments": {"segment_id": LONG, "grade": TEXT, "v_free": INT, "k_jam": INT},
     "road_links": {"segment_id": LONG, "from_intersection_id": LONG}
     | {"to_intersection_id": LONG, "length_m": INT},
+    "cause_reports": {"report_id": LONG, "segment_id": LONG, "window_start": LONG}
+    | {"cause": TEXT, "reported_at": INSTANT},
 }
 
 HOUR, DAY = 3_600_000, 86_400_000
@@ -41,6 +43,7 @@ INTERSECTIONS = [-3, 0, *range(1, 9), 2**62, 2**62 + 1]
 GRADES = ["gradeOne", "gradeTwo", "gradeThree"] * 4
 GRADES += ["", " gradeTwo", '匝道\n"}\\', "𝄞" * 20, "x" * 21]
 LEVELS = ["severe", "risky"] * 8 + [None, "", "SEVERE", "info", "risky ", "y" * 21]
+CAUSES = ["recurring", "incident", "detector_fault", " Incident", "unknown", "", None]
 SPEEDS = [0, 10.125, 19.999999, 20, 25, 29.995, 30, 35, 50, 50, 80, -2.345]
 STORED_MEASURES = [Decimal("5.01"), Decimal("19.99"), Decimal("99999999.99"), None]
 V_FREES = [80, 60, 45, 40, 0, None]
@@ -52,7 +55,7 @@ BAD_JSON_VALUES = ["null", '"7"', "true", "7.0", "1e2", "1e999", "NaN", "[1]", "
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
-    """Write all eight tables; those without given rows are empty."""
+    """Write all tables; those without given rows are empty."""
     for name in SCHEMAS:
         write_table(folder / f"{name}.parquet", name, rows.get(name, []))
     return str(folder)
@@ -82,6 +85,10 @@ def tables(seed: int) -> dict[str, list[tuple]]:
             (each, *dice.choices([*INTERSECTIONS, None], k=2), dice.choice(LENGTHS))
             for each in [*SEGMENTS[:7], *SEGMENTS[8:], 777, 778]
         ],
+        "cause_reports": [
+            (number, row[1], row[7] and row[7] // 10_000 * 10_000, dice.choice(CAUSES), 0)
+            for number, row in enumerate(readings[::7])
+        ],
     }
 
 

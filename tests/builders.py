@@ -15,7 +15,7 @@ T0 = 1_704_067_200_000
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
-    """Rows of one of the eight tables. Columns that a row leaves out are null."""
+    """Rows of one of the tables. Columns that a row leaves out are null."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[table])))
 
 

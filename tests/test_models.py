@@ -190,7 +190,7 @@ def test_a_segments_own_entry_does_not_sway_its_predicted_grade(spark):
     assert predicted(gradeOne=1, ramp=2) == ["gradeTwo", "gradeOne", "gradeOne"]
 
 
-def test_causes_are_learned_for_the_cases_that_no_rule_labels(spark):
+def test_causes_are_learned_from_reports_for_the_roads_without_any(spark):
     # Made-up roads: cause, speeds by window, earlier days warned at that hour, faults in ten.
     kinds = [
         (incidents.INCIDENT, [70, 70, 15, 14], 0, 0),
@@ -214,10 +214,34 @@ def test_causes_are_learned_for_the_cases_that_no_rule_labels(spark):
         for each, (_, _, days, _) in roads.items()
         for day in range(days)
     ]
-    tables = frame(spark, "warning_history", history), frame(spark, "road_links", [])
-    found = incidents.explain_warnings(readings(spark, rows), *tables).toPandas()
+    reports = [
+        {"segment_id": each, "window_start": T0 + 30_000, "cause": cause, "reported_at": at}
+        for each in range(3 * len(kinds))
+        for at, cause in enumerate([incidents.RECURRING, roads[each][0], "unknown"])
+    ]
+    tables = {"warning_history": history, "road_links": [], "cause_reports": reports}
+    frames = [frame(spark, *table) for table in tables.items()]
+    found = incidents.explain_warnings(readings(spark, rows), *frames).toPandas()
     assert np.allclose(found.filter(like="_probability").sum(axis=1), 1)
-    unlabelled = found[found.clear_cause.isna()]
-    truth = unlabelled.segment_id.map(lambda each: roads[each][0])
+    unreported = found[found.segment_id >= 3 * len(kinds)]
+    truth = unreported.segment_id.map(lambda each: roads[each][0])
     assert set(truth) == set(incidents.CAUSES)
-    assert (unlabelled.cause == truth).mean() > 0.9
+    assert (unreported.cause == truth).mean() > 0.9
+
+
+def test_an_episode_of_hours_remembers_how_it_began(spark):
+    jam = [reading(-10_000, 60)] + [reading(at, 15) for at in range(0, 3 * HOUR, 10_000)]
+    later = [reading(3 * HOUR + 20_000, 15)]
+    blank = (frame(spark, name, []) for name in ("warning_history", "road_links", "cause_reports"))
+    found = incidents.explain_warnings(readings(spark, jam + later), *blank)
+    assert tuples(found.groupBy("sharpest_drop").count(), "sharpest_drop", "count") == [
+        (0, 1),
+        (0.75, 1080),
+    ]
+
+
+def test_causes_beat_the_commonest_one_on_held_out_reports(spark, data_dir):
+    found = learning.detect_incidents(spark, data_dir.replace("sf0.01", "sf0.1")).toPandas()
+    tested = found[found.held_out & found.reported_cause.notna()]
+    commonest = tested.reported_cause.value_counts(normalize=True).max()
+    assert (tested.cause == tested.reported_cause).mean() > commonest + 0.03
