@@ -2,7 +2,7 @@
 
 import uuid
 from argparse import ArgumentParser, Namespace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +19,14 @@ from tailback.cli.arguments import (
 from tailback.jobs import history_jobs, hourly_totals, message_jobs, warning_jobs
 from tailback.models import next_window
 from tailback.plans.catalog import all_queries
-from tailback.sources.history_store import HistoryBySegment, HistoryTable
+from tailback.sources.history_store import HistoryBySegment, HistoryTable, read_history
 from tailback.sources.stores import VersionedTable
-from tailback.sources.tables import SEGMENT_READINGS, WARNING_HISTORY, write_table
+from tailback.sources.tables import SEGMENT_READINGS, write_table
 
 _ARCHIVE = "Parquet table of segment readings"
 _INTERSECTIONS = "Parquet table of intersection readings"
-_HISTORY = "Parquet table of stored warnings"
+_HISTORY = "the consumer's history, or a Parquet table of stored warnings"
+_UPDATED = "history to update; it may be the one that is read"
 _TABLE = "Parquet table to write, replacing an earlier one"
 _LINES = "folder of JSON lines to write, replacing an earlier one"
 _VERSIONED = "versioned table to update"
@@ -53,15 +54,15 @@ def add_commands(commands) -> None:
     command.add_argument("--input", required=True, type=source, help=SOURCE_HELP)
     command.add_argument("--output", required=True, type=two_way_channel, help=TWO_WAY_HELP)
 
-    add("compact-history", _compact, history=_HISTORY, output=_VERSIONED)
-    paths = {"history": _HISTORY, "input": _ARCHIVE, "output": _VERSIONED}
+    add("compact-history", _compact, history=_HISTORY, output=_UPDATED)
+    paths = {"history": _HISTORY, "input": _ARCHIVE, "output": _UPDATED}
     command = add("backfill-history", _backfill, **paths)
     add_settings(command, "segment", "window")
 
     command = add("index-history", _index, history=_HISTORY, output=_TABLE)
     command.add_argument("--buckets", type=int, default=256, help="default: %(default)s")
 
-    command = add("segment-history", _segment_history, index="table written by index-history")
+    command = add("segment-history", _segment_history, index="a stored history, or its index")
     command.add_argument("--segment", required=True, type=int)
     _add_result_output(command)
 
@@ -70,10 +71,13 @@ def add_commands(commands) -> None:
         command.add_argument(bound, required=True, type=_instant, help="ISO time, UTC by default")
     _add_result_output(command)
 
-    add("hourly-totals", _hourly_totals, input=_ARCHIVE, output=_VERSIONED)
+    command = add("hourly-totals", _hourly_totals, input=_ARCHIVE, output=_VERSIONED)
+    command.add_argument("--since", type=date.fromisoformat, help="first date of receipt to read")
+
     add("train-speed-model", _train, input=_ARCHIVE, model="new JSON file for the model")
 
     _add_result_output(add("export", _export, table="versioned table to read"))
+    add("outdated", _outdated, table="versioned table to examine")
 
     command = add("query", _query, data="folder that holds the tables as NAME.parquet")
     names = sorted(all_queries())
@@ -130,13 +134,15 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 def _index(spark: SparkSession, options: Namespace) -> None:
     """Store a copy of the history in which one segment can be looked up."""
-    history = WARNING_HISTORY.read(spark, options.history)
+    history = read_history(spark, options.history).drop("seq")
     HistoryBySegment(spark, options.output).rebuild(history, options.buckets)
 
 
 def _segment_history(spark: SparkSession, options: Namespace) -> None:
     """Look up one segment's warnings."""
-    _hand_over(HistoryBySegment(spark, options.index).list_of(options.segment), options)
+    history = HistoryTable(spark, options.index)
+    table = history if history.exists() else HistoryBySegment(spark, options.index)
+    _hand_over(table.list_of(options.segment), options)
 
 
 def _history_between(spark: SparkSession, options: Namespace) -> None:
@@ -145,8 +151,8 @@ def _history_between(spark: SparkSession, options: Namespace) -> None:
 
 
 def _hourly_totals(spark: SparkSession, options: Namespace) -> None:
-    """Add the days of an archive that are not loaded yet to the hourly totals."""
-    hourly_totals.load_archive(spark, options.input, options.output)
+    """Bring the hourly totals up to date with an archive."""
+    hourly_totals.load_archive(spark, options.input, options.output, options.since)
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
@@ -160,6 +166,12 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     _hand_over(VersionedTable.open(spark, options.table).read(), options)
 
 
+def _outdated(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a versioned table that earlier runs left and nothing needs any more."""
+    for path in VersionedTable.open(spark, options.table).outdated():
+        print(path)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries over a data folder."""
     _hand_over(all_queries()[options.name](spark, options.data), options)

@@ -1,33 +1,61 @@
 """Upkeep of the warning history.
 
-Each job leaves its input alone and adds a new version to its output in one step, so an interrupted
-run changes nothing and a repeated run gives the same table.
+Each job reads a history, plain or stored, and brings the ``HistoryTable`` at ``output`` to its
+result in one step; the two may be the same folder. An interrupted run changes nothing, and a
+repeated one writes nothing.
 """
 
-import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback.config import STANDARD, Settings
 from tailback.operators.history import compact, merge_backfill
-from tailback.sources.stores import VersionedTable
-from tailback.sources.tables import SEGMENT_READINGS, WARNING_HISTORY
+from tailback.scaling.lineage import pin
+from tailback.sources.history_store import HistoryTable, read_history
+from tailback.sources.tables import SEGMENT_READINGS
+from tailback.streaming.consumer import Consumer
+from tailback.streaming.runner import Run
 
 
 def compact_history(spark: SparkSession, history: str, output: str) -> DataFrame:
-    """Write the history with one row per segment and window, and return what was written."""
-    return _new_version(compact(WARNING_HISTORY.read(spark, history)), output)
+    """Store the history with one row per segment and window; return the rows with their copies."""
+    return _stored(compact(read_history(spark, history)), HistoryTable(spark, output))
 
 
 def backfill_history(
-    spark: SparkSession, history: str, archive: str, output: str, settings: Settings = STANDARD
+    spark: SparkSession,
+    history: str,
+    archive: str,
+    output: str,
+    settings: Settings = STANDARD,
+    inserted_at: datetime | None = None,
 ) -> DataFrame:
-    """Write the history as corrected from an archive of readings, and return what was written."""
-    stored, readings = WARNING_HISTORY.read(spark, history), SEGMENT_READINGS.read(spark, archive)
-    return _new_version(merge_backfill(stored, readings, settings), output)
-
-
-def _new_version(rows: DataFrame, path: str) -> DataFrame:
-    table = VersionedTable(rows.sparkSession, path, rows.schema.toNullable().toDDL())
-    table.replace(rows, delivery=uuid.uuid4().hex)
-    return table.read()
+    """Store the history as corrected from an archive; return the rows with what befell each."""
+    rows, readings = read_history(spark, history), SEGMENT_READINGS.read(spark, archive)
+    given_ids = HistoryTable(spark, history).last_id()
+    merged = merge_backfill(rows, readings, settings, inserted_at, given_ids)
+    return _stored(merged, HistoryTable(spark, output))
+
+
+def daily_upkeep(
+    spark: SparkSession,
+    consumer: Consumer,
+    run: Run,
+    archive: str,
+    settings: Settings = STANDARD,
+    inserted_at: datetime | None = None,
+) -> None:
+    """Take in the new warnings, correct the history from the archive, and compact it."""
+    if run.interval:
+        raise ValueError("upkeep needs a consumer that ends once it has caught up")
+    consumer.start(spark, run).awaitTermination()
+    path = consumer.history.path
+    backfill_history(spark, path, archive, path, settings, inserted_at)
+    compact_history(spark, path, path)
+
+
+def _stored(rows: DataFrame, table: HistoryTable) -> DataFrame:
+    rows = pin(rows)
+    table.update_to(rows)
+    return rows.drop("seq")

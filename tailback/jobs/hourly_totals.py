@@ -1,17 +1,16 @@
-"""Hourly traffic totals per segment, maintained from one load of readings a day."""
+"""Hourly traffic totals per segment, maintained from loads of one date of receipt each."""
 
-from datetime import date
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.functions.times import DAY_MS, period_number, utc_date
-from tailback.functions.validity import valid_segment_reading
+from tailback.functions.times import DAY_MS, period_number
 from tailback.operators import hourly
-from tailback.scaling.lineage import pin
-from tailback.sources.folders import Location, work_folder
+from tailback.scaling.lineage import cached
 from tailback.sources.stores import VersionedTable
-from tailback.sources.tables import SEGMENT_READINGS, write_table
+from tailback.sources.tables import SEGMENT_READINGS
 
 
 class HourlyTotals:
@@ -19,39 +18,35 @@ class HourlyTotals:
 
     def __init__(self, spark: SparkSession, path: str):
         day = period_number(F.col("hour_start"), DAY_MS)
-        self._table = VersionedTable(spark, path, hourly.SCHEMA, period=day, keep_all=True)
+        self._table = VersionedTable(spark, path, hourly.SCHEMA, period=day)
 
-    def loaded_dates(self) -> set[date]:
-        return set(map(date.fromisoformat, self._table.deliveries()))
+    def load(self, readings: DataFrame) -> None:
+        """Load readings one UTC date of receipt at a time, oldest first.
 
-    def load(self, readings: DataFrame, received_on: date) -> None:
-        """Add all the readings received on one date. A date that was loaded before is skipped."""
-        if received_on in self.loaded_dates():
-            return
-        new = pin(hourly.totals_of_load(readings))
-        days = self._table.periods_of(new)
-        merged = hourly.add_totals(self._table.read(days), new)
-        self._table.replace(merged, received_on.isoformat(), days)
+        Give all readings that a date has so far. They take the place of what that date added
+        before, so a date can be loaded again as it grows, and a repeat writes nothing.
+        """
+        with cached(hourly.shares_by_date(readings)) as shares:
+            stored = hourly.shares_of(self._table.read(self._table.periods_of(shares)))
+            changed = shares.join(stored, shares.columns, "left_anti")
+            days = changed.groupBy("received_on").agg(F.collect_set(self._table.period))
+            for received_on, measured_on in sorted(days.collect()):
+                self._merge(shares.where(F.col("received_on") == received_on), measured_on)
 
     def read(self) -> DataFrame:
         return hourly.report(self._table.read())
 
+    def _merge(self, shares: DataFrame, days: Collection[int]) -> None:
+        new = shares.where(self._table.period.isin(*days))
+        self._table.replace(hourly.with_shares(self._table.read(days), new), periods=days)
 
-def load_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
-    """Load an archive of complete days one UTC date of receipt at a time, and return the totals.
-
-    The dates not loaded yet are first split apart, so that no load reads another's readings.
-    """
-    received_on = utc_date(F.unix_millis("received_at")).alias("received_on")
-    valid = SEGMENT_READINGS.read(spark, archive).where(valid_segment_reading())
-    totals = HourlyTotals(spark, output)
-    dated = valid.select("segment_id", "grade", "q", "v", "k", "event_ms", received_on)
-    needed = dated.where(~F.col("received_on").isin(list(totals.loaded_dates())))
-    staging = Location(spark, work_folder(spark, "daily-loads"))
-    try:
-        by_date = write_table(needed, staging.path, "received_on")
-        for (day,) in sorted(by_date.select("received_on").distinct().collect()):
-            totals.load(by_date.where(F.col("received_on") == day), day)
-    finally:
-        staging.remove()
+
+def load_archive(
+    spark: SparkSession, archive: str, output: str, since: date | None = None
+) -> DataFrame:
+    """Bring the totals up to date with an archive, or with its dates from ``since`` on."""
+    readings, totals = SEGMENT_READINGS.read(spark, archive), HourlyTotals(spark, output)
+    if since:
+        readings = readings.where(F.col("received_at") >= datetime.combine(since, time(), UTC))
+    totals.load(readings)
     return totals.read()

@@ -1,5 +1,7 @@
 """Rows of the warning history: made from messages, corrected from readings, and compacted."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +48,17 @@ def compact(history: DataFrame) -> DataFrame:
 
 
 def merge_backfill(
-    history: DataFrame, readings: DataFrame, settings: Settings = STANDARD
+    history: DataFrame,
+    readings: DataFrame,
+    settings: Settings = STANDARD,
+    inserted_at: datetime | None = None,
+    given_ids: int = 0,
 ) -> DataFrame:
     """The history as the full archive of readings, late ones included, says it should be.
 
     Stored rows of a warned window are ``updated`` and those of a normal window are deleted. Warned
-    windows without a row are ``inserted``, timed as when a live job could first have raised them.
+    windows without a row are ``inserted``, under ids above the stored ones and ``given_ids``. They
+    are timed ``inserted_at`` or else as when a live job could first have raised them.
     Other rows are ``kept``. ``merge_action`` tells which, and ``stored_id`` is the earlier id.
     """
     windows = pin(_storable_windows(readings, settings))
@@ -76,12 +83,12 @@ def merge_backfill(
 
     warned = windows.where(rules.is_warned("warning_level"))
     missing = warned.join(history.select(*WINDOW_KEY).distinct(), WINDOW_KEY, "left_anti")
+    raised_at = F.timestamp_millis(F.col("window_end") + settings.window.delay_ms)
+    stored_at = F.lit(inserted_at) if inserted_at else raised_at
     inserted = with_row_numbers(missing, ["window_start", "segment_id"], "warning_id").withColumns(
         {
-            "warning_id": F.col("warning_id") + last_id(history),
-            "warning_time": times.truncated(
-                F.timestamp_millis(F.col("window_end") + settings.window.delay_ms), times.SECOND_MS
-            ),
+            "warning_id": F.col("warning_id") + max(last_id(history), given_ids),
+            "warning_time": times.truncated(stored_at, times.SECOND_MS),
             "merge_action": F.lit("inserted"),
         }
     )

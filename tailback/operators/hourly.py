@@ -1,47 +1,69 @@
-"""Hourly traffic totals per segment, kept as exact sums so that loads can be added up."""
+"""Hourly traffic totals per segment, kept as exact sums so that loads can be added up.
+
+A *share* is what the readings received on one date add to one segment and hour. A stored row lists
+its shares beside their totals, so that a share can be replaced when its date has grown.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.exact import MICRO, WHOLE_NUMBER, micros
 from tailback.functions.rules import mean_speed, total_vehicles
-from tailback.functions.times import HOUR_MS, period_start
+from tailback.functions.times import HOUR_MS, period_start, utc_date
 from tailback.functions.validity import valid_segment_reading
 
+_HOUR = ["segment_id", "hour_start"]
+_SUMS = ("readings", "speed_sum", "flow_sum")
+_TOTALS = f"readings bigint, speed_sum {WHOLE_NUMBER}, flow_sum {WHOLE_NUMBER}, min_speed double"
 SCHEMA = (
-    f"segment_id bigint, hour_start bigint, readings bigint, speed_sum {WHOLE_NUMBER},"
-    f" flow_sum {WHOLE_NUMBER}, min_speed double, loads bigint"
+    f"segment_id bigint, hour_start bigint, {_TOTALS},"
+    f" shares array<struct<received_on date, {_TOTALS}>>"
 )
 
 
-def totals_of_load(readings: DataFrame) -> DataFrame:
-    """What one load of readings adds to each segment and hour of event time."""
+def shares_by_date(readings: DataFrame) -> DataFrame:
+    """What each UTC date of receipt adds to each segment and hour of event time."""
     hour = period_start(F.col("event_ms"), HOUR_MS).alias("hour_start")
-    hours = readings.where(valid_segment_reading()).groupBy("segment_id", hour)
+    received_on = utc_date(F.unix_millis("received_at")).alias("received_on")
+    hours = readings.where(valid_segment_reading()).groupBy("segment_id", hour, received_on)
     return hours.agg(
         F.count("*").alias("readings"),
         F.sum(micros(F.col("v")).cast(WHOLE_NUMBER)).alias("speed_sum"),
         F.sum(micros(F.col("q")).cast(WHOLE_NUMBER)).alias("flow_sum"),
         (micros(F.min("v")) / MICRO).alias("min_speed"),
-        F.lit(1).cast("long").alias("loads"),
     )
 
 
-def add_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Insert the new hours, and update those that are stored already."""
-    sums = [F.sum(name).alias(name) for name in ("readings", "speed_sum", "flow_sum", "loads")]
-    hours = stored.unionByName(new).groupBy("segment_id", "hour_start")
-    return hours.agg(*sums, F.min("min_speed").alias("min_speed"))
+def shares_of(stored: DataFrame) -> DataFrame:
+    return stored.select(*_HOUR, F.inline("shares"))
+
+
+def with_shares(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Insert the new hours and update the stored ones, replacing shares of the same date."""
+    both = new.withColumn("is_new", F.lit(True)).unionByName(
+        shares_of(stored).withColumn("is_new", F.lit(False))
+    )
+    share = F.max_by(F.struct("received_on", *_SUMS, "min_speed"), "is_new").alias("share")
+    return (
+        both.repartition(*_HOUR)
+        .groupBy(*_HOUR, "received_on")
+        .agg(share)
+        .groupBy(*_HOUR)
+        .agg(
+            *(F.sum(f"share.{name}").alias(name) for name in _SUMS),
+            F.min("share.min_speed").alias("min_speed"),
+            F.sort_array(F.collect_list("share")).alias("shares"),
+        )
+    )
 
 
 def report(totals: DataFrame) -> DataFrame:
     """The stored sums as speeds and vehicles."""
     return totals.select(
-        "segment_id",
-        "hour_start",
+        *_HOUR,
         "readings",
         mean_speed().unrounded().alias("avg_speed"),
         "min_speed",
         total_vehicles().unrounded().alias("total_vehicles"),
-        "loads",
+        F.size("shares").cast("long").alias("loads"),
     )

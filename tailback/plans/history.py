@@ -1,5 +1,6 @@
 """The stored warning history: lookups, upkeep and reports."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,12 @@ from tailback.jobs import history_jobs
 from tailback.operators import history_reports, sketches
 from tailback.operators.lead_up import lead_up
 from tailback.plans.common_sql import ARCHIVED_WINDOWS, HISTORY_COLUMNS, VALID_TIME, WARNING_DATE
+from tailback.plans.messages import warning_log
 from tailback.sources.folders import work_folder
 from tailback.sources.history_store import HistoryBySegment, HistoryTable
 from tailback.sources.tables import SEGMENT_READINGS, WARNING_HISTORY, write_table
+from tailback.streaming.consumer import Consumer
+from tailback.streaming.runner import Run
 
 _WARNED_ROWS = f"""
 counted AS (
@@ -105,6 +109,24 @@ WINDOW copy AS (PARTITION BY segment_id, window_start, if(window_start IS NULL,
 QUALIFY row_number() OVER (copy ORDER BY warning_time DESC, warning_id DESC) = 1"""
 
 
+def history_upkeep(
+    spark: SparkSession, data_dir: str, inserted_at: datetime = datetime(2025, 4, 2, tzinfo=UTC)
+) -> DataFrame:
+    """One stored history after taking in new warnings, correction from the archive and compaction.
+
+    ``stored_id`` is a row's id in the history that was taken over, and null for an added row.
+    """
+    folder, earlier = work_folder(spark, "upkeep"), WARNING_HISTORY.load(spark, data_dir)
+    consumer = replace(Consumer.in_folder(spark, folder), dashboard=())
+    consumer.history.take_over(earlier)
+    stored_id = F.when(F.col("warning_id") <= consumer.history.last_id(), F.col("warning_id"))
+    run = Run(warning_log(data_dir), f"{folder}/progress")
+    archive = SEGMENT_READINGS.path_in(data_dir)
+    history_jobs.daily_upkeep(spark, consumer, run, archive, inserted_at=inserted_at)
+    values = earlier.drop("warning_id").columns
+    return consumer.history.read().select("warning_id", stored_id.alias("stored_id"), *values)
+
+
 def warning_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored warnings by day and road grade, with subtotals and a grand total."""
     return history_reports.rollup(WARNING_HISTORY.load(spark, data_dir))

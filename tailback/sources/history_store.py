@@ -1,58 +1,106 @@
 """Where the warning history is kept: by date, by segment, and copied into a database."""
 
 import re
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.functions.times import warning_date
+from tailback.functions.times import DAY_MS, warning_date
 from tailback.scaling.ordering import with_rising_ids, with_row_numbers
-from tailback.sources.stores import AppendTable
+from tailback.sources.stores import VersionedTable, period_of
 from tailback.sources.tables import WARNING_HISTORY, write_table
 
-_TAKEN_OVER = "taken-over"
+_BY_SEGMENT = ("segment_id", "warning_time", "warning_id")
 
 
 class HistoryTable:
-    """The append-only history, partitioned by UTC date. One consumer at a time appends to it.
+    """The history, stored by UTC date and sorted by segment. One job at a time changes it.
 
-    Besides the history's own columns, a row has the ``seq`` of the message it came from.
+    The consumer appends to it, upkeep rewrites the dates that change, and lookups read it. Besides
+    the history's own columns, a row has the ``seq`` of the message it came from, if any.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"seq bigint, {WARNING_HISTORY.schema}, warning_date date"
-        self._table = AppendTable(spark, path, schema, partition_by=["warning_date"])
-        self._last_id: int | None = None
+        self.path = path
+        day = F.unix_date(warning_date())
+        self._table = VersionedTable(spark, path, f"seq bigint, {WARNING_HISTORY.schema}", day)
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def last_id(self) -> int:
+        """The highest id that the table has ever held, or 0. No rows are read for it."""
+        return self._table.manifest().notes.get("last_id", 0)
 
     def take_over(self, history: DataFrame) -> None:
         """Start from the rows of an earlier history, with their ids. A second call does nothing."""
-        if self._table.has(_TAKEN_OVER):
+        if self._table.manifest().notes.get("taken_over"):
             return
-        if not self.read().isEmpty():
+        if self.exists():
             raise ValueError("this history has rows of its own, whose ids could clash")
-        rows = history.select(F.lit(None).cast("long").alias("seq"), "*", warning_date())
-        self._table.append(_clustered(rows, "warning_date"), _TAKEN_OVER)
-
-    def append(self, rows: DataFrame, delivery: str, most_rows: int) -> None:
-        """Add at most ``most_rows`` rows under new ids that rise with ``seq``, once a delivery."""
-        if self._last_id is None:
-            self._last_id = last_id(self.read())
-        order = ["seq", "window_start", "segment_id"]
-        numbered = with_rising_ids(rows, order, "warning_id", self._last_id, most_rows)
-        self._table.append(numbered.select("*", warning_date()), delivery)
-        self._last_id = max(self._last_id, last_id(self.read(delivery)))
+        self._write(_without_seq(history), None, (), taken_over=True)
+
+    def append(self, rows: DataFrame, delivery: str, most_rows: int, above: int = 0) -> None:
+        """Add at most ``most_rows`` rows, once a delivery, under new ids that rise with ``seq``.
+
+        The ids also lie above ``above``.
+        """
+        if self._table.manifest().notes.get("last_delivery") == delivery:
+            return
+        order, above = ["seq", "window_start", "segment_id"], max(self.last_id(), above)
+        numbered = with_rising_ids(rows, order, "warning_id", above, most_rows)
+        self._write(numbered, delivery, (), last_delivery=delivery)
+
+    def update_to(self, rows: DataFrame) -> None:
+        """Make the table hold exactly these rows, which are read twice and should be stored.
+
+        Only the dates that differ, or that lie in the folders of several deliveries, are written.
+        """
+        stored = self._table.read()
+        changes = self._digests(stored) ^ self._digests(rows.select(*stored.columns))
+        folders = Counter(map(period_of, self._table.manifest().folders))
+        days = {day for day, *_ in changes} | {day for day in folders if folders[day] > 1}
+        if days:
+            self._write(rows.where(self._table.period.isin(*days)), None, days)
 
     def read(self, delivery: str | None = None) -> DataFrame:
-        return self._table.read(delivery)
+        """All rows, or those that one delivery appended."""
+        rows = self._table.read() if delivery is None else self._table.read_delivery(delivery)
+        return rows.select("*", warning_date())
 
     def between(self, after: datetime, until: datetime) -> DataFrame:
         """The rows stored after one instant and at or before another. Other dates are not read."""
-        dates = [instant.astimezone(UTC).date() for instant in (after, until)]
+        first, last = (int(instant.timestamp() * 1000 // DAY_MS) for instant in (after, until))
         in_range = (F.col("warning_time") > after) & (F.col("warning_time") <= until)
-        return self.read().where(F.col("warning_date").between(*dates) & in_range)
+        return self._table.read(range(first, last + 1)).where(in_range).select("*", warning_date())
+
+    def list_of(self, segment_id: int) -> DataFrame:
+        """A segment's rows, oldest first. Parquet statistics skip most of every file."""
+        return _listed(self._table.read().where(F.col("segment_id") == segment_id).drop("seq"))
+
+    def _write(self, rows: DataFrame, delivery: str | None, days: Collection[int], **notes) -> None:
+        def noted(written: DataFrame) -> dict:
+            return notes | {"last_id": max(self.last_id(), last_id(written))}
+
+        self._table.replace(rows, delivery, days, _BY_SEGMENT, noted)
+
+    def _digests(self, rows: DataFrame) -> set[tuple]:
+        """Each date with the number and a checksum of its rows."""
+        # JSON text keeps apart the nulls of different columns, which a hash passes over.
+        checksum = F.bit_xor(F.xxhash64(F.to_json(F.struct(*rows.columns)), "warning_time"))
+        return set(rows.groupBy(self._table.period).agg(F.count("*"), checksum).collect())
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The rows, with their ``seq``, of a ``HistoryTable`` or of a plain Parquet history."""
+    stored = HistoryTable(spark, path)
+    if stored.exists():
+        return stored.read().drop("warning_date")
+    return _without_seq(WARNING_HISTORY.read(spark, path))
 
 
 @dataclass(frozen=True)
@@ -82,8 +130,7 @@ class HistoryBySegment:
 
     def list_of(self, segment_id: int) -> DataFrame:
         """A segment's rows with their ``list_position``, oldest first."""
-        order = ["warning_time", "warning_id"]
-        return with_row_numbers(self.rows_of(segment_id), order, "list_position")
+        return _listed(self.rows_of(segment_id))
 
 
 @dataclass(frozen=True)
@@ -107,13 +154,29 @@ class HistoryDatabase:
         renamed = stored.withColumnsRenamed({theirs: ours for ours, theirs in self._NAMES})
         return WARNING_HISTORY.conform(renamed)
 
+    def last_id(self, spark: SparkSession) -> int:
+        """The highest id in the database, which finds it itself."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        columns = spark.read.load(format="jdbc", **self._connection()).columns
+        column = dialect.quoteIdentifier(next(name for name in columns if name.lower() == "id"))
+        highest = {"dbtable": f"(SELECT MAX({column}) AS highest FROM {self.table}) ids"}
+        return int(spark.read.load(format="jdbc", **self._connection() | highest).first()[0] or 0)
+
     def copy(self, rows: DataFrame) -> None:
-        """Insert the history rows whose ids are not there yet, so that a repeat adds nothing."""
+        """Insert the history rows that are not there yet, so that a repeat adds nothing.
+
+        An id that the database has given to another warning is an error, never a skipped row.
+        """
         lowest, highest = rows.agg(F.min("warning_id"), F.max("warning_id")).first()
         if lowest is None:
             return
         present = self.read(rows.sparkSession).where(F.col("warning_id").between(lowest, highest))
-        missing = WARNING_HISTORY.conform(rows).join(present, "warning_id", "left_anti")
+        identity = F.struct("segment_id", "window_start")
+        theirs = present.select("warning_id", identity.alias("theirs"))
+        both = rows.join(theirs, "warning_id", "left")
+        if not both.where(F.col("theirs") != identity).isEmpty():
+            raise ValueError(f"another writer of {self.table} took ids from {lowest} to {highest}")
+        missing = WARNING_HISTORY.conform(both.where(F.isnull("theirs")))
         renamed = missing.withColumnsRenamed(dict(self._NAMES))
         renamed.write.save(format="jdbc", mode="append", **self._connection())
 
@@ -126,11 +189,19 @@ def last_id(history: DataFrame) -> int:
     return max(history.agg(F.max("warning_id")).first()[0] or 0, 0)
 
 
+def _without_seq(history: DataFrame) -> DataFrame:
+    return WARNING_HISTORY.conform(history).select(F.lit(None).cast("long").alias("seq"), "*")
+
+
+def _listed(rows: DataFrame) -> DataFrame:
+    return with_row_numbers(rows, ["warning_time", "warning_id"], "list_position")
+
+
 def _bucket_of(segment_id: Column, buckets: int) -> Column:
     return F.pmod(F.hash(segment_id), F.lit(buckets))
 
 
 def _clustered(rows: DataFrame, folder: str) -> DataFrame:
     """Sorted ranges give few files per folder, and cut a hot date or segment into even parts."""
-    order = [folder, "segment_id", "warning_time", "warning_id"]
+    order = [folder, *_BY_SEGMENT]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -6,9 +6,12 @@ nothing, and a repeat finds it in place. Like Spark's own checkpoints, this need
 with atomic renames.
 """
 
+import json
+import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tailback.sources.folders import Location
 
-_SCHEMA_FILE = "_schema"
+_MANIFEST = "_manifest"
 
 
 @contextmanager
@@ -48,6 +51,10 @@ class AppendTable:
     def has(self, delivery: str) -> bool:
         return (self._root / f"delivery={delivery}").exists()
 
+    def deliveries(self) -> list[str]:
+        folders = (name.partition("=") for name in self._root.names())
+        return [name for key, _, name in folders if key == "delivery"]
+
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add the rows, unless this delivery is already there."""
         if not self.has(delivery):
@@ -64,38 +71,53 @@ class AppendTable:
         return rows.select(*self._schema.names)
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """What a version of a table consists of: its folders ``<version>/period=<n>``, and notes."""
+
+    schema: str
+    folders: list[str] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+    def folders_of(self, periods: Collection[int] | None) -> list[str]:
+        return [each for each in self.folders if periods is None or period_of(each) in periods]
+
+
 class VersionedTable:
-    """A table with one writer whose rows are replaced, wholly or period by period.
+    """A table with one writer whose rows are added to or replaced, wholly or period by period.
+
+    Each delivery adds a folder ``<number>_<delivery>`` with the periods that it changes and a
+    manifest of all current ones, so a reader opens one manifest however old the table is.
+    ``period`` maps a row to its period, so that an update costs what it touches.
 
-    Each delivery adds a folder ``<number>_<delivery>/period=<n>`` for the periods it changes, and
-    the newest folder of each period counts. ``period`` maps a row to its period, so that an update
-    costs what it touches, not what the table holds. Folders that this object wrote are removed
-    once replaced twice, unless ``keep_all`` is set so that every delivery stays on record.
+    A writer removes the replaced folders that it wrote itself, one delivery later, when readers are
+    done with them. It never removes those of earlier runs; ``outdated`` lists them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        period: Column | None = None,
-        keep_all: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column | None = None):
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = StructType.fromDDL(schema)
+        self._blank = Manifest(schema)
         self.period = period
-        self._keep_all = keep_all
-        self._own_versions: dict[str, list[str]] = {}
+        self._own_folders: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
         """A table that has been written to, for a reader that does not know its schema."""
-        return cls(spark, path, (Location(spark, path) / _SCHEMA_FILE).read_text())
+        root = Location(spark, path)
+        if not (versions := _versions(root)):
+            raise FileNotFoundError(f"{path} is no versioned table")
+        return cls(spark, path, _manifest(root / versions[-1]).schema)
+
+    def exists(self) -> bool:
+        return bool(_versions(self._root))
+
+    def has(self, delivery: str) -> bool:
+        return any(_delivery_of(version) == delivery for version in _versions(self._root))
 
-    def deliveries(self) -> set[str]:
-        """Those on record: always the latest, and all of them with ``keep_all``."""
-        return {version.partition("_")[2] for version in self._versions()}
+    def manifest(self) -> Manifest:
+        return self._latest(_versions(self._root))
 
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The periods that these rows fall into. They are spans of time, so there are few."""
@@ -103,62 +125,91 @@ class VersionedTable:
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given periods, or of the whole table."""
-        current = self._current(periods)
-        if not current:
-            return no_rows(self._spark, self._schema)
-        paths = [f"{self._root.path}/{version}/{folder}" for folder, version in current.items()]
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*paths)
+        return self._read(self.manifest().folders_of(periods))
+
+    def read_delivery(self, delivery: str) -> DataFrame:
+        """The rows that one delivery wrote."""
+        versions = _versions(self._root)
+        return self._read([each for each in versions if _delivery_of(each) == delivery])
 
     def replace(
-        self, rows: DataFrame, delivery: str, periods: Collection[int] | None = None
+        self,
+        rows: DataFrame,
+        delivery: str | None = None,
+        periods: Collection[int] | None = None,
+        order: Collection[str] = (),
+        notes: Callable[[DataFrame], dict] | None = None,
     ) -> None:
-        """Put ``rows`` in the place of ``read(periods)``, unless this delivery already did."""
-        if delivery in self.deliveries():
+        """Put ``rows`` in the place of ``read(periods)``, unless this delivery already did.
+
+        With an empty collection of periods the rows are only added. Files are sorted by ``order``,
+        and ``notes`` makes entries for the manifest from the rows as they were written.
+        """
+        versions = _versions(self._root)
+        if delivery in map(_delivery_of, versions):
             return
-        if not (self._root / _SCHEMA_FILE).exists():
-            (self._root / _SCHEMA_FILE).create_text(self._schema.toDDL())
-        last = max((int(version.partition("_")[0]) for version in self._versions()), default=0)
-        version = f"{last + 1:010d}_{delivery}"
+        before = self._latest(versions)
+        number = int(versions[-1].partition("_")[0]) + 1 if versions else 1
+        version = f"{number:010d}_{delivery or uuid.uuid4().hex}"
         rows = rows.select(*self._schema.names)
         if self.period is None:
             rows = rows.withColumn("period", F.lit(0))
         else:
             rows = rows.withColumn("period", self.period).hint("rebalance", "period")
         with drafting(self._root, version) as draft:
-            rows.write.partitionBy("period").parquet(draft.path)
-            # A period left without rows gets an empty folder, which hides its older rows.
-            for folder in self._current(periods):
-                (draft / folder).make_folder()
-        if not self._keep_all:
-            self._remove_outdated(version)
-
-    def _versions(self) -> list[str]:
-        return [name for name in self._root.names() if name.partition("_")[0].isdigit()]
-
-    def _period_folders(self, version: str) -> list[str]:
-        return [name for name in (self._root / version).names() if name.startswith("period=")]
-
-    def _current(self, periods: Collection[int] | None) -> dict[str, str]:
-        """The newest version of each period folder."""
-        wanted = None if periods is None else {f"period={period}" for period in periods}
-        return {
-            folder: version
-            for version in self._versions()
-            for folder in self._period_folders(version)
-            if wanted is None or folder in wanted
-        }
-
-    def _remove_outdated(self, new_version: str) -> None:
-        """The version just replaced stays, for readers that are still busy with it."""
-        for folder in self._period_folders(new_version):
-            versions = self._own_versions.setdefault(folder, [])
-            versions.append(new_version)
-            if len(versions) > 2:
-                outdated = versions.pop(0)
-                (self._root / outdated / folder).remove()
-                if not self._period_folders(outdated):
-                    (self._root / outdated).remove()
+            in_order = rows.sortWithinPartitions("period", *order)
+            in_order.write.partitionBy("period").parquet(draft.path)
+            written = {f"{version}/{name}" for name in draft.names() if name.startswith("period=")}
+            folders = set(before.folders) - set(before.folders_of(periods)) | written
+            drafted = [folder.replace(version, draft.name, 1) for folder in written]
+            noted = notes(self._read(drafted)) if notes else {}
+            after = Manifest(before.schema, sorted(folders), before.notes | noted)
+            (draft / _MANIFEST).create_text(json.dumps(asdict(after)))
+        self._own_folders |= {version, *written}
+        for folder in self._own_folders - _in_use([*versions[-1:], version], [before, after]):
+            (self._root / folder).remove()
+            self._own_folders.remove(folder)
+
+    def outdated(self) -> list[str]:
+        """The paths that neither of the last two versions needs, and that may be deleted."""
+        versions = _versions(self._root)
+        needed = _in_use(versions[-2:], [_manifest(self._root / each) for each in versions[-2:]])
+        unused = [version for version in versions if version not in needed]
+        for version in needed.intersection(versions):
+            names = (name for name in (self._root / version).names() if name.startswith("period="))
+            unused += {f"{version}/{name}" for name in names} - needed
+        return [(self._root / folder).path for folder in sorted(unused)]
+
+    def _latest(self, versions: list[str]) -> Manifest:
+        return _manifest(self._root / versions[-1]) if versions else self._blank
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders))
+
+
+def period_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _versions(root: Location) -> list[str]:
+    return [name for name in root.names() if re.match(r"\d{10}_", name)]
+
+
+def _delivery_of(version: str) -> str:
+    return version.partition("_")[2]
+
+
+def _manifest(version: Location) -> Manifest:
+    return Manifest(**json.loads((version / _MANIFEST).read_text()))
+
+
+def _in_use(versions: list[str], manifests: list[Manifest]) -> set[str]:
+    """These versions, the folders of their manifests, and the versions that hold those."""
+    folders = {folder for manifest in manifests for folder in manifest.folders}
+    return {*versions, *folders, *(folder.partition("/")[0] for folder in folders)}
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

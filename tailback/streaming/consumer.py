@@ -26,7 +26,7 @@ class Consumer:
     """Where consumed warnings go.
 
     ``skipped`` logs every message that the history did not get, with the reason. ``database``
-    receives a copy of each row after the history has stored it.
+    receives a copy of each row after the history has stored it, under an id above all its own.
     """
 
     history: HistoryTable
@@ -54,9 +54,11 @@ class Consumer:
             logger.warning("Messages of delivery %s not stored: %s", delivery.name, outcomes)
         if outcomes and self.skipped:
             self.skipped.append(delivery.rows.where(F.col("outcome") != STORED), delivery.name)
-        if stored:
-            self.history.append(rows_to_store(delivery.rows), delivery.name, most_rows=stored)
-        if stored and self.database:
+        if not stored:
+            return
+        taken = self.database.last_id(delivery.rows.sparkSession) if self.database else 0
+        self.history.append(rows_to_store(delivery.rows), delivery.name, stored, above=taken)
+        if self.database:
             self.database.copy(self.history.read(delivery.name))
 
     def _show(self, delivery: Delivery) -> None:

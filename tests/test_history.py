@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tailback.jobs import history_jobs
 from tailback.operators.history import compact, merge_backfill, rows_to_store
 from tailback.operators.warning_messages import check_messages
+from tailback.plans.history import history_upkeep
+from tailback.plans.live_warnings import stream_warning_history
 from tailback.sources.history_store import HistoryBySegment, HistoryTable
 from tailback.sources.tables import SEGMENT_READINGS, WARNING_HISTORY
-from tests.awkward_data import MIDNIGHT
-from tests.builders import column, messages, warning_json
+from tailback.streaming.consumer import Consumer
+from tests.awkward_data import DAY, MIDNIGHT
+from tests.builders import T0, column, messages, reading, readings, tuples, warning_json
 from tests.comparing import assert_same_frames
 
 
@@ -28,7 +31,7 @@ def test_a_lookup_by_time_opens_only_its_dates(spark, awkward_dir, tmp_path):
     stored = HistoryTable(spark, str(tmp_path))
     stored.take_over(history)
     after, until = (datetime.fromtimestamp(MIDNIGHT / 1000 + shift, UTC) for shift in (15, 25))
-    spoil_files(tmp_path, spared=f"warning_date={after.date()}")
+    spoil_files(tmp_path, spared=f"period={MIDNIGHT // DAY}")
     seconds = F.unix_seconds("warning_time") - MIDNIGHT // 1000
     expected = column(history.where(seconds.isin(16, 25)), "warning_id")
     assert column(stored.between(after, until), "warning_id") == expected != []
@@ -65,3 +68,35 @@ def test_merging_a_backfill_again_changes_no_stored_value(spark, awkward_dir, tm
     stored = WARNING_HISTORY.conform(merged)
     again = merge_backfill(stored, SEGMENT_READINGS.read(spark, archive))
     assert_same_frames(WARNING_HISTORY.conform(again), stored)
+
+
+def test_consuming_upkeep_and_lookups_share_one_table(spark, inbox, tmp_path):
+    archive, path = str(tmp_path / "archive"), str(tmp_path / "history")
+    rows = [reading(0, 10), reading(0, 10, segment=2), reading(0, 60, segment=3)]
+    readings(spark, rows).write.parquet(archive)
+
+    def after_upkeep() -> list[tuple]:
+        history_jobs.daily_upkeep(spark, Consumer(HistoryTable(spark, path)), inbox.run, archive)
+        return tuples(HistoryTable(spark, path).read(), "warning_id", "segment_id", "warning_level")
+
+    inbox.deliver(warning_json(), warning_json(), warning_json(segment=3))
+    first, files = after_upkeep(), set((tmp_path / "history").rglob("*"))
+    assert [row[1:] for row in first] == [(1, "severe"), (2, "severe")]
+    assert after_upkeep() == first and set((tmp_path / "history").rglob("*")) == files
+
+    inbox.deliver(warning_json(50_000), received=DAY)
+    *earlier, (new_id, *_) = after_upkeep()
+    assert earlier == first
+    after, until = (datetime.fromtimestamp((T0 + shift) / 1000, UTC) for shift in (DAY // 2, DAY))
+    assert column(HistoryTable(spark, path).between(after, until), "warning_id") == [new_id]
+    assert column(HistoryTable(spark, path).list_of(1), "warning_id") == [first[0][0], new_id]
+
+
+def test_the_upkeep_query_equals_its_three_stages(spark, awkward_dir):
+    earlier = WARNING_HISTORY.load(spark, awkward_dir)
+    consumed = earlier.union(WARNING_HISTORY.conform(stream_warning_history(spark, awkward_dir)))
+    archive, at = SEGMENT_READINGS.load(spark, awkward_dir), datetime(2025, 4, 2, tzinfo=UTC)
+    expected = compact(WARNING_HISTORY.conform(merge_backfill(consumed, archive, inserted_at=at)))
+    stored_ids = earlier.select("warning_id", F.col("warning_id").alias("stored_id"))
+    found = history_upkeep(spark, awkward_dir).drop("warning_id")
+    assert_same_frames(found, expected.join(stored_ids, "warning_id", "left").select(found.columns))

@@ -1,6 +1,5 @@
 """Stored tables take each delivery once, change in one step, and remove only their own files."""
 
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -65,6 +64,7 @@ def test_a_writer_removes_only_versions_that_it_wrote(spark, tmp_path):
     assert column(table.read(), "id") == [4]
     kept = sorted(version.name.partition("_")[2] for version in tmp_path.glob("0*"))
     assert kept == ["c", "d", "earlier-run"]
+    assert table.outdated() == [f"{tmp_path}/0000000001_earlier-run"]
 
 
 @pytest.mark.parametrize("foreign", ["notes.txt", "delivery=live", "_spark_metadata"])
@@ -78,15 +78,20 @@ def test_output_replaces_earlier_output_but_nothing_else(spark, tmp_path, foreig
 
 
 def test_hourly_totals_take_late_readings_and_skip_a_repeated_load(spark, tmp_path):
+    def received_on(day, *rows):
+        return readings(spark, [row | {"received_at": (T0 + day * DAY) * 1000} for row in rows])
+
     totals = HourlyTotals(spark, str(tmp_path))
-    totals.load(readings(spark, [reading(-DAY, 70), reading(0, 50)]), date(2024, 1, 1))
+    totals.load(received_on(0, reading(-DAY, 70), reading(0, 50)))
     before = data_files(tmp_path)
-    second = readings(spark, [reading(1_000, 20), reading(DAY, 60)])
-    totals.load(second, date(2024, 1, 2))
-    rewritten = {path.parent.name for path in data_files(tmp_path) - before}
+    second = received_on(1, reading(1_000, 20), reading(DAY, 60))
+    totals.load(second)
+    after = data_files(tmp_path)
+    rewritten = {path.parent.name for path in after - before}
     assert rewritten == {f"period={T0 // DAY}", f"period={T0 // DAY + 1}"}
 
-    HourlyTotals(spark, str(tmp_path)).load(second, date(2024, 1, 2))
+    HourlyTotals(spark, str(tmp_path)).load(second)
+    assert data_files(tmp_path) == after
     assert tuples(totals.read(), "hour_start", "readings", "avg_speed", "min_speed", "loads") == [
         (T0 - DAY, 1, 70, 70, 1),
         (T0, 2, 35, 20, 2),
@@ -94,9 +99,9 @@ def test_hourly_totals_take_late_readings_and_skip_a_repeated_load(spark, tmp_pa
     ]
 
 
-def test_loading_a_grown_archive_adds_only_its_new_dates(spark, tmp_path):
+def test_a_date_that_was_loaded_takes_more_readings(spark, tmp_path):
     archive, output = f"{tmp_path}/archive", f"{tmp_path}/totals"
-    for day in (0, 1):
+    for day, expected in [(0, (1, 1)), (0, (2, 1)), (1, (3, 2)), (0, (4, 2))]:
         arrived = readings(spark, [reading(0, 50, received_at=(T0 + day * DAY) * 1000)])
         arrived.write.mode("append").parquet(archive)
-        assert tuples(load_archive(spark, archive, output), "readings", "loads") == [(day + 1,) * 2]
+        assert tuples(load_archive(spark, archive, output), "readings", "loads") == [expected]
