@@ -10,24 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailback.cli import arguments
 from tailback.cli.arguments import SINK_HELP, SOURCE_HELP, TWO_WAY_HELP, add_settings, settings_of
+from tailback.jobs.history_jobs import daily_upkeep
 from tailback.models.linear import LinearModel
 from tailback.models.next_window import forecast_speeds
-from tailback.operators.grading import classify_windows
 from tailback.sources.channels import Start
-from tailback.sources.history_store import HistoryDatabase
-from tailback.sources.tables import ROAD_LINKS, ROAD_SEGMENTS, WARNING_HISTORY
+from tailback.sources.history_store import HistoryDatabase, read_history
+from tailback.sources.tables import ROAD_LINKS, ROAD_SEGMENTS
 from tailback.streaming import monitors, warning_jobs
 from tailback.streaming.alerts import Alerts
-from tailback.streaming.approaches import APPROACH_OPTIONS, congested_approaches
+from tailback.streaming.approaches import Approaches
 from tailback.streaming.archive import Archive
 from tailback.streaming.consumer import Consumer
 from tailback.streaming.episodes import Episodes
-from tailback.streaming.runner import Run, start_appending
+from tailback.streaming.message_log import MessageLog
+from tailback.streaming.runner import DROP_LATE_AT_ONCE, Run, start_appending
 from tailback.streaming.status import SegmentStatus
 from tailback.streaming.system import run_system
 
 _FOLDER = "folder for the job's tables"
 _TABLE = "Parquet table to append to"
+# These jobs would otherwise publish the warnings of everything that their source still keeps.
+_PUBLISHERS = ("segments", "intersections", "all")
 
 
 def add_commands(jobs) -> None:
@@ -38,7 +41,7 @@ def add_commands(jobs) -> None:
             "--start",
             type=Start,
             choices=list(Start),
-            default=Start.OLDEST,
+            default=Start.NEWEST if name in _PUBLISHERS else Start.OLDEST,
             help="where to begin if no progress is saved; default: %(default)s",
         )
         job.add_argument("--interval", help='keep running with this trigger, such as "2 seconds"')
@@ -58,6 +61,11 @@ def add_commands(jobs) -> None:
     _add_consumer_options(job)
     add_settings(job, "segment", "intersection", "window")
 
+    job = add("upkeep", _upkeep, archive="Parquet table of segment readings", output=_FOLDER)
+    _add_consumer_options(job)
+    add_settings(job, "segment", "window")
+
+    add("record", _record, output="log to append to, which table:PATH reads")
     add("archive", _archive, output=_FOLDER)
     add_settings(add("status", _status, output="versioned table to update"), "segment", "window")
     add_settings(add("windows", _windows, output=_TABLE), "segment", "window")
@@ -67,7 +75,7 @@ def add_commands(jobs) -> None:
     add("forecast", _forecast, model="file written by train-speed-model", output=_TABLE)
     add("episodes", _episodes, output=_FOLDER)
     add("alerts", _alerts, output=_FOLDER)
-    add("approaches", _approaches, links="table of road links", output=_TABLE)
+    add("approaches", _approaches, links="table of road links", output=_FOLDER)
 
 
 def _add_consumer_options(job: ArgumentParser) -> None:
@@ -106,6 +114,17 @@ def _all(spark: SparkSession, options: Namespace) -> None:
     run_system(spark, _run(options), options.warnings, consumer, settings_of(options))
 
 
+def _upkeep(spark: SparkSession, options: Namespace) -> None:
+    """Take in new warnings, correct the history from an archive of readings, and compact it."""
+    consumer, settings = _consumer(spark, options), settings_of(options)
+    daily_upkeep(spark, consumer, _run(options), options.archive, settings)
+
+
+def _record(spark: SparkSession, options: Namespace) -> None:
+    """Record a channel as a log that is numbered in the exact order of arrival."""
+    MessageLog(spark, options.output).start(_run(options)).awaitTermination()
+
+
 def _archive(spark: SparkSession, options: Namespace) -> None:
     """Split raw readings into typed archives and a quarantine."""
     Archive(spark, options.output).start(_run(options)).awaitTermination()
@@ -119,7 +138,8 @@ def _status(spark: SparkSession, options: Namespace) -> None:
 
 def _windows(spark: SparkSession, options: Namespace) -> None:
     """Record every closed segment window of the raw readings, warned or not."""
-    _append(classify_windows(_readings(spark, options), settings_of(options)), options)
+    record = warning_jobs.WindowRecord(spark, options.output, settings_of(options))
+    record.start(_run(options)).awaitTermination()
 
 
 def _deduplicated(spark: SparkSession, options: Namespace) -> None:
@@ -136,7 +156,7 @@ def _silences(spark: SparkSession, options: Namespace) -> None:
 def _grade_speeds(spark: SparkSession, options: Namespace) -> None:
     """Record each road grade's speed over the last minute of raw readings."""
     register = ROAD_SEGMENTS.read(spark, options.register)
-    _append(monitors.grade_speeds(_readings(spark, options), register), options)
+    _append(monitors.grade_speeds(_readings(spark, options), register), options, DROP_LATE_AT_ONCE)
 
 
 def _forecast(spark: SparkSession, options: Namespace) -> None:
@@ -158,7 +178,7 @@ def _alerts(spark: SparkSession, options: Namespace) -> None:
 def _approaches(spark: SparkSession, options: Namespace) -> None:
     """Match intersection warnings with warnings on the segments that lead into them."""
     links = ROAD_LINKS.read(spark, options.links)
-    _append(congested_approaches(_run(options).messages(spark), links), options, APPROACH_OPTIONS)
+    Approaches(spark, options.output).start(_run(options), links).awaitTermination()
 
 
 def _run(options: Namespace) -> Run:
@@ -176,7 +196,7 @@ def _append(rows: DataFrame, options: Namespace, tuning: Mapping[str, str] | Non
 def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
     consumer = Consumer.in_folder(spark, options.output)
     if options.take_over:
-        consumer.history.take_over(WARNING_HISTORY.read(spark, options.take_over))
+        consumer.history.take_over(read_history(spark, options.take_over))
     if not options.database_url:
         return consumer
     copy = HistoryDatabase(options.database_url, options.database_table, options.database_options)

@@ -2,14 +2,15 @@
 
 Whether a warning becomes an alert depends on the alert before it, so each segment is scanned in
 order. Before that, slices of its warnings are reduced in parallel to the few that could ever be
-alerts, and the scan itself holds only one batch of those at a time.
+alerts. The scan holds one batch of those at a time, and leaps from alert to alert on arrays.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain, groupby
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ ALERT_SCHEMA = (
 # A segment's last alert, and the number of warnings suppressed since.
 MEMORY_SCHEMA = "segment_id bigint, received_us bigint, is_severe boolean, suppressed bigint"
 
-_SCANNED_SCHEMA = f"{MEMORY_SCHEMA}, seq bigint, reason string"
+_SCANNED_SCHEMA = (
+    "segment_id bigint, received_us bigint, suppressed bigint, seq bigint, is_severe boolean,"
+    " reason string"
+)
 _SLICE_BITS = 24
 
 
@@ -92,34 +96,60 @@ def _candidates(warnings: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class _LastAlert:
+    """A row of the memory while its segment is being scanned."""
+
+    segment_id: int
+    received_us: int | None = None
+    is_severe: bool = False
+    suppressed: int = 0
+
+    def scan(self, rows: dict[str, np.ndarray], cooldown_us: int) -> Iterator[dict]:
+        """The alerts among the next warnings of the segment."""
+        times, severe, followers = rows["received_us"], rows["is_severe"], rows["suppressed"]
+        at = 0
+        while at < len(times):
+            passed, reason = self._next_alert(times[at:], severe[at:], cooldown_us)
+            self.suppressed += passed + followers[at : at + passed].sum()
+            at += passed
+            if reason is None:
+                return
+            self.received_us, self.is_severe = times[at], bool(severe[at])
+            if rows["is_new"][at]:
+                yield vars(self) | {"seq": rows["seq"][at], "reason": reason}
+            self.suppressed = followers[at]
+            at += 1
+
+    def _next_alert(
+        self, times: np.ndarray, severe: np.ndarray, cooldown_us: int
+    ) -> tuple[int, str | None]:
+        """How many of these warnings pass before the next alert, and its reason if there is one."""
+        if self.received_us is None:
+            return 0, "first"
+        has_cooled = times - self.received_us >= cooldown_us
+        is_due = has_cooled | (severe > self.is_severe)
+        if not is_due[first := is_due.argmax()]:
+            return len(times), None
+        return first, "cooled_down" if has_cooled[first] else "escalated"
+
+
 @runs_in_tasks
 def _scan(cooldown_us: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(
-        zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
-        for batch in batches
-    )
-    segments = groupby(rows, itemgetter(0))
-    scanned = chain.from_iterable(_scan_segment(cooldown_us, *segment) for segment in segments)
-    names = ["segment_id", "received_us", "is_severe", "suppressed", "seq", "reason"]
-    types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.string()]
-    for chunk in batched(scanned, 10_000):
-        yield pa.record_batch(list(map(pa.array, zip(*chunk), types)), names=names)
-
-
-def _scan_segment(cooldown_us: int, segment_id: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Yield a segment's alerts and, last, what to remember of it."""
-    last_us, last_severe, suppressed = None, False, 0
-    for _, received_us, is_severe, followers, seq, is_new in rows:
-        if last_us is None:
-            reason = "first"
-        elif received_us - last_us >= cooldown_us:
-            reason = "cooled_down"
-        elif is_severe and not last_severe:
-            reason = "escalated"
-        else:
-            suppressed += 1 + followers
-            continue
-        if is_new:
-            yield segment_id, received_us, is_severe, suppressed, seq, reason
-        last_us, last_severe, suppressed = received_us, is_severe, followers
-    yield segment_id, last_us, last_severe, suppressed, None, None
+    """Each segment's alerts and, after them, what to remember of it."""
+    numbers = dict.fromkeys(["segment_id", "received_us", "suppressed", "seq"], pa.int64())
+    schema = pa.schema(numbers | {"is_severe": pa.bool_(), "reason": pa.string()})
+    last = None
+    for batch in filter(len, batches):
+        rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+        segments, scanned = rows["segment_id"], []
+        edges = np.flatnonzero(np.r_[True, segments[1:] != segments[:-1], True])
+        for start, end in pairwise(edges):
+            if last and last.segment_id != segments[start]:
+                scanned.append(vars(last))
+                last = None
+            last = last or _LastAlert(segments[start])
+            scanned += last.scan({name: rows[name][start:end] for name in rows}, cooldown_us)
+        yield pa.RecordBatch.from_pylist(scanned, schema)
+    if last:
+        yield pa.RecordBatch.from_pylist([vars(last)], schema)

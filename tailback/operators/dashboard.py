@@ -26,7 +26,7 @@ FEED_COLUMNS = (
     "window_clock",
     "display_line",
 )
-# JSON lines that are delivered together share their seq; window and segment then decide.
+# Lines of files from one millisecond can share their seq; window and segment then decide.
 _ARRIVAL = ["seq", "window_start", "segment_id"]
 
 

@@ -36,7 +36,12 @@ def warned_windows(readings: DataFrame, settings: Settings = STANDARD) -> DataFr
 def classify_windows(readings: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Every segment window, normal ones too, with its road grade and the rule that decided."""
     windows = segment_windows(readings, settings.window, with_grade=True)
-    return with_levels(windows, settings.segment).select(
+    return classified(windows, settings.segment)
+
+
+def classified(windows: DataFrame, limits: SegmentThresholds, *more: str) -> DataFrame:
+    """Grade windows that have a road grade, and keep ``more`` of their columns."""
+    return with_levels(windows, limits).select(
         "segment_id",
         "window_start",
         "window_end",
@@ -46,7 +51,8 @@ def classify_windows(readings: DataFrame, settings: Settings = STANDARD) -> Data
         "total_vehicles",
         "prev_speed",
         "level",
-        rules.Signs.of(Measures.of_window(), settings.segment).rule_name().alias("rule_name"),
+        rules.Signs.of(Measures.of_window(), limits).rule_name().alias("rule_name"),
+        *more,
     )
 
 

@@ -32,8 +32,8 @@ def segment_windows(
         raise ValueError("ask for the grade or for extra aggregates, not for both")
     readings = readings.where(valid_segment_reading())
     if readings.isStreaming:
-        grade = [F.min_by("grade", F.struct("seq", "event_ms")).alias("grade")]
-        closed = segment_totals(in_windows(readings, windowing), grade if with_grade else extra)
+        more = [_first_grade()] if with_grade else extra
+        closed = segment_totals(in_windows(readings, windowing), more)
         steps = latest_closed_windows(closed, windowing)
         return steps.where(F.col("age_ms") == 0).drop("age_ms")
 
@@ -48,6 +48,12 @@ def segment_windows(
     return blocks.without_margins(with_previous_speed(windows, windowing.reach_ms))
 
 
+def closed_segment_windows(readings: DataFrame, windowing: Windowing) -> DataFrame:
+    """A stream's segment windows with their grade but no previous speed: one stateful step."""
+    windowed = in_windows(readings.where(valid_segment_reading()), windowing)
+    return segment_totals(windowed, [_first_grade()])
+
+
 def intersection_windows(readings: DataFrame, windowing: Windowing = STANDARD.window) -> DataFrame:
     """One row per intersection and non-empty window of its valid readings."""
     windowed = in_windows(readings.where(valid_intersection_reading()), windowing)
@@ -132,6 +138,10 @@ def latest_closed_windows(closed: DataFrame, windowing: Windowing, keep_ms: int
     )
 
 
+def _first_grade() -> Column:
+    return F.min_by("grade", F.struct("seq", "event_ms")).alias("grade")
+
+
 def _totals(windowed: DataFrame, keys: list[str], aggregates: list[Column]) -> DataFrame:
     aggregates = [F.count("*").alias("readings"), *aggregates]
     if not windowed.isStreaming:

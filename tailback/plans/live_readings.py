@@ -4,7 +4,6 @@ The log is one delivery, so no reading is late. Its last windows stay open and g
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,6 @@ from tailback.functions import formats
 from tailback.functions.formats import MessageFormat
 from tailback.models import next_window
 from tailback.models.linear import LinearModel
-from tailback.operators import grading
 from tailback.plans.common_sql import PARSED, PARSED_WINDOWS, WATERMARK, micros
 from tailback.plans.congestion import CLASSIFIED_COLUMNS
 from tailback.plans.messages import raw_log
@@ -24,7 +22,7 @@ from tailback.sources.tables import ROAD_SEGMENTS, SEGMENT_READINGS
 from tailback.streaming import monitors, warning_jobs
 from tailback.streaming.archive import Archive
 from tailback.streaming.consumer import Consumer
-from tailback.streaming.runner import Run, start_appending
+from tailback.streaming.runner import DROP_LATE_AT_ONCE, Run, start_appending
 from tailback.streaming.status import SegmentStatus
 from tailback.streaming.system import run_system
 
@@ -41,12 +39,6 @@ STREAM_SEGMENT_WARNINGS_SQL = f"""WITH {PARSED_WINDOWS}
 SELECT * FROM segment_alarms WHERE window_end <= {WATERMARK}"""
 
 
-def stream_state_expiry_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live segment warnings, with each previous speed forgotten after 30 real seconds."""
-    expiring = replace(STANDARD.window, wall_clock_expiry_ms=30_000)
-    return stream_segment_warnings(spark, data_dir, Settings(window=expiring))
-
-
 def stream_intersection_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intersection warnings that the live job publishes as JSON, read back."""
     start = warning_jobs.start_intersection_job
@@ -101,7 +93,10 @@ QUALIFY window_end = max(window_end) OVER (PARTITION BY segment_id)"""
 
 def stream_classify_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closed segment window with its previous speed, level and deciding rule."""
-    return _appended(spark, data_dir, grading.classify_windows)
+    folder = work_folder(spark, "live-windows")
+    record = warning_jobs.WindowRecord(spark, f"{folder}/windows")
+    record.start(Run(raw_log(data_dir), f"{folder}/progress")).awaitTermination()
+    return record.read().drop("prev_expired")
 
 
 STREAM_CLASSIFY_WINDOWS_SQL = f"""WITH {PARSED_WINDOWS}
@@ -140,7 +135,8 @@ FROM numbered GROUP BY segment_id, spell HAVING last_ms + 30000 <= {WATERMARK}""
 def stream_grade_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ten seconds, each road grade's speed over the last minute, relative to free flow."""
     register = ROAD_SEGMENTS.load(spark, data_dir)
-    return _appended(spark, data_dir, partial(monitors.grade_speeds, register=register))
+    speeds = partial(monitors.grade_speeds, register=register)
+    return _appended(spark, data_dir, speeds, DROP_LATE_AT_ONCE)
 
 
 STREAM_GRADE_SPEED_SQL = f"""WITH {PARSED},

@@ -16,11 +16,11 @@ from tailback.sources.history_store import HistoryTable
 from tailback.sources.stores import AppendTable
 from tailback.sources.tables import ROAD_LINKS, WARNING_HISTORY
 from tailback.streaming.alerts import Alerts
-from tailback.streaming.approaches import APPROACH_OPTIONS, congested_approaches
+from tailback.streaming.approaches import Approaches
 from tailback.streaming.consumer import SKIPPED_SCHEMA, Consumer
 from tailback.streaming.dashboard import Feed, Recent, Trend, start_dashboard_job
 from tailback.streaming.episodes import Episodes
-from tailback.streaming.runner import Run, start_appending
+from tailback.streaming.runner import Run
 
 
 def stream_warning_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +125,9 @@ FROM alerts"""
 def stream_intersection_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intersection warnings matched with warnings on the segments that lead into them."""
     folder, run = _new_run(spark, data_dir, "approaches")
-    matches = congested_approaches(run.messages(spark), ROAD_LINKS.load(spark, data_dir))
-    start_appending(matches, run, f"{folder}/matches", APPROACH_OPTIONS).awaitTermination()
-    return spark.read.schema(matches.schema).parquet(f"{folder}/matches")
+    approaches = Approaches(spark, folder)
+    approaches.start(run, ROAD_LINKS.load(spark, data_dir)).awaitTermination()
+    return approaches.read()
 
 
 STREAM_INTERSECTION_APPROACHES_SQL = f"""WITH {ACCEPTED},

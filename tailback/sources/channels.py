@@ -3,6 +3,9 @@
 Every channel is read as ``seq``, ``received_at`` and ``payload``, as a table or as a stream, and
 is written from a single ``payload`` column. Its ``options`` go to Spark's streaming source, for
 example ``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger`` to limit the size of a delivery.
+
+Where a source has no ``seq``, it is the millisecond of arrival followed by a place within it. That
+has to fit 64 bits; the ``position`` of ``arrivals`` need not, and ``MessageLog`` numbers by it.
 """
 
 import time
@@ -11,18 +14,22 @@ from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tailback.scaling.lookup import look_up
 from tailback.scaling.ordering import ROW_BITS, row_in_partition, with_row_numbers
+from tailback.scaling.runs import with_number_in_run
 from tailback.scaling.tasks import leaves_cores_idle, over_all_cores
 from tailback.sources.folders import Location
 from tailback.sources.stores import drafting
 from tailback.sources.tables import MESSAGE_SCHEMA, replace_output
 
-MAX_KAFKA_PARTITIONS = 2**16
+# A signed seq with this many bits for the place holds the times from 1961 to 2100.
+_PLACE_BITS = 22
+_MIDDLE_MS = 1_920_000_000_000
+_OFFSET_BITS = 14
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -40,6 +47,10 @@ class Source(Protocol):
 
     def stream(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
         """The messages as they come. ``progress`` is the reading job's own folder."""
+        return self.arrivals(spark, start, progress).drop("position")
+
+    def arrivals(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
+        """The stream with each message's ``position``, which sorts exactly by arrival."""
 
 
 class Sink(Protocol):
@@ -48,7 +59,7 @@ class Sink(Protocol):
 
 
 @dataclass(frozen=True)
-class TableChannel:
+class TableChannel(Source):
     """A Parquet file, or a folder of them, that holds messages in their envelope."""
 
     path: str
@@ -57,11 +68,11 @@ class TableChannel:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._spread(self._load(spark.read))
 
-    def stream(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
+    def arrivals(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
         messages = self._load(spark.readStream.options(**self.options))
         if start == Start.NEWEST:
-            messages = _after_first_start(messages, self._load(spark.read), progress)
-        return self._spread(messages)
+            messages = _after_first_start(messages, self._load(spark.read), F.col("seq"), progress)
+        return self._spread(messages).withColumn("position", F.col("seq"))
 
     def _load(self, reader: Reader) -> DataFrame:
         declared = reader.schema(MESSAGE_SCHEMA)
@@ -73,11 +84,11 @@ class TableChannel:
 
 
 @dataclass(frozen=True)
-class LinesChannel:
+class LinesChannel(Source):
     """A folder of JSON-lines files. A line is received when its file was last written.
 
-    Read as a table, ``seq`` follows the files by age and name, and then their lines. A stream
-    cannot see line numbers, so there ``seq`` is the file's time, shared by all its lines.
+    ``seq`` follows the files by age, and then their lines. Read as a table, files of one
+    millisecond go by name; in a stream their lines interleave, so ``publish`` never makes such.
     """
 
     path: str
@@ -94,12 +105,18 @@ class LinesChannel:
             "payload",
         )
 
-    def stream(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
+    def arrivals(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
         self.create(spark)
-        messages = self._by_file_time(spark.readStream.options(**self.options))
+        lines = self._with_origin(spark.readStream.options(**self.options))
         if start == Start.NEWEST:
-            return _after_first_start(messages, self._by_file_time(spark.read), progress)
-        return messages
+            written = F.unix_millis("received_at")
+            lines = _after_first_start(lines, self._with_origin(spark.read), written, progress)
+        numbered = with_number_in_run(lines, "split", "line")
+        # A split has fewer lines than bytes, so this rises through the whole file.
+        place = F.col("first_byte") + F.col("line")
+        position = F.struct("received_at", "file", place.alias("place")).alias("position")
+        seq = _seq(F.col("received_at"), place)
+        return numbered.select(seq, "received_at", "payload", position)
 
     def create(self, spark: SparkSession) -> "LinesChannel":
         """Make the folder, so that it can be read before anything is published."""
@@ -107,15 +124,16 @@ class LinesChannel:
         return self
 
     def publish(self, payloads: DataFrame, delivery: str) -> None:
-        """Add a delivery exactly once. Its files all get one time, whichever task ended first."""
+        """Add a delivery exactly once. Its files are timed a millisecond apart, in their order."""
         folder, name = Location(payloads.sparkSession, self.path), f"delivery={delivery}"
         if (folder / name).exists():
             return
         with drafting(folder, name) as draft:
             payloads.write.text(draft.path)
-            now_ms = time.time_ns() // 1_000_000
-            for file in draft.names():
-                (draft / file).set_time(now_ms)
+            files = [name for name in draft.names() if name.startswith("part-")]
+            for epoch_ms, file in enumerate(files, start=time.time_ns() // 1_000_000):
+                (draft / file).set_time(epoch_ms)
+            time.sleep(len(files) / 1000)
 
     def replace(self, payloads: DataFrame) -> None:
         """Put these messages in the place of an earlier batch run's."""
@@ -124,18 +142,24 @@ class LinesChannel:
     def _lines(self, reader: Reader) -> DataFrame:
         return reader.schema("payload string").text(self.path, recursiveFileLookup=True)
 
-    def _by_file_time(self, reader: Reader) -> DataFrame:
-        written = F.col("_metadata.file_modification_time")
-        envelope = (F.unix_micros(written).alias("seq"), written.alias("received_at"), "payload")
-        return self._lines(reader).select(*envelope)
+    def _with_origin(self, reader: Reader) -> DataFrame:
+        file, first_byte = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        return self._lines(reader).select(
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            "payload",
+            file.alias("file"),
+            first_byte.alias("first_byte"),
+            F.xxhash64(file, first_byte).alias("split"),
+        )
 
 
 @dataclass(frozen=True)
-class KafkaChannel:
+class KafkaChannel(Source):
     """A Kafka topic. It needs Spark's Kafka connector on the class path.
 
-    ``seq`` interleaves the offsets of the partitions. Spark writes to Kafka at least once, so a
-    delivery that is repeated after a crash is sent again.
+    Records are ordered by time, partition and offset. ``seq`` has room for the last 8 bits of the
+    partition and 14 of the offset, which matters only within a millisecond. Spark writes to Kafka
+    at least once, so a delivery that is repeated after a crash is sent again.
     """
 
     servers: str
@@ -143,9 +167,9 @@ class KafkaChannel:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.read)
+        return self._load(spark.read).drop("position")
 
-    def stream(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
+    def arrivals(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
         offsets = "latest" if start == Start.NEWEST else "earliest"
         return self._load(spark.readStream.option("startingOffsets", offsets))
 
@@ -158,25 +182,46 @@ class KafkaChannel:
 
     def _load(self, reader: Reader) -> DataFrame:
         records = reader.load(format="kafka", subscribe=self.topic, **self._connection())
-        return records.select(
-            (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
-            F.col("timestamp").alias("received_at"),
-            F.col("value").cast("string").alias("payload"),
-        )
+        return broker_messages(records)
 
 
+@dataclass(frozen=True)
 class ConsoleChannel:
-    """Prints every message to the output of the executor that holds it."""
+    """Shows the first ``most`` messages of each delivery where the job was started."""
+
+    most: int = 1000
 
     def publish(self, payloads: DataFrame, delivery: str) -> None:
-        payloads.foreach(lambda message: print(message.payload, flush=True))
+        shown = payloads.take(self.most)
+        for message in shown:
+            print(message.payload, flush=True)
+        if len(shown) == self.most and (more := payloads.count() - self.most):
+            print(f"... and {more} more in delivery {delivery}", flush=True)
+
+
+def broker_messages(records: DataFrame) -> DataFrame:
+    """Records with a ``timestamp``, ``partition``, ``offset`` and ``value``, as ``arrivals``."""
+    partition = F.pmod("partition", F.lit(2 ** (_PLACE_BITS - _OFFSET_BITS)))
+    place = F.shiftleft(partition, _OFFSET_BITS) + F.pmod("offset", F.lit(2**_OFFSET_BITS))
+    return records.select(
+        _seq(F.col("timestamp"), place),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("payload"),
+        F.struct("timestamp", "partition", "offset").alias("position"),
+    )
+
+
+def _seq(arrived: Column, place: Column) -> Column:
+    return (F.shiftleft(F.unix_millis(arrived) - _MIDDLE_MS, _PLACE_BITS) + place).alias("seq")
 
 
-def _after_first_start(messages: DataFrame, kept: DataFrame, progress: str) -> DataFrame:
+def _after_first_start(
+    messages: DataFrame, kept: DataFrame, order: Column, progress: str
+) -> DataFrame:
     """Skip what the channel held when the job first started, which is noted for its restarts."""
-    note = Location(messages.sparkSession, progress) / "started_after_seq"
+    note = Location(messages.sparkSession, progress) / "started_after"
     if not note.exists():
-        last_seq = kept.agg(F.max("seq")).first()[0]
-        note.create_text("" if last_seq is None else str(last_seq))
+        last = kept.agg(F.max(order)).first()[0]
+        note.create_text("" if last is None else str(last))
     noted = note.read_text()
-    return messages.where(F.col("seq") > int(noted)) if noted else messages
+    return messages.where(order > int(noted)) if noted else messages

@@ -1,6 +1,7 @@
 """Operator alerts kept from the warning stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.functions.times import MINUTE_MS
@@ -10,6 +11,8 @@ from tailback.scaling.lineage import cached
 from tailback.sources.stores import AppendTable, VersionedTable
 from tailback.streaming.runner import Delivery, Run, start_job
 
+_MEMORY_BUCKETS = 16
+
 
 class Alerts:
     """``alerts`` holds the result, and ``memory`` each segment's last alert.
@@ -21,7 +24,8 @@ class Alerts:
     def __init__(self, spark: SparkSession, folder: str, cooldown_ms: int = MINUTE_MS):
         self._spark = spark
         self._alerts = AppendTable(spark, f"{folder}/alerts", alerts.ALERT_SCHEMA)
-        self._memory = VersionedTable(spark, f"{folder}/memory", alerts.MEMORY_SCHEMA)
+        bucket = F.pmod(F.hash("segment_id"), F.lit(_MEMORY_BUCKETS))
+        self._memory = VersionedTable(spark, f"{folder}/memory", alerts.MEMORY_SCHEMA, bucket)
         self._cooldown_ms = cooldown_ms
 
     def start(self, run: Run) -> StreamingQuery:
@@ -31,8 +35,12 @@ class Alerts:
         return self._alerts.read()
 
     def _update(self, delivery: Delivery) -> None:
-        scanned = alerts.scan_warnings(delivery.rows, self._memory.read(), self._cooldown_ms)
-        with cached(scanned):
+        """Only the delivery's own segments are scanned, and only their buckets are written."""
+        buckets = self._memory.periods_of(delivery.rows)
+        stored, warned = self._memory.read(buckets), delivery.rows.select("segment_id").distinct()
+        needed, others = (stored.join(warned, "segment_id", how) for how in ("semi", "anti"))
+        with cached(alerts.scan_warnings(delivery.rows, needed, self._cooldown_ms)) as scanned:
             # The memory goes last: a delivery cut short in between is scanned from the old one.
             self._alerts.append(alerts.alerts_of(scanned), delivery.name)
-            self._memory.replace(alerts.memory_of(scanned), delivery.name)
+            memory = others.unionByName(alerts.memory_of(scanned))
+            self._memory.replace(memory, delivery.name, buckets)

@@ -1,57 +1,83 @@
 """Matching live intersection warnings with warnings on the segments that lead into them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tailback.config import STANDARD
-from tailback.functions.times import HOUR_MS, interval, period_number
+from tailback.functions.times import HOUR_MS, period_number
 from tailback.operators.warning_messages import intersection_warning_events, segment_warning_events
-from tailback.scaling.lookup import look_up, salt
+from tailback.scaling.lineage import cached
+from tailback.scaling.lookup import look_up
+from tailback.sources.stores import AppendTable, VersionedTable
+from tailback.streaming.runner import Delivery, Run, start_job
 
-# A match is written as soon as both warnings are there, so batches without data have no work.
-APPROACH_OPTIONS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# An intersection's own warning has no segment.
+_WARNED_SCHEMA = "intersection_id bigint, segment_id bigint, window_start bigint"
+_MATCH_SCHEMA = (
+    "intersection_id bigint, intersection_start bigint, segment_id bigint, segment_start bigint,"
+    " lead_ms bigint"
+)
+_PERIOD_MS = 6 * HOUR_MS
 
 
-def congested_approaches(
-    messages: DataFrame, links: DataFrame, within_ms: int = 30_000, lateness_ms: int = 3 * HOUR_MS
-) -> DataFrame:
-    """Each distinct pair of such warnings whose windows start at most ``within_ms`` apart.
+class Approaches:
+    """``matches`` holds each pair of such warnings whose windows start ``within_ms`` of each other.
 
-    Warnings are remembered until windows ``lateness_ms`` newer have been seen on both sides.
-    Copies are dropped before the join, and its key includes a slot of time, so a busy intersection
-    is spread over many keys and meets only the warnings near its own.
+    ``warned`` keeps the distinct warned windows of both kinds by period, so a warning finds its
+    matches however late it comes, and a delivery reads only the periods around its own windows.
     """
-    slot_ms = 2 * within_ms + 1
-    ends = links.select("segment_id", F.col("to_intersection_id").alias("leads_into")).dropna()
-    leading = look_up(segment_warning_events(messages), ends, ["segment_id"])
-    segments = _distinct_windows(leading, "segment", ["segment_id", "leads_into"], lateness_ms)
-    intersections = _distinct_windows(
-        intersection_warning_events(messages), "intersection", ["intersection_id"], lateness_ms
-    )
 
-    start = F.col("intersection_start")
+    def __init__(self, spark: SparkSession, folder: str, within_ms: int = 30_000):
+        if not 0 <= within_ms <= _PERIOD_MS:
+            raise ValueError(f"warnings can be matched over at most {_PERIOD_MS} ms")
+        period = period_number(F.col("window_start"), _PERIOD_MS)
+        self._spark = spark
+        self._warned = VersionedTable(spark, f"{folder}/warned", _WARNED_SCHEMA, period)
+        self._matches = AppendTable(spark, f"{folder}/matches", _MATCH_SCHEMA)
+        self._within_ms = within_ms
+
+    def start(self, run: Run, links: DataFrame) -> StreamingQuery:
+        messages = run.messages(self._spark)
+        ends = links.select("segment_id", F.col("to_intersection_id").alias("intersection_id"))
+        leading = look_up(segment_warning_events(messages), ends.dropna(), ["segment_id"])
+        both = leading.unionByName(intersection_warning_events(messages), allowMissingColumns=True)
+        warned = both.select("intersection_id", "segment_id", "window_start")
+        return start_job(warned, run, self._update)
+
+    def read(self) -> DataFrame:
+        return self._matches.read()
+
+    def _update(self, delivery: Delivery) -> None:
+        periods = self._warned.periods_of(delivery.rows)
+        stored = self._warned.read({period + step for period in periods for step in (-1, 0, 1)})
+        windows = (
+            delivery.rows.withColumn("is_new", F.lit(True))
+            .unionByName(stored.withColumn("is_new", F.lit(False)))
+            .groupBy(*stored.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        with cached(windows):
+            # The windows go last: until then, a repeated delivery finds the same matches.
+            self._matches.append(_new_matches(windows, self._within_ms), delivery.name)
+            touched = windows.where(self._warned.period.isin(*periods))
+            self._warned.replace(touched, delivery.name, periods)
+
+
+def _new_matches(windows: DataFrame, within_ms: int) -> DataFrame:
+    """The join's key includes a slot of time, so a busy intersection is spread over many keys."""
+    slot_ms, start = 2 * within_ms + 1, F.col("window_start")
     first, last = (period_number(start + shift, slot_ms) for shift in (-within_ms, within_ms))
-    slotted = intersections.withColumn("slot", F.explode(F.sequence(first, last)))
-    reach, at = F.expr(f"INTERVAL {interval(within_ms)}"), F.col("intersection_time")
-    is_match = (
-        (F.col("leads_into") == F.col("intersection_id"))
-        & (period_number(F.col("segment_start"), slot_ms) == F.col("slot"))
-        & F.col("segment_time").between(at - reach, at + reach)
-    )
-    return slotted.join(segments, is_match).select(
+    intersections = windows.where(F.isnull("segment_id")).select(
         "intersection_id",
-        "intersection_start",
-        "segment_id",
-        "segment_start",
-        (start - F.col("segment_start")).alias("lead_ms"),
+        start.alias("intersection_start"),
+        F.col("is_new").alias("is_new_intersection"),
+        F.explode(F.sequence(first, last)).alias("slot"),
+    )
+    segments = windows.where(F.isnotnull("segment_id")).withColumns(
+        {"segment_start": start, "slot": period_number(start, slot_ms)}
+    )
+    return (
+        intersections.join(segments, ["intersection_id", "slot"])
+        .withColumn("lead_ms", F.col("intersection_start") - F.col("segment_start"))
+        .where((F.abs("lead_ms") <= within_ms) & (F.col("is_new") | F.col("is_new_intersection")))
     )
-
-
-def _distinct_windows(warnings: DataFrame, kind: str, ids: list[str], delay_ms: int) -> DataFrame:
-    """Copies are dropped per salt first, so that a flood of them does not meet in one task."""
-    start = F.col("window_start")
-    # Timed by the window's end, since a new stream already counts the epoch itself as late.
-    end = F.timestamp_millis(start + STANDARD.window.length_ms).alias(f"{kind}_time")
-    windows = warnings.select(*ids, start.alias(f"{kind}_start"), end, salt().alias("salt"))
-    timed = windows.withWatermark(f"{kind}_time", interval(delay_ms))
-    return timed.dropDuplicates().drop("salt").dropDuplicates()

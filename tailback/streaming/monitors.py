@@ -10,9 +10,12 @@ from tailback.functions.validity import plausible_speed
 from tailback.operators.roads import with_free_flow_speed
 from tailback.operators.windows import in_windows, segment_totals, with_watermark
 from tailback.scaling.lookup import look_up
+from tailback.streaming.runner import DROP_LATE_AT_ONCE
 
 # Spells are merged within every task first, so a flooding segment reaches the shuffle as few rows.
-SILENCE_OPTIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+SILENCE_OPTIONS = DROP_LATE_AT_ONCE | {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def deduplicated_windows(readings: DataFrame, windowing: Windowing = STANDARD.window) -> DataFrame:

@@ -1,17 +1,22 @@
 """Starting a live job, and handing its micro-batches on as named deliveries."""
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tailback.scaling.lineage import cached
+from tailback.session import configured
 from tailback.sources.channels import Source, Start
 from tailback.sources.folders import Location
 
+# Spark usually judges lateness by the watermark of the micro-batch before, so that stateful steps
+# can be chained. A query with a single such step can use the current one.
+DROP_LATE_AT_ONCE = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 # Executors keep state on their disks rather than in the heap, and upload only its changes.
 _ON_A_CLUSTER = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -105,7 +110,7 @@ def _start(
 ) -> StreamingQuery:
     spark = stream.sparkSession
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    with _STARTING, _settings(spark, {**_defaults(spark, run), **(options or {})}):
+    with _STARTING, configured(spark, {**_defaults(spark, run), **(options or {})}):
         return writer.trigger(**trigger).start(checkpointLocation=f"{run.progress}/checkpoint")
 
 
@@ -117,19 +122,3 @@ def _defaults(spark: SparkSession, run: Run) -> dict[str, str]:
     if Location(spark, run.progress).is_on_local_file_system():
         defaults = defaults | _ON_A_LOCAL_DISK
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-
-
-@contextmanager
-def _settings(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back at once."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -4,18 +4,30 @@ A window closes when any road's reading is timed ``delay_ms`` past its end. Its
 published once, and readings that still come for it are dropped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.config import STANDARD, Settings
 from tailback.functions import formats
+from tailback.functions.formats import MessageFormat
 from tailback.operators import grading, reading_messages
 from tailback.operators.warning_messages import encode_warnings
+from tailback.scaling.lineage import cached
 from tailback.sources.channels import Sink
-from tailback.streaming.runner import Delivery, Run, start_job
+from tailback.sources.stores import AppendTable
+from tailback.streaming.closed_windows import start_window_job
+from tailback.streaming.runner import DROP_LATE_AT_ONCE, Delivery, Run, start_job
+
+_RECORD_SCHEMA = (
+    "segment_id bigint, window_start bigint, window_end bigint, grade string, readings bigint,"
+    " avg_speed double, total_vehicles double, prev_speed double, level string, rule_name string,"
+    " prev_expired boolean"
+)
 
 
 def segment_readings(spark: SparkSession, run: Run) -> DataFrame:
@@ -30,8 +42,12 @@ def start_segment_job(
     spark: SparkSession, run: Run, outputs: Sequence[Sink], settings: Settings = STANDARD
 ) -> StreamingQuery:
     """Publish the severe and risky segment windows to every output."""
-    warnings = grading.segment_warnings(segment_readings(spark, run), settings)
-    return _publish(encode_warnings(warnings, formats.SEGMENT_WARNING), run, outputs)
+
+    def publish(windows: Delivery) -> None:
+        warnings = grading.warnings_of_windows(windows.rows, settings.segment)
+        _publish(formats.SEGMENT_WARNING, outputs, replace(windows, rows=warnings))
+
+    return start_window_job(segment_readings(spark, run), run, settings.window, publish)
 
 
 def start_intersection_job(
@@ -40,16 +56,40 @@ def start_intersection_job(
     """Publish the congested intersection windows to every output."""
     readings = _counted(reading_messages.parse_intersection_readings(run.messages(spark)))
     warnings = grading.intersection_warnings(readings, settings)
-    return _publish(encode_warnings(warnings, formats.INTERSECTION_WARNING), run, outputs)
+    publish = partial(_publish, formats.INTERSECTION_WARNING, outputs)
+    return start_job(warnings, run, publish, options=DROP_LATE_AT_ONCE)
+
+
+class WindowRecord:
+    """Every closed segment window, warned or not, with its previous speed and deciding rule."""
+
+    def __init__(self, spark: SparkSession, path: str, settings: Settings = STANDARD):
+        self._spark = spark
+        self._table = AppendTable(spark, path, _RECORD_SCHEMA)
+        self._settings = settings
+
+    def start(self, run: Run, clock: Callable[[], Column] = F.current_timestamp) -> StreamingQuery:
+        readings = segment_readings(self._spark, run)
+        return start_window_job(readings, run, self._settings.window, self._append, clock)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _append(self, windows: Delivery) -> None:
+        rows = grading.classified(windows.rows, self._settings.segment, "prev_expired")
+        self._table.append(rows, windows.name)
 
 
 def _counted(readings: DataFrame) -> DataFrame:
     return readings.observe("valid_readings", F.count("*").alias("rows"))
 
 
-def _publish(payloads: DataFrame, run: Run, outputs: Sequence[Sink]) -> StreamingQuery:
-    def publish(delivery: Delivery) -> None:
-        for output in outputs:
-            output.publish(delivery.rows, delivery.name)
-
-    return start_job(payloads, run, publish)
+def _publish(message: MessageFormat, outputs: Sequence[Sink], warnings: Delivery) -> None:
+    """Send warnings in the order in which their windows closed, and then by road."""
+    with cached(warnings.rows) as rows:
+        if not rows.count():
+            return
+        in_order = rows.orderBy("window_start", message.fields[0].column)
+        with cached(encode_warnings(in_order, message)) as payloads:
+            for output in outputs:
+                output.publish(payloads, warnings.name)

@@ -6,8 +6,19 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tailback.sources.channels import ConsoleChannel, KafkaChannel, LinesChannel, Start
-from tests.builders import column, lines_in, messages
+from tailback.session import configured
+from tailback.sources.channels import (
+    ConsoleChannel,
+    KafkaChannel,
+    LinesChannel,
+    Start,
+    TableChannel,
+)
+from tailback.streaming.alerts import Alerts
+from tailback.streaming.dashboard import Feed, start_dashboard_job
+from tailback.streaming.message_log import MessageLog
+from tailback.streaming.runner import Run
+from tests.builders import column, lines_in, messages, tuples, warning_json
 
 
 def test_lines_are_numbered_by_file_age_and_then_by_line(spark, tmp_path):
@@ -26,12 +37,46 @@ def test_lines_are_numbered_by_file_age_and_then_by_line(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_the_lines_of_one_delivery_arrive_together_and_once(spark, tmp_path):
+def test_published_lines_arrive_once_and_in_their_order(spark, tmp_path):
     channel = LinesChannel(str(tmp_path))
     payloads = spark.range(16, numPartitions=16).selectExpr("string(id) AS payload")
-    for delivery in ("first", "first", "second"):
+    for delivery in ("first", "first", "a second"):
         channel.publish(payloads, delivery)
-    assert column(channel.read(spark).groupBy("received_at").count(), "count") == [16, 16]
+    assert column(channel.read(spark), "payload", "received_at") == [*map(str, range(16))] * 2
+
+
+def test_a_stream_of_lines_has_the_order_of_a_log(spark, inbox, tmp_path):
+    payloads = [warning_json(-10_000 * line, ["risky", "severe"][line == 9]) for line in range(25)]
+    inbox.deliver(*payloads)
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "file").write_text("\n".join(payloads))
+    lines = Run(LinesChannel(str(tmp_path / "lines")), str(tmp_path / "lines-progress"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        for run in (inbox.run, lines):
+            feed = Feed(spark, f"{run.progress}-feed")
+            alerts = Alerts(spark, f"{run.progress}-alerts")
+            start_dashboard_job(spark, run.part("feed"), feed).awaitTermination()
+            alerts.start(run.part("alerts")).awaitTermination()
+            clocks = column(feed.read(), "window_clock", "list_position")
+            assert clocks == sorted(clocks) and (clocks[0], clocks[-1]) == ("23:56:00", "23:59:10")
+            found = tuples(alerts.read(), "reason", "suppressed_before")
+            assert found == [("escalated", 8), ("first", 0)]
+
+
+def test_a_recorded_log_numbers_files_of_one_time_by_name_and_resumes(spark, tmp_path):
+    def arrive(second: int, **files: str) -> None:
+        for name, text in files.items():
+            (tmp_path / "lines" / name).write_text(text)
+            os.utime(tmp_path / "lines" / name, (second, second))
+        run = Run(LinesChannel(str(tmp_path / "lines")), str(tmp_path / "progress"), Start.NEWEST)
+        MessageLog(spark, str(tmp_path / "log")).start(run).awaitTermination()
+
+    (tmp_path / "lines").mkdir()
+    arrive(1, old="skipped")
+    arrive(2, z="c\n\nd", y="b\na")
+    arrive(3, x="e")
+    log = TableChannel(str(tmp_path / "log")).read(spark)
+    assert tuples(log, "seq", "payload") == list(enumerate(["b", "a", "c", "", "d", "e"], start=1))
 
 
 def test_replacing_lines_drops_the_earlier_ones(spark, tmp_path):
@@ -42,10 +87,8 @@ def test_replacing_lines_drops_the_earlier_ones(spark, tmp_path):
 
 
 def test_the_console_prints_each_message(spark, capsys):
-    rows = messages(spark, ["{}", "[]"]).collect()
-    # Real tasks print to their executor's output, which a test cannot see.
-    ConsoleChannel().publish(Mock(foreach=lambda act: list(map(act, rows))), "delivery")
-    assert capsys.readouterr().out == "{}\n[]\n"
+    ConsoleChannel(most=2).publish(messages(spark, ["{}", "[]", "1"]).select("payload"), "first")
+    assert capsys.readouterr().out == "{}\n[]\n... and 1 more in delivery first\n"
 
 
 @pytest.mark.parametrize("start, offsets", [(Start.OLDEST, "earliest"), (Start.NEWEST, "latest")])
@@ -54,9 +97,9 @@ def test_kafka_records_become_messages(spark, start, offsets):
     session = Mock()
     load = session.readStream.option.return_value.load
     load.return_value = spark.sql("""
-        SELECT *, timestamp_seconds(offset) AS timestamp
-        FROM VALUES (1, 5L, binary('b')), (0, 6L, binary('匝')), (0, 5L, binary('a')), (2, 6L, NULL)
-            AS records (partition, offset, value)""")
+        SELECT *, timestamp_seconds(second) AS timestamp
+        FROM VALUES (1, 5L, 1, binary('b')), (0, 900001L, 2, binary('匝')), (2, 0L, 3, NULL),
+            (0, 900000L, 1, binary('a')) AS records (partition, offset, second, value)""")
     stream = KafkaChannel("broker:9092", "raw").stream(session, start, "progress")
     assert stream.dtypes == messages(spark, [""]).dtypes
     assert column(stream, "payload", "seq") == ["a", "b", "匝", None]

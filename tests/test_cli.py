@@ -47,7 +47,7 @@ def test_a_live_job_publishes_to_every_output(spark, inbox, tmp_path):
     run(
         f"stream intersections --source table:{tmp_path}/inbox --progress {tmp_path}/progress"
         f" --output lines:{tmp_path}/a --output lines:{tmp_path}/b"
-        " --intersection-min-vehicles 2 --window-delay-ms 0"
+        " --start oldest --intersection-min-vehicles 2 --window-delay-ms 0"
     )
     first, second = (column(spark.read.text(f"{tmp_path}/{name}"), "value") for name in "ab")
     assert first == second and [json.loads(line)["vehicleCount"] for line in first] == [3]
@@ -57,13 +57,15 @@ def test_the_history_of_the_whole_system_can_be_looked_up(spark, inbox, tmp_path
     inbox.deliver(reading_json(0, 10, segment=7), reading_json(15_000))
     run(
         f"stream all --source table:{tmp_path}/inbox --progress {tmp_path}/progress"
-        f" --warnings lines:{tmp_path}/warnings --output {tmp_path}/out"
+        f" --warnings lines:{tmp_path}/warnings --output {tmp_path}/out --start oldest"
     )
     history = f"--history {tmp_path}/out/history"
     run(f"history-between {history} --after 2000-01-01 --until 2999-01-01 --output {tmp_path}/a")
     run(f"index-history {history} --output {tmp_path}/index")
     run(f"segment-history --index {tmp_path}/index --segment 7 --output {tmp_path}/b")
-    for name in "ab":
+    run(f"compact-history {history} --output {tmp_path}/out/history")
+    run(f"segment-history --index {tmp_path}/out/history --segment 7 --output {tmp_path}/c")
+    for name in "abc":
         assert column(spark.read.parquet(f"{tmp_path}/{name}"), "segment_id") == [7]
 
 
@@ -93,6 +95,8 @@ def test_every_other_command_writes_rows(spark, awkward_dir, tmp_path):
         f"stream forecast --source {raw} --model {tmp_path}/model.json",
         *(f"stream {job} --source {warnings}" for job in ("episodes", "alerts")),
         f"stream approaches --source {warnings} --links {table['road_links']}",
+        f"stream upkeep --source {warnings} --archive {archive}",
+        f"stream record --source {raw}",
     ]
 
     def writes_rows(number: int, command: str) -> bool:
@@ -113,6 +117,12 @@ def test_a_query_shows_its_first_rows(spark, data_dir, capsys):
     assert "arterial" in capsys.readouterr().out
 
 
+def test_warning_jobs_start_at_the_newest_message_and_the_consumer_at_the_oldest():
+    paths = "--source table:in --progress progress --output lines:out"
+    for job, start in [("segments", "newest"), ("intersections", "newest"), ("consumer", "oldest")]:
+        assert build_parser().parse_args(f"stream {job} {paths}".split()).start == start
+
+
 def test_channel_addresses():
     assert arguments.source("kafka://a:1,b:2/raw") == KafkaChannel("a:1,b:2", "raw")
     limited = TableChannel("hdfs:///raw", {"maxFilesPerTrigger": "9"})

@@ -33,6 +33,11 @@ def output(spark, tmp_path):
     return LinesChannel(str(tmp_path / "warnings")).create(spark)
 
 
+class Broken:
+    def publish(self, payloads, delivery):
+        raise OSError("made-up outage")
+
+
 def tick(at: int) -> str:
     """A reading of another, empty road, which only moves the clock."""
     return reading_json(at, segment=99, q=0)
@@ -63,6 +68,28 @@ def test_a_window_takes_readings_until_any_segment_closes_it(spark, inbox, outpu
     assert after(*too_late, reading_json(10_000, 40), tick(25_000)) == [(0, 15)]
 
 
+@pytest.mark.parametrize(
+    "start, message", [(start_segment_job, reading_json), (start_intersection_job, crossing_json)]
+)
+def test_late_readings_are_dropped_within_one_run(spark, inbox, output, start, message):
+    inbox.deliver(message(0, 10), message(15_000, 60))
+    time.sleep(0.01)
+    inbox.deliver(message(1_000, 200), message(-10_000, 5), message(16_000, 60))
+    one_by_one = replace(inbox.run.source, options={"maxFilesPerTrigger": "1"})
+    start(spark, replace(inbox.run, source=one_by_one), [output]).awaitTermination()
+    assert published(spark, output) == [(0, 10)]
+
+
+def test_a_previous_speed_survives_a_crash_while_publishing(spark, inbox, output):
+    inbox.deliver(reading_json(0, 80), tick(15_000))
+    start_segment_job(spark, inbox.run, [output]).awaitTermination()
+    inbox.deliver(reading_json(20_000, 50), tick(35_000))
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        start_segment_job(spark, inbox.run, [Broken(), output]).awaitTermination()
+    start_segment_job(spark, inbox.run, [output]).awaitTermination()
+    assert published(spark, output) == [(20_000, 50)]
+
+
 def test_a_stream_in_mild_disorder_gives_the_warnings_of_a_batch(spark, inbox, output):
     dice = Random(4)
     speeds = {cell: dice.choice([15, 28, 40, 70, None]) for cell in product(range(6), range(12))}
@@ -85,10 +112,6 @@ def test_a_stream_in_mild_disorder_gives_the_warnings_of_a_batch(spark, inbox, o
 
 
 def test_a_crash_between_two_outputs_loses_and_doubles_nothing(spark, inbox, output, tmp_path):
-    class Broken:
-        def publish(self, payloads, delivery):
-            raise OSError("made-up outage")
-
     log = LinesChannel(str(tmp_path / "log"))
     inbox.deliver(crossing_json(0), crossing_json(15_000))
     with pytest.raises(StreamingQueryException, match="made-up outage"):

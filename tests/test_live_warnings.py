@@ -8,15 +8,15 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tailback.operators.alerts import MEMORY_SCHEMA, alerts_of, scan_warnings
 from tailback.plans import live_warnings
 from tailback.sources import stores
 from tailback.sources.history_store import HistoryDatabase
 from tailback.sources.tables import ROAD_LINKS, WARNING_HISTORY
 from tailback.streaming.alerts import Alerts
-from tailback.streaming.approaches import APPROACH_OPTIONS, congested_approaches
+from tailback.streaming.approaches import Approaches
 from tailback.streaming.consumer import Consumer
 from tailback.streaming.episodes import Episodes
-from tailback.streaming.runner import start_appending
 from tests import awkward_data
 from tests.builders import T0, column, frame, tuples, warning_json
 from tests.comparing import assert_matches_sql, assert_same_frames, run_sql
@@ -106,39 +106,45 @@ def test_alerts(spark, awkward_dir, inbox, tmp_path, in_three_deliveries):
     assert set(column(alerts, "reason")) == {"first", "cooled_down", "escalated"}
 
 
-def test_approaches(spark, awkward_dir, inbox, tmp_path, in_three_deliveries):
-    links, table = ROAD_LINKS.load(spark, awkward_dir), str(tmp_path / "matches")
+def test_a_flooding_segment_raises_one_alert_a_minute(spark):
+    flood = spark.range(1_000_000).selectExpr(
+        "id * 1000 AS seq",
+        "timestamp_millis(id) AS received_at",
+        "1L AS segment_id",
+        "0L AS window_start",
+        "'risky' AS level",
+    )
+    alerts = alerts_of(scan_warnings(flood, stores.no_rows(spark, MEMORY_SCHEMA)))
+    assert tuples(alerts, "seq", "suppressed_before") == [
+        (minute * 60_000_000, 59_999 if minute else 0) for minute in range(17)
+    ]
 
-    def start():
-        # Some awkward warnings are dated 1970, so nothing may count as late.
-        never = 2 * awkward_data.MIDNIGHT
-        matches = congested_approaches(inbox.run.messages(spark), links, lateness_ms=never)
-        return start_appending(matches, inbox.run, table, APPROACH_OPTIONS)
 
-    in_three_deliveries(start)
+def test_approaches(spark, awkward_dir, inbox, tmp_path, in_three_deliveries):
+    links, approaches = ROAD_LINKS.load(spark, awkward_dir), Approaches(spark, str(tmp_path))
+    in_three_deliveries(lambda: approaches.start(inbox.run, links), failing_write=2)
     stated = live_warnings.STREAM_INTERSECTION_APPROACHES_SQL
-    assert_matches_sql(spark.read.parquet(table), awkward_dir, stated)
+    assert_matches_sql(approaches.read(), awkward_dir, stated)
+
 
+def test_approaches_match_a_warning_that_is_days_late(spark, inbox, tmp_path):
+    def crossing(at):
+        return json.dumps({"intersectionId": 5, "windowStart": T0 + at})
 
-def test_approaches_forget_warnings_that_can_no_longer_match(spark, inbox, tmp_path):
     links = frame(spark, "road_links", [{"segment_id": 1, "to_intersection_id": 5}])
-    table, remembered = str(tmp_path / "matches"), []
-    for at in range(0, 4 * awkward_data.DAY, awkward_data.DAY):
-        inbox.deliver(warning_json(at), json.dumps({"intersectionId": 5, "windowStart": T0 + at}))
-        matches = congested_approaches(inbox.run.messages(spark), links)
-        query = start_appending(matches, inbox.run, table, APPROACH_OPTIONS)
-        query.awaitTermination()
-        remembered.append([state.numRowsTotal for state in query.lastProgress.stateOperators])
-    assert remembered[1] == remembered[2] == remembered[3]
-    assert spark.read.parquet(table).count() == 4
-
-
-def test_a_database_gets_each_stored_row_once(spark, inbox, tmp_path):
+    later = 4 * awkward_data.DAY
+    for payloads in ([crossing(0), crossing(later), warning_json(later)], [warning_json(-10_000)]):
+        inbox.deliver(*payloads)
+        Approaches(spark, str(tmp_path)).start(inbox.run, links).awaitTermination()
+    assert column(Approaches(spark, str(tmp_path)).read(), "lead_ms") == [0, 10_000]
+
+
+def test_a_filled_database_gets_each_stored_row_once(spark, inbox, tmp_path):
     # Derby ships with Spark and runs inside its JVM, without a server or a port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     database = HistoryDatabase(f"jdbc:derby:memory:{tmp_path.name};create=true")
-    blank = stores.no_rows(spark, WARNING_HISTORY.schema)
-    columns = blank.withColumnsRenamed({"warning_id": "id", "warning_level": "level"})
+    earlier = frame(spark, "warning_history", [{"warning_id": each} for each in range(1, 40)])
+    columns = earlier.withColumnsRenamed({"warning_id": "id", "warning_level": "level"})
     columns.write.jdbc(database.url, database.table)
 
     consumer = replace(Consumer.in_folder(spark, str(tmp_path)), dashboard=(), database=database)
@@ -148,4 +154,6 @@ def test_a_database_gets_each_stored_row_once(spark, inbox, tmp_path):
     stored = WARNING_HISTORY.conform(consumer.history.read())
     database.copy(stored)
     assert stored.count() == 2
-    assert_same_frames(database.read(spark), stored)
+    assert_same_frames(database.read(spark), earlier.union(stored))
+    with pytest.raises(ValueError, match="another writer"):
+        database.copy(stored.withColumn("segment_id", stored.segment_id + 1))

@@ -27,11 +27,6 @@ def test_the_history_gets_every_storable_segment_warning(spark, data_dir):
     assert len(set(ids)) == len(ids) and ids[0] > 0
 
 
-def test_without_a_stall_the_wall_clock_changes_nothing(spark, data_dir):
-    warnings = live_readings.stream_state_expiry_wall_clock(spark, data_dir)
-    assert_matches_sql(warnings, data_dir, live_readings.STREAM_SEGMENT_WARNINGS_SQL)
-
-
 def test_each_job_resumes_and_the_dashboard_shows_refused_warnings(spark, inbox, tmp_path):
     warnings = LinesChannel(str(tmp_path / "warnings"))
     refused = reading_json(0, 10, segment=2, grade="x" * 21)
