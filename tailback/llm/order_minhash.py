@@ -48,12 +48,13 @@ def with_fingerprint(
     symbol is enough; null, empty and blank texts all have the fingerprint of no k-mers.
     """
     symbols = sketch.symbols_of(whole_text(text))
-    fingerprint = _tuple_hashes(F.col("ring"), sketch).alias(name)
+    fingerprint = _tuple_hashes(F.col("ring"), sketch).alias("fingerprint")
     return (
         docs.select(packed_row(docs, [name]), symbols.alias("symbols"))
         .select("row", _sorted_kmers(F.col("symbols"), sketch.k).alias("kmers"))
         .select("row", _numbered_ring(F.col("kmers")).alias("ring"))
-        .select("row.*", fields_once(F.struct(fingerprint)))
+        .select("row", fields_once(F.struct(fingerprint)))
+        .select("row.*", F.col("fingerprint").alias(name))
     )
 
 
