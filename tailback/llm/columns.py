@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROW_KEY = "struct<id: long, content: long>"
+
 
 def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
@@ -23,7 +25,7 @@ def characters_of(text: Column) -> Column:
 
 def row_key() -> Column:
     """A join key that tells documents apart even where their ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("content"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY)
 
 
 def columns_but(rows: DataFrame, names: Iterable[str]) -> list[Column]:

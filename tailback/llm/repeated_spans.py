@@ -25,15 +25,14 @@ from pyspark.sql import functions as F
 from tailback.functions.once import given
 from tailback.llm.batches import Texts, owners, small_batches
 from tailback.llm.collection_bwt import build_index
-from tailback.llm.columns import packed_row, row_key, whole_text
+from tailback.llm.columns import ROW_KEY, packed_row, row_key, whole_text
 from tailback.llm.tasks import Batches, Steps, map_batches
 from tailback.llm.window_pieces import WindowShape, hashes_of
 from tailback.sources.folders import Location, work_folder
 
 COLLECTION_PIECES = 1024
 
-_PIECES = """key struct<id: long, content: long>, start int,
-    anchor long, digest long, lead int, windows int"""
+_PIECES = f"key {ROW_KEY}, start int, anchor long, digest long, lead int, windows int"
 _PIECE = ["anchor", "digest"]
 _VERDICTS = "anchor long, digest long, first int, last int"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -68,11 +67,13 @@ def with_repeats(
     dealt = distinct.where("NOT is_crowded").repartition("anchor").sortWithinPartitions("anchor")
     judge = partial(_judge_collections, shape, collection_pieces, folder)
     counted = _judge_single_windows(distinct.where("is_crowded"), shape)
-    verdicts = steps.save(map_batches(dealt, judge, _VERDICTS).union(counted), role="distinct")
+    # Every copy of a repeated row has supplied its pieces, with the same verdict.
+    verdicts = map_batches(dealt, judge, _VERDICTS).union(counted).distinct()
+    verdicts = steps.save(verdicts, role="distinct")
 
     start = F.col("start")
     span = F.struct(start + F.col("first"), start + F.col("last") + min_bytes)
-    spans = F.sort_array(F.collect_list(span)).cast(_SPANS).alias("spans")
+    spans = F.sort_array(F.collect_set(span)).cast(_SPANS).alias("spans")
     marked = suspects.join(verdicts, _PIECE).groupBy("key").agg(spans)
     merged = steps.save(marked.select("key", _merged(F.col("spans")).alias("repeats")))
     rows = docs.select(packed_row(docs, ["repeats"]), row_key().alias("key"))
