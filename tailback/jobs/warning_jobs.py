@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tailback.config import STANDARD, Settings
 from tailback.functions import formats
-from tailback.operators import grading, reading_messages
+from tailback.functions.exact import MICRO
+from tailback.operators import grading, reading_messages, windows
 from tailback.operators.warning_messages import encode_warnings
+from tailback.scaling.lineage import cached
 from tailback.sources.channels import LinesChannel, Source
 from tailback.sources.tables import INTERSECTION_READINGS, SEGMENT_READINGS, write_table
 
@@ -35,16 +37,20 @@ def replay(
     The warnings replace those in the ``output`` folder, as the JSON lines that the live jobs
     publish. They are returned as read back, both kinds in one shape.
     """
-    messages = log.read(spark)
-    segments = grading.segment_warnings(reading_messages.parse_segment_readings(messages), settings)
-    intersections = grading.intersection_warnings(
-        reading_messages.parse_intersection_readings(messages), settings
-    )
-    LinesChannel(output).replace(
-        encode_warnings(segments, formats.SEGMENT_WARNING).union(
-            encode_warnings(intersections, formats.INTERSECTION_WARNING)
+    readings = reading_messages.parse_both_kinds(log.read(spark))
+    with cached(windows.parts_by_grade(readings, settings.window)) as parts:
+        roads = windows.windows_of_parts(parts.where(F.isnotnull("grade")), settings.window)
+        counted = (F.col("flow_sum") / MICRO).cast("long")
+        crossings = parts.where(F.isnull("grade")).withColumns(
+            {"intersection_id": F.col("segment_id"), "vehicle_count": counted}
+        )
+        segments = grading.warnings_of_windows(roads, settings.segment)
+        intersections = grading.congested_intersections(crossings, settings.intersection)
+        LinesChannel(output).replace(
+            encode_warnings(segments, formats.SEGMENT_WARNING).union(
+                encode_warnings(intersections, formats.INTERSECTION_WARNING)
+            )
         )
-    )
     both = formats.read_back_both(
         spark, output, formats.SEGMENT_WARNING, formats.INTERSECTION_WARNING
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.config import STANDARD, SegmentThresholds, Settings
+from tailback.config import STANDARD, IntersectionThresholds, SegmentThresholds, Settings
 from tailback.functions import rules
 from tailback.functions.once import with_column_once
 from tailback.functions.rules import Measures
@@ -92,7 +92,12 @@ def intersection_window_stats(readings: DataFrame, settings: Settings = STANDARD
 def intersection_warnings(readings: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """One warning per intersection window that is both slow and busy."""
     windows = intersection_windows(readings, settings.window)
-    return windows.where(rules.intersection_is_congested(settings.intersection)).select(
+    return congested_intersections(windows, settings.intersection)
+
+
+def congested_intersections(windows: DataFrame, limits: IntersectionThresholds) -> DataFrame:
+    """The warnings among rows of ``intersection_windows``."""
+    return windows.where(rules.intersection_is_congested(limits)).select(
         "intersection_id",
         rules.mean_speed().rounded().alias("avg_speed"),
         "vehicle_count",

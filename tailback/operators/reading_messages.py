@@ -78,6 +78,22 @@ def parse_intersection_readings(messages: DataFrame) -> DataFrame:
     return _parse(messages, INTERSECTION)
 
 
+def parse_both_kinds(messages: DataFrame) -> DataFrame:
+    """All valid readings from one pass, in the columns of a segment reading.
+
+    An intersection's reading has a null ``grade``, and its vehicle count as ``q``.
+    """
+    columns = "struct<segment_id bigint, grade string, q double, v double, event_ms bigint>"
+    road, crossing = F.col(SEGMENT.name), F.col(INTERSECTION.name)
+    count, speed = crossing.vehicle_count, crossing.avg_speed
+    shapes = {
+        SEGMENT: (road.segment_id, road.grade, road.q, road.v, road.event_ms),
+        INTERSECTION: (crossing.intersection_id, F.lit(None), count, speed, crossing.event_ms),
+    }
+    found = [F.when(_is_valid(kind), F.struct(*shapes[kind]).cast(columns)) for kind in shapes]
+    return decode(messages, *shapes).select("seq", F.inline(F.array_compact(F.array(*found))))
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
     """The messages that both parsers drop."""
     return rejected(decode(messages, SEGMENT, INTERSECTION))

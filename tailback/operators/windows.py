@@ -37,14 +37,25 @@ def segment_windows(
         steps = latest_closed_windows(closed, windowing)
         return steps.where(F.col("age_ms") == 0).drop("age_ms")
 
-    windowed = in_windows(readings, windowing)
     if with_grade:
-        # Text in an aggregate would make Spark sort all readings; as a key it is only hashed.
-        parts = segment_totals(windowed, [F.min("seq").alias("seq")], by=["grade"])
-        first_grade = F.min_by("grade", "seq").alias("grade")
-        windows = add_up_parts(parts, windowing.reach_ms, extra=[first_grade])
-    else:
-        windows = blocks.with_margins(segment_totals(windowed, extra), windowing.reach_ms)
+        return windows_of_parts(parts_by_grade(readings, windowing), windowing)
+    totals = segment_totals(in_windows(readings, windowing), extra)
+    windows = blocks.with_margins(totals, windowing.reach_ms)
+    return blocks.without_margins(with_previous_speed(windows, windowing.reach_ms))
+
+
+def parts_by_grade(readings: DataFrame, windowing: Windowing) -> DataFrame:
+    """Totals of valid readings per segment, window and grade, each with its first ``seq``.
+
+    Text in an aggregate would make Spark sort all readings; as a key it is only hashed.
+    """
+    return segment_totals(in_windows(readings, windowing), [F.min("seq").alias("seq")], ["grade"])
+
+
+def windows_of_parts(parts: DataFrame, windowing: Windowing) -> DataFrame:
+    """From ``parts_by_grade`` to ``segment_windows`` with their grade."""
+    first_grade = F.min_by("grade", "seq").alias("grade")
+    windows = add_up_parts(parts, windowing.reach_ms, extra=[first_grade])
     return blocks.without_margins(with_previous_speed(windows, windowing.reach_ms))
 
 

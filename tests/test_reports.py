@@ -1,7 +1,59 @@
 """Reports on inputs small enough to work out by hand."""
 
+import pytest
+
+from tailback.operators.lateness import warning_changes
+from tailback.operators.lead_up import lead_up
+from tailback.operators.series import fill_gaps
 from tailback.operators.spillback import spillback
-from tests.builders import frame, reading, readings, tuples
+from tailback.operators.traffic_reports import congestion_delay
+from tailback.operators.tuning import threshold_sweep, window_length_sweep
+from tests.builders import T0, frame, reading, readings, tuples
+
+
+def test_other_thresholds_warn_about_other_windows(spark):
+    rows = [reading(0, 80), reading(10_000, 60), reading(0, 27, 2), reading(0, 10, 3, q=14_400.0)]
+    swept = threshold_sweep(readings(spark, rows), (25, 30), (3, 5), (70, 80))
+    found = {row[:3]: row[3:] for row in swept.collect()}
+    assert found[30, 5, 70] == (0, 1, 1)
+    assert found[25, 5, 70] == (0, 0, 0)
+    assert found[30, 3, 80] == (1, 2, 3)
+
+
+def test_a_short_window_sees_a_dip_that_a_long_one_averages_away(spark):
+    swept = window_length_sweep(readings(spark, [reading(0, 70), reading(5_000, 10)]), (5, 10))
+    assert tuples(swept, *swept.columns) == [(5, 2, 1, 0, 1), (10, 1, 0, 0, 0)]
+
+
+def test_the_lead_up_is_the_minute_before_a_window(spark):
+    rows = [reading(-60_001, 99), reading(-60_000, 70), reading(-1, 40), reading(0, 5)]
+    warning = {"warning_id": 7, "segment_id": 1, "window_start": T0}
+    found = lead_up(frame(spark, "warning_history", [warning]), readings(spark, rows))
+    assert tuples(found, "readings", "mean_speed", "first_speed", "last_speed") == [(2, 55, 70, 40)]
+
+
+def test_late_readings_make_the_live_job_miss_and_invent_warnings(spark):
+    in_time = [reading(0, 10), reading(15_000, 60, segment=9)]
+    late = [reading(1_000, 90), reading(1_000, 10, segment=2)]
+    found = warning_changes(readings(spark, in_time + late))
+    assert tuples(found, "segment_id", "full_readings", "live_readings", "change_kind") == [
+        (1, 2, 1, "false_alarm"),
+        (2, 1, 0, "missed"),
+    ]
+
+
+def test_a_short_outage_is_filled_on_a_straight_line_and_a_long_one_is_not(spark):
+    rows = [reading(-10_000, 60), reading(20_000, 30), reading(100_000, 9)]
+    found = fill_gaps(readings(spark, rows))
+    assert tuples(found, "speed", "gap_windows") == [(9, 0), (30, 0), (40, 2), (50, 2), (60, 0)]
+
+
+def test_six_vehicles_crawling_along_half_a_kilometre_lose_a_quarter_of_an_hour(spark):
+    register = frame(spark, "road_segments", [{"segment_id": 1, "grade": "gradeTwo", "v_free": 60}])
+    links = frame(spark, "road_links", [{"segment_id": 1, "length_m": 500}])
+    rows = [reading(0, 10), reading(50_000, 50)]
+    found = congestion_delay(readings(spark, rows), register, links)
+    assert found.first()[2:] == pytest.approx((1, 3, 0.25))
 
 
 def test_a_jam_spreads_to_its_feeder_but_not_to_its_way_back(spark):
