@@ -28,6 +28,7 @@ CAUSES = (RECURRING, INCIDENT, DETECTOR_FAULT)
 
 FEATURES = (
     "sharpest_drop",
+    "dip",
     "recurrence",
     "is_head",
     "fault_share",
@@ -37,6 +38,7 @@ FEATURES = (
     "crowding",
 )
 _FROZEN_MS = 5_000
+_AROUND_MS = 2 * times.MINUTE_MS
 
 
 def explain_warnings(
@@ -96,7 +98,11 @@ def _evidence(readings: DataFrame, history: DataFrame, links: DataFrame) -> Data
 
 
 def _warned_with_symptoms(readings: DataFrame) -> DataFrame:
-    """``drop`` is the share of its speed that a window lost against the one before."""
+    """``drop`` is the share of its speed that a window lost against the one before.
+
+    ``dip`` is how far its pace lies below the median of the minutes around it: a usual queue is
+    slow throughout, while traffic flows before and after a sudden stop.
+    """
 
     def plausible(name: str) -> Column:
         return F.when(plausible_measures(), F.col(name))
@@ -113,8 +119,12 @@ def _warned_with_symptoms(readings: DataFrame) -> DataFrame:
     extra = [F.coalesce(symptom, F.lit(0.0)).alias(name) for name, symptom in symptoms.items()]
     kept_share = F.try_divide("avg_speed", "prev_speed")
     drop = clamp(F.coalesce(1 - kept_share, F.lit(0.0)), 0, 1)
-    warned = with_levels(segment_windows(readings, extra=extra)).where(is_warned())
-    return warned.select(*WINDOW_KEY, "block", "level", *symptoms, drop.alias("drop"))
+    windows = with_levels(segment_windows(readings, extra=extra))
+    windows = windows.select(*WINDOW_KEY, "level", *symptoms, drop.alias("drop"))
+    around = blocks.in_block().rangeBetween(-_AROUND_MS, _AROUND_MS)
+    dip = clamp(F.percentile("pace", 0.5).over(around) - F.col("pace"), 0, 0.5)
+    compared = blocks.with_margins(windows, _AROUND_MS, _AROUND_MS).withColumn("dip", dip)
+    return blocks.without_margins(compared).where(is_warned())
 
 
 def _with_sharpest_drop(warned: DataFrame) -> DataFrame:

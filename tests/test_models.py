@@ -244,4 +244,4 @@ def test_causes_beat_the_commonest_one_on_held_out_reports(spark, data_dir):
     found = learning.detect_incidents(spark, data_dir.replace("sf0.01", "sf0.1")).toPandas()
     tested = found[found.held_out & found.reported_cause.notna()]
     commonest = tested.reported_cause.value_counts(normalize=True).max()
-    assert (tested.cause == tested.reported_cause).mean() > commonest + 0.03
+    assert (tested.cause == tested.reported_cause).mean() > commonest + 0.1
