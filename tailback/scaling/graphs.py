@@ -41,38 +41,39 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     contraction; Boegeholz, Brand and Todor, 2020). What remains is solved in tasks. ``edges`` is
     read several times, so it should be stored.
     """
-    scratch = Scratch(edges.sparkSession, "components")
     links = edges.select("graph", "a", "b").where(F.col("a") != F.col("b"))
-    merges = []
-    largest, total = group_sizes(links, ["graph"])
-    while largest > task_edges:
-        merges.append(scratch.save(_lowest_neighbours(links, seed=len(merges))))
-        links = scratch.save(_contracted(links, merges[-1]), role="links")
-        largest, total = group_sizes(links, ["graph"])
-
-    schema = "graph bigint, node bigint, leader bigint"
-    leaders = solve_in_tasks(links, ["graph"], total, _component_leaders, schema)
-    for merge in reversed(merges):
-        leaders = _renamed(merge, "leader", leaders)
+    leaders = _leaders(links, task_edges)
     return _renamed(edges.withColumn("component", F.col("a")), "component", leaders)
 
 
-def component_leaders(links: DataFrame) -> DataFrame:
-    """For every ``node`` of the links from ``a`` to ``b``, the ``leader`` of its component.
+def component_leaders(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """For every ``node`` of the stored links from ``a`` to ``b``, the ``leader`` of its component.
 
-    First every ``b`` merges into its lowest ``a``, which finishes stars of any size. The rest is
-    contracted at random until no link is left. ``links`` should be stored.
+    First every ``b`` merges into its lowest ``a``, which finishes stars of any size. Only the links
+    between different stars go on as in ``connected_components``.
     """
-    scratch = Scratch(links.sparkSession, "components")
-    links = links.select(F.lit(0).alias("graph"), "a", "b")
+    scratch = Scratch(links.sparkSession, "stars")
+    links = links.select(F.lit(0).cast("long").alias("graph"), "a", "b")
     ends = links.select("graph", F.explode(F.array("a", "b")).alias("node"), "a")
-    merges = [scratch.save(ends.groupBy("graph", "node").agg(F.min("a").alias("leader")))]
-    while not (links := scratch.save(_contracted(links, merges[-1]), role="links")).isEmpty():
+    leaders = scratch.save(ends.groupBy("graph", "node").agg(F.min("a").alias("leader")))
+    if not (between := scratch.save(_contracted(links, leaders))).isEmpty():
+        leaders = scratch.save(_renamed(leaders, "leader", _leaders(between, task_edges)))
+    return leaders.drop("graph")
+
+
+def _leaders(links: DataFrame, task_edges: int) -> DataFrame:
+    scratch, merges = Scratch(links.sparkSession, "components"), []
+    largest, total = group_sizes(links, ["graph"])
+    while largest > task_edges:
         merges.append(scratch.save(_lowest_neighbours(links, seed=len(merges))))
-    leaders = merges.pop()
+        links = scratch.save(_contracted(links, merges[-1]), role="links")
+        largest, total = group_sizes(links, ["graph"])
+
+    schema = "graph bigint, node bigint, leader bigint"
+    leaders = solve_in_tasks(links, ["graph"], total, _union_find, schema)
     for merge in reversed(merges):
         leaders = _renamed(merge, "leader", leaders)
-    return (scratch.save(leaders) if merges else leaders).drop("graph")
+    return leaders
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
@@ -98,7 +99,7 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 @runs_in_tasks
-def _component_leaders(links: pd.DataFrame) -> pd.DataFrame:
+def _union_find(links: pd.DataFrame) -> pd.DataFrame:
     """Union-find on arrays: hook every root onto its lowest neighbouring root, then flatten."""
     ends = pd.MultiIndex.from_arrays([np.tile(links.graph, 2), np.r_[links.a, links.b]])
     codes, nodes = ends.factorize()

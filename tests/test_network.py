@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from tailback.operators import jams, routes
-from tailback.scaling.graphs import TASK_EDGES
+from tailback.scaling.graphs import TASK_EDGES, component_leaders
 from tailback.sources.tables import ROAD_LINKS
 from tests.builders import tuples
 from tests.comparing import assert_same_rows
@@ -109,3 +109,10 @@ def test_a_chain_of_hundreds_of_segments_is_followed_to_its_end(spark):
     timed = links.drop("segment_id").toDF("source", "target", "seconds")
     times = routes.travel_times(timed.withColumn("seconds", timed.seconds / 4), places[0])
     assert dict(times.collect()) == {place: 2.5 * step for step, place in enumerate(places)}
+
+
+def test_stars_that_touch_share_a_leader(spark):
+    stars = [(centre, centre + arm) for centre in (0, 10, 20, 50) for arm in range(-5, 6) if arm]
+    leaders = dict(component_leaders(spark.createDataFrame(stars, "a long, b long")).collect())
+    assert {leaders[node] for node in range(-5, 26)} == {leaders[0]}
+    assert {leaders[node] for node in range(45, 56)} == {50} and len(leaders) == 42
