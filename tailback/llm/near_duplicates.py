@@ -4,8 +4,8 @@ Documents with equal bags become one node. Nodes whose BagMinHash signatures agr
 bucket, and a link counts only once the true overlap of the two bags confirms it. A bucket is never
 expanded into its pairs:
 
-1. Each member is compared with the bucket's lightest one, which settles a group of copies of any
-   size with one comparison per member.
+1. Each member is compared with the bucket's centre, the member whose buckets are fullest. In a
+   group of copies that is the one nearest to the original, so one comparison settles most members.
 2. Where that leaves members of a bucket in different classes, their rarest shingles say which of
    them could still be alike (prefix filtering; Xiao and others, 2008). This loses no link.
 
@@ -28,7 +28,6 @@ from tailback.llm.batches import list_array, offsets_of
 from tailback.llm.columns import packed_row, row_key
 from tailback.llm.tasks import Steps, with_computed
 from tailback.scaling.graphs import component_leaders
-from tailback.scaling.lookup import look_up
 
 # Short texts make about a thousand points each, so batches are smaller than usual.
 _BATCH_BYTES = 2**18
@@ -123,8 +122,8 @@ def _linked_nodes(
     bags = with_computed(wanted_texts, partial(_list_units, likeness), "units array<long>")
     bags = steps.save(bags.select("node", "units"))
 
-    others = members.where(F.col("node") != F.col("lightest"))
-    stars = others.select(F.col("lightest").alias("a"), F.col("node").alias("b"))
+    others = members.where(F.col("node") != F.col("centre"))
+    stars = others.select(F.col("centre").alias("a"), F.col("node").alias("b"))
     leaders = component_leaders(steps.save(_confirmed(stars, bags, likeness)))
 
     divided = _with_leader(others, leaders).groupBy("bucket").agg(_spans_classes())
@@ -136,15 +135,15 @@ def _linked_nodes(
 
 
 def _bucket_members(nodes: DataFrame, steps: Steps) -> DataFrame:
-    """``node``, ``bucket`` and the bucket's ``lightest`` node, where a bucket holds several."""
-    entries = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
+    """``node``, ``bucket`` and the bucket's ``centre``, where a bucket holds several nodes."""
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = steps.save(entries.groupBy("bucket").count().where(F.col("count") > 1))
     # A fraction breaks ties in the same way in every bucket.
-    order = F.col("weight") + F.xxhash64("node") / 2.0**64
-    buckets = entries.groupBy("bucket").agg(
-        F.min_by("node", order).alias("lightest"), F.count("*").alias("size")
-    )
-    shared = steps.save(buckets.where(F.col("size") > 1).drop("size"))
-    return steps.save(look_up(entries.drop("weight"), shared, ["bucket"]))
+    company = F.sum("count").over(Window.partitionBy("node")) + F.xxhash64("node") / 2.0**64
+    members = steps.save(entries.join(shared, "bucket").withColumn("company", company))
+    centres = members.groupBy("bucket").agg(F.max_by("node", "company").alias("centre"))
+    centred = members.join(steps.save(centres), "bucket")
+    return steps.save(centred.select("node", "bucket", "centre"))
 
 
 def _with_leader(rows: DataFrame, leaders: DataFrame) -> DataFrame:
