@@ -30,9 +30,9 @@ def shuffle_into_shards(
     """Add a ``shard`` from 0 and a ``slot`` in it, gapless from 0, to rows of any columns.
 
     The shards' counts are at most one apart, lower shards taking the odd rows. Nulls are values
-    like any other, and each copy of a repeated row gets its own slot. ``ways`` is the number of
-    sources and of targets, by default that of the session's shuffle partitions. The result depends
-    on it, the seed and the rows, but not on how the input is partitioned.
+    like any other. Rows that are equal in all columns share a source, but each gets its own slot.
+    ``ways`` is the number of sources and of targets, by default that of the session's shuffle
+    partitions. The result depends on it, the seed and the rows, but not on the input's partitions.
     """
     spark = rows.sparkSession
     if ways is None:
