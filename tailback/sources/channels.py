@@ -52,6 +52,10 @@ class Source(Protocol):
     def arrivals(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
         """The stream with each message's ``position``, which sorts exactly by arrival."""
 
+    def is_small(self, spark: SparkSession) -> bool:
+        """Whether reading all that the channel holds now would leave cores idle."""
+        return False
+
 
 class Sink(Protocol):
     def publish(self, payloads: DataFrame, delivery: str) -> None:
@@ -66,22 +70,22 @@ class TableChannel(Source):
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._spread(self._load(spark.read))
+        messages = self._load(spark.read)
+        return over_all_cores(messages) if self.is_small(spark) else messages
 
     def arrivals(self, spark: SparkSession, start: Start, progress: str) -> DataFrame:
         messages = self._load(spark.readStream.options(**self.options))
         if start == Start.NEWEST:
             messages = _after_first_start(messages, self._load(spark.read), F.col("seq"), progress)
-        return self._spread(messages).withColumn("position", F.col("seq"))
+        return messages.withColumn("position", F.col("seq"))
+
+    def is_small(self, spark: SparkSession) -> bool:
+        return leaves_cores_idle(spark, self.path)
 
     def _load(self, reader: Reader) -> DataFrame:
         declared = reader.schema(MESSAGE_SCHEMA)
         return declared.parquet(self.path, recursiveFileLookup=True)
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        is_small = leaves_cores_idle(messages.sparkSession, self.path)
-        return over_all_cores(messages) if is_small else messages
-
 
 @dataclass(frozen=True)
 class LinesChannel(Source):
@@ -124,16 +128,17 @@ class LinesChannel(Source):
         return self
 
     def publish(self, payloads: DataFrame, delivery: str) -> None:
-        """Add a delivery exactly once. Its files are timed a millisecond apart, in their order."""
+        """Add a delivery exactly once. Its files get rising times, with room for their lines."""
         folder, name = Location(payloads.sparkSession, self.path), f"delivery={delivery}"
         if (folder / name).exists():
             return
         with drafting(folder, name) as draft:
             payloads.write.text(draft.path)
-            files = [name for name in draft.names() if name.startswith("part-")]
-            for epoch_ms, file in enumerate(files, start=time.time_ns() // 1_000_000):
-                (draft / file).set_time(epoch_ms)
-            time.sleep(len(files) / 1000)
+            epoch_ms = time.time_ns() // 1_000_000
+            for file in (draft / each for each in draft.names() if each.startswith("part-")):
+                file.set_time(epoch_ms)
+                epoch_ms += 1 + (file.files_and_bytes()[1] >> _PLACE_BITS)
+            time.sleep(max(epoch_ms / 1000 - time.time(), 0))
 
     def replace(self, payloads: DataFrame) -> None:
         """Put these messages in the place of an earlier batch run's."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tailback.scaling.lineage import cached
+from tailback.scaling.tasks import over_all_cores
 from tailback.session import configured
 from tailback.sources.channels import Source, Start
 from tailback.sources.folders import Location
@@ -49,7 +50,10 @@ class Run:
     interval: str | None = None
 
     def messages(self, spark: SparkSession) -> DataFrame:
-        return self.source.stream(spark, self.start, self.progress)
+        messages = self.source.stream(spark, self.start, self.progress)
+        # Only a run that ends knows beforehand that its input stays small.
+        is_small = not self.interval and self.source.is_small(spark)
+        return over_all_cores(messages) if is_small else messages
 
     def part(self, name: str) -> "Run":
         """The same run with a progress folder of its own, for one of several jobs."""
