@@ -55,11 +55,11 @@ def with_computed(
     arrow_type = to_arrow_type(result)
 
     @F.arrow_udf(result)
-    def computed(values: pa.Array) -> pa.Array:
-        parts = (compute(values[span]) for span in small_spans(values, batch_size))
-        structs = (pa.StructArray.from_arrays(part, result.names) for part in parts)
-        typed = [struct.cast(arrow_type) for struct in structs]
-        return pa.chunked_array(typed, arrow_type).combine_chunks()
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for span in small_spans(values, batch_size):
+                columns = compute(values[span])
+                yield pa.StructArray.from_arrays(columns, result.names).cast(arrow_type)
 
     return rows.select(*columns_but(rows, result.names), fields_once(computed(source)))
 
