@@ -14,20 +14,21 @@ def look_up(
     dimension: DataFrame,
     keys: Sequence[str],
     broadcast_bytes: int = BROADCAST_BYTES,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join batch or streaming rows to a static dimension of plain columns.
+    """Join batch or streaming rows to a static dimension of plain columns and numeric arrays.
 
     The dimension is measured, and broadcast if it fits. Beyond that, Spark's adaptive execution
     splits a hot key of a batch. Streams have no such help, so there the dimension is copied under a
     number of salts, and each task sends its rows to one of them.
     """
     if _size_in_memory(dimension) <= broadcast_bytes:
-        return rows.join(F.broadcast(dimension), list(keys))
+        return rows.join(F.broadcast(dimension), list(keys), how)
     if not rows.isStreaming:
-        return rows.join(dimension.hint("merge"), list(keys))
+        return rows.join(dimension.hint("merge"), list(keys), how)
     salted = rows.withColumn("salt", salt())
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def salt() -> Column:
@@ -36,9 +37,11 @@ def salt() -> Column:
 
 
 def _size_in_memory(rows: DataFrame) -> int:
-    """Eight bytes a column and a row header, plus the bytes of all text."""
+    """Eight bytes a column and a row header, the bytes of all text, and 32 an array element."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for name, sql_type in rows.dtypes:
         if sql_type == "string":
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif sql_type.startswith("array"):
+            row_bytes += F.coalesce(F.array_size(name).cast("long"), F.lit(0)) * 32
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
