@@ -28,6 +28,7 @@ from tailback.llm.collection_bwt import build_index
 from tailback.llm.columns import ROW_KEY, packed_row, row_key, whole_text
 from tailback.llm.tasks import Batches, Steps, map_batches
 from tailback.llm.window_pieces import WindowShape, hashes_of
+from tailback.scaling.lookup import look_up
 from tailback.sources.folders import Location, work_folder
 
 COLLECTION_PIECES = 1024
@@ -60,7 +61,7 @@ def with_repeats(
     pieces = steps.save(map_batches(texts, partial(_cut_pieces, shape), _PIECES), role="pieces")
     anchors = steps.save(pieces.groupBy("anchor").count().where(F.col("count") > 1))
     crowds = anchors.select("anchor", (F.col("count") > collection_pieces).alias("is_crowded"))
-    suspects = steps.save(pieces.join(crowds, "anchor"), role="pieces")
+    suspects = steps.save(look_up(pieces, crowds, ["anchor"]), role="pieces")
     distinct = steps.save(_distinct_with_flanks(suspects, texts, shape), role="distinct")
 
     folder = Location(spark, work_dir or work_folder(spark, "transforms")).uri
@@ -78,7 +79,7 @@ def with_repeats(
     merged = steps.save(marked.select("key", _merged(F.col("spans")).alias("repeats")))
     rows = docs.select(packed_row(docs, ["repeats"]), row_key().alias("key"))
     repeats = F.coalesce("repeats", F.array().cast(_SPANS)).alias("repeats")
-    return rows.join(merged, "key", "left").select("row.*", repeats)
+    return look_up(rows, merged, ["key"], how="left").select("row.*", repeats)
 
 
 def remove_repeats(
