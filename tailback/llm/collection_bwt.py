@@ -5,13 +5,19 @@ ends, and every round inserts one more suffix of each. Its row follows from the
 symbol in the transform so far, and its common prefixes from a minimum over the rows between two
 occurrences of that symbol, so no suffixes are ever compared. Between rounds only a row number for
 each document stays in memory: columns and rows are files, read and written from start to end.
+
+Several collections go through their rounds together, one after the other in the same files. A round
+then opens two files however many there are, and holds the rows of one collection at a time.
 """
 
 import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 
 from tailback.llm.batches import owners
 
@@ -24,6 +30,19 @@ ALPHABET = 2 ** (32 - _LOW_BITS)
 BOUNDARY = 0
 
 
+@dataclass(frozen=True)
+class Collection:
+    """The documents ``symbols[offsets[i]:offsets[i + 1]]``."""
+
+    symbols: np.ndarray
+    offsets: np.ndarray
+
+    def __post_init__(self) -> None:
+        is_foreign = (self.symbols == BOUNDARY) | (self.symbols >= ALPHABET)
+        if len(self.symbols) + len(self.offsets) > MOST_ROWS or is_foreign.any():
+            raise ValueError(f"a collection holds {MOST_ROWS} symbols from 1 to {ALPHABET - 1}")
+
+
 @dataclass(frozen=True)
 class CollectionIndex:
     """The suffixes of all documents in sorted order, each document's empty suffix first.
@@ -49,64 +68,93 @@ class CollectionIndex:
         return starts
 
 
-def build_index(symbols: np.ndarray, offsets: np.ndarray, work_dir: str) -> CollectionIndex:
-    """Index the documents ``symbols[offsets[i]:offsets[i + 1]]``.
+def build_indexes(collections: Sequence[Collection], work_dir: str) -> Iterator[CollectionIndex]:
+    """The index of each collection, in their order.
 
-    The files lie in a new folder below ``work_dir``, which is removed afterwards.
+    The files lie in a new folder below ``work_dir``, which is removed when the iteration ends.
     """
-    if len(symbols) + len(offsets) > MOST_ROWS or ((symbols == 0) | (symbols >= ALPHABET)).any():
-        raise ValueError(f"at most {MOST_ROWS} symbols from 1 to {ALPHABET - 1} fit a collection")
     files, parent = FileSystem.from_uri(work_dir)
-    folder = f"{parent}/{uuid.uuid4().hex}"
-    files.create_dir(folder)
+    path = f"{parent}/{uuid.uuid4().hex}"
+    files.create_dir(path)
     try:
-        rows = _run_rounds(files, folder, symbols, offsets)
+        folder = SubTreeFileSystem(path, files)
+        _write_columns(folder, collections)
+        builds = [_Build(collection) for collection in collections]
+        with folder.open_input_stream(_run_rounds(folder, builds)) as finished:
+            for build in builds:
+                rows = _take(finished, build.n_rows, np.uint32)
+                yield CollectionIndex((rows >> _LOW_BITS).astype(np.uint16), rows & _LOW)
     finally:
-        files.delete_dir(folder)
-    return CollectionIndex((rows >> _LOW_BITS).astype(np.uint16), rows & _LOW)
-
-
-def _run_rounds(
-    files: FileSystem, folder: str, symbols: np.ndarray, offsets: np.ndarray
-) -> np.ndarray:
-    def write(name: str, values: np.ndarray) -> None:
-        with files.open_output_stream(f"{folder}/{name}", compression=None) as stream:
-            stream.write(values)
-
-    def take_rows() -> np.ndarray:
-        with files.open_input_file(f"{folder}/rows") as stream:
-            rows = np.frombuffer(stream.read_buffer(), np.uint32)
-        files.delete_file(f"{folder}/rows")
-        return rows
-
-    longest_first = np.argsort(-np.diff(offsets), kind="stable")
-    write("columns", _columns(symbols, offsets, longest_first))
-    # The unfinished documents, in the order of their newest rows, by their place in a column.
-    places, newest = np.argsort(longest_first), np.arange(len(longest_first))
-    with files.open_input_stream(f"{folder}/columns", compression=None) as columns:
-
-        def next_column() -> np.ndarray:
-            column = np.frombuffer(columns.read(2 * len(places)), np.uint16)
-            return column[places].astype(np.uint32) << _LOW_BITS
-
-        before = next_column()
-        write("rows", before)
-        while len(unfinished := np.flatnonzero(before)):
-            rows = take_rows()
-            newest, above, below = _longer_suffixes(rows, newest[unfinished], len(longest_first))
-            order = np.argsort(newest)
-            places, newest = places[unfinished[order]], newest[order]
-            before = next_column()
-            write("rows", _inserted(rows, newest, before | above[order], below[order]))
-    return take_rows()
-
-
-def _columns(symbols: np.ndarray, offsets: np.ndarray, longest_first: np.ndarray) -> np.ndarray:
+        files.delete_dir(path)
+
+
+class _Build:
+    """What stays in memory of a collection between rounds."""
+
+    def __init__(self, collection: Collection):
+        self._documents = len(collection.offsets) - 1
+        # The unfinished documents' newest rows, ascending, and their places in a column.
+        self._newest = np.arange(self._documents)
+        self.places = np.argsort(_longest_first(collection))
+        self.n_rows = 0
+
+    def advance(self, rows: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """The rows with one more suffix of every unfinished document, at first the empty one."""
+        if not len(column):
+            return rows
+        if len(rows):
+            newest, above, below = _longer_suffixes(rows, self._newest, self._documents)
+        else:
+            newest, (above, below) = self._newest, np.zeros((2, len(column)), dtype=np.uint32)
+        order = np.argsort(newest)
+        places, newest = self.places[order], newest[order]
+        before = column[places].astype(np.uint32) << _LOW_BITS
+        unfinished = np.flatnonzero(before)
+        self.places, self._newest = places[unfinished], newest[unfinished]
+        self.n_rows += len(column)
+        return _inserted(rows, newest, before | above[order], below[order])
+
+
+def _run_rounds(folder: FileSystem, builds: list[_Build]) -> str:
+    """Copy the rows from file to file, inserting a column each time, and name the last file."""
+    rounds = 0
+    folder.open_output_stream("rows-0").close()
+    with folder.open_input_stream("columns") as columns:
+        while any(len(build.places) for build in builds):
+            with (
+                folder.open_input_stream(f"rows-{rounds}") as earlier,
+                folder.open_output_stream(f"rows-{rounds + 1}") as later,
+            ):
+                for build in builds:
+                    rows = _take(earlier, build.n_rows, np.uint32)
+                    later.write(build.advance(rows, _take(columns, len(build.places), np.uint16)))
+            folder.delete_file(f"rows-{rounds}")
+            rounds += 1
+    return f"rows-{rounds}"
+
+
+def _take(stream: pa.NativeFile, count: int, kind: type) -> np.ndarray:
+    return np.frombuffer(stream.read_buffer(count * np.dtype(kind).itemsize), kind, count)
+
+
+def _write_columns(folder: FileSystem, collections: Sequence[Collection]) -> None:
+    with folder.open_output_stream("columns") as stream:
+        for of_round in zip_longest(*map(_columns, collections), fillvalue=b""):
+            stream.write(b"".join(of_round))
+
+
+def _longest_first(collection: Collection) -> np.ndarray:
+    return np.argsort(-np.diff(collection.offsets), kind="stable")
+
+
+def _columns(collection: Collection) -> list[np.ndarray]:
     """All last symbols, then all before those, and so on; a boundary follows each first symbol."""
+    symbols, offsets, order = collection.symbols, collection.offsets, _longest_first(collection)
     lengths, document = np.diff(offsets), owners(offsets)
     table = np.full((len(lengths), lengths.max(initial=0) + 1), BOUNDARY, dtype=np.uint16)
     table[document, offsets[1:][document] - 1 - np.arange(len(symbols))] = symbols
-    return table[longest_first].T[np.arange(table.shape[1])[:, None] <= lengths[longest_first]]
+    is_filled = np.arange(table.shape[1])[:, None] <= lengths[order]
+    return np.split(table[order].T[is_filled], is_filled.sum(axis=1).cumsum()[:-1])
 
 
 def _longer_suffixes(

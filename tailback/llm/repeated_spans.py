@@ -16,6 +16,7 @@ once, or one to collide while the bytes around it are equal.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.once import given
 from tailback.llm.batches import Texts, owners, small_batches
-from tailback.llm.collection_bwt import build_index
+from tailback.llm.collection_bwt import Collection, CollectionIndex, build_indexes
 from tailback.llm.columns import ROW_KEY, packed_row, row_key, whole_text
 from tailback.llm.tasks import Batches, Steps, map_batches
 from tailback.llm.window_pieces import WindowShape, hashes_of
@@ -39,6 +40,8 @@ _VERDICTS = "anchor long, digest long, first int, last int"
 _SPANS = "array<struct<start: int, end: int>>"
 # Bytes are the symbols 1 to 256.
 _FIRST_ANCHOR_SYMBOL = 257
+# Opening a file in a shared folder is slow, so this many collections are built in the same files.
+_COLLECTIONS_AT_ONCE = 32
 
 
 def with_repeats(
@@ -176,32 +179,43 @@ def _distinct_with_flanks(pieces: DataFrame, texts: DataFrame, shape: WindowShap
 
 
 def _judge_collections(shape: WindowShape, size: int, work_dir: str, batches: Batches) -> Batches:
+    for runs in batched(_collections(batches, size), _COLLECTIONS_AT_ONCE):
+        collections = [_as_symbols(pieces) for pieces in runs]
+        indexes = build_indexes(collections, work_dir)
+        for index, pieces, collection in zip(indexes, runs, collections, strict=True):
+            yield _repeated_windows(shape, pieces, collection.offsets, index)
+
+
+def _as_symbols(pieces: pa.RecordBatch) -> Collection:
+    """Each piece as the bytes before its anchor, one symbol for that, and the bytes after it."""
+    flanks = Texts.from_arrow(pieces["flanks"])
+    _, anchors = np.unique(pieces["anchor"], return_inverse=True)
+    anchor_places = flanks.offsets[:-1] + pieces["lead"].to_numpy()
+    symbols = flanks.data.astype(np.uint16) + 1
+    symbols = np.insert(symbols, anchor_places, _FIRST_ANCHOR_SYMBOL + anchors)
+    return Collection(symbols, flanks.offsets + np.arange(len(flanks) + 1))
+
+
+def _repeated_windows(
+    shape: WindowShape, pieces: pa.RecordBatch, offsets: np.ndarray, index: CollectionIndex
+) -> pa.RecordBatch:
     """The first and last repeated window of each piece that has any; they cover those between."""
-    for pieces in _collections(batches, size):
-        flanks = Texts.from_arrow(pieces["flanks"])
-        _, anchors = np.unique(pieces["anchor"], return_inverse=True)
-        anchor_places = flanks.offsets[:-1] + pieces["lead"].to_numpy()
-        symbols = flanks.data.astype(np.uint16) + 1
-        symbols = np.insert(symbols, anchor_places, _FIRST_ANCHOR_SYMBOL + anchors)
-        offsets = flanks.offsets + np.arange(len(flanks) + 1)
-
-        index = build_index(symbols, offsets, work_dir)
-        suffixes, lcp = index.suffix_array(offsets)[len(flanks) :], index.lcp[len(flanks) :]
-        piece = owners(offsets)
-        # With its anchor as one symbol, a window has ``most_windows`` symbols.
-        run = np.cumsum(lcp < shape.most_windows)
-        occurrences = np.bincount(run, pieces["copies"].to_numpy()[piece[suffixes]])
-        starts = np.sort(suffixes[occurrences[run] > 1])
-        starts = starts[starts + shape.most_windows <= offsets[1:][piece[starts]]]
-
-        found, firsts, counts = np.unique(piece[starts], return_index=True, return_counts=True)
-        yield pa.record_batch(
-            {
-                **{name: pieces[name].take(found) for name in _PIECE},
-                "first": (starts[firsts] - offsets[found]).astype(np.int32),
-                "last": (starts[firsts + counts - 1] - offsets[found]).astype(np.int32),
-            }
-        )
+    suffixes, lcp = index.suffix_array(offsets)[len(pieces) :], index.lcp[len(pieces) :]
+    piece = owners(offsets)
+    # With its anchor as one symbol, a window has ``most_windows`` symbols.
+    run = np.cumsum(lcp < shape.most_windows)
+    occurrences = np.bincount(run, pieces["copies"].to_numpy()[piece[suffixes]])
+    starts = np.sort(suffixes[occurrences[run] > 1])
+    starts = starts[starts + shape.most_windows <= offsets[1:][piece[starts]]]
+
+    found, firsts, counts = np.unique(piece[starts], return_index=True, return_counts=True)
+    return pa.record_batch(
+        {
+            **{name: pieces[name].take(found) for name in _PIECE},
+            "first": (starts[firsts] - offsets[found]).astype(np.int32),
+            "last": (starts[firsts + counts - 1] - offsets[found]).astype(np.int32),
+        }
+    )
 
 
 def _collections(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:

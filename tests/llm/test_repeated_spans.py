@@ -12,11 +12,13 @@ from hypothesis import strategies as st
 
 from tailback.llm import queries
 from tailback.llm.batches import Texts, offsets_of
-from tailback.llm.collection_bwt import build_index
+from tailback.llm.collection_bwt import Collection, build_indexes
 from tailback.llm.repeated_spans import remove_repeats, with_repeats
 from tailback.llm.window_pieces import WindowShape
 from tests.llm.corpus import ODD_ROWS, prose, sorted_rows, table
 
+DOCUMENTS = st.lists(st.lists(st.sampled_from([1, 2, 4095]), max_size=12), max_size=7)
+
 
 def brute_force(texts: list[str | None], size: int) -> list[list[tuple[int, int]]]:
     contents = [(text or "").encode() for text in texts]
@@ -32,22 +34,28 @@ def brute_force(texts: list[str | None], size: int) -> list[list[tuple[int, int]
     return spans
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([1, 2, 4095]), max_size=12), max_size=7))
-def test_the_columnwise_index_is_that_of_sorted_suffixes(tmp_path_factory, documents):
+def collection_of(documents: list[list[int]]) -> Collection:
     symbols = np.array([symbol for each in documents for symbol in each], dtype=np.uint16)
-    offsets, folder = offsets_of([len(each) for each in documents]), tmp_path_factory.mktemp("bwt")
-    suffixes = sorted(
-        (each[at:], number, offsets[number] + at, each[at - 1] if at else 0)
-        for number, each in enumerate(documents)
-        for at in range(len(each) + 1)
-    )
-    index = build_index(symbols, offsets, folder.as_uri())
-    assert index.suffix_array(offsets).tolist() == [suffix[2] for suffix in suffixes]
-    assert index.bwt.tolist() == [suffix[3] for suffix in suffixes]
-    texts = [suffix[0] for suffix in suffixes]
-    neighbours = zip([[], *texts], texts)
-    assert index.lcp.tolist() == [len(os.path.commonprefix(two)) for two in neighbours]
+    return Collection(symbols, offsets_of([len(each) for each in documents]))
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(DOCUMENTS, min_size=1, max_size=4))
+def test_the_columnwise_index_is_that_of_sorted_suffixes(tmp_path_factory, groups):
+    collections, folder = list(map(collection_of, groups)), tmp_path_factory.mktemp("bwt")
+    indexes = list(build_indexes(collections, folder.as_uri()))
+    for documents, collection, index in zip(groups, collections, indexes, strict=True):
+        offsets = collection.offsets
+        suffixes = sorted(
+            (each[at:], number, offsets[number] + at, each[at - 1] if at else 0)
+            for number, each in enumerate(documents)
+            for at in range(len(each) + 1)
+        )
+        assert index.suffix_array(offsets).tolist() == [suffix[2] for suffix in suffixes]
+        assert index.bwt.tolist() == [suffix[3] for suffix in suffixes]
+        texts = [suffix[0] for suffix in suffixes]
+        neighbours = zip([[], *texts], texts)
+        assert index.lcp.tolist() == [len(os.path.commonprefix(two)) for two in neighbours]
     assert not list(folder.iterdir())
 
 
@@ -67,7 +75,7 @@ def test_every_window_lies_in_one_piece_and_its_content_decides_the_anchor(size)
     assert sorted(starts) == [at for first, end in bounds for at in range(first, end - size + 1)]
 
 
-@pytest.mark.parametrize(("size", "collection_pieces"), [(400, 1024), (400, 4), (40, 16)])
+@pytest.mark.parametrize(("size", "collection_pieces"), [(400, 1024), (400, 4), (40, 16), (40, 2)])
 def test_spans_match_brute_force(spark, size, collection_pieces):
     dice, passage = Random(1), prose(100, 150)
     rows = [*ODD_ROWS, (20, f"{prose(20, 70)}|{passage[::-1]}|{prose(20, 70)}")]
