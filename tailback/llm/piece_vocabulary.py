@@ -1,5 +1,6 @@
 """A SentencePiece model as arrays that many substrings can be looked up in at once."""
 
+import re
 import struct
 from collections import defaultdict
 
@@ -16,11 +17,13 @@ _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE = _DUMMY_PREFIX = 3
 _UNIGRAM, _BPE = 1, 2
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
+# No valid text holds these code points, so each can stand for a user-defined piece.
+_SURROGATES = range(0xD800, 0xE000)
 
 
 class Vocabulary:
-    """The pieces of a unigram or BPE model. User-defined and unused pieces are not supported.
+    """The pieces of a unigram or BPE model. Pieces marked as unused are not supported.
 
     A string's key is a polynomial hash of its code points. ``keys`` holds those of all pieces and
     their prefixes in ascending order, and ``scores`` ends with minus infinity for ``NO_PIECE``.
@@ -33,14 +36,23 @@ class Vocabulary:
         self.adds_space = bool(_setting(fields[_NORMALIZER], _DUMMY_PREFIX, True))
         self.ids: dict[str, int] = {}
         self.byte_ids: dict[int, int] = {}
+        self._marks: dict[str, str] = {}
         self.scores = np.full(len(fields[_PIECES]) + 1, -np.inf)
         surfaces = [self._add(number, _fields(raw)) for number, raw in enumerate(fields[_PIECES])]
         if model_type not in (_UNIGRAM, _BPE) or not set("".join(self.ids)) <= self.ids.keys():
             raise ValueError("only unigram and BPE models with all their characters are supported")
         self.surfaces = Texts.from_arrow(pa.array(surfaces))
+        longest_first = sorted(self._marks, key=len, reverse=True)
+        self._user_defined = re.compile("|".join(map(re.escape, longest_first)))
         self._index_keys()
         self._index_neighbours()
 
+    def marked(self, text: str) -> str:
+        """The text with each user-defined piece as one character, which no other piece holds."""
+        if not self._marks:
+            return text
+        return self._user_defined.sub(lambda match: self._marks[match[0]], text)
+
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece with each key, or ``NO_PIECE``, and whether any piece starts with it."""
         place = np.searchsorted(self.keys[:-1], keys)
@@ -59,8 +71,8 @@ class Vocabulary:
     def _add(self, number: int, piece: dict[int, list]) -> bytes:
         """Register a piece and return the bytes that it decodes to."""
         text, kind = piece[_TEXT][0].decode(), (piece[_KIND] or [_NORMAL])[0]
-        if kind == _NORMAL:
-            self.ids[text] = number
+        if kind in (_NORMAL, _USER_DEFINED):
+            self.ids[text if kind == _NORMAL else self._new_mark(text)] = number
             self.scores[number] = struct.unpack("<f", (piece[_SCORE] or [bytes(4)])[0])[0]
             return text.replace(SPACE, " ").encode()
         if kind == _BYTE:
@@ -71,7 +83,12 @@ class Vocabulary:
             return " ⁇ ".encode()
         if kind == _CONTROL:
             return b""
-        raise ValueError(f"the piece {text!r} is user-defined or unused")
+        raise ValueError(f"the piece {text!r} is marked as unused")
+
+    def _new_mark(self, text: str) -> str:
+        if len(self._marks) == len(_SURROGATES):
+            raise ValueError(f"a model may have at most {len(_SURROGATES)} user-defined pieces")
+        return self._marks.setdefault(text, chr(_SURROGATES[len(self._marks)]))
 
     def _index_keys(self) -> None:
         prefixes = list({text[:end] for text in self.ids for end in range(1, len(text) + 1)})
@@ -96,7 +113,7 @@ class Vocabulary:
 
 
 def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
 def extended(keys: np.ndarray, characters: np.ndarray) -> np.ndarray:

@@ -28,7 +28,8 @@ def with_piece_ids(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``ids``, the pieces of the whole text, without start or end marks.
 
     A null or empty text has none. A character outside the model becomes its UTF-8 bytes or, in a
-    model without those, a run of such characters becomes one unknown piece.
+    model without those, a run of such characters becomes one unknown piece. A user-defined piece
+    always stays whole; of several that overlap, the leftmost and then the longest is taken.
     """
     encode = partial(_encode, broadcast_file(docs.sparkSession, model_path))
     return with_computed(docs, encode, "ids array<int>", batch_size=TOKENIZER_BATCH_BYTES)
@@ -60,7 +61,8 @@ class PieceCodec:
         self._segmenter = Segmenter(self._vocabulary)
 
     def encode(self, strings: pa.Array) -> pa.Array:
-        texts = [self._normalize(text) for text in Texts.from_arrow(strings).strings()]
+        normalised = map(self._normalize, Texts.from_arrow(strings).strings())
+        texts = [self._vocabulary.marked(text) for text in normalised]
         characters, text_starts = code_points("".join(texts)), offsets_of(list(map(len, texts)))
         is_cut = np.ones(len(characters) + 1, dtype=bool)
         is_cut[1:-1] = ~self._vocabulary.may_touch(characters)

@@ -49,6 +49,24 @@ def test_a_unigram_model_gets_the_path_with_the_best_score(model_path, library):
         assert sum(map(library.get_score, ids)) == best[-1]
 
 
+def test_user_defined_pieces_stay_whole_as_in_the_library(model_path):
+    # Tags made up for the test, each appended to the model as a piece of the user-defined kind.
+    tags = ["<turn>", "<turn>user", "▁[gap]", "ing.a", "🦀"]
+    pieces = [b"\x0a" + bytes([len(tag)]) + tag + b"\x18\x04" for tag in map(str.encode, tags)]
+    model = model_path.read_bytes() + b"".join(b"\x0a" + bytes([len(p)]) + p for p in pieces)
+    codec, library = PieceCodec(model), SentencePieceProcessor(model_proto=model)
+    assert library.encode("<turn>user<turn>")[-2:] == [32_001, 32_000]
+
+    @settings(max_examples=100, deadline=None)
+    @given(st.lists(st.lists(FRAGMENTS | st.sampled_from([*tags, "<turn"])).map("".join)))
+    def agrees(texts):
+        ids = codec.encode(pa.array(texts, pa.string()))
+        assert ids.to_pylist() == [library.encode(text) for text in texts]
+        assert codec.decode(ids).to_pylist() == [library.decode(each) for each in ids.to_pylist()]
+
+    agrees()
+
+
 def test_odd_ids_are_decoded(codec, library):
     word = library.encode("word")
     lists = pa.array([None, [1, *word, 2], [], [None, -1, 10**6], [3 + 0xFF]], pa.list_(pa.int32()))
