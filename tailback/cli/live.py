@@ -12,7 +12,6 @@ from tailback.cli import arguments
 from tailback.cli.arguments import SINK_HELP, SOURCE_HELP, TWO_WAY_HELP, add_settings, settings_of
 from tailback.jobs.history_jobs import daily_upkeep
 from tailback.models.linear import LinearModel
-from tailback.models.next_window import forecast_speeds
 from tailback.sources.channels import Start
 from tailback.sources.history_store import HistoryDatabase, read_history
 from tailback.sources.tables import ROAD_LINKS, ROAD_SEGMENTS
@@ -21,7 +20,9 @@ from tailback.streaming.alerts import Alerts
 from tailback.streaming.approaches import Approaches
 from tailback.streaming.archive import Archive
 from tailback.streaming.consumer import Consumer
+from tailback.streaming.deduplicated import DeduplicatedWindows
 from tailback.streaming.episodes import Episodes
+from tailback.streaming.forecast import SpeedForecasts
 from tailback.streaming.message_log import MessageLog
 from tailback.streaming.runner import DROP_LATE_AT_ONCE, Run, start_appending
 from tailback.streaming.status import SegmentStatus
@@ -144,8 +145,8 @@ def _windows(spark: SparkSession, options: Namespace) -> None:
 
 def _deduplicated(spark: SparkSession, options: Namespace) -> None:
     """Record window statistics of the raw readings, counting resent ones once."""
-    windowing = settings_of(options).window
-    _append(monitors.deduplicated_windows(_readings(spark, options), windowing), options)
+    windows = DeduplicatedWindows(spark, options.output, settings_of(options).window)
+    windows.start(_run(options)).awaitTermination()
 
 
 def _silences(spark: SparkSession, options: Namespace) -> None:
@@ -162,7 +163,7 @@ def _grade_speeds(spark: SparkSession, options: Namespace) -> None:
 def _forecast(spark: SparkSession, options: Namespace) -> None:
     """Forecast every segment's next window from raw readings."""
     model = LinearModel.load(spark, options.model)
-    _append(forecast_speeds(_readings(spark, options), model), options)
+    SpeedForecasts(spark, options.output, model).start(_run(options)).awaitTermination()
 
 
 def _episodes(spark: SparkSession, options: Namespace) -> None:

@@ -26,19 +26,27 @@ ONSET_FEATURES = ("speed_margin", "shortfall", "is_busy", "closing_trend", "chan
 _CLOSING_MS = 2_000
 
 
-def window_features(readings: DataFrame) -> DataFrame:
-    """Graded windows with their features. ``speed`` is null if every reading was a fault code."""
+def feature_aggregates() -> list[Column]:
+    """What the features need of a window's readings, besides its totals."""
     v = F.when(plausible_speed(), F.col("v"))
     recency = F.exp(F.col("event_ms") % STANDARD.window.length_ms / _CLOSING_MS)
-    aggregates = [
+    return [
         F.avg(v).alias("speed"),
         (F.sum(v * recency) / F.sum(F.when(plausible_speed(), recency))).alias("closing_speed"),
         F.coalesce(F.stddev_pop(v), F.lit(0.0)).alias("spread"),
         F.coalesce(F.avg(F.when(plausible_density(), F.col("k"))), F.lit(0.0)).alias("density"),
     ]
+
+
+def window_features(readings: DataFrame) -> DataFrame:
+    """Graded windows with their features. ``speed`` is null if every reading was a fault code."""
+    return _features(segment_windows(readings, extra=feature_aggregates()))
+
+
+def _features(windows: DataFrame) -> DataFrame:
     speed, previous = F.col("speed"), F.col("prev_speed")
     change = F.when(previous.between(0, SPEED_FAULT), speed - previous)
-    return with_levels(segment_windows(readings, extra=aggregates)).select(
+    return with_levels(windows).select(
         *("segment_id", "window_start", "avg_speed", "total_vehicles", "level"),
         *("speed", "spread", "density"),
         F.coalesce(F.col("closing_speed") - speed, F.lit(0.0)).alias("closing_trend"),
@@ -75,10 +83,10 @@ def predicted_speed(model: LinearModel) -> Column:
     return (forecast.otherwise(unchanged) if model.weights else unchanged).alias("predicted_speed")
 
 
-def forecast_speeds(readings: DataFrame, model: LinearModel) -> DataFrame:
-    """Every window of a table or stream of readings, with the forecast for the window after it."""
+def forecast_speeds(windows: DataFrame, model: LinearModel) -> DataFrame:
+    """Segment windows that have the ``feature_aggregates``, with the forecast for the next ones."""
     forecast = predicted_speed(model)
-    return window_features(readings).select("segment_id", "window_start", "avg_speed", forecast)
+    return _features(windows).select("segment_id", "window_start", "avg_speed", forecast)
 
 
 def backtest_speeds(readings: DataFrame, hold_out_ms: int = HOLD_OUT_MS) -> DataFrame:

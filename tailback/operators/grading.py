@@ -1,4 +1,4 @@
-"""From readings to graded windows and warnings. Every function takes tables and streams."""
+"""From readings to graded windows and warnings, for the batch jobs and the live ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

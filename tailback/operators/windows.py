@@ -22,7 +22,7 @@ def segment_windows(
     with_grade: bool = False,
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per segment and non-empty window of its valid readings.
+    """One row per segment and non-empty window of the valid readings in a table.
 
     Besides the window's own sums a row has ``prev_readings`` and ``prev_speed_sum`` of the
     segment's previous window, null if that is out of reach. On request it also has either the
@@ -31,12 +31,6 @@ def segment_windows(
     if with_grade and extra:
         raise ValueError("ask for the grade or for extra aggregates, not for both")
     readings = readings.where(valid_segment_reading())
-    if readings.isStreaming:
-        more = [_first_grade()] if with_grade else extra
-        closed = segment_totals(in_windows(readings, windowing), more)
-        steps = latest_closed_windows(closed, windowing)
-        return steps.where(F.col("age_ms") == 0).drop("age_ms")
-
     if with_grade:
         return windows_of_parts(parts_by_grade(readings, windowing), windowing)
     totals = segment_totals(in_windows(readings, windowing), extra)
@@ -59,10 +53,28 @@ def windows_of_parts(parts: DataFrame, windowing: Windowing) -> DataFrame:
     return blocks.without_margins(with_previous_speed(windows, windowing.reach_ms))
 
 
-def closed_segment_windows(readings: DataFrame, windowing: Windowing) -> DataFrame:
-    """A stream's segment windows with their grade but no previous speed: one stateful step."""
+def closed_segment_windows(
+    readings: DataFrame, windowing: Windowing, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """A stream's segment windows with their grade or ``extra`` aggregates, in one stateful step."""
     windowed = in_windows(readings.where(valid_segment_reading()), windowing)
-    return segment_totals(windowed, [_first_grade()])
+    return segment_totals(windowed, extra or [_first_grade()]).drop("window")
+
+
+def closed_windows_and_ticks(readings: DataFrame, windowing: Windowing, after_ms: int) -> DataFrame:
+    """A stream's segment windows, and a tick when the watermark is ``after_ms`` past any of them.
+
+    A tick is a window without a ``segment_id``. It shows that time has passed even where no
+    reading fell into that window. ``after_ms`` is a positive multiple of the window's length.
+    """
+    length_ms = windowing.length_ms
+    span = F.window("event_time", interval(length_ms + after_ms), interval(length_ms))
+    timed = with_watermark(readings.where(valid_segment_reading()), windowing)
+    age_ms = F.unix_millis("window.end") - period_start(F.col("event_ms"), length_ms) - length_ms
+    spans = timed.select("segment_id", "event_ms", "q", "v", span).where(age_ms.isin(0, after_ms))
+    keyed = spans.withColumn("segment_id", F.when(age_ms == 0, F.col("segment_id")))
+    totals = segment_totals(keyed).drop("window")
+    return totals.withColumn("window_start", F.col("window_end") - length_ms)
 
 
 def intersection_windows(readings: DataFrame, windowing: Windowing = STANDARD.window) -> DataFrame:
@@ -118,37 +130,6 @@ def with_previous_speed(windows: DataFrame, reach_ms: Column | int, *by: str) ->
     )
 
 
-def latest_closed_windows(closed: DataFrame, windowing: Windowing, keep_ms: int = 0) -> DataFrame:
-    """At every window boundary that the watermark passes, each segment's latest closed window.
-
-    ``age_ms`` tells how long ago it ended, up to at least ``keep_ms``. At age 0 it comes with its
-    previous window. Streams have no ``lag``, so the last few windows are gathered in a sliding
-    window; that ends when they do, adds no delay, and leaves the state store with the watermark.
-    """
-    span_ms = windowing.length_ms + max(windowing.reach_ms, keep_ms)
-    span = F.window(F.window_time("window"), interval(span_ms), interval(windowing.length_ms))
-    others = closed.drop("segment_id", "window", "window_start").columns
-    kept = ["window_start", *others]
-    if windowing.wall_clock_expiry_ms is not None:
-        # A micro-batch's time is saved with its offsets, so a repeat of it sees the same clock.
-        closed = closed.withColumn("closed_ms", F.unix_millis(F.current_timestamp()))
-        kept.append("closed_ms")
-    newest_first = F.sort_array(F.collect_list(F.struct(*kept)), asc=False)
-    spans = closed.groupBy("segment_id", span).agg(newest_first.alias("recent"))
-
-    latest, earlier = F.get("recent", 0), F.get("recent", 1)
-    in_reach = latest["window_start"] - earlier["window_start"] <= windowing.reach_ms
-    if windowing.wall_clock_expiry_ms is not None:
-        in_reach &= latest["closed_ms"] - earlier["closed_ms"] < windowing.wall_clock_expiry_ms
-    return spans.select(
-        "segment_id",
-        *(latest[name].alias(name) for name in ("window_start", *others)),
-        F.when(in_reach, earlier["readings"]).alias("prev_readings"),
-        F.when(in_reach, earlier["speed_sum"]).alias("prev_speed_sum"),
-        (F.unix_millis("window.end") - latest["window_end"]).alias("age_ms"),
-    )
-
-
 def _first_grade() -> Column:
     return F.min_by("grade", F.struct("seq", "event_ms")).alias("grade")
 

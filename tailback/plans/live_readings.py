@@ -22,6 +22,8 @@ from tailback.sources.tables import ROAD_SEGMENTS, SEGMENT_READINGS
 from tailback.streaming import monitors, warning_jobs
 from tailback.streaming.archive import Archive
 from tailback.streaming.consumer import Consumer
+from tailback.streaming.deduplicated import DeduplicatedWindows
+from tailback.streaming.forecast import SpeedForecasts
 from tailback.streaming.runner import DROP_LATE_AT_ONCE, Run, start_appending
 from tailback.streaming.status import SegmentStatus
 from tailback.streaming.system import run_system
@@ -105,7 +107,10 @@ SELECT {CLASSIFIED_COLUMNS} FROM windows WHERE window_end <= {WATERMARK}"""
 
 def stream_dedup_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live window statistics in which a reading that was sent again counts once."""
-    return _appended(spark, data_dir, monitors.deduplicated_windows)
+    folder = work_folder(spark, "deduplicated-windows")
+    windows = DeduplicatedWindows(spark, f"{folder}/windows")
+    windows.start(Run(raw_log(data_dir), f"{folder}/progress")).awaitTermination()
+    return windows.read()
 
 
 STREAM_DEDUP_WINDOW_STATS_SQL = f"""WITH {PARSED}
@@ -151,10 +156,12 @@ WHERE span_start + 65000 <= (SELECT max(event_ms) FROM counted) GROUP BY ALL"""
 
 def stream_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each closed window with the next one's speed, forecast by a saved model of the archive."""
-    saved = f"{work_folder(spark, 'speed-model')}/model.json"
+    folder = work_folder(spark, "speed-forecast")
+    saved = f"{folder}/model.json"
     next_window.train_on_archive(SEGMENT_READINGS.load(spark, data_dir)).save(spark, saved)
-    forecast = partial(next_window.forecast_speeds, model=LinearModel.load(spark, saved))
-    return _appended(spark, data_dir, forecast)
+    forecasts = SpeedForecasts(spark, f"{folder}/forecasts", LinearModel.load(spark, saved))
+    forecasts.start(Run(raw_log(data_dir), f"{folder}/progress")).awaitTermination()
+    return forecasts.read()
 
 
 def _published(

@@ -7,30 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.config import Windowing
-from tailback.operators.windows import closed_segment_windows, with_previous_speed
+from tailback.operators.windows import with_previous_speed
 from tailback.scaling import blocks
 from tailback.sources.stores import VersionedTable
 from tailback.streaming.runner import DROP_LATE_AT_ONCE, Delivery, Run, start_job
 
 
 def start_window_job(
-    readings: DataFrame,
+    closed: DataFrame,
     run: Run,
     windowing: Windowing,
     handle: Callable[[Delivery], None],
     clock: Callable[[], Column] = F.current_timestamp,
 ) -> StreamingQuery:
-    """Deliver the rows of ``segment_windows``, with their grade, as the watermark closes them.
+    """Deliver a stream of closed windows with previous speeds, like rows of ``segment_windows``.
 
     Spark keeps only the open windows. The last few closed ones are a small table beside the job's
     progress. ``prev_expired`` tells that a previous speed was forgotten because, by the ``clock``,
     its window closed longer ago than the wall-clock expiry allows.
     """
     # A micro-batch's time is saved with its offsets, so a repeat of it sees the same clock.
-    closed = closed_segment_windows(readings, windowing).drop("window")
     closed = closed.withColumn("closed_ms", F.unix_millis(clock()))
     schema = closed.schema.toNullable().toDDL()
-    recent = VersionedTable(readings.sparkSession, f"{run.progress}/closed-windows", schema)
+    recent = VersionedTable(closed.sparkSession, f"{run.progress}/closed-windows", schema)
 
     def pass_on(delivery: Delivery) -> None:
         # The table is written last, so a delivery that it has is complete.

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.config import STANDARD, Windowing
-from tailback.functions.rules import mean_speed, total_vehicles
 from tailback.functions.times import MINUTE_MS, interval
 from tailback.functions.validity import plausible_speed
 from tailback.operators.roads import with_free_flow_speed
-from tailback.operators.windows import in_windows, segment_totals, with_watermark
+from tailback.operators.windows import with_watermark
 from tailback.scaling.lookup import look_up
 from tailback.streaming.runner import DROP_LATE_AT_ONCE
 
@@ -18,24 +17,6 @@ SILENCE_OPTIONS = DROP_LATE_AT_ONCE | {
 }
 
 
-def deduplicated_windows(readings: DataFrame, windowing: Windowing = STANDARD.window) -> DataFrame:
-    """Window statistics in which a reading that was sent again counts once.
-
-    Copies are grouped rather than dropped, so every task reduces its own before the shuffle. The
-    window is part of the key, so readings are remembered exactly as long as it is open.
-    """
-    identities = readings.select("segment_id", "event_ms", "grade", "q", "v", "k")
-    windowed = in_windows(identities, windowing)
-    distinct = windowed.groupBy(*windowed.columns).count()
-    return segment_totals(distinct).select(
-        "segment_id",
-        "window_start",
-        "readings",
-        mean_speed().unrounded().alias("avg_speed"),
-        total_vehicles().unrounded().alias("total_vehicles"),
-    )
-
-
 def silences(
     readings: DataFrame, silence_ms: int = 30_000, windowing: Windowing = STANDARD.window
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tailback.config import STANDARD, Settings
 from tailback.operators.grading import with_levels
-from tailback.operators.windows import in_windows, latest_closed_windows, segment_totals
+from tailback.operators.windows import closed_windows_and_ticks
 from tailback.sources.stores import VersionedTable
-from tailback.streaming.runner import Delivery, Run, start_job
+from tailback.streaming.closed_windows import start_window_job
+from tailback.streaming.runner import Delivery, Run
 from tailback.streaming.warning_jobs import segment_readings
 
 _VALUES = ("window_end", "avg_speed", "total_vehicles", "prev_speed", "level")
@@ -30,6 +31,8 @@ class SegmentStatus:
     def __init__(
         self, spark: SparkSession, path: str, settings: Settings = STANDARD, expiry_ms: int = 30_000
     ):
+        if expiry_ms <= 0:
+            raise ValueError("the expiry must be positive")
         length_ms = settings.window.length_ms
         self._spark = spark
         self._table = VersionedTable(spark, path, _SCHEMA)
@@ -37,20 +40,19 @@ class SegmentStatus:
         self._expiry_ms = math.ceil(expiry_ms / length_ms) * length_ms
 
     def start(self, run: Run) -> StreamingQuery:
-        windowing = self._settings.window
-        closed = segment_totals(in_windows(segment_readings(self._spark, run), windowing))
-        steps = latest_closed_windows(closed, windowing, keep_ms=self._expiry_ms)
-        graded = with_levels(steps, self._settings.segment)
-        changes = graded.where(F.col("age_ms").isin(0, self._expiry_ms))
-        return start_job(changes.select("segment_id", *_VALUES, "age_ms"), run, self._apply)
+        readings, windowing = segment_readings(self._spark, run), self._settings.window
+        closed = closed_windows_and_ticks(readings, windowing, self._expiry_ms)
+        return start_window_job(closed, run, windowing, self._apply)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _apply(self, delivery: Delivery) -> None:
-        """Each segment's last change counts; the expiry of a window comes after its closing."""
-        stored = self._table.read().withColumn("age_ms", F.lit(0))
-        last = F.max_by(F.struct(*_VALUES, "age_ms"), F.struct("window_end", "age_ms"))
-        merged = stored.unionByName(delivery.rows).groupBy("segment_id").agg(last.alias("last"))
-        current = merged.select("segment_id", "last.*").where(F.col("age_ms") < self._expiry_ms)
-        self._table.replace(current, delivery.name)
+    def _apply(self, windows: Delivery) -> None:
+        """Keep each segment's latest window, unless the newest window or tick shows it expired."""
+        now_ms = windows.rows.agg(F.max("window_end")).first()[0]
+        graded = with_levels(windows.rows.where(F.isnotnull("segment_id")), self._settings.segment)
+        known = self._table.read().unionByName(graded.select("segment_id", *_VALUES))
+        unexpired = known.where(F.col("window_end") > now_ms - self._expiry_ms)
+        last = F.max_by(F.struct(*_VALUES), "window_end").alias("last")
+        current = unexpired.groupBy("segment_id").agg(last).select("segment_id", "last.*")
+        self._table.replace(current, windows.name)

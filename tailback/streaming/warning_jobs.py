@@ -17,6 +17,7 @@ from tailback.functions import formats
 from tailback.functions.formats import MessageFormat
 from tailback.operators import grading, reading_messages
 from tailback.operators.warning_messages import encode_warnings
+from tailback.operators.windows import closed_segment_windows
 from tailback.scaling.lineage import cached
 from tailback.sources.channels import Sink
 from tailback.sources.stores import AppendTable
@@ -47,7 +48,8 @@ def start_segment_job(
         warnings = grading.warnings_of_windows(windows.rows, settings.segment)
         _publish(formats.SEGMENT_WARNING, outputs, replace(windows, rows=warnings))
 
-    return start_window_job(segment_readings(spark, run), run, settings.window, publish)
+    closed = closed_segment_windows(segment_readings(spark, run), settings.window)
+    return start_window_job(closed, run, settings.window, publish)
 
 
 def start_intersection_job(
@@ -69,8 +71,8 @@ class WindowRecord:
         self._settings = settings
 
     def start(self, run: Run, clock: Callable[[], Column] = F.current_timestamp) -> StreamingQuery:
-        readings = segment_readings(self._spark, run)
-        return start_window_job(readings, run, self._settings.window, self._append, clock)
+        closed = closed_segment_windows(segment_readings(self._spark, run), self._settings.window)
+        return start_window_job(closed, run, self._settings.window, self._append, clock)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -3,6 +3,7 @@
 import json
 import time
 from dataclasses import replace
+from functools import partial
 from itertools import product
 from random import Random
 
@@ -12,11 +13,14 @@ from pyspark.errors import StreamingQueryException
 from tailback import Settings, Windowing
 from tailback.config import STANDARD
 from tailback.functions import formats
+from tailback.models.linear import LinearModel
 from tailback.operators.grading import segment_warnings
 from tailback.operators.reading_messages import parse_segment_readings
 from tailback.sources.channels import LinesChannel, Start
 from tailback.streaming import monitors
 from tailback.streaming.archive import Archive
+from tailback.streaming.deduplicated import DeduplicatedWindows
+from tailback.streaming.forecast import SpeedForecasts
 from tailback.streaming.runner import start_appending
 from tailback.streaming.status import SegmentStatus
 from tailback.streaming.warning_jobs import (
@@ -80,6 +84,19 @@ def test_late_readings_are_dropped_within_one_run(spark, inbox, output, start, m
     assert published(spark, output) == [(0, 10)]
 
 
+@pytest.mark.parametrize(
+    "monitor", [SegmentStatus, DeduplicatedWindows, partial(SpeedForecasts, model=LinearModel())]
+)
+def test_monitors_drop_late_readings_within_one_run(spark, inbox, tmp_path, monitor):
+    inbox.deliver(reading_json(0, 10), tick(15_000))
+    time.sleep(0.01)
+    inbox.deliver(reading_json(1_000, 200), reading_json(2_000, 5, segment=2), tick(16_000))
+    one_by_one = replace(inbox.run.source, options={"maxFilesPerTrigger": "1"})
+    table = monitor(spark, str(tmp_path / "table"))
+    table.start(replace(inbox.run, source=one_by_one)).awaitTermination()
+    assert tuples(table.read(), "segment_id", "avg_speed") == [(1, 10)]
+
+
 def test_a_previous_speed_survives_a_crash_while_publishing(spark, inbox, output):
     inbox.deliver(reading_json(0, 80), tick(15_000))
     start_segment_job(spark, inbox.run, [output]).awaitTermination()
@@ -159,11 +176,15 @@ def test_a_status_follows_closed_windows_and_expires(spark, inbox, tmp_path):
 
 
 def test_a_reading_sent_again_after_a_restart_counts_once(spark, inbox, tmp_path):
-    view = monitors.deduplicated_windows
-    appended(spark, inbox, tmp_path, view, reading_json(0, 0.0), tick(14_000))
+    def after(*payloads):
+        inbox.deliver(*payloads)
+        windows = DeduplicatedWindows(spark, str(tmp_path / "table"))
+        windows.start(inbox.run).awaitTermination()
+        return tuples(windows.read(), "segment_id", "readings", "avg_speed")
+
+    assert after(reading_json(0, 0.0), tick(14_000)) == []
     copies = [reading_json(0, 0, note="resent"), reading_json(0, -0.0)]
-    table = appended(spark, inbox, tmp_path, view, *copies, reading_json(0, 30), tick(15_000))
-    assert tuples(table, "segment_id", "readings", "avg_speed") == [(1, 2, 15)]
+    assert after(*copies, reading_json(0, 30), tick(15_000)) == [(1, 2, 15)]
 
 
 def test_silence_is_reported_once_without_waiting_for_the_segment(spark, inbox, tmp_path):
