@@ -164,21 +164,32 @@ def _longer_suffixes(
 
     Also the prefix that each then shares with the row above, and with the row below.
     """
-    occurrences = (rows & ~_LOW) | np.arange(len(rows), dtype=np.uint32)
-    own = occurrences[newest]
-    occurrences.sort()
-    rank = np.searchsorted(occurrences, own)
+    order = _by_symbol(rows)
+    ranks = np.empty(len(rows), dtype=np.int32)
+    ranks[order] = np.arange(len(rows), dtype=np.int32)
+    rank = ranks[newest].astype(np.int64)
     finished = documents - len(newest)
     lcp = np.append(rows & _LOW, np.uint32(0))
 
     def shared(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
         # In descending order, the stretches between two wanted ranges are empty and cost nothing.
-        bounds = np.column_stack([upper & _LOW, lower & _LOW])[::-1].ravel() + 1
+        bounds = np.column_stack([upper, lower])[::-1].ravel() + 1
         least = np.minimum.reduceat(lcp, bounds)[-2::-2]
-        return np.where((upper < lower) & ((upper ^ lower) <= _LOW), least + 1, 0)
+        return np.where((upper < lower) & ((rows[upper] ^ rows[lower]) <= _LOW), least + 1, 0)
 
-    previous, following = (occurrences.take(rank + step, mode="clip") for step in (-1, 1))
-    return documents + rank - finished, shared(previous, own), shared(own, following)
+    previous, following = (order.take(rank + step, mode="clip") for step in (-1, 1))
+    return documents + rank - finished, shared(previous, newest), shared(newest, following)
+
+
+def _by_symbol(rows: np.ndarray) -> np.ndarray:
+    """The row numbers in the order of their symbols, and ascending for each symbol."""
+    # A stable sort of bytes is one counting pass, so the few greater symbols are sorted apart.
+    small = (rows >> _LOW_BITS).astype(np.uint8)
+    large = np.flatnonzero(rows >= 255 << _LOW_BITS)
+    small[large] = 255
+    order = np.argsort(small, kind="stable")
+    order[len(rows) - len(large) :] = large[np.argsort(rows[large] >> _LOW_BITS, kind="stable")]
+    return order
 
 
 def _inserted(rows: np.ndarray, at: np.ndarray, new: np.ndarray, below: np.ndarray) -> np.ndarray:

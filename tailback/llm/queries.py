@@ -12,11 +12,13 @@ from tailback.llm import (
     repeated_spans,
     sentence_pieces,
     sharding,
+    shared_passages,
     token_files,
 )
-from tailback.llm.columns import whole_text
+from tailback.llm.columns import row_key, whole_text
 from tailback.llm.pu_learning import PuModel
 from tailback.llm.tokenizing import tokenizer_file
+from tailback.scaling.lookup import look_up
 from tailback.sources.folders import work_folder
 
 SHARDS = 8
@@ -134,16 +136,30 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    A passage of over 50 words can be too short to be removed, so the last two columns tell how many
+    words lie in such passages that another document holds too, and whether there are any.
+    """
+    docs = _texts(spark, data_dir)
     spans = F.col("repeats")
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
-    return repeated_spans.with_repeats(_texts(spark, data_dir)).select(
+    digests = repeated_spans.with_repeats(docs).select(
+        row_key().alias("key"),
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         removed.cast("long").alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(repeated_spans.bytes_outside(whole_text(), spans), 256).alias("kept_sha256"),
     )
+    words = F.aggregate("passages", F.lit(0), lambda total, span: total + span.end - span.start)
+    shared = shared_passages.shared_passages(docs).select("key", words.cast("long").alias("words"))
+    n_words = F.coalesce("words", F.lit(0))
+    return (
+        look_up(digests, shared, ["key"], how="left")
+        .withColumns({"n_shared_words": n_words, "shares_passage": n_words > 0})
+        .drop("key", "words")
+    )
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

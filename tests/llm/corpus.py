@@ -1,5 +1,7 @@
 """Small corpora. All texts here are made up for the tests."""
 
+import re
+from collections import Counter
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,5 +52,20 @@ def table(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFr
     return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 
 
+def shared_word_spans(texts: list[str | None], size: int) -> list[list[tuple[int, int]]]:
+    """By brute force, the spans of each text under runs of ``size`` words that another holds."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+    runs = [[words[at : at + size] for at in range(len(words) - size + 1)] for words in split]
+    holders = Counter(run for of_text in runs for run in set(of_text))
+    spans = []
+    for words, of_text in zip(split, runs):
+        covered = bytearray(len(words))
+        for at, run in enumerate(of_text):
+            if holders[run] > 1:
+                covered[at : at + size] = b"x" * size
+        spans.append([span.span() for span in re.finditer(b"x+", covered)])
+    return spans
+
+
 def sorted_rows(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)

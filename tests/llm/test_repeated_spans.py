@@ -15,7 +15,7 @@ from tailback.llm.batches import Texts, offsets_of
 from tailback.llm.collection_bwt import Collection, build_indexes
 from tailback.llm.repeated_spans import remove_repeats, with_repeats
 from tailback.llm.window_pieces import WindowShape
-from tests.llm.corpus import ODD_ROWS, prose, sorted_rows, table
+from tests.llm.corpus import ODD_ROWS, prose, shared_word_spans, sorted_rows, table
 
 DOCUMENTS = st.lists(st.lists(st.sampled_from([1, 2, 4095]), max_size=12), max_size=7)
 
@@ -118,4 +118,6 @@ def test_the_query_matches_brute_force(spark, data_dir):
             del kept[start:end]
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc.doc_id, len(content), len(content) - len(kept), len(spans), digest))
+    for number, passages in enumerate(shared_word_spans([doc.text for doc in docs], 51)):
+        expected[number] += (sum(end - start for start, end in passages), bool(passages))
     assert sorted_rows(queries.repeated_bytes(spark, data_dir).collect()) == sorted_rows(expected)
